@@ -1,0 +1,35 @@
+"""Writing a folder so that readers see all of it or none of it."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterflow import files
+
+
+@contextmanager
+def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Give a hidden path to fill, and rename it to ``parent/name`` if the block succeeds.
+
+    Spark's readers skip names that begin with an underscore, so a failed attempt is never read.
+    """
+    staging = f"{parent}/_staging-{uuid.uuid4().hex}"
+    yield staging
+    files.rename(spark, staging, f"{parent}/{name}")
+
+
+def split_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
+    """A writer with one folder per value of ``column``, if one is given.
+
+    Rebalancing gathers a small value into one file and shares a large one among many tasks.
+    """
+    return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a table holds before anything was written to it."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

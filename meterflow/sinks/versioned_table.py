@@ -1,0 +1,105 @@
+"""A partitioned Parquet table whose partitions can be replaced safely.
+
+Overwriting Parquet in place loses data if the job stops halfway, and cannot record in the same
+step that a load is done. Here a change writes the partitions it touches into a new folder,
+``path/version=N``, with a small note of where each current partition lies and which loads the
+table holds. One rename publishes all of it. A table has one writer at a time.
+"""
+
+import json
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterflow import files
+from meterflow.session import materialize
+from meterflow.sinks.staging import no_rows, split_writer, staged_folder
+
+_CONTENTS_FILE = "_contents.json"
+
+
+class Contents(NamedTuple):
+    """A table's state: the version that holds each partition, and each load's last batch."""
+
+    version: int
+    partitions: dict[str, int]
+    loads: dict[str, int]
+
+
+class VersionedTable:
+    """A table split by one date or integer column that is never null."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
+        self.split_by = split_by
+
+    def contents(self) -> Contents:
+        versions = files.partition_values(self.spark, self.path, "version")
+        if not versions:
+            return Contents(0, {}, {})
+        newest = f"{self.path}/version={max(map(int, versions))}/{_CONTENTS_FILE}"
+        return Contents(**json.loads(files.read_text(self.spark, newest)))
+
+    def has_load(self, load: str, batch_id: int = 0) -> bool:
+        return self.contents().loads.get(load, -1) >= batch_id
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all partitions, or of the named ones."""
+        folders = [
+            f"{self.path}/version={version}/{self.split_by}={value}"
+            for value, version in self.contents().partitions.items()
+            if partitions is None or value in partitions
+        ]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame, scope: Callable[[str], bool] = lambda value: True) -> None:
+        """Make ``rows`` the content of the partitions in ``scope``, emptying those without rows."""
+        self._publish(rows, scope, {})
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: str,
+        batch_id: int = 0,
+    ) -> None:
+        """Fold ``changes`` into the partitions they touch, unless the table holds that load.
+
+        ``combine`` gets stored and new rows together and returns one row per key; ``changes``
+        must have one row per key already. A stream is one load with rising batch ids.
+        """
+        if self.has_load(load, batch_id):
+            return
+        rows = changes.select(*self.schema.names)
+        if self.contents().partitions:
+            rows = materialize(rows)
+            touched = rows.select(F.col(self.split_by).cast("string")).distinct().collect()
+            rows = combine(self.read({value for (value,) in touched}).unionByName(rows))
+        self._publish(rows, lambda value: False, {load: batch_id})
+
+    def superseded_folders(self) -> list[str]:
+        """Version folders without a current partition, which a retention job may remove."""
+        contents = self.contents()
+        in_use = {contents.version, *contents.partitions.values()}
+        versions = sorted(map(int, files.partition_values(self.spark, self.path, "version")))
+        return [f"{self.path}/version={version}" for version in versions if version not in in_use]
+
+    def _publish(
+        self, rows: DataFrame, emptied: Callable[[str], bool], loads: dict[str, int]
+    ) -> None:
+        before = self.contents()
+        version = before.version + 1
+        with staged_folder(self.spark, self.path, f"version={version}") as folder:
+            split_writer(rows.select(*self.schema.names), self.split_by).parquet(folder)
+            kept = {value: at for value, at in before.partitions.items() if not emptied(value)}
+            written = files.partition_values(self.spark, folder, self.split_by)
+            after = Contents(version, kept | dict.fromkeys(written, version), before.loads | loads)
+            files.write_text(self.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(after._asdict()))
