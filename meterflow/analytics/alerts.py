@@ -18,7 +18,8 @@ from meterflow.sources.readings import attributed
 
 def alerts(feed: DataFrame, threshold: float = ALERT_KWH) -> DataFrame:
     """One alert with its display text for each update above the threshold, revisions included."""
-    text = F.concat(F.lit("Alerta: "), "city", F.lit(" - Consumo: "), kwh_text("written_kwh"))
+    kwh = kwh_text("written.consumption_kwh")
+    text = F.concat(F.lit("Alerta: "), "city", F.lit(" - Consumo: "), kwh)
     return (
         updates(feed)
         .where(F.col("consumption_kwh") > threshold)

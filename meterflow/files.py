@@ -17,9 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a single file; None for a folder, a pattern or a missing path."""
     system, location = _locate(spark, path)
-    return system.isFile(location)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

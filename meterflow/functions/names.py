@@ -14,18 +14,18 @@ _TOPIC_CHARACTER = "[A-Za-z0-9._-]"
 _TOPIC_LENGTH = 249
 
 
-def city_topic(city: str = "city", prefix: str = TOPIC_PREFIX) -> Column:
+def city_topic(city: Column | str = "city", prefix: str = TOPIC_PREFIX) -> Column:
     """The topic that a city's readings belong in."""
     return F.concat(F.lit(prefix), F.lower(city))
 
 
-def has_legal_topic(city: str = "city", prefix: str = TOPIC_PREFIX) -> Column:
+def has_legal_topic(city: Column | str = "city", prefix: str = TOPIC_PREFIX) -> Column:
     """Whether a broker would accept the city's topic; false for a null or empty city."""
     pattern = rf"\A{_TOPIC_CHARACTER}{{1,{_TOPIC_LENGTH - len(prefix)}}}\z"
-    return F.col(city).isNotNull() & F.col(city).rlike(pattern)
+    return F.isnotnull(city) & F.rlike(city, F.lit(pattern))
 
 
-def fold_name(name: str) -> Column:
+def fold_name(name: Column | str) -> Column:
     """Reduce a name to what its spellings share: no district, padding, capitals or accents.
 
     Spark has no Unicode normalisation, so this calls Python; apply it to distinct names.

@@ -24,10 +24,10 @@ def export_snapshot(feed: DataFrame, destination: str, threshold: float = SPIKE_
 
     Returns those windows. One without a position has a null line and is not written.
     """
-    written = ("written_kwh", "written_lat", "written_lon")
-    line = feed_line(*(fixed_decimals(F.col(name), DECIMALS) for name in written))
+    numbers = (F.col("written")[name] for name in ("consumption_kwh", "lat", "lon"))
+    line = feed_line(*(fixed_decimals(number, DECIMALS) for number in numbers))
     snapshot = materialize(
-        current_values(feed, *written)
+        current_values(feed, "written")
         .where(F.col("consumption_kwh") > threshold)
         .select(*WINDOW_KEY, line.alias("line"))
     )

@@ -12,10 +12,14 @@ from meterflow.streaming.monitor import Monitor
 
 
 def run_end_to_end(readings: DataFrame, folder: str, alert_kwh: float = ALERT_KWH) -> DataFrame:
-    """Publish the readings, monitor their topics, and sum up each city's archived feed lines."""
+    """Publish the readings, monitor their topics, and sum up each city's archived feed lines.
+
+    All messages are waiting when the monitor starts, so it treats none of them as late.
+    """
     spark = readings.sparkSession
     publish(readings, f"{folder}/topics", f"{folder}/set_aside")
-    monitor = Monitor(spark, f"{folder}/monitor").run(stream_topics(spark, f"{folder}/topics"))
+    monitor = Monitor(spark, f"{folder}/monitor", lateness=None)
+    monitor.run(stream_topics(spark, f"{folder}/topics"))
     return (
         updates(parse_lines(monitor.sent_lines()))
         .groupBy("city")

@@ -8,6 +8,7 @@ from meterflow.session import new_folder
 from meterflow.sources.feed import read_feed
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table, stream_table
+from meterflow.sources.topics import stream_records
 from meterflow.streaming.spikes import RelativeSpikes, SpikeSessions
 from meterflow.streaming.throttle import AlertThrottle
 
@@ -203,7 +204,7 @@ FROM numbered GROUP BY meter_id, spell
 def stream_spike_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's spells of high consumption on the live topics."""
     job = SpikeSessions(spark, new_folder(spark, "sessions"))
-    return job.run(stream_table(spark, data_dir, "topic_records")).result()
+    return job.run(stream_records(spark, data_dir)).result()
 
 
 STREAM_RELATIVE_SPIKES_SQL = f"""
@@ -218,4 +219,4 @@ QUALIFY consumption_kwh > 3 AND consumption_kwh - 2 * avg_consumption > 1e-5
 def stream_relative_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """High live readings that exceed twice the mean of their own city's minute."""
     job = RelativeSpikes(spark, new_folder(spark, "relative"))
-    return job.run(stream_table(spark, data_dir, "topic_records")).result()
+    return job.run(stream_records(spark, data_dir)).result()

@@ -8,6 +8,7 @@ from meterflow.plans.views import READINGS, RECORDS
 from meterflow.session import new_folder
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table, stream_table
+from meterflow.sources.topics import read_records
 from meterflow.streaming.meters import PremisesLoad
 
 METER_DAILY_USAGE_SQL = f"""
@@ -176,8 +177,7 @@ FROM together GROUP BY meter_id
 
 def merge_history_and_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history per meter over the stored readings and the live topics."""
-    records = read_table(spark, data_dir, "topic_records")
-    return usage.meter_history(read_readings(spark, data_dir), records)
+    return usage.meter_history(read_readings(spark, data_dir), read_records(spark, data_dir))
 
 
 EXACT_ACTIVE_METERS_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.functions.times import midnight
 from meterflow.models import faults, forecast, load_shapes
+from meterflow.plans.views import READINGS
 from meterflow.session import new_folder
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table
@@ -16,6 +17,29 @@ def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_shapes.cluster_load_shapes(read_readings(spark, data_dir), new_folder(spark, "shapes"))
 
 
+def _actuals_sql(key: str, source: str, start: str, hours: int) -> str:
+    """The columns of a forecast that no model decides."""
+    return f"""
+WITH {READINGS},
+usable AS (FROM {source} WHERE consumption_kwh BETWEEN 0 AND 100),
+horizon AS (
+  SELECT {key}, avg(consumption_kwh) AS baseline_kwh,
+         TIMESTAMP '{start}' + to_hours(unnest(range({hours}))) AS hour_start
+  FROM usable WHERE event_time < TIMESTAMP '{start}' GROUP BY {key}
+),
+actuals AS (
+  SELECT {key}, date_trunc('hour', event_time) AS hour_start, avg(consumption_kwh) AS actual_kwh
+  FROM usable GROUP BY ALL
+)
+SELECT {key}, hour_start, actual_kwh, baseline_kwh
+FROM horizon LEFT JOIN actuals USING ({key}, hour_start)
+"""
+
+
+CITY_ACTUALS_SQL = _actuals_sql("city", "measured SEMI JOIN cities USING (city)", "2025-03-15", 48)
+METER_ACTUALS_SQL = _actuals_sql("meter_id", "attributed", "2025-03-14", 24)
+
+
 def forecast_city_load(
     spark: SparkSession, data_dir: str, start: date = date(2025, 3, 15)
 ) -> DataFrame:

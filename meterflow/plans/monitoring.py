@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.analytics import windows
 from meterflow.defaults import CHARTED_TOPICS
-from meterflow.functions.times import HOUR, format_time
+from meterflow.functions.times import HOUR
 from meterflow.jobs.backfill import backfill
 from meterflow.jobs.end_to_end import run_end_to_end
 from meterflow.jobs.publish import publish, read_published
@@ -15,10 +15,9 @@ from meterflow.jobs.repair import WindowRepair, late_records
 from meterflow.plans.views import DELIVERED, READINGS, RECORDS
 from meterflow.session import new_folder
 from meterflow.sinks.receivers import FeedLog, to_text_files
-from meterflow.sources.payloads import parse_payloads
+from meterflow.sources.payloads import READING_SCHEMA
 from meterflow.sources.readings import read_readings
-from meterflow.sources.tables import read_table, stream_table, table_path
-from meterflow.sources.topics import stream_topics
+from meterflow.sources.topics import read_records, stream_records
 from meterflow.streaming.ingest import RECORD_KEY, DistinctReadings, Ingest, Subscription
 from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage
 from meterflow.streaming.replay import Deliveries, arrival_period, replay
@@ -46,15 +45,19 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all readings to topic folders, and read back each message and what it carries."""
     folder = new_folder(spark, "publish")
     publish(read_readings(spark, data_dir), f"{folder}/topics", f"{folder}/set_aside")
-    return parse_payloads(read_published(spark, f"{folder}/topics")).select(
-        "topic",
-        F.col("payload").cast("string"),
-        format_time("event_time").alias("time_text"),
-        "consumption_kwh",
-        F.col("meter_id").cast("long"),
-        "lat",
-        "lon",
-        "city",
+    return (
+        read_published(spark, f"{folder}/topics")
+        .withColumn("payload", F.col("payload").cast("string"))
+        .withColumn("message", F.from_json("payload", READING_SCHEMA))
+        .select(
+            "topic",
+            "payload",
+            F.col("message.timestamp").alias("time_text"),
+            F.col("message.consumption_kWh").alias("consumption_kwh"),
+            F.col("message.meter_id").cast("long").alias("meter_id"),
+            "message.location.*",
+            "message.city",
+        )
     )
 
 
@@ -68,7 +71,7 @@ FROM timed GROUP BY ALL HAVING round(avg_consumption, 6) > 0.1
 
 def monitor_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor over all waiting records, and read its spikes back from the archive."""
-    monitor = _monitor_with_file_feed(spark).run(stream_table(spark, data_dir, "topic_records"))
+    monitor = _monitor_with_file_feed(spark).run(stream_records(spark, data_dir))
     return monitor.result().where("is_spike").select("window_start", "city", *windows.MEANS, "line")
 
 
@@ -90,7 +93,7 @@ def monitor_restart(
     stopped_at: datetime = datetime(2025, 3, 18, 0, 0, 30, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Stop the monitor at a given broker time and resume it; give each window's last revision."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_records(spark, data_dir)
     runs = Deliveries(records, (F.col("appended_at") >= stopped_at).cast("int"))
     monitor = _monitor_with_file_feed(spark)
     for run in runs.numbers:
@@ -114,7 +117,7 @@ def live_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "live")
     log = FeedLog(spark, f"{folder}/feed")
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_records(spark, data_dir)
     replay(Monitor(spark, folder, receiver=log), records, arrival_period(HOUR))
     return log.messages.read().select("message_id", "batch_id", "line")
 
@@ -154,7 +157,7 @@ FROM records
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the topic stream into a typed table and a quarantine; give every record's status."""
     job = Ingest(spark, new_folder(spark, "ingest"))
-    return job.run(stream_table(spark, data_dir, "topic_records")).result()
+    return job.run(stream_records(spark, data_dir)).result()
 
 
 SUBSCRIBE_CITY_TOPICS_SQL = f"""
@@ -168,7 +171,7 @@ def subscribe_city_topics(
     spark: SparkSession, data_dir: str, topics: tuple[str, ...] = CHARTED_TOPICS
 ) -> DataFrame:
     """Merge the listed topics into one stream, and give its readings."""
-    records = stream_topics(spark, table_path(data_dir, "topic_records"), topics)
+    records = stream_records(spark, data_dir, topics)
     job = Subscription(spark, new_folder(spark, "subscription")).run(records)
     return job.result().select(*RECORD_KEY, "event_time", "consumption_kwh", "meter_id", "city")
 
@@ -182,7 +185,7 @@ SELECT DISTINCT event_time, meter_id, consumption_kwh, lat, lon, city FROM timed
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all topics without the copies that publisher retries made."""
     job = DistinctReadings(spark, new_folder(spark, "distinct"))
-    stored = job.run(stream_table(spark, data_dir, "topic_records")).result()
+    stored = job.run(stream_records(spark, data_dir)).result()
     return stored.select("event_time", "meter_id", "consumption_kwh", "lat", "lon", "city")
 
 
@@ -227,7 +230,7 @@ WINDOW so_far AS (PARTITION BY window_start, city ORDER BY delivery)
 def stream_window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topics in deliveries of twenty minutes; give every revision of every window."""
     monitor = Monitor(spark, new_folder(spark, "revisions"))
-    replay(monitor, read_table(spark, data_dir, "topic_records"), arrival_period())
+    replay(monitor, read_records(spark, data_dir), arrival_period())
     return monitor.archive.read().select(F.col("batch_id").alias("delivery"), *_WINDOW_MEAN)
 
 
@@ -243,7 +246,7 @@ GROUP BY ALL
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topics in deliveries of twenty minutes; give each window once it has closed."""
     job = ClosedWindows(spark, new_folder(spark, "closed"))
-    replay(job, read_table(spark, data_dir, "topic_records"), arrival_period(), flush=True)
+    replay(job, read_records(spark, data_dir), arrival_period(), flush=True)
     return job.result().select(*_WINDOW_MEAN)
 
 
@@ -258,7 +261,7 @@ FROM delivered GROUP BY ALL HAVING n_late > 0
 def repair_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the monitor, then add the readings that it dropped; give the corrected windows."""
     folder = new_folder(spark, "repair")
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_records(spark, data_dir)
     monitor = Monitor(spark, f"{folder}/monitor")
     replay(monitor, records, arrival_period())
 
@@ -283,7 +286,7 @@ FROM spread GROUP BY ALL
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's five-minute mean and peak from the topics, advancing every minute."""
     job = SlidingAverage(spark, new_folder(spark, "sliding"))
-    return job.run(stream_table(spark, data_dir, "topic_records")).result()
+    return job.run(stream_records(spark, data_dir)).result()
 
 
 def _monitor_with_file_feed(spark: SparkSession) -> Monitor:

@@ -8,7 +8,8 @@ from meterflow.analytics import anomalies, reporting, transport
 from meterflow.plans.views import READINGS, RECORDS
 from meterflow.session import new_folder
 from meterflow.sources.readings import read_readings
-from meterflow.sources.tables import read_table, stream_table
+from meterflow.sources.tables import read_table
+from meterflow.sources.topics import read_records, stream_records
 from meterflow.streaming.meters import MeterStatus
 
 _METER_HOURS = f"""{READINGS},
@@ -172,7 +173,7 @@ FROM timed WHERE meter_id IS NOT NULL AND consumption_kwh IS NOT NULL GROUP BY m
 def stream_meter_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's latest live reading, and whether it has been silent for over ten minutes."""
     job = MeterStatus(spark, new_folder(spark, "status"))
-    return job.run(stream_table(spark, data_dir, "topic_records")).result()
+    return job.run(stream_records(spark, data_dir)).result()
 
 
 OFFSET_GAPS_SQL = """
@@ -204,7 +205,7 @@ FROM delays GROUP BY ALL
 
 def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's traffic, unusable payloads, misrouted readings and delay, minute by minute."""
-    return transport.topic_health(read_table(spark, data_dir, "topic_records"))
+    return transport.topic_health(read_records(spark, data_dir))
 
 
 LATENESS_TRADEOFF_SQL = f"""
@@ -225,7 +226,7 @@ FROM tried GROUP BY topic, allowance_minutes
 
 def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each topic would lose under different allowances for lateness."""
-    return transport.lateness_tradeoff(read_table(spark, data_dir, "topic_records"))
+    return transport.lateness_tradeoff(read_records(spark, data_dir))
 
 
 RECONCILE_ARCHIVE_FEED_SQL = """

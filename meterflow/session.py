@@ -1,31 +1,61 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# On a cluster, streaming state lives on the executors' disks rather than in their heaps.
+_CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Hadoop's local file system keeps checksums of its own, and its default rename starts processes.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "meterflow",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    """Start a session tuned for these jobs; they give the same results in any other.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
+    tuning = _LOCAL_SETTINGS if master and _is_local(master) else _CLUSTER_SETTINGS
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_SETTINGS, **tuning, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -34,7 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="meterflow-")
     if context.getCheckpointDir() is None:
@@ -55,8 +85,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the shuffle setting if given, else the cores."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(partitions or spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
@@ -72,14 +102,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own back afterwards."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    with _SETTINGS_LOCK:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

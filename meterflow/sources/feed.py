@@ -33,24 +33,17 @@ def feed_line(
 def parse_lines(messages: DataFrame) -> DataFrame:
     """Add the typed fields of ``line`` to a table or stream, null where missing or malformed.
 
-    ``label`` and the ``written_`` columns hold the time and the numbers as text, unchanged.
+    ``label`` is the first field as it stands. The struct ``written`` keeps the digits of each
+    valid number, for rounding that a detour through a double would disturb.
     """
     label, city, kwh, lat, lon = (F.get("_fields", index) for index in range(5))
+    numbers = {"consumption_kwh": kwh, "lat": lat, "lon": lon}
+    written = [F.when(F.isnotnull(name), text).alias(name) for name, text in numbers.items()]
     return (
         messages.withColumn("_fields", F.split("line", SEPARATOR))
-        .withColumns(
-            {
-                "label": label,
-                "window_start": parse_plain_time(label),
-                "city": city,
-                "consumption_kwh": parse_number(kwh),
-                "lat": parse_number(lat),
-                "lon": parse_number(lon),
-                "written_kwh": kwh,
-                "written_lat": lat,
-                "written_lon": lon,
-            }
-        )
+        .withColumns({"label": label, "window_start": parse_plain_time(label), "city": city})
+        .withColumns({name: parse_number(text) for name, text in numbers.items()})
+        .withColumn("written", F.struct(*written))
         .drop("_fields")
     )
 

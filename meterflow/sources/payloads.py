@@ -51,40 +51,57 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     return readings.withColumn("payload", F.to_json(message).cast("binary"))
 
 
-def parse_payloads(records: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
+def parse_payloads(
+    records: DataFrame, columns: Sequence[str] = READING_COLUMNS, schema: StructType = READING_SCHEMA
+) -> DataFrame:
     """Add the chosen reading columns to every record, and ``readable``: is it a JSON object?
 
     No payload raises an error. A bad field gives a null and spares the others; a payload that
     is not readable gives only nulls. Keys that feed no chosen column are skipped unconverted.
+    A ``schema`` with floats reads the numbers at single precision.
     """
     keys = {_COLUMN_KEYS[column] for column in columns}
-    fields = StructType([field for field in READING_SCHEMA if field.name in keys])
-
-    # Alone, from_json ignores whatever follows the first object and cannot tell "{}" from a
-    # broken payload. Inside an envelope, the closing flag is reached only by well-formed JSON.
-    text = F.col("payload").cast("string")
-    envelope = F.from_json(
-        F.concat(F.lit('{"reading":'), F.try_validate_utf8(text), F.lit(',"closed":true}')),
-        StructType().add("reading", fields).add("closed", BooleanType()),
-        {"allowSingleQuotes": "false"},
-    )
-    reading = F.when(F.col("_envelope.closed"), F.col("_envelope.reading"))
+    message = F.col("_message")
     values = {
-        "event_time": parse_event_time(reading["timestamp"]),
-        "consumption_kwh": finite(reading["consumption_kWh"]),
-        "meter_id": reading["meter_id"],
-        "lat": finite(reading["location"]["lat"]),
-        "lon": finite(reading["location"]["lon"]),
-        "city": reading["city"],
+        "event_time": parse_event_time(message["timestamp"]),
+        "consumption_kwh": finite(message["consumption_kWh"]),
+        "meter_id": message["meter_id"],
+        "lat": finite(message["location"]["lat"]),
+        "lon": finite(message["location"]["lon"]),
+        "city": message["city"],
     }
     parsed = (
-        records.withColumn("_envelope", envelope)
-        .withColumns({**{name: values[name] for name in columns}, "readable": reading.isNotNull()})
-        .drop("_envelope")
+        _with_message(records, StructType([field for field in schema if field.name in keys]))
+        .withColumns({**{name: values[name] for name in columns}, "readable": message.isNotNull()})
+        .drop("_message")
     )
     return evaluate_once(parsed, *columns, "readable")
 
 
+def _with_message(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the payload as the struct ``_message``, null unless it is one well-formed JSON object.
+
+    ``from_json`` is lenient: it ignores text after the object, and may return fields from before
+    a syntax error just as it does after a value of the wrong type. So the payload goes into an
+    envelope with a closing flag, and the few that raise a complaint are read once more without
+    converting anything. Only well-formed JSON then reaches the flag.
+    """
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"closed":true}'))
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
+    flag = StructType().add("closed", BooleanType())
+    envelope = StructType([*flag]).add("message", schema).add("complaint", StringType())
+
+    well_formed = F.when(F.isnull("_envelope.complaint"), F.col("_envelope.closed")).otherwise(
+        F.from_json(wrapped, flag, options)["closed"]
+    )
+    return (
+        records.withColumn("_envelope", F.from_json(wrapped, envelope, options))
+        .withColumn("_message", F.when(well_formed, F.col("_envelope.message")))
+        .drop("_envelope")
+    )
+
+
 def timed_readings(records: DataFrame, *columns: str) -> DataFrame:
     """The records whose payload has a readable time, with ``event_time`` and ``columns``."""
     parsed = parse_payloads(records, ("event_time", *columns))

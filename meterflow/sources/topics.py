@@ -11,11 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow import files
 from meterflow.defaults import TOPIC_PREFIX
-from meterflow.sources.tables import stream_path
+from meterflow.sources.tables import read_path, stream_path, table_path
 
 KAFKA_SCHEME = "kafka://"
 
+_UNSPLIT_BYTES = 16 * 2**20
+_BYTES_PER_TASK = 128 * 2**10
+
 
 def kafka_options(
     servers: str, topics: Sequence[str] | None = None, prefix: str = TOPIC_PREFIX
@@ -61,8 +65,32 @@ def stream_topics(
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     if source.endswith(".parquet"):
         records = stream_path(spark, source, "topic_records")
-        return records if topics is None else records.where(F.col("topic").isin(list(topics)))
-    return _stream_topic_folders(spark, source, topics or [f"{prefix}*"])
+        if topics is not None:
+            records = records.where(F.col("topic").isin(list(topics)))
+        return _on_all_cores(records, source)
+    return _stream_topic_folders(spark, source, [f"{prefix}*"] if topics is None else topics)
+
+
+def stream_records(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """Subscribe to the stored topic records in a folder of tables."""
+    return stream_topics(spark, table_path(data_dir, "topic_records"), topics)
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored topic records, for a job that will parse their payloads."""
+    path = table_path(data_dir, "topic_records")
+    return _on_all_cores(read_path(spark, path, "topic_records"), path)
+
+
+def _on_all_cores(records: DataFrame, path: str) -> DataFrame:
+    """Share out a file too small for Spark to split, as parsing costs far more than a shuffle."""
+    spark = records.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, files.file_size(spark, path)
+    if size is None or size > _UNSPLIT_BYTES:
+        return records
+    return records.repartition(min(cores, 1 + size // _BYTES_PER_TASK), "record_offset")
 
 
 def _stream_topic_folders(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:

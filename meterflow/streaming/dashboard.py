@@ -60,7 +60,7 @@ class Dashboard(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream).drop("written_lat", "written_lon")
+        return parse_lines(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         before = self.totals.read_batch(batch_id - 1)

@@ -67,5 +67,11 @@ class StatefulJob(StreamJob):
         # State is saved by computing the batch, so that must happen once and in full, even when
         # a repeated batch has nothing left to write.
         with cached(batch):
-            batch.write.format("noop").mode("append").save()
-            self.write_batch(batch, batch_id)
+            if batch.count() > 0:
+                self.write_batch(batch, batch_id)
+
+
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many updates to closed windows a query has dropped in its recent batches."""
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)

@@ -30,7 +30,8 @@ class Monitor(StatefulJob):
 
     A window is sent again whenever a batch adds to it, until event time has moved ``lateness``
     past its end. Revisions below the threshold are archived too, or a window that fell back would
-    stay a spike for ever.
+    stay a spike for ever. Spark's watermark starts at 1970, so earlier readings count as late
+    unless ``lateness`` is None.
     """
 
     def __init__(
@@ -39,7 +40,7 @@ class Monitor(StatefulJob):
         folder: str,
         receiver: Receiver | None = None,
         size: str = WINDOW_SIZE,
-        lateness: str = LATENESS,
+        lateness: str | None = LATENESS,
         threshold: float = SPIKE_KWH,
     ):
         super().__init__(spark, folder)

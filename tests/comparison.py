@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -39,9 +38,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:
     """Assert the same column names, types and rows as the statement gives."""
-    found, expected = actual.toArrow(), run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir)
     layouts = [[(f.name, _plain(f.type)) for f in table.schema] for table in (found, expected)]
     assert layouts[0] == layouts[1], f"{layouts[0]} != {layouts[1]}"
     assert_rows(found, rows_of(expected))
@@ -61,7 +60,7 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     """Order by the exact values first, so that noise in the floats cannot change the order."""
 
     def key(row: tuple):
-        exact = [str(v) for v in row if isinstance(v, (str, int, bytes, datetime)) or hasattr(v, "day")]
+        exact = [str(v) for v in row if not isinstance(v, float)]
         inexact = [float(f"{v:.9g}") for v in row if isinstance(v, float)]
         return [v is None for v in row], exact, inexact
 
