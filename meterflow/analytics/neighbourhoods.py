@@ -9,9 +9,9 @@ from meterflow.defaults import ALERT_KWH
 from meterflow.functions.geo import is_usable_position
 from meterflow.functions.numbers import ratio
 from meterflow.functions.times import HOUR, seconds_between
-from meterflow.operators.components import with_component
-from meterflow.operators.joins import join_lookup
-from meterflow.operators.proximity import Nearby, NearbyAtOnce, neighbour_groups
+from meterflow.operators.joins import with_group_totals
+from meterflow.operators.link_rules import Nearby, NearbyAtOnce
+from meterflow.operators.proximity import neighbour_totals, with_cluster
 from meterflow.session import materialize
 from meterflow.sources.readings import attributed
 
@@ -23,20 +23,13 @@ def neighbour_comparison(
 ) -> DataFrame:
     """Each meter's mean consumption against the mean of the other meters within the radius."""
     points = materialize(_placed_means(readings, meters))
-    around = (
-        neighbour_groups(points, Nearby(radius_m), weight="avg_consumption")
-        .groupBy("id")
-        .agg(
-            F.sum("n_points").alias("n_neighbours"),
-            (F.sum("total") / F.sum("n_points")).alias("neighbours_kwh"),
-        )
-    )
-    return points.join(around, "id", "left").select(
+    neighbours_kwh = F.try_divide("total", "n_neighbours")
+    return points.join(neighbour_totals(points, Nearby(radius_m), "avg_consumption"), "id").select(
         "meter_id",
         "avg_consumption",
-        F.zeroifnull("n_neighbours").alias("n_neighbours"),
-        "neighbours_kwh",
-        ratio("avg_consumption", "neighbours_kwh").alias("ratio"),
+        "n_neighbours",
+        neighbours_kwh.alias("neighbours_kwh"),
+        ratio("avg_consumption", neighbours_kwh).alias("ratio"),
     )
 
 
@@ -49,7 +42,7 @@ def hotspots(
     """Group the meters above the threshold that chains of near neighbours connect."""
     hot = materialize(_placed_means(readings, meters).where(mean_above(threshold)))
     summary = [F.min("meter_id").alias("hotspot_id"), F.count("*").alias("n_meters")]
-    return _with_cluster(hot, Nearby(radius_m), *summary).select(
+    return _with_summary(hot, Nearby(radius_m), *summary).select(
         "meter_id", "avg_consumption", "hotspot_id", "n_meters"
     )
 
@@ -76,7 +69,7 @@ def outages(
         "n_meters": F.count_distinct("meter_id"),
     }
     rule = NearbyAtOnce(radius_m, "gap_start", "gap_end", at_most_hours * HOUR)
-    clustered = _with_cluster(gaps, rule, *(value.alias(name) for name, value in summary.items()))
+    clustered = _with_summary(gaps, rule, *(value.alias(name) for name, value in summary.items()))
     return clustered.select("meter_id", "gap_start", "gap_end", *summary)
 
 
@@ -90,9 +83,6 @@ def _placed_means(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def _with_cluster(points: DataFrame, rule: Nearby, *summary: Column) -> DataFrame:
+def _with_summary(points: DataFrame, rule: Nearby, *summary: Column) -> DataFrame:
     """Give every point the aggregates of the cluster that chains of links join it to."""
-    links = neighbour_groups(points, rule).select("id", "other")
-    labelled = materialize(with_component(points, links))
-    clusters = materialize(labelled.groupBy("component").agg(*summary))
-    return join_lookup(labelled, clusters, ["component"])
+    return with_group_totals(with_cluster(points, rule), ["cluster"], *summary)

@@ -7,7 +7,7 @@ from meterflow.defaults import SPIKE_KWH
 from meterflow.functions.numbers import DECIMALS, fixed_decimals
 from meterflow.functions.times import utc_date
 from meterflow.operators.columns import evaluate_once
-from meterflow.operators.joins import join_lookup
+from meterflow.operators.joins import with_group_totals
 from meterflow.session import materialize
 from meterflow.sinks.staging import split_writer
 from meterflow.sinks.versioned_table import VersionedTable
@@ -53,10 +53,8 @@ def migrate_archive(archive: DataFrame, folder: str) -> DataFrame:
         .groupBy(*WINDOW_KEY, "consumption_kwh", "lat", "lon")
         .agg(F.count("*").alias("n_copies"))
     )
-    counts = materialize(versions.groupBy(*WINDOW_KEY).agg(F.count("*").alias("n_versions")))
-    table.replace(
-        join_lookup(versions, counts, WINDOW_KEY).withColumn("window_date", utc_date("window_start"))
-    )
+    counted = with_group_totals(versions, WINDOW_KEY, F.count("*").alias("n_versions"))
+    table.replace(counted.withColumn("window_date", utc_date("window_start")))
     reason = F.when(F.isnull("window_start"), "no_time").otherwise("no_consumption")
     quarantine.replace(parsed.where(~is_update()).withColumn("reason", reason))
 

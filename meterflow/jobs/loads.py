@@ -38,20 +38,22 @@ class CleanReadings:
         has_key = F.isnotnull("meter_id") & F.isnotnull("event_time")
         self.quarantine.append(readings.where(~has_key), number)
         numbers = {name: finite(name) for name in ("consumption_kwh", "lat", "lon")}
-        accepted = readings.where(has_key).withColumns({**numbers, "n_received": F.lit(1)})
-        self.table.merge(self._winners(accepted), self._winners, f"load-{number}")
+        accepted = readings.where(has_key).withColumns(
+            {**numbers, "n_received": F.lit(1), "reading_date": utc_date("event_time")}
+        )
+        self.table.merge(accepted, self._winners, f"load-{number}")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("reading_date")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy(*self.KEY)
+            rows.groupBy(*self.KEY, "reading_date")
             .agg(
                 F.max(F.struct(*self.PRECEDENCE)).alias("winner"),
                 F.sum("n_received").alias("n_received"),
             )
-            .select(*self.KEY, "winner.*", "n_received", utc_date("event_time").alias("reading_date"))
+            .select(*self.KEY, "winner.*", "n_received", "reading_date")
         )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic, has_legal_topic
+from meterflow.sinks.staging import SMALL_ROW_GROUPS
 from meterflow.sources.payloads import encode_readings
 from meterflow.sources.topics import KAFKA_SCHEME
 
@@ -32,10 +33,10 @@ def publish(
         writer = kafka_records(readings, prefix).write.format("kafka")
         writer.option("kafka.bootstrap.servers", destination.removeprefix(KAFKA_SCHEME)).save()
     else:
-        # Readings are a quarter the size of their messages, so they are shuffled before encoding.
+        # Readings are much smaller than their messages, so they are shuffled before encoding.
         balanced = route(readings, prefix).hint("rebalance", "topic")
-        messages = encode_readings(balanced).select("topic", "payload")
-        messages.write.partitionBy("topic").mode("append").parquet(destination)
+        writer = encode_readings(balanced).select("topic", "payload").write.mode("append")
+        writer.options(**SMALL_ROW_GROUPS).partitionBy("topic").parquet(destination)
     readings.where(~has_legal_topic(prefix=prefix)).write.mode("append").parquet(set_aside)
 
 

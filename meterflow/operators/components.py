@@ -16,14 +16,13 @@ from meterflow.session import materialize
 MAX_EDGES_IN_MEMORY = 500_000
 
 
-def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component`` to nodes with a bigint ``id``, given edges between ``id`` and ``other``.
+def with_component(rows: DataFrame, edges: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the component of each row's bigint ``node``, given edges from ``id`` to ``other``.
 
     Nodes get the same value exactly if a chain of edges connects them.
     """
-    return nodes.join(_label(edges, step=0), "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
+    labels = materialize(_label(edges, step=0).toDF(node, name))
+    return join_lookup(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def _label(edges: DataFrame, step: int) -> DataFrame:

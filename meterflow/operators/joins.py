@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.session import materialize
@@ -13,7 +13,7 @@ MAX_HOT_KEYS = 10_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on equal keys, where null equals null."""
+    """Inner, left, semi or anti join on equal keys, where null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -34,6 +34,14 @@ def join_lookup(
     return salted_join(facts, lookup, keys, how)
 
 
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this gathers no group in one task.
+
+    The rows are read twice, so they should be cheap to produce.
+    """
+    return join_lookup(rows, materialize(rows.groupBy(*keys).agg(*totals)), keys)
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,178 +1,142 @@
-"""Who lies within a given distance of whom, without listing the pairs in crowded places.
+"""Sums over neighbours, and clusters of neighbours, without listing the pairs in crowded places.
 
 Points are filed in a grid, and each point probes the cells around it. The points of a sparse cell
 are tested one by one. A crowded cell is tested as one group, by its bounding box: it is taken
 whole, passed over whole, or, if the probe's reach ends inside it, split into finer cells. A tower
-block of a million meters thus costs each neighbour one row, and the result is exact.
+block of a million meters thus costs each neighbour one row, and the results are exact.
+
+Every point needs a unique bigint ``id``, and the points should be materialised.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.geo import cartesian_m, chord_m
-from meterflow.operators.joins import join_lookup
-from meterflow.session import materialize
-
-MAX_SPARSE_POINTS = 64
-_SPLITS_PER_AXIS = 4
-
-
-@dataclass(frozen=True)
-class Axis:
-    """A direction of the grid, in cells: a point's place, and the range of its neighbours'."""
+from meterflow.operators.components import with_component
+from meterflow.operators.joins import join_lookup, with_group_totals
+from meterflow.operators.link_rules import Nearby
+from meterflow.session import materialize, task_count
 
-    place: Column
-    lowest: Column
-    highest: Column
+MAX_SPARSE_POINTS = 32
 
 
-@dataclass(frozen=True)
-class Nearby:
-    """Links points, given by ``lat`` and ``lon``, that are at most ``radius_m`` apart.
-
-    The tests compare a point's coordinates with a group's ``min_`` and ``max_`` of each.
-    """
-
-    radius_m: float
-
-    def coordinates(self) -> dict[str, Column]:
-        return cartesian_m()
-
-    def axes(self) -> list[Axis]:
-        places = [F.col(name) / (2 * self.radius_m) for name in "xyz"]
-        return [Axis(place, place - 0.5, place + 0.5) for place in places]
-
-    def reaches_all(self) -> Column:
-        """The point is linked with every point of the group."""
-        return self._in_reach(
-            [F.greatest(F.col(c) - F.col(f"min_{c}"), F.col(f"max_{c}") - F.col(c)) for c in "xyz"]
+def neighbour_totals(points: DataFrame, rule: Nearby, weight: str) -> DataFrame:
+    """For each ``id``, how many other points it is linked with, and their ``total`` weight."""
+    members = _located(points, rule).withColumns({"weight": F.col(weight), "label": F.col("id")})
+    is_member = F.col("is_member")
+    return (
+        _search(members, rule, worthwhile=F.lit(True))
+        .groupBy("id")
+        .agg(
+            F.sum(F.col("n_points") - is_member.cast("long")).alias("n_neighbours"),
+            F.sum(F.col("total") - F.when(is_member, F.col("weight")).otherwise(0)).alias("total"),
         )
-
-    def may_reach(self) -> Column:
-        """The point could be linked with some point of the group."""
-        nearest = {c: F.least(F.greatest(c, f"min_{c}"), f"max_{c}") for c in "xyz"}
-        return self._in_reach([nearest[c] - F.col(c) for c in "xyz"])
-
-    def is_tight(self) -> Column:
-        """All points of the group are linked with each other."""
-        return self._in_reach([F.col(f"max_{c}") - F.col(f"min_{c}") for c in "xyz"])
-
-    def _in_reach(self, offsets: Sequence[Column]) -> Column:
-        return sum(offset * offset for offset in offsets) <= chord_m(self.radius_m) ** 2
+    )
 
 
-@dataclass(frozen=True)
-class NearbyAtOnce(Nearby):
-    """Links nearby points whose spells, from ``start`` to ``end``, also overlap.
+def with_cluster(points: DataFrame, rule: Nearby) -> DataFrame:
+    """Add ``cluster``, which two points share exactly if a chain of links connects them.
 
-    Every spell must last more than zero and at most ``longest_seconds``.
+    Where points are crowded, nearly all links are redundant. Points are then first joined into
+    parts by links that need no search. A point searches only for parts larger than its own, so
+    the largest part around, which holds most of a crowd, does not search at all.
     """
+    members = _located(points, rule)
+    if _crowded_cells(members.withColumn("cell", _cell(rule, 0))).isEmpty():
+        parts = members.withColumns({"part": F.col("id"), "size": F.lit(1)})
+    else:
+        joined = materialize(with_component(members, _sure_links(members, rule), "id", "part"))
+        parts = with_group_totals(joined, ["part"], F.count("*").alias("size"))
 
-    start: str
-    end: str
-    longest_seconds: int
+    label = F.struct((-F.col("size")).alias("rank"), "part")
+    links = _search(
+        parts.withColumns({"label": label, "weight": F.lit(0.0)}),
+        rule,
+        worthwhile=F.col("least_label") < F.col("label"),
+    ).select(F.col("label.part").alias("id"), F.col("least_label.part").alias("other"))
+    return with_component(parts, links, "part", "cluster").select(*points.columns, "cluster")
 
-    def coordinates(self) -> dict[str, Column]:
-        spell = {"since": F.unix_micros(self.start), "until": F.unix_micros(self.end)}
-        return {**super().coordinates(), **spell}
 
-    def axes(self) -> list[Axis]:
-        since, until = (F.col(name) / (self.longest_seconds * 1e6) for name in ("since", "until"))
-        length = Axis((until - since) / 2, F.lit(0), F.lit(0))
-        return [*super().axes(), Axis(since, since - 1, until), length]
+def _located(points: DataFrame, rule: Nearby) -> DataFrame:
+    return points.withColumns(rule.coordinates())
 
-    def reaches_all(self) -> Column:
-        return super().reaches_all() & F.expr("max_since < until AND since < min_until")
 
-    def may_reach(self) -> Column:
-        return super().may_reach() & F.expr("min_since < until AND since < max_until")
+def _sure_links(members: DataFrame, rule: Nearby) -> DataFrame:
+    """Link every point with the first point at each of its meeting places."""
+    visits = _each_combination(members, rule.meeting_places(), "place").select("id", "place")
+    return with_group_totals(visits, ["place"], F.min("id").alias("other"))
 
-    def is_tight(self) -> Column:
-        return super().is_tight() & F.expr("max_since < min_until")
 
+def _search(members: DataFrame, rule: Nearby, worthwhile: Column) -> DataFrame:
+    """One row for each point and each group of points that it is linked with, itself included.
 
-def neighbour_groups(points: DataFrame, rule: Nearby, weight: str | None = None) -> DataFrame:
-    """Split the neighbours of each point, which has a unique bigint ``id``, into groups.
-
-    Returns one row per point and group: ``id``, the group's least id as ``other``, and
-    ``n_points`` and ``total`` weight without the point itself. Each neighbour is in exactly one of
-    a point's groups, so their sums are sums over its neighbours. A group's points are all linked
-    with each other, so the edges from ``id`` to ``other`` connect exactly what all links would.
+    A point's groups do not overlap, and a group's points are all linked with each other. Groups
+    that are not ``worthwhile`` to a point are left out, with everything inside them.
     """
-    coordinates, axes = rule.coordinates(), rule.axes()
-    members = points.select(
-        "id",
-        (F.col(weight) if weight else F.lit(0.0)).alias("weight"),
-        *(value.alias(name) for name, value in coordinates.items()),
-    )
-    point_columns = members.columns
-    probes = _probe_surroundings(members, axes)
+    coordinates = list(rule.coordinates())
+    members = members.select("id", "label", "weight", *coordinates)
+    reach = [F.sequence(F.floor(axis.lowest), F.floor(axis.highest)) for axis in rule.axes()]
+    spread = members.repartition(task_count(members.sparkSession), "id")
+    probes = _each_combination(spread, reach, "area")
     taken_whole = rule.reaches_all() & rule.is_tight()
 
-    found = []
+    # A probe is tested against the groups of an area: at first a cell, later a cell that was split.
+    filed, found = members.withColumn("area", _cell(rule, 0)), []
     for level in count():
-        filed = members.withColumn("cell", _cell(axes, level))
-        groups = materialize(_groups(filed, list(coordinates), _cell(axes, level + 1)))
-        tested = join_lookup(probes, groups, ["cell"])
-        found.append(_without_self(tested.where(taken_whole), _cell(axes, level)))
-        if groups.where(F.col("n_points") > 1).isEmpty():
+        cell = _cell(rule, level)
+        filed = filed.withColumn("cell", cell)
+        groups = materialize(_groups(filed, coordinates))
+        tested = join_lookup(probes, groups, ["area"]).where(worthwhile & rule.may_reach())
+        is_member = F.coalesce(F.col("single") == F.col("id"), F.col("cell") == cell)
+        found.append(tested.where(taken_whole).withColumn("is_member", is_member))
+        if groups.where(F.isnull("single")).isEmpty():
             break
 
-        undecided = tested.where(rule.may_reach() & ~taken_whole)
-        probes = materialize(undecided.select(*point_columns, F.explode("finer").alias("cell")))
-        wanted = materialize(probes.select("cell").distinct())
-        if wanted.isEmpty():
+        as_area = (*members.columns, F.col("cell").alias("area"))
+        probes = materialize(tested.where(~taken_whole).select(*as_area))
+        split = materialize(probes.select("area").distinct())
+        if split.isEmpty():
             break
-        refiled = members.withColumn("cell", _cell(axes, level + 1))
-        members = materialize(join_lookup(refiled, wanted, ["cell"]).drop("cell"))
+        filed = materialize(join_lookup(filed.select(*as_area), split, ["area"]))
     return reduce(DataFrame.unionByName, found)
 
 
-def _cell(axes: Sequence[Axis], level: int) -> Column:
-    return F.array(*(F.floor(axis.place * float(_SPLITS_PER_AXIS**level)) for axis in axes))
+def _cell(rule: Nearby, level: int) -> Column:
+    scale = float(rule.splits_per_axis**level)
+    return _key([F.floor(axis.place * scale) for axis in rule.axes()])
 
 
-def _probe_surroundings(points: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    """Repeat each point for every cell of the coarsest grid that could hold a neighbour."""
-    steps = [f"_step_{index}" for index in range(len(axes))]
-    probes = points
-    for step, axis in zip(steps, axes):
-        reach = F.sequence(F.floor(axis.lowest), F.floor(axis.highest))
-        probes = probes.withColumn(step, F.explode(reach))
-    return probes.select(*points.columns, F.array(*steps).alias("cell"))
+def _key(parts: Sequence[Column]) -> Column:
+    return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
 
-def _groups(filed: DataFrame, coordinates: Sequence[str], finer_cell: Column) -> DataFrame:
-    """Make one group of each crowded cell, and one of each point in the other cells."""
-    crowded = materialize(
-        filed.groupBy("cell")
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > MAX_SPARSE_POINTS)
-    )
+def _each_combination(points: DataFrame, arrays: Sequence[Column], name: str) -> DataFrame:
+    """Repeat each point for every way to pick one element from each array."""
+    picks = [f"_pick_{index}" for index in range(len(arrays))]
+    repeated = points
+    for pick, array in zip(picks, arrays):
+        repeated = repeated.withColumn(pick, F.explode(array))
+    return repeated.select(*points.columns, _key([F.col(pick) for pick in picks]).alias(name))
+
+
+def _crowded_cells(filed: DataFrame) -> DataFrame:
+    sizes = filed.groupBy("cell").agg(F.count("*").alias("crowd"))
+    return sizes.where(F.col("crowd") > MAX_SPARSE_POINTS)
+
+
+def _groups(filed: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """Make one group of each crowded cell, and a ``single`` one of each point in the others."""
     return (
-        join_lookup(filed, crowded, ["cell"], "left")
-        .groupBy("cell", F.when(F.col("crowd").isNull(), F.col("id")).alias("single"))
+        join_lookup(filed, materialize(_crowded_cells(filed)), ["cell"], "left")
+        .groupBy("area", "cell", F.when(F.isnull("crowd"), F.col("id")).alias("single"))
         .agg(
-            F.min("id").alias("other"),
+            F.min("label").alias("least_label"),
             F.count("*").alias("n_points"),
             F.sum("weight").alias("total"),
-            F.collect_set(finer_cell).alias("finer"),
             *(F.min(name).alias(f"min_{name}") for name in coordinates),
             *(F.max(name).alias(f"max_{name}") for name in coordinates),
         )
     )
-
-
-def _without_self(taken: DataFrame, own_cell: Column) -> DataFrame:
-    is_member = F.coalesce(F.col("single") == F.col("id"), F.col("cell") == own_cell)
-    return taken.select(
-        "id",
-        "other",
-        (F.col("n_points") - is_member.cast("long")).alias("n_points"),
-        (F.col("total") - F.when(is_member, F.col("weight")).otherwise(0.0)).alias("total"),
-    ).where(F.col("n_points") > 0)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterflow import files
-from meterflow.sinks.staging import no_rows, split_writer, staged_folder
+from meterflow.sinks.staging import no_rows, staged_folder
 
 
 class BatchLog:
     """Batches under ``path/batch_id=N``, optionally split further by one column.
 
-    It is an ordinary partitioned table: any Parquet reader or file stream can follow it.
+    It is an ordinary partitioned table: any Parquet reader or file stream can follow it. Rows
+    are written without a shuffle, as those that arrive together share few partition values.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
@@ -24,7 +25,7 @@ class BatchLog:
         if self.has(batch_id):
             return
         with staged_folder(self.spark, self.path, f"batch_id={batch_id}") as folder:
-            split_writer(rows.select(*self.schema.names), self.split_by).parquet(folder)
+            rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.split_by)
 
     def has(self, batch_id: int) -> bool:
         return files.exists(self.spark, f"{self.path}/batch_id={batch_id}")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from meterflow import files
 
+# For files that are costly to parse: small row groups let many tasks share one file.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "25000"}
+
 
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
@@ -22,12 +25,12 @@ def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     files.rename(spark, staging, f"{parent}/{name}")
 
 
-def split_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
-    """A writer with one folder per value of ``column``, if one is given.
+def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer with one folder per value of ``column``.
 
     Rebalancing gathers a small value into one file and shares a large one among many tasks.
     """
-    return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+    return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow import files
-from meterflow.session import materialize
 from meterflow.sinks.staging import no_rows, split_writer, staged_folder
 
 _CONTENTS_FILE = "_contents.json"
@@ -30,7 +29,7 @@ class Contents(NamedTuple):
 
 
 class VersionedTable:
-    """A table split by one date or integer column that is never null."""
+    """A table split by one column of dates, integers or plain words, which is never null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str):
         self.spark = spark
@@ -73,17 +72,16 @@ class VersionedTable:
     ) -> None:
         """Fold ``changes`` into the partitions they touch, unless the table holds that load.
 
-        ``combine`` gets stored and new rows together and returns one row per key; ``changes``
-        must have one row per key already. A stream is one load with rising batch ids.
+        ``combine`` gets the stored and the new rows together and returns one row per key. A stream
+        is one load with rising batch ids. The changes are read twice, so cache costly ones.
         """
         if self.has_load(load, batch_id):
             return
         rows = changes.select(*self.schema.names)
         if self.contents().partitions:
-            rows = materialize(rows)
             touched = rows.select(F.col(self.split_by).cast("string")).distinct().collect()
-            rows = combine(self.read({value for (value,) in touched}).unionByName(rows))
-        self._publish(rows, lambda value: False, {load: batch_id})
+            rows = self.read({value for (value,) in touched}).unionByName(rows)
+        self._publish(combine(rows), lambda value: False, {load: batch_id})
 
     def superseded_folders(self) -> list[str]:
         """Version folders without a current partition, which a retention job may remove."""

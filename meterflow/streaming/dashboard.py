@@ -1,6 +1,7 @@
 """The tables behind the dashboard, kept current as feed messages arrive."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,9 +177,9 @@ class CurrentWindows(StreamJob):
                 "window_date": utc_date("window_start"),
             }
         )
-        self.windows.merge(
-            changes, lambda rows: latest_per_key(rows, WINDOW_KEY, "message_id"), "feed", batch_id
-        )
+        newest = partial(latest_per_key, keys=WINDOW_KEY, version="message_id")
+        with cached(changes):
+            self.windows.merge(changes, newest, "feed", batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_date")

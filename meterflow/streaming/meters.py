@@ -1,14 +1,16 @@
 """Live views of the meter fleet: who has fallen silent, and what kinds of premises consume."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.analytics.windows import hourly_means
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import pooled_mean
-from meterflow.functions.times import MINUTE, seconds_between, utc_date
+from meterflow.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_date
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.ranking import latest_per_key
+from meterflow.session import cached
 from meterflow.sinks.versioned_table import VersionedTable
 from meterflow.sources.payloads import parse_payloads
 from meterflow.sources.readings import measured
@@ -53,9 +55,8 @@ class MeterStatus(StatefulJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.merge(
-            batch, lambda rows: latest_per_key(rows, ["meter_id"], "n_readings"), "topics", batch_id
-        )
+        newest = partial(latest_per_key, keys=["meter_id"], version="n_readings")
+        self.status.merge(batch, newest, "topics", batch_id)
 
     def result(self) -> DataFrame:
         status = self.status.read().drop("bucket")
@@ -68,8 +69,8 @@ class MeterStatus(StatefulJob):
 class PremisesLoad(StreamJob):
     """Keeps hourly consumption per registered city and kind of premises, from a stream of readings.
 
-    A batch is reduced to one row per meter and hour before it meets the register, and is then
-    merged into the dates that it touches, so no reading is too late and no state piles up.
+    Each batch is joined to the register, summed up and merged into the dates that it touches, so
+    no reading is too late and no state piles up.
     """
 
     KEY = ("hour_start", "registered", "city", "premises", "reading_date")
@@ -87,19 +88,19 @@ class PremisesLoad(StreamJob):
         self.load = VersionedTable(spark, f"{folder}/load", self.SCHEMA, split_by="reading_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return measured(stream).select("meter_id", "event_time", "consumption_kwh")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        hours = hourly_means(
-            batch,
+        return measured(stream).select(
             "meter_id",
-            F.count("*").alias("n_readings"),
-            F.count_if(F.col("consumption_kwh") > self.threshold).alias("n_high"),
+            period_start("event_time", HOUR).alias("hour_start"),
+            utc_date("event_time").alias("reading_date"),
+            F.lit(1).alias("n_readings"),
+            (F.col("consumption_kwh") > self.threshold).cast("int").alias("n_high"),
+            F.col("consumption_kwh").alias("avg_consumption"),
         )
-        enriched = join_lookup(hours, self.register, ["meter_id"], "left").withColumns(
-            {"registered": F.isnotnull("registered"), "reading_date": utc_date("hour_start")}
-        )
-        self.load.merge(self._pool(enriched), self._pool, "readings", batch_id)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        enriched = join_lookup(batch, self.register, ["meter_id"], "left").fillna(False)
+        with cached(self._pool(enriched)) as changes:
+            self.load.merge(changes, self._pool, "readings", batch_id)
 
     def result(self) -> DataFrame:
         return self.load.read().drop("reading_date")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow import files
 from meterflow.functions.times import MINUTE, period_index
 from meterflow.session import configured, new_folder
-from meterflow.sinks.staging import no_rows
+from meterflow.sinks.staging import SMALL_ROW_GROUPS, no_rows
 from meterflow.streaming.job import StreamJob
 
 DELIVERY_SECONDS = 20 * MINUTE
@@ -37,7 +37,8 @@ class Deliveries:
         self.schema = rows.schema
         folder = new_folder(self.spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        writer = rows.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self.spark, self._inbox)
         self.numbers = sorted(map(int, files.partition_values(self.spark, self._waiting, "delivery")))
 

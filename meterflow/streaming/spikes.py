@@ -64,7 +64,8 @@ class SpikeSessions(StreamJob):
             F.avg("consumption_kwh").alias("avg_consumption"),
             F.max("consumption_kwh").alias("max_kwh"),
         )
-        self.sessions.merge(self._merge_by_day(periods), self._merge_by_day, "topics", batch_id)
+        with cached(periods):
+            self.sessions.merge(periods, self._merge_by_day, "topics", batch_id)
 
     def result(self) -> DataFrame:
         return find_runs(self.sessions.read(), ["meter_id"], within(self.gap_seconds), _totals())

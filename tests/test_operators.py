@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import components, geometric_median, joins, medians, ordered, proximity
 from meterflow.operators.boxes import with_containing_boxes
+from meterflow.operators.link_rules import Nearby, NearbyAtOnce
 from meterflow.operators.runs import find_runs, same, within
 from tests import plain_python
 from tests.builders import at, table, utc
@@ -27,8 +28,8 @@ def random() -> Random:
 
 def groups_of(labelled) -> set[frozenset[int]]:
     members = defaultdict(set)
-    for node, component in rows_of(labelled.select("id", "component")):
-        members[component].add(node)
+    for node, cluster in rows_of(labelled.select("id", "cluster")):
+        members[cluster].add(node)
     return set(map(frozenset, members.values()))
 
 
@@ -140,7 +141,10 @@ def test_components_follow_chains_of_any_length(spark, random, monkeypatch, limi
     edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star)]
     edges += [(random.choice(loose), random.choice(loose)) for _ in range(80)]
     labelled = components.with_component(
-        spark.createDataFrame(zip(ids), "id long"), spark.createDataFrame(edges, "id long, other long")
+        spark.createDataFrame(zip(ids), "id long"),
+        spark.createDataFrame(edges, "id long, other long"),
+        node="id",
+        name="cluster",
     )
     assert groups_of(labelled) == plain_python.components(ids, edges)
 
@@ -156,44 +160,65 @@ def crowded_places(random) -> list[tuple[float, float]]:
     return places + scatter(84.9, 0, 0.003, 20) + [(0.0, 179.9995), (0.0, -179.9995)]
 
 
-def test_neighbour_groups_add_up_to_all_neighbours_in_fewer_rows(spark, crowded_places, monkeypatch):
+def near_pairs(places: list[tuple[float, float]], radius_m: float) -> list[tuple[int, int]]:
+    pairs = combinations(enumerate(places), 2)
+    return [(a, b) for (a, p), (b, q) in pairs if plain_python.distance_m(p, q) <= radius_m]
+
+
+def as_points(spark, places: list[tuple[float, float]]):
+    """Points numbered from 0, each with its number as kWh."""
+    rows = [(number, *place, float(number)) for number, place in enumerate(places)]
+    return spark.createDataFrame(rows, "id long, lat double, lon double, kwh double")
+
+
+def test_neighbour_totals_are_exact_in_a_crowd(spark, crowded_places, monkeypatch):
     monkeypatch.setattr(proximity, "MAX_SPARSE_POINTS", 4)
-    rows = [(n, *place, float(n)) for n, place in enumerate(crowded_places)]
-    points = spark.createDataFrame(rows, "id long, lat double, lon double, kwh double")
-    groups = proximity.neighbour_groups(points, proximity.Nearby(200), weight="kwh").cache()
-
-    neighbours = defaultdict(list)
-    for (a, here), (b, there) in combinations(enumerate(crowded_places), 2):
-        if plain_python.distance_m(here, there) <= 200:
-            neighbours[a].append(b)
-            neighbours[b].append(a)
+    neighbours = [[] for _ in crowded_places]
+    for a, b in near_pairs(crowded_places, 200):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
     assert_rows(
-        groups.groupBy("id").agg(F.sum("n_points"), F.sum("total")),
-        [(point, len(others), float(sum(others))) for point, others in neighbours.items()],
+        proximity.neighbour_totals(as_points(spark, crowded_places), Nearby(200), "kwh"),
+        [(point, len(others), float(sum(others))) for point, others in enumerate(neighbours)],
+    )
+
+
+def test_two_huge_tower_blocks_are_no_more_work_than_their_meters(spark):
+    towers = spark.range(200_000).withColumns(
+        {"lat": -2 + F.col("id") % 2 * 0.0017, "lon": F.lit(-80.0), "kwh": F.lit(1.0)}
     )
-    assert groups.count() < sum(map(len, neighbours.values())) / 3
+    totals = proximity.neighbour_totals(towers, Nearby(200), "kwh")
+    assert_rows(totals.groupBy("n_neighbours", "total").count(), [(199_999, 199_999.0, 200_000)])
+    assert proximity.with_cluster(towers, Nearby(200)).select("cluster").distinct().count() == 1
+
+
+@pytest.mark.parametrize("radius_m", [25, 200])
+def test_clusters_are_exact_in_a_crowd(spark, crowded_places, monkeypatch, radius_m):
+    monkeypatch.setattr(proximity, "MAX_SPARSE_POINTS", 4)
+    found = groups_of(proximity.with_cluster(as_points(spark, crowded_places), Nearby(radius_m)))
+    edges = near_pairs(crowded_places, radius_m)
+    assert found == plain_python.components(range(len(crowded_places)), edges)
 
 
-def test_neighbour_groups_connect_what_overlapping_spells_connect(
+def test_clusters_in_space_and_time_need_spells_that_overlap(
     spark, random, crowded_places, monkeypatch
 ):
     monkeypatch.setattr(proximity, "MAX_SPARSE_POINTS", 4)
     starts = [random.randrange(300) for _ in crowded_places]
-    spells = [(start, start + random.choice([1, 1, 1, 2, 6])) for start in starts]
+    spells = [(start, start + random.choice([0.125, 1, 1, 1, 2, 6])) for start in starts]
     rows = [
         (n, *place, utc(at(hours=start)), utc(at(hours=end)))
         for n, (place, (start, end)) in enumerate(zip(crowded_places, spells))
     ]
-    points = spark.createDataFrame(rows, "id long, lat double, lon double, a timestamp, b timestamp")
-    links = proximity.neighbour_groups(points, proximity.NearbyAtOnce(200, "a", "b", 6 * 3_600))
+    schema = "id long, lat double, lon double, start timestamp, end timestamp"
+    rule = NearbyAtOnce(200, "start", "end", 6 * 3_600)
+    found = groups_of(proximity.with_cluster(spark.createDataFrame(rows, schema), rule))
 
     edges = [
         (a, b)
-        for a, b in combinations(range(len(rows)), 2)
+        for a, b in near_pairs(crowded_places, 200)
         if spells[a][0] < spells[b][1] and spells[b][0] < spells[a][1]
-        if plain_python.distance_m(crowded_places[a], crowded_places[b]) <= 200
     ]
-    found = groups_of(components.with_component(points, links))
     assert found == plain_python.components(range(len(rows)), edges)
 
 
