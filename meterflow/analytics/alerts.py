@@ -1,11 +1,11 @@
-"""Alerts on high consumption: raising them, grouping them, and explaining them."""
+"""Alerts on consumption: raising them, grouping them, and explaining them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import mean_above, minute_means
 from meterflow.defaults import ALERT_KWH
-from meterflow.functions.numbers import comparable, finite, kwh_text
+from meterflow.functions.numbers import comparable, finite, kwh_text, pooled_mean
 from meterflow.functions.times import MINUTE, period_start, plus_seconds
 from meterflow.operators.joins import join_lookup, join_on
 from meterflow.operators.ordered import join_as_of
@@ -58,8 +58,43 @@ def episodes(feed: DataFrame, threshold: float = ALERT_KWH) -> DataFrame:
     )
 
 
+def blackouts(
+    readings: DataFrame, dark_kwh: float = 0.12, dark_share: float = 0.75, min_minutes: int = 3
+) -> DataFrame:
+    """Stretches of consecutive minutes in which most of a city's readings were next to nothing.
+
+    The feed carries only windows above the spike threshold, so on the dashboard a blackout looks
+    like a city that has nothing to report.
+    """
+    is_dark = F.col("consumption_kwh") <= dark_kwh
+    minutes = minute_means(
+        readings, F.count("*").alias("n_readings"), F.avg(is_dark.cast("int")).alias("share")
+    )
+    spans = minutes.where(F.col("share") >= dark_share).withColumns(
+        {
+            "first_time": F.col("window_start"),
+            "last_time": F.col("window_start"),
+            "n_minutes": F.lit(1),
+        }
+    )
+    totals = [
+        F.sum("n_minutes").alias("n_minutes"),
+        F.sum("n_readings").alias("n_readings"),
+        pooled_mean("avg_consumption", "n_readings").alias("avg_consumption"),
+    ]
+    long_enough = F.col("n_minutes") >= min_minutes
+    return find_runs(spans, ["city"], within(MINUTE), totals, keep=long_enough).select(
+        "city",
+        F.col("first_time").alias("blackout_start"),
+        plus_seconds("last_time", MINUTE).alias("blackout_end"),
+        "n_minutes",
+        "n_readings",
+        "avg_consumption",
+    )
+
+
 def retracted(feed: DataFrame, threshold: float = ALERT_KWH) -> DataFrame:
-    """Windows that alerted but ended at or below the threshold, and the update that cleared them."""
+    """Windows that alerted but did not end above the threshold, and the update clearing each."""
     revisions = updates(feed).select(*WINDOW_KEY, "message_id", "consumption_kwh")
     is_alert = F.col("consumption_kwh") > threshold
     alert_id = F.when(is_alert, F.col("message_id"))

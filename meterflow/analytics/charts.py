@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.defaults import CHARTED_CITIES
 from meterflow.functions.numbers import kwh_text
 from meterflow.functions.times import MINUTE, period_start
 from meterflow.operators.ordered import (
+    CHUNK,
     chunk_by_day,
     chunk_by_quantile,
     running,
@@ -22,14 +23,14 @@ ARRIVAL = ["message_id"]
 
 
 def in_arrival_chunks(feed: DataFrame) -> DataFrame:
-    """Prepare the feed for running results in order of arrival."""
-    return chunk_by_quantile(feed, F.col("message_id"))
+    """Prepare the feed for running results in order of arrival, unless it is prepared already."""
+    return feed if CHUNK in feed.columns else chunk_by_quantile(feed, F.col("message_id"))
 
 
 def time_axis(feed: DataFrame) -> DataFrame:
     """One label per line, whatever the line holds, numbered in order of arrival."""
     lines = in_arrival_chunks(feed).where(F.col("line").isNotNull())
-    return with_position(lines.select("message_id", "label", "chunk"), [], ARRIVAL)
+    return with_position(lines.select("message_id", "label", CHUNK), [], ARRIVAL)
 
 
 def city_series(feed: DataFrame, cities: Sequence[str] = CHARTED_CITIES) -> DataFrame:
@@ -52,12 +53,13 @@ def chart_by_position(feed: DataFrame, cities: Sequence[str] = CHARTED_CITIES) -
     The axis grows with every line but a series only with its own city's, so a value usually
     stands under another message's label. ``chart_by_time`` has no such drift.
     """
+    feed = in_arrival_chunks(feed)
     series = _column_per_city(city_series(feed, cities), "position", cities)
     return time_axis(feed).select("position", "label").join(series, "position", "left")
 
 
 def _column_per_city(points: DataFrame, axis: str, cities: Sequence[str]) -> DataFrame:
-    def value_of(city: str):
+    def value_of(city: str) -> Column:
         own_value = F.when(F.col("city") == city, F.col("consumption_kwh"))
         return F.max(own_value).alias(f"{city.lower()}_kwh")
 
@@ -66,12 +68,12 @@ def _column_per_city(points: DataFrame, axis: str, cities: Sequence[str]) -> Dat
 
 def latest_per_window(feed: DataFrame) -> DataFrame:
     """Each window's last update, with the number and range of the revisions that led to it."""
+    values = ("message_id", "consumption_kwh", "lat", "lon")
     return (
         updates(feed)
         .groupBy(*WINDOW_KEY)
         .agg(
-            F.max("message_id").alias("message_id"),
-            *(F.max_by(name, "message_id").alias(name) for name in ("consumption_kwh", "lat", "lon")),
+            *(F.max_by(name, "message_id").alias(name) for name in values),
             F.count("*").alias("n_updates"),
             F.min_by("consumption_kwh", "message_id").alias("first_kwh"),
             F.min("consumption_kwh").alias("min_kwh"),

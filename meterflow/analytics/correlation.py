@@ -75,7 +75,8 @@ def _block_moments(hours: pd.DataFrame) -> pd.DataFrame:
                 f"min_{side}": series.min(axis=1, where=shared, initial=np.inf),
                 f"max_{side}": series.max(axis=1, where=shared, initial=-np.inf),
             }
-        results.append(pd.DataFrame(moments | {"products": (centred["a"] * centred["b"]).sum(axis=1)}))
+        moments["products"] = (centred["a"] * centred["b"]).sum(axis=1)
+        results.append(pd.DataFrame(moments))
     return pd.concat(results)
 
 

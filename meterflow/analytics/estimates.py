@@ -24,6 +24,10 @@ def meter_sketch() -> Column:
     return F.theta_sketch_agg("meter_id", SKETCH_BITS)
 
 
+def merged_sketch(column: str) -> Column:
+    return F.theta_union_agg(column, SKETCH_BITS)
+
+
 def active_meters(readings: DataFrame) -> DataFrame:
     """About how many different meters reported in each city and hour."""
     return (
@@ -90,7 +94,7 @@ def rolling_spiking_meters(summaries: DataFrame, days: int = 7) -> DataFrame:
         .agg(
             F.min("age").alias("least_age"),
             F.sum("n_spikes").alias("n_spikes"),
-            F.theta_sketch_estimate(F.theta_union_agg("meters", SKETCH_BITS)).alias("approx_meters"),
+            F.theta_sketch_estimate(merged_sketch("meters")).alias("approx_meters"),
         )
         .where(F.col("least_age") == 0)
         .drop("least_age")

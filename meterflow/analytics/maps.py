@@ -1,6 +1,6 @@
 """What the dashboard's map shows: markers, a sample of them, and tiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.defaults import ALERT_KWH
@@ -13,7 +13,7 @@ from meterflow.sources.feed import is_update
 MARKER_COLUMNS = ("message_id", "city", "window_start", "consumption_kwh", "lat", "lon")
 
 
-def is_marker():
+def is_marker() -> Column:
     """Whether a parsed line is an update that can be placed on the map."""
     return is_update() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
 

@@ -5,7 +5,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import minute_means
@@ -42,7 +42,7 @@ def sweep(readings: DataFrame, candidates: Sequence[float] = CANDIDATES_KWH) ->
         .where(~F.col("borrowed"))
     )
 
-    def tally(threshold: float):
+    def tally(threshold: float) -> Column:
         above = F.col("kwh") > threshold
         was_quiet = F.col("kwh_before").isNull() | (F.col("kwh_before") <= threshold)
         return F.struct(
@@ -123,8 +123,9 @@ def _clip(summary, sigmas: float) -> dict:
     while True:
         count = summary.body_count + len(tail)
         mean = summary.body_mean + (tail - summary.body_mean).sum() / count
-        body_squares = summary.body_count * (summary.body_variance + (summary.body_mean - mean) ** 2)
-        threshold = mean + sigmas * np.sqrt((body_squares + ((tail - mean) ** 2).sum()) / count)
+        body_spread = summary.body_variance + (summary.body_mean - mean) ** 2
+        variance = (summary.body_count * body_spread + ((tail - mean) ** 2).sum()) / count
+        threshold = mean + sigmas * np.sqrt(variance)
 
         above = tail - threshold > TOLERANCE
         cuts_body = summary.body_max - threshold > TOLERANCE

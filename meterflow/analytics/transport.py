@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic
-from meterflow.functions.times import MINUTE, period_start, plus_seconds, seconds_between
+from meterflow.functions.times import DAY, MINUTE, period_start, plus_seconds, seconds_between
 from meterflow.operators.ordered import chunk_by_day, chunk_by_quantile, running, with_previous
 from meterflow.session import materialize
+from meterflow.sources.feed import WINDOW_KEY, updates
 from meterflow.sources.payloads import parse_payloads, timed_readings
 
 ALLOWANCES_MINUTES = (0, 1, 2, 5, 15, 60)
@@ -81,7 +82,7 @@ def lateness_tradeoff(
         include_current=False,
     )
 
-    def losses(allowance: int):
+    def losses(allowance: int) -> Column:
         lost = seconds_between("window_end", "clock") >= allowance * MINUTE
         return F.struct(
             F.lit(allowance).alias("allowance_minutes"),
@@ -101,6 +102,47 @@ def lateness_tradeoff(
     )
 
 
+def clock_faults(
+    readings: DataFrame, ahead_seconds: float = 30, reset_seconds: float = 30 * DAY
+) -> DataFrame:
+    """Meters that stamped readings with a time after their arrival, or far too long before it.
+
+    A clock that runs ahead moves the monitor's watermark and makes other meters' readings late.
+    A clock that was reset makes the meter's own readings late.
+    """
+    lead = seconds_between("received_at", "event_time")
+    is_ahead, is_reset = lead > ahead_seconds, lead < -reset_seconds
+    return (
+        readings.dropna(subset=["meter_id", "event_time"])
+        .groupBy("meter_id")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(is_ahead).alias("n_ahead"),
+            F.count_if(is_reset).alias("n_reset"),
+            F.max(F.when(is_ahead, lead)).alias("max_ahead_seconds"),
+            F.max(F.when(is_ahead | is_reset, F.col("received_at"))).alias("last_fault_at"),
+        )
+        .where(F.isnotnull("last_fault_at"))
+    )
+
+
+def settling_time(feed: DataFrame) -> DataFrame:
+    """How long after a window's start each city's first and last line for it arrived."""
+    age = seconds_between("window_start", "received_at")
+    windows = (
+        updates(feed)
+        .groupBy(*WINDOW_KEY)
+        .agg(F.count("*").alias("n_updates"), F.min(age).alias("first"), F.max(age).alias("last"))
+    )
+    return windows.groupBy("city").agg(
+        F.count("*").alias("n_windows"),
+        F.avg("n_updates").alias("updates_per_window"),
+        F.avg("first").alias("avg_first_seconds"),
+        F.avg("last").alias("avg_settled_seconds"),
+        F.max("last").alias("max_settled_seconds"),
+    )
+
+
 def reconcile(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """Lines that the archive and the received feed hold a different number of times."""
     status = (

@@ -1,6 +1,6 @@
 """How much was consumed, by whom and when."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import hourly_means
@@ -118,21 +118,23 @@ def load_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
         hour_of_day("event_time").alias("hour_of_day"),
         "consumption_kwh",
     )
-    return group_medians(
-        join_lookup(timed, meters.select("meter_id", "city", "premises"), ["meter_id"]),
-        ["city", "premises", "weekend", "hour_of_day"],
-        {"median_kwh": "consumption_kwh"},
+    profile = ["city", "premises", "weekend", "hour_of_day"]
+    registered = join_lookup(timed, meters.select("meter_id", "city", "premises"), ["meter_id"])
+    # In one aggregation with a distinct count, a median would keep a buffer for every meter.
+    medians = group_medians(registered, profile, {"median_kwh": "consumption_kwh"})
+    totals = registered.groupBy(*profile).agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("meter_id").alias("n_meters"),
         F.avg("consumption_kwh").alias("avg_consumption"),
     )
+    return join_on(totals, medians, profile)
 
 
 def week_over_week(readings: DataFrame) -> DataFrame:
     """Each city's hourly mean beside that of the same hour one day and one week earlier."""
     same_hour = Window.partitionBy("city", "hour_of_day").orderBy("day")
 
-    def days_earlier(days: int):
+    def days_earlier(days: int) -> Column:
         return F.max("avg_consumption").over(same_hour.rangeBetween(-days, -days))
 
     return (

@@ -57,6 +57,11 @@ def format_time(instant: Column | str) -> Column:
     return (epoch + F.unix_seconds(instant) * F.expr("INTERVAL 1 SECOND")).cast("string")
 
 
+def hour_label(instant: Column | str) -> Column:
+    """Name a time's UTC hour in a form fit for a folder, such as 2025-03-17T23."""
+    return F.replace(F.substring_index(format_time(instant), ":", 1), F.lit(" "), F.lit("T"))
+
+
 def parse_plain_time(text: Column) -> Column:
     """Read exactly yyyy-MM-dd HH:mm:ss as UTC; anything else, or an impossible time, is null."""
     return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z"))).try_cast("timestamp")
@@ -72,9 +77,10 @@ def parse_event_time(text: Column) -> Column:
         part = F.regexp_extract(text, _ISO_TIME, group)
         return F.when(part != "", part).otherwise(default)
 
+    completed = F.concat(iso_part(1, ""), iso_part(2, ":00"), iso_part(3, "Z"))
     return (
         F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")))
         .when(text.rlike(_BARE_DATE), F.concat(text, F.lit(" 00:00:00Z")))
-        .when(text.rlike(_ISO_TIME), F.concat(iso_part(1, ""), iso_part(2, ":00"), iso_part(3, "Z")))
+        .when(text.rlike(_ISO_TIME), completed)
         .try_cast("timestamp")
     )

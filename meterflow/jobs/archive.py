@@ -9,7 +9,7 @@ from meterflow.functions.times import utc_date
 from meterflow.operators.columns import evaluate_once
 from meterflow.operators.joins import with_group_totals
 from meterflow.session import materialize
-from meterflow.sinks.staging import split_writer
+from meterflow.sinks.folders import split_writer
 from meterflow.sinks.versioned_table import VersionedTable
 from meterflow.sources.feed import WINDOW_KEY, current_values, feed_line, is_update, parse_lines
 
@@ -17,6 +17,7 @@ MIGRATED_SCHEMA = (
     "window_start timestamp, city string, consumption_kwh double, lat double, lon double,"
     " n_copies bigint, n_versions bigint, window_date date"
 )
+QUARANTINE_SCHEMA = "line string, reason string"
 
 
 def export_snapshot(feed: DataFrame, destination: str, threshold: float = SPIKE_KWH) -> DataFrame:
@@ -45,7 +46,7 @@ def migrate_archive(archive: DataFrame, folder: str) -> DataFrame:
     """
     spark = archive.sparkSession
     table = VersionedTable(spark, f"{folder}/windows", MIGRATED_SCHEMA, split_by="window_date")
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", "line string, reason string", "reason")
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, split_by="reason")
 
     parsed = evaluate_once(parse_lines(archive), "window_start", "consumption_kwh")
     versions = materialize(

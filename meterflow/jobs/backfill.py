@@ -28,9 +28,10 @@ def backfill(
     first: date | None = None,
     last: date | None = None,
 ) -> DataFrame:
-    """Store the spikes and feed lines of the UTC dates from ``first`` to ``last``; return the table.
+    """Store the spikes and feed lines of the UTC dates from ``first`` to ``last``.
 
     These dates are replaced, also where they no longer have a spike. Other dates stay as they are.
+    Returns the whole table.
     """
     if first is not None:
         readings = readings.where(F.col("event_time") >= midnight(first))

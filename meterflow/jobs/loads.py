@@ -7,7 +7,7 @@ reads and rewrites only the dates that it touches.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.analytics.estimates import SKETCH_BITS, daily_spike_summaries
+from meterflow.analytics.estimates import daily_spike_summaries, merged_sketch
 from meterflow.analytics.windows import hourly_means
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import finite, pooled_mean
@@ -102,7 +102,8 @@ class SpikeSummaries:
         self.table = VersionedTable(spark, folder, self.SCHEMA, split_by="reading_date")
 
     def load(self, readings: DataFrame, number: int) -> None:
-        self.table.merge(daily_spike_summaries(readings, self.threshold), self._pool, f"load-{number}")
+        summaries = daily_spike_summaries(readings, self.threshold)
+        self.table.merge(summaries, self._pool, f"load-{number}")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -111,5 +112,5 @@ class SpikeSummaries:
     def _pool(summaries: DataFrame) -> DataFrame:
         return summaries.groupBy("city", "reading_date").agg(
             F.sum("n_spikes").alias("n_spikes"),
-            F.theta_union_agg("meters", SKETCH_BITS).alias("meters"),
+            merged_sketch("meters").alias("meters"),
         )

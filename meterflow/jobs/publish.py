@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic, has_legal_topic
-from meterflow.sinks.staging import SMALL_ROW_GROUPS
+from meterflow.sinks.folders import SMALL_ROW_GROUPS
 from meterflow.sources.payloads import encode_readings
 from meterflow.sources.topics import KAFKA_SCHEME
 

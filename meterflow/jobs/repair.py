@@ -16,7 +16,7 @@ from meterflow.sources.payloads import parse_payloads
 from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.monitor import WINDOW_SCHEMA, monitored_readings
 
-# Spark judges a batch by the watermark that the batch before it started with.
+# Spark drops late rows by the watermark that the batch before it started with.
 _WATERMARK_LAG_BATCHES = 2
 _DELIVERIES_PER_CHUNK = 1_024
 

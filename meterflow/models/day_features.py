@@ -53,5 +53,8 @@ def day_features(readings: DataFrame) -> DataFrame:
         )
     )
     meter = Window.partitionBy("meter_id")
-    changes = {f"{name}_change": F.col(name) - F.median(name).over(meter) for name in ("level", "jitter")}
+    changes = {
+        "level_change": F.col("level") - F.median("level").over(meter),
+        "jitter_change": F.col("jitter") - F.median("jitter").over(meter),
+    }
     return days.withColumns(changes).drop("level", "jitter").fillna(0.0, ["repeats", *changes])

@@ -1,5 +1,6 @@
 """Recognising faulty meter days, with operators' verdicts or without any."""
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -24,6 +25,9 @@ SILENT_DAY = {
 # The least spread assumed for a feature, since some are exactly 0 on nearly all days.
 _LEAST_SPREAD = 0.1
 
+# In a normal distribution these quantiles lie one standard deviation apart.
+_USUAL_RANGE = [0.16, 0.5, 0.84]
+
 
 def train_fault_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
     """Fit a logistic model to the decided verdicts, each counting once, and store it."""
@@ -53,9 +57,9 @@ def score_faults(features: DataFrame, days: DataFrame, model_path: str) -> DataF
 def classify_faulty_days(
     readings: DataFrame, verdicts: DataFrame, first_scored: date, model_path: str
 ) -> DataFrame:
-    """Train on the verdicts before a date, and score the days judged from that date on."""
-    judged_days = verdicts.select(*DAY_KEY).distinct()
-    features = materialize(day_features(readings).join(judged_days, DAY_KEY, "left_semi"))
+    """Train on the verdicts before a date, and score the days with a verdict from then on."""
+    labelled_days = verdicts.select(*DAY_KEY).distinct()
+    features = materialize(day_features(readings).join(labelled_days, DAY_KEY, "left_semi"))
     is_past = F.col("reading_date") < first_scored
     train_fault_model(features, verdicts.where(is_past), model_path)
     return score_faults(features, verdicts.where(~is_past), model_path)
@@ -74,9 +78,8 @@ def score_unusual_days(readings: DataFrame, meters: DataFrame) -> DataFrame:
         .join(meters.select("meter_id", "premises"), "meter_id", "left")
         .withColumn("weekend", F.weekday("reading_date") >= 5)
     )
-    # In a normal distribution these lie one standard deviation below, at and above the middle.
     normal = days.groupBy(*peers).agg(
-        *(F.percentile_approx(name, [0.16, 0.5, 0.84]).alias(f"usual_{name}") for name in SILENT_DAY)
+        *(F.percentile_approx(name, _USUAL_RANGE).alias(f"usual_{name}") for name in SILENT_DAY)
     )
 
     def departure(name: str) -> Column:
@@ -84,7 +87,8 @@ def score_unusual_days(readings: DataFrame, meters: DataFrame) -> DataFrame:
         return F.abs(F.col(name) - middle) / F.greatest((high - low) / 2, F.lit(_LEAST_SPREAD))
 
     score = F.round(F.sqrt(sum(departure(name) ** 2 for name in SILENT_DAY)), 4)
-    worst = F.greatest(*(F.struct(departure(name), F.lit(name).alias("name")) for name in SILENT_DAY))
+    named = (F.struct(departure(name), F.lit(name).alias("name")) for name in SILENT_DAY)
+    worst = F.greatest(*named)
     scored = join_lookup(days, materialize(normal), peers).select(
         *DAY_KEY, "premises", score.alias("score"), worst["name"].alias("reason"), *SILENT_DAY
     )
@@ -113,8 +117,9 @@ def _with_features(days: DataFrame, features: DataFrame) -> DataFrame:
 def _symptoms() -> Column:
     """The model's inputs. A change is split into its rise and its fall, as either can be a fault.
 
-    Weekends halve a business's level, so a fall beyond that is an input of its own.
+    Weekends can halve a business's level, so a fall beyond that is an input of its own.
     """
     level, jitter = F.col("level_change"), F.col("jitter_change")
-    hinges = [F.greatest(side, F.lit(0.0)) for side in (level, -level, -level - 0.7, jitter, -jitter)]
+    sides = (level, -level, -level - math.log(2), jitter, -jitter)
+    hinges = [F.greatest(side, F.lit(0.0)) for side in sides]
     return array_to_vector(F.array("repeats", "missing", "implausible", *hinges))

@@ -13,13 +13,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import hourly_means
-from meterflow.functions.times import DAY, HOUR, hour_of_day, is_weekend, plus_seconds, seconds_between
+from meterflow.functions.times import (
+    DAY,
+    HOUR,
+    hour_of_day,
+    is_weekend,
+    plus_seconds,
+    seconds_between,
+)
 from meterflow.operators.joins import join_lookup
 from meterflow.session import materialize
 from meterflow.sources.readings import attributed, plausible
 
 HALF_LIFE_DAYS = 5
-BACKTEST_DAYS = 2
+BACKTEST_HOURS = 48
 
 # How many recent hours of evidence the coarser estimate is worth, at each level of the model.
 _LEVEL_PRIOR = 1.0
@@ -52,7 +59,7 @@ def forecast_meters(
     model that has not seen them.
     """
     series = materialize(_series(attributed(readings), "meter_id"))
-    backtest = forecast(series, "meter_id", start - timedelta(days=BACKTEST_DAYS), BACKTEST_DAYS * 24)
+    backtest = forecast(series, "meter_id", start - timedelta(hours=BACKTEST_HOURS), BACKTEST_HOURS)
     upper = F.col("predicted_kwh") * _margin(backtest, coverage)
     return forecast(series, "meter_id", start, hours).select(
         "meter_id",

@@ -62,7 +62,7 @@ def _label(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
-    """Hook the roots of linked trees together and flatten the trees, until every edge is inside one."""
+    """Hook linked trees together by their roots and flatten them, until no edge leaves a tree."""
     ids, ends = np.unique(edges[["id", "other"]].to_numpy().ravel(), return_inverse=True)
     ends = ends.reshape(-1, 2)
     root = np.arange(len(ids))

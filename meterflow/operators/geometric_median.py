@@ -68,7 +68,7 @@ def _improve(positions: DataFrame, key: str, centres: DataFrame, sector: float)
         _from_centres(positions, key, centres)
         .withColumns({"ring": ring, "sector": F.floor(F.atan2("north", "east") / sector)})
         .groupBy(*centres.columns, "ring", "sector")
-        .agg(F.count("*").alias("weight"), F.avg("north").alias("north"), F.avg("east").alias("east"))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in ("north", "east")))
     )
 
     def solve(summary: pd.DataFrame) -> pd.DataFrame:

@@ -33,9 +33,8 @@ def chunk_by_quantile(frame: DataFrame, order: Column) -> DataFrame:
     placed = frame.withColumn("_order", order.cast("double"))
     cuts = placed.approxQuantile("_order", [i / chunks for i in range(1, chunks)], 0.25 / chunks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol="_order", outputCol=CHUNK).transform(placed).drop(
-        "_order"
-    )
+    bucketizer = Bucketizer(splits=splits, inputCol="_order", outputCol=CHUNK)
+    return bucketizer.transform(placed).drop("_order")
 
 
 def chunk_by_day(frame: DataFrame, time: str) -> DataFrame:

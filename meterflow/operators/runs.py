@@ -36,11 +36,12 @@ def merge_spans(
     """Merge the spans of each key in one sorted pass; the keys must bound the group's size."""
     in_order = Window.partitionBy(*keys).orderBy("first_time")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    bounds = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
     return (
         spans.withColumn("_starts_run", F.when(continues(in_order), 0).otherwise(1))
         .withColumn("_run", F.sum("_starts_run").over(so_far))
         .groupBy(*keys, "_run")
-        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *totals)
+        .agg(*bounds, *totals)
         .drop("_run")
     )
 

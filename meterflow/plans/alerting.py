@@ -6,9 +6,10 @@ from meterflow.analytics import alerts, thresholds
 from meterflow.plans.views import FEED, READINGS, RECORDS
 from meterflow.session import new_folder
 from meterflow.sources.feed import read_feed
+from meterflow.sources.payloads import timed_readings
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table, stream_table
-from meterflow.sources.topics import stream_records
+from meterflow.sources.topics import read_records, stream_records
 from meterflow.streaming.spikes import RelativeSpikes, SpikeSessions
 from meterflow.streaming.throttle import AlertThrottle
 
@@ -74,6 +75,28 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.episodes(read_feed(spark, data_dir))
 
 
+CITY_BLACKOUTS_SQL = f"""
+WITH {RECORDS},
+dark AS (
+  SELECT city, window_start, count(*) AS n, sum(consumption_kwh) AS kwh,
+         window_start - to_minutes(row_number() OVER (PARTITION BY city ORDER BY window_start))
+           AS stretch
+  FROM timed WHERE consumption_kwh IS NOT NULL GROUP BY city, window_start
+  HAVING count(*) FILTER (consumption_kwh <= 0.12) >= 0.75 * count(*)
+)
+SELECT city, min(window_start) AS blackout_start,
+       max(window_start) + INTERVAL 1 MINUTE AS blackout_end, count(*) AS n_minutes,
+       sum(n)::BIGINT AS n_readings, sum(kwh) / sum(n) AS avg_consumption
+FROM dark GROUP BY city, stretch HAVING n_minutes >= 3
+"""
+
+
+def city_blackouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a whole city reported next to nothing, which the feed never shows."""
+    readings = timed_readings(read_records(spark, data_dir), "city", "consumption_kwh")
+    return alerts.blackouts(readings)
+
+
 RETRACTED_ALERTS_SQL = f"""
 WITH {FEED},
 marked AS (
@@ -141,7 +164,8 @@ def spike_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 THRESHOLD_SWEEP_SQL = f"""
 WITH {READINGS},
 tried AS (
-  SELECT m.city, round(m.avg_consumption, 6) AS kwh, round(earlier.avg_consumption, 6) AS kwh_before,
+  SELECT m.city, round(m.avg_consumption, 6) AS kwh,
+         round(earlier.avg_consumption, 6) AS kwh_before,
          unnest([0.1, 1, 2, 3, 4, 5, 6, 7, 8]::DOUBLE[]) AS threshold_kwh
   FROM minutes m LEFT JOIN minutes earlier
     ON m.city IS NOT DISTINCT FROM earlier.city

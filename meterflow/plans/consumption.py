@@ -133,8 +133,10 @@ SELECT h.city, h.hour_start, h.kwh AS avg_consumption,
        if(d.kwh > 1e-6, h.kwh / d.kwh, NULL) AS day_ratio,
        if(w.kwh > 1e-6, h.kwh / w.kwh, NULL) AS week_ratio
 FROM hours h
-LEFT JOIN hours d ON d.city IS NOT DISTINCT FROM h.city AND d.hour_start = h.hour_start - INTERVAL 1 DAY
-LEFT JOIN hours w ON w.city IS NOT DISTINCT FROM h.city AND w.hour_start = h.hour_start - INTERVAL 7 DAY
+LEFT JOIN hours d
+  ON d.city IS NOT DISTINCT FROM h.city AND d.hour_start = h.hour_start - INTERVAL 1 DAY
+LEFT JOIN hours w
+  ON w.city IS NOT DISTINCT FROM h.city AND w.hour_start = h.hour_start - INTERVAL 7 DAY
 """
 
 
@@ -195,7 +197,9 @@ def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXACT_ROLLING_SPIKING_METERS_SQL = f"""
 WITH {READINGS},
-spikes AS (SELECT city, event_time::DATE AS day, meter_id FROM attributed WHERE consumption_kwh > 3),
+spikes AS (
+  SELECT city, event_time::DATE AS day, meter_id FROM attributed WHERE consumption_kwh > 3
+),
 days AS (SELECT DISTINCT city, day AS reading_date FROM spikes)
 SELECT days.city, reading_date, count(*) AS n_spikes, count(DISTINCT meter_id) AS approx_meters
 FROM days JOIN spikes

@@ -89,7 +89,8 @@ def displaced_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_city_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's marker at the geometric median of its readings."""
-    return places.city_centres(read_readings(spark, data_dir), read_table(spark, data_dir, "cities"))
+    cities = read_table(spark, data_dir, "cities")
+    return places.city_centres(read_readings(spark, data_dir), cities)
 
 
 _PLACED_METERS = f"""{READINGS},
@@ -145,7 +146,9 @@ silences AS (
   FROM registered JOIN readings USING (meter_id) WHERE event_time IS NOT NULL
   QUALIFY gap_end > gap_start + INTERVAL 3 HOUR AND gap_end <= gap_start + INTERVAL 48 HOUR
 ),
-gaps AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY gap_start, meter_id) AS id FROM silences),
+gaps AS MATERIALIZED (
+  SELECT *, row_number() OVER (ORDER BY gap_start, meter_id) AS id FROM silences
+),
 links AS MATERIALIZED (
   SELECT a.id AS source, b.id AS target
   FROM gaps a JOIN gaps b ON a.gap_start < b.gap_end AND b.gap_start < a.gap_end

@@ -1,4 +1,4 @@
-"""Models trained on the stored readings, with later days held out to judge them by."""
+"""Models trained on the stored readings, with later days held out to test them on."""
 
 from datetime import date
 
@@ -14,7 +14,8 @@ from meterflow.sources.tables import read_table
 
 def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store four typical daily load shapes, and assign each meter to one."""
-    return load_shapes.cluster_load_shapes(read_readings(spark, data_dir), new_folder(spark, "shapes"))
+    shapes_path = new_folder(spark, "shapes")
+    return load_shapes.cluster_load_shapes(read_readings(spark, data_dir), shapes_path)
 
 
 def _actuals_sql(key: str, source: str, start: str, hours: int) -> str:
@@ -58,7 +59,7 @@ def forecast_meter_load(
 def classify_faulty_days(
     spark: SparkSession, data_dir: str, first_scored: date = date(2025, 3, 12)
 ) -> DataFrame:
-    """Learn faults from operators' earlier verdicts, and score the days that they judged later."""
+    """Learn faults from operators' earlier verdicts, and score the days of their later ones."""
     return faults.classify_faulty_days(
         read_readings(spark, data_dir),
         read_table(spark, data_dir, "meter_reviews"),

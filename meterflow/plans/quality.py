@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.analytics import anomalies, reporting, transport
-from meterflow.plans.views import READINGS, RECORDS
+from meterflow.plans.views import FEED, READINGS, RECORDS
 from meterflow.session import new_folder
+from meterflow.sources.feed import read_feed
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table
 from meterflow.sources.topics import read_records, stream_records
@@ -68,7 +69,8 @@ SELECT meter_id, count(*) AS n_days, shift_date, avg(earlier) AS before_kwh, avg
 FROM sides GROUP BY meter_id, shift_date HAVING count(earlier) >= 3 AND count(later) >= 3
 QUALIFY row_number() OVER (
   PARTITION BY meter_id
-  ORDER BY round(count(earlier) * var_pop(earlier) + count(later) * var_pop(later), 6), shift_date) = 1
+  ORDER BY round(count(earlier) * var_pop(earlier) + count(later) * var_pop(later), 6),
+           shift_date) = 1
 """
 
 
@@ -196,7 +198,8 @@ WITH {RECORDS},
 delays AS (SELECT *, (epoch_us(appended_at) - epoch_us(event_time)) / 1e6 AS delay FROM records)
 SELECT topic, date_trunc('minute', appended_at) AS minute_start, count(*) AS n_records,
        coalesce(sum(octet_length(payload)), 0)::BIGINT AS n_bytes,
-       count(*) FILTER (event_time IS NULL OR consumption_kwh IS NULL OR city IS NULL) AS n_unusable,
+       count(*) FILTER (event_time IS NULL OR consumption_kwh IS NULL OR city IS NULL)
+         AS n_unusable,
        count(*) FILTER (topic != 'consumo_' || lower(city)) AS n_misrouted,
        count(*) FILTER (delay > 60) AS n_delayed, max(delay) AS max_delay_seconds
 FROM delays GROUP BY ALL
@@ -229,6 +232,43 @@ def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return transport.lateness_tradeoff(read_records(spark, data_dir))
 
 
+METER_CLOCK_FAULTS_SQL = f"""
+WITH {READINGS},
+leads AS (
+  SELECT *, (epoch_us(event_time) - epoch_us(received_at)) / 1e6 AS seconds,
+         seconds > 30 AS ahead, seconds < -30 * 86400 AS was_reset
+  FROM readings WHERE meter_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT meter_id, count(*) AS n_readings, count(*) FILTER (ahead) AS n_ahead,
+       count(*) FILTER (was_reset) AS n_reset, max(seconds) FILTER (ahead) AS max_ahead_seconds,
+       max(received_at) FILTER (ahead OR was_reset) AS last_fault_at
+FROM leads GROUP BY meter_id HAVING n_ahead + n_reset > 0
+"""
+
+
+def meter_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meters whose clock ran ahead or was reset, which makes the monitor drop readings as late."""
+    return transport.clock_faults(read_readings(spark, data_dir))
+
+
+FEED_SETTLING_TIME_SQL = f"""
+WITH {FEED},
+windows AS (
+  SELECT city, count(*) AS n, (epoch_us(min(received_at)) - epoch_us(window_start)) / 1e6 AS shown,
+         (epoch_us(max(received_at)) - epoch_us(window_start)) / 1e6 AS settled
+  FROM updates GROUP BY window_start, city
+)
+SELECT city, count(*) AS n_windows, avg(n) AS updates_per_window, avg(shown) AS avg_first_seconds,
+       avg(settled) AS avg_settled_seconds, max(settled) AS max_settled_seconds
+FROM windows GROUP BY city
+"""
+
+
+def feed_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each city's windows reach the dashboard, and how long they keep changing."""
+    return transport.settling_time(read_feed(spark, data_dir))
+
+
 RECONCILE_ARCHIVE_FEED_SQL = """
 WITH archived AS (SELECT line, count(*) AS n FROM archive_lines GROUP BY line),
 received AS (SELECT line, count(*) AS n FROM feed_messages GROUP BY line)

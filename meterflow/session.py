@@ -3,9 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -89,6 +91,14 @@ def task_count(spark: SparkSession) -> int:
     return int(partitions or spark.sparkContext.defaultParallelism)
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions at the same time; wait for all, then raise any failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for outcome in outcomes:
+        outcome.result()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame cached while several outputs are written from it."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterflow import files
-from meterflow.sinks.staging import no_rows, staged_folder
+from meterflow.sinks.folders import no_rows, staged_folder
 
 
 class BatchLog:

@@ -1,7 +1,7 @@
-"""Writing a folder so that readers see all of it or none of it."""
+"""Writing and reading the folders of a partitioned Parquet table."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,6 +33,16 @@ def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
+def read_folders(
+    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """Read some partition folders of a table, without listing the files of the others."""
+    if not folders:
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("basePath", table)
+    return reader.parquet(*(f"{table}/{folder}" for folder in folders)).select(*schema.names)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table holds before anything was written to it."""
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow import files
-from meterflow.sinks.staging import no_rows, split_writer, staged_folder
+from meterflow.sinks.folders import read_folders, split_writer, staged_folder
 
 _CONTENTS_FILE = "_contents.json"
 
@@ -50,14 +50,11 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or of the named ones."""
         folders = [
-            f"{self.path}/version={version}/{self.split_by}={value}"
+            f"version={version}/{self.split_by}={value}"
             for value, version in self.contents().partitions.items()
             if partitions is None or value in partitions
         ]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return read_folders(self.spark, self.path, folders, self.schema)
 
     def replace(self, rows: DataFrame, scope: Callable[[str], bool] = lambda value: True) -> None:
         """Make ``rows`` the content of the partitions in ``scope``, emptying those without rows."""
@@ -84,11 +81,16 @@ class VersionedTable:
         self._publish(combine(rows), lambda value: False, {load: batch_id})
 
     def superseded_folders(self) -> list[str]:
-        """Version folders without a current partition, which a retention job may remove."""
-        contents = self.contents()
-        in_use = {contents.version, *contents.partitions.values()}
-        versions = sorted(map(int, files.partition_values(self.spark, self.path, "version")))
-        return [f"{self.path}/version={version}" for version in versions if version not in in_use]
+        """Partition folders that later versions replaced, which a retention job may remove."""
+        contents, folders = self.contents(), []
+        for version in range(1, contents.version):
+            folder = f"{self.path}/version={version}"
+            folders += [
+                f"{folder}/{self.split_by}={value}"
+                for value in sorted(files.partition_values(self.spark, folder, self.split_by))
+                if contents.partitions.get(value) != version
+            ]
+        return folders
 
     def _publish(
         self, rows: DataFrame, emptied: Callable[[str], bool], loads: dict[str, int]

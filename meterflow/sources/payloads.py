@@ -52,7 +52,9 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 
 def parse_payloads(
-    records: DataFrame, columns: Sequence[str] = READING_COLUMNS, schema: StructType = READING_SCHEMA
+    records: DataFrame,
+    columns: Sequence[str] = READING_COLUMNS,
+    schema: StructType = READING_SCHEMA,
 ) -> DataFrame:
     """Add the chosen reading columns to every record, and ``readable``: is it a JSON object?
 

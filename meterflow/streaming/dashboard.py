@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.analytics.alerts import alerts
-from meterflow.analytics.charts import city_series, time_axis
+from meterflow.analytics.charts import city_series, in_arrival_chunks, time_axis
 from meterflow.analytics.maps import is_marker, markers
 from meterflow.defaults import ALERT_KWH, CHARTED_CITIES
 from meterflow.functions.numbers import kwh_text
 from meterflow.functions.times import utc_date
 from meterflow.operators.ranking import latest_per_key
-from meterflow.session import cached
+from meterflow.session import cached, concurrently
 from meterflow.sinks.batch_log import BatchLog
 from meterflow.sinks.versioned_table import VersionedTable
 from meterflow.sources.feed import WINDOW_KEY, current_values, is_update, parse_lines, updates
@@ -68,13 +68,18 @@ class Dashboard(StreamJob):
         axis_length, series_lengths = self._lengths(before)
         position = F.col("position")
         with cached(batch):
-            self.messages.append(batch, batch_id)
-            self.axis.append(time_axis(batch).withColumn("position", position + axis_length), batch_id)
-            series = city_series(batch, self.cities)
-            self.series.append(series.withColumn("position", position + series_lengths), batch_id)
-            self.markers.append(markers(batch), batch_id)
-            self.alerts.append(alerts(batch, self.threshold), batch_id)
-            self.totals.append(self._add_to_totals(before, batch), batch_id)
+            feed = in_arrival_chunks(batch)
+            series = city_series(feed, self.cities)
+            outputs = {
+                self.messages: batch,
+                self.axis: time_axis(feed).withColumn("position", position + axis_length),
+                self.series: series.withColumn("position", position + series_lengths),
+                self.markers: markers(batch),
+                self.alerts: alerts(batch, self.threshold),
+                self.totals: self._add_to_totals(before, batch),
+            }
+            writes = (partial(table.append, rows, batch_id) for table, rows in outputs.items())
+            concurrently(self.spark, *writes)
         charted = self._summary(batch_id).where("charted")
         self.averages.append(charted.withColumn("shown", kwh_text("avg_consumption")), batch_id)
 
@@ -82,7 +87,7 @@ class Dashboard(StreamJob):
         """Counts and the last update of each city, and the average of the charted ones."""
         return self._summary(self.totals.last_batch_id())
 
-    def _lengths(self, totals: DataFrame):
+    def _lengths(self, totals: DataFrame) -> tuple[int, Column]:
         """How long the axis is so far, and an expression for the length of a row's series."""
         own_lines = [F.when(F.col("city") == city, F.col("n_lines")) for city in self.cities]
         sums = (F.zeroifnull(F.sum(lines)) for lines in (F.col("n_lines"), *own_lines))
@@ -105,7 +110,7 @@ class Dashboard(StreamJob):
         return _sum_up(before.unionByName(each_message))
 
     def _summary(self, batch_id: int) -> DataFrame:
-        always = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(self.cities)).alias("city"))
+        always = self.spark.tvf.explode(F.lit(self.cities)).toDF("city")
         totals = self.totals.read_batch(batch_id).unionByName(always, allowMissingColumns=True)
         charted = F.col("city").isin(self.cities)
         average = F.zeroifnull(F.try_divide("total_kwh", "n_updates"))
@@ -168,7 +173,7 @@ class CurrentWindows(StreamJob):
         self.windows = VersionedTable(spark, f"{folder}/windows", self.SCHEMA, "window_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream).select(*WINDOW_KEY, "message_id", "consumption_kwh", "lat", "lon")
+        return parse_lines(stream).drop("received_at", "line", "label", "written")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = current_values(batch, "lat", "lon").withColumns(

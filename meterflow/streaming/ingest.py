@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow import files
-from meterflow.functions.times import utc_date
+from meterflow.functions.times import hour_label, utc_date
 from meterflow.operators.joins import join_on
 from meterflow.session import cached
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.staging import no_rows, split_writer
+from meterflow.sinks.folders import read_folders, split_writer
 from meterflow.sources.payloads import READING_COLUMNS, parse_payloads, timed_readings
 from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.job import StreamJob
 
 RECORD_KEY = ("topic", "partition_id", "record_offset")
 
+_VALUES = ("consumption_kwh", "meter_id", "lat", "lon", "city")
 _RECORD = "topic string, partition_id bigint, record_offset bigint, appended_at timestamp"
 _READING = (
     "event_time timestamp, consumption_kwh double, meter_id string, lat double, lon double,"
@@ -36,7 +37,7 @@ def reading_status() -> Column:
 
 
 class Ingest(StreamJob):
-    """Files readings under their UTC date, and quarantines records without a time, bytes and all."""
+    """Files readings by UTC date, and quarantines the original bytes of records without a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -79,7 +80,7 @@ class Subscription(StreamJob):
         self.readings = BatchLog(spark, f"{folder}/readings", f"{_RECORD}, {_READING}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return timed_readings(stream, "consumption_kwh", "meter_id", "lat", "lon", "city")
+        return timed_readings(stream, *_VALUES)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.readings.append(batch, batch_id)
@@ -92,27 +93,32 @@ class DistinctReadings(StreamJob):
     """Appends each distinct reading to a table once, however late its copies arrive.
 
     Remembering every reading in the state store would have no bound. The table is the memory
-    instead: a batch is compared with the stored dates that it touches. The same comparison
+    instead: a batch is compared with the stored hours that it touches. The same comparison
     makes a repeated or half-written batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.path = f"{folder}/readings"
-        self.schema = StructType.fromDDL(f"{_READING}, reading_date date")
+        self.schema = StructType.fromDDL(f"{_READING}, hour string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        readings = timed_readings(stream, "consumption_kwh", "meter_id", "lat", "lon", "city")
-        return readings.select(*READING_COLUMNS, utc_date("event_time").alias("reading_date"))
+        return timed_readings(stream, *_VALUES).select(*READING_COLUMNS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as readings:
-            dates = [day for (day,) in readings.select("reading_date").distinct().collect()]
-            stored = self.result().where(F.col("reading_date").isin(dates))
-            unseen = join_on(readings, stored.select(*READING_COLUMNS), READING_COLUMNS, "left_anti")
-            split_writer(unseen, "reading_date").mode("append").parquet(self.path)
+        with cached(batch.distinct().withColumn("hour", hour_label("event_time"))) as readings:
+            hours = self._stored_hours()
+            if hours:
+                hours &= {hour for (hour,) in readings.select("hour").distinct().collect()}
+            unseen = join_on(readings, self._read(hours), READING_COLUMNS, "left_anti")
+            split_writer(unseen, "hour").mode("append").parquet(self.path)
 
     def result(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._read(self._stored_hours())
+
+    def _stored_hours(self) -> set[str]:
+        return set(files.partition_values(self.spark, self.path, "hour"))
+
+    def _read(self, hours: set[str]) -> DataFrame:
+        folders = [f"hour={hour}" for hour in sorted(hours)]
+        return read_folders(self.spark, self.path, folders, self.schema).drop("hour")

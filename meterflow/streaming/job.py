@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder, one checkpoint, and a way to start."""
 
+import math
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -8,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterflow.session import cached, configured, task_count
 
+ROWS_PER_FILE = 250_000
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables together in ``folder``.
@@ -36,7 +39,7 @@ class StreamJob(ABC):
         """What the job has stored so far, read back."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job: for good with an interval like "5 seconds", else until it has caught up."""
+        """Start the job: for good given an interval like "5 seconds", else until it catches up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -67,8 +70,8 @@ class StatefulJob(StreamJob):
         # State is saved by computing the batch, so that must happen once and in full, even when
         # a repeated batch has nothing left to write.
         with cached(batch):
-            if batch.count() > 0:
-                self.write_batch(batch, batch_id)
+            if rows := batch.count():
+                self.write_batch(batch.coalesce(math.ceil(rows / ROWS_PER_FILE)), batch_id)
 
 
 def dropped_as_late(query: StreamingQuery) -> int:

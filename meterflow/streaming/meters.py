@@ -83,7 +83,8 @@ class PremisesLoad(StreamJob):
         self, spark: SparkSession, folder: str, meters: DataFrame, threshold: float = ALERT_KWH
     ):
         super().__init__(spark, folder)
-        self.register = meters.select("meter_id", "city", "premises", F.lit(True).alias("registered"))
+        registered = F.lit(True).alias("registered")
+        self.register = meters.select("meter_id", "city", "premises", registered)
         self.threshold = threshold
         self.load = VersionedTable(spark, f"{folder}/load", self.SCHEMA, split_by="reading_date")
 

@@ -44,7 +44,8 @@ class Monitor(StatefulJob):
         threshold: float = SPIKE_KWH,
     ):
         super().__init__(spark, folder)
-        self.receiver, self.size, self.lateness, self.threshold = receiver, size, lateness, threshold
+        self.receiver, self.threshold = receiver, threshold
+        self.size, self.lateness = size, lateness
         schema = f"{WINDOW_SCHEMA}, is_spike boolean, line string"
         self.archive = BatchLog(spark, f"{folder}/archive", schema)
 
@@ -68,7 +69,7 @@ class Monitor(StatefulJob):
 
 
 def _lines_to_send(revisions: DataFrame) -> DataFrame:
-    return revisions.where(F.col("is_spike") & F.col("line").isNotNull()).select(*WINDOW_KEY, "line")
+    return revisions.where(F.col("is_spike") & F.isnotnull("line")).select(*WINDOW_KEY, "line")
 
 
 class ClosedWindows(StatefulJob):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow import files
 from meterflow.functions.times import MINUTE, period_index
 from meterflow.session import configured, new_folder
-from meterflow.sinks.staging import SMALL_ROW_GROUPS, no_rows
+from meterflow.sinks.folders import SMALL_ROW_GROUPS, no_rows
 from meterflow.streaming.job import StreamJob
 
 DELIVERY_SECONDS = 20 * MINUTE
@@ -40,7 +40,8 @@ class Deliveries:
         writer = rows.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
         writer.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self.spark, self._inbox)
-        self.numbers = sorted(map(int, files.partition_values(self.spark, self._waiting, "delivery")))
+        written = files.partition_values(self.spark, self._waiting, "delivery")
+        self.numbers = sorted(map(int, written))
 
     def stream(self) -> DataFrame:
         """The stream on which released deliveries appear."""
@@ -79,10 +80,9 @@ def replay(job: StreamJob, rows: DataFrame, delivery: Column, flush: bool = Fals
 
 def _await_batch(query: StreamingQuery, batch_id: int) -> None:
     """Wait for one batch. A single wait can end on a poll that began before the release."""
-    while not any(
-        progress.batchId == batch_id and "addBatch" in progress.durationMs
-        for progress in query.recentProgress
-    ):
+    while query.isActive:
         query.processAllAvailable()
-        if not query.isActive:
-            raise RuntimeError("The job was stopped before the replay had ended.")
+        progress = query.lastProgress
+        if progress and (progress.batchId, "addBatch" in progress.durationMs) > (batch_id, False):
+            return
+    raise query.exception() or RuntimeError("The job was stopped before the replay had ended.")

@@ -1,7 +1,7 @@
 """High readings on the live topics: in spells per meter, and against their city's minute.
 
-No reading is too late for these jobs. They keep what they know in tables split by date rather
-than in the state store, so a batch costs only the dates that it touches.
+No reading is too late for these jobs. They keep what they know in tables split by time rather
+than in the state store, so a batch costs only the partitions that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.windows import minute_means
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import pooled_mean
-from meterflow.functions.times import MINUTE, period_index, period_start, utc_date
+from meterflow.functions.times import MINUTE, hour_label, period_index, period_start, utc_date
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.runs import find_runs, merge_spans, within
 from meterflow.session import cached
@@ -27,13 +27,13 @@ class SpikeSessions(StreamJob):
     """Groups each meter's high readings into sessions with no pause longer than ``gap_seconds``.
 
     Readings within one period of that length always share a session, so they are combined before
-    the shuffle and a busy meter leaves a few hundred rows a day. The table holds sessions cut at
-    midnight; ``result`` joins the pieces.
+    the shuffle and a busy meter leaves a dozen rows an hour. The table holds sessions cut at the
+    full hour; ``result`` joins the pieces.
     """
 
     SCHEMA = (
         "meter_id string, first_time timestamp, last_time timestamp, n_readings bigint,"
-        " avg_consumption double, max_kwh double, reading_date date"
+        " avg_consumption double, max_kwh double, hour string"
     )
 
     def __init__(
@@ -45,7 +45,7 @@ class SpikeSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.threshold, self.gap_seconds = threshold, gap_seconds
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", self.SCHEMA, "reading_date")
+        self.sessions = VersionedTable(spark, f"{folder}/sessions", self.SCHEMA, split_by="hour")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = attributed(timed_readings(stream, "meter_id", "consumption_kwh"))
@@ -55,7 +55,7 @@ class SpikeSessions(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         periods = batch.groupBy(
             "meter_id",
-            utc_date("event_time").alias("reading_date"),
+            hour_label("event_time").alias("hour"),
             period_index("event_time", self.gap_seconds).alias("period"),
         ).agg(
             F.min("event_time").alias("first_time"),
@@ -65,13 +65,13 @@ class SpikeSessions(StreamJob):
             F.max("consumption_kwh").alias("max_kwh"),
         )
         with cached(periods):
-            self.sessions.merge(periods, self._merge_by_day, "topics", batch_id)
+            self.sessions.merge(periods, self._merge_by_hour, "topics", batch_id)
 
     def result(self) -> DataFrame:
         return find_runs(self.sessions.read(), ["meter_id"], within(self.gap_seconds), _totals())
 
-    def _merge_by_day(self, spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["meter_id", "reading_date"], within(self.gap_seconds), _totals())
+    def _merge_by_hour(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, ["meter_id", "hour"], within(self.gap_seconds), _totals())
 
 
 def _totals() -> list[Column]:
@@ -86,7 +86,7 @@ class RelativeSpikes(StreamJob):
     """Flags high readings that also exceed ``factor`` times the mean of their city's minute.
 
     Any later reading can move a mean and so change a verdict. The job keeps the means and the
-    high readings, and ``result`` judges by the means as they stand.
+    high readings, and ``result`` goes by the means as they stand.
     """
 
     MARGIN_KWH = 1e-5

@@ -48,8 +48,9 @@ BAD_PAYLOADS = [
     b'\n{"location": "1,2", "city": 7, "timestamp": "2025-03-17 23:30:00",\n"consumption_kWh": 4} ',
     b'{"x": {"city": "Inner"}, "timestamp": "2025-03-17 23:30:00", "consumption_kWh": 35e-1}',
 ]
-BAD_CLOCKS = [None, "", "no clock", "2025", "23:30:00", "2025-02-30 10:00:00", "2025-03-17 25:61:00"]
-BAD_CLOCKS += ["2025-03-17", "2000-01-01 00:00:05", "1970-01-01 00:00:00", "2025-3-17 23:30:00"]
+BAD_CLOCKS = [None, "", "no clock", "2025", "23:30:00", "2025-02-30 10:00:00"]
+BAD_CLOCKS += ["2025-03-17 25:61:00", "2025-3-17 23:30:00"]
+BAD_CLOCKS += ["2025-03-17", "2000-01-01 00:00:05", "1970-01-01 00:00:00"]
 
 BAD_LINES = [None, "", "hola", "a, b, c", ", , , , ", "2025-03-03 00:00:00,Daule,4.0,1,2"]
 BAD_LINES += ["2025-03-03 00:00:00, Daule", "2025-03-03 00:00:00, Daule, 3.5"]
@@ -154,7 +155,7 @@ def _records(random: Random) -> list[dict]:
     rows, offset = [], 5_000_000_000
     for minute in [*range(-75, 25), *range(45, 70)]:
         for _ in range(random.randrange(14)):
-            appended = datetime(2025, 3, 18) + timedelta(minutes=minute, seconds=random.random() * 60)
+            appended = datetime(2025, 3, 18) + timedelta(minutes=minute + random.random())
             time = appended.replace(second=random.choice([0, 0, 30]), microsecond=0)
             time -= timedelta(minutes=_mostly(random, 0, [-3, 1, 2, 5, 21, 41, 42, 65], 0.25))
             elsewhere = (time - timedelta(hours=5)).isoformat() + "-05:00"

@@ -35,7 +35,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     found, wanted = rows_of(actual), _sorted(expected)
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(map(_close, row, other)), f"{row} != {other}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def assert_matches_sql(found: pa.Table, sql: str, data_dir: str) -> None:

@@ -18,7 +18,8 @@ def cities(spark, *names: str):
 
 @pytest.fixture
 def short_feed(spark):
-    updates = [(0, "Daule", 2), (0, "Daule", 3), (1, "Samborondon", 6), (1, "Loja", 9), (2, "Daule", 7)]
+    updates = [(0, "Daule", 2), (0, "Daule", 3), (1, "Samborondon", 6)]
+    updates += [(1, "Loja", 9), (2, "Daule", 7)]
     return feed(spark, [line(at(minute), city, kwh) for minute, city, kwh in updates])
 
 
@@ -53,13 +54,14 @@ def test_the_marker_sample_ignores_row_order(spark):
     markers = feed(spark, [line(at(minute), "A", 1) for minute in range(50)])
     sample = rows_of(maps.sample_markers(markers, per_city=10))
     assert len(sample) == 10
-    assert_rows(maps.sample_markers(markers.repartition(5).sortWithinPartitions(F.rand(1)), 10), sample)
+    shuffled = markers.repartition(5).sortWithinPartitions(F.rand(1))
+    assert_rows(maps.sample_markers(shuffled, per_city=10), sample)
 
 
 def test_a_gap_must_exceed_three_intervals(spark):
-    rows = [reading(at(minute), None) for minute in (0, 180, 390, 390, 400)]
+    rows = readings(spark, [reading(at(minute), None) for minute in (0, 180, 390, 390, 400)])
     meters = table(spark, "meters", [(1, "A", "home", 1.0, 1.0, 60)])
-    assert_rows(reporting.reporting_gaps(readings(spark, rows), meters), [(1, at(180), at(390), 210.0, 3)])
+    assert_rows(reporting.reporting_gaps(rows, meters), [(1, at(180), at(390), 210.0, 3)])
 
 
 def test_extra_readings_do_not_make_up_for_a_silent_meter(spark):
@@ -84,7 +86,11 @@ def test_calibration_equals_plain_repeated_clipping(spark, monkeypatch, tail_len
             kept, removals = [value for value in kept if value - limit <= 1e-6], removals + 1
         expected.append((city, len(values), len(kept), statistics.fmean(kept), limit, removals))
 
-    rows = [reading(at(n), kwh, city=city) for city in windows for n, kwh in enumerate(windows[city])]
+    rows = [
+        reading(at(minute), kwh, city=city)
+        for city, values in windows.items()
+        for minute, kwh in enumerate(values)
+    ]
     assert_rows(thresholds.calibrate(readings(spark, rows)), expected)
 
 
@@ -106,8 +112,13 @@ def test_correlations_pool_exactly_across_blocks(spark, monkeypatch):
                 value = None if "flat" in (a, b) else statistics.correlation(*values)
                 expected.append((a, b, len(shared), value))
 
-    rows = [reading(at(hours=h), kwh, city=name) for name in series for h, kwh in series[name].items()]
-    assert_rows(correlation.city_correlation(readings(spark, rows), cities(spark, *series)), expected)
+    rows = [
+        reading(at(hours=hour), kwh, city=name)
+        for name, hours in series.items()
+        for hour, kwh in hours.items()
+    ]
+    found = correlation.city_correlation(readings(spark, rows), cities(spark, *series))
+    assert_rows(found, expected)
 
 
 @pytest.fixture
@@ -129,4 +140,5 @@ def test_a_large_estimate_is_close_and_ignores_repeats(large_city):
 
 def test_quantiles_of_a_large_group_are_within_a_thousandth(large_city):
     row = estimates.consumption_quantiles(large_city.repartition(7)).first()
-    assert [row.p50_kwh, row.p90_kwh, row.p99_kwh] == pytest.approx([100_000, 180_000, 198_000], abs=200)
+    found = [row.p50_kwh, row.p90_kwh, row.p99_kwh]
+    assert found == pytest.approx([100_000, 180_000, 198_000], abs=200)

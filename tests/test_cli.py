@@ -27,12 +27,14 @@ def test_readings_travel_from_the_publisher_to_the_dashboard(spark, run, tmp_pat
         return spark.read.parquet(f"{tmp_path}/dashboard/{name}")
 
     assert_rows(stored("alerts").select("alert_text"), [("Alerta: Daule - Consumo: 5.00 kWh",)])
-    assert_rows(stored("averages").select("city", "shown"), [("Daule", "3.50 kWh"), ("Loja", "0.00 kWh")])
+    averages = stored("averages").select("city", "shown")
+    assert_rows(averages, [("Daule", "3.50 kWh"), ("Loja", "0.00 kWh")])
 
 
 def test_batch_commands_write_their_tables(spark, run, tmp_path):
-    run("backfill --readings @meter_readings.parquet --output @spikes --threshold 3 --last 2025-03-03")
-    run("load hourly-stats --readings @meter_readings.parquet --output @hours --number 1")
+    source = "--readings @meter_readings.parquet"
+    run(f"backfill {source} --output @spikes --threshold 3 --last 2025-03-03")
+    run(f"load hourly-stats {source} --output @hours --number 1")
     run("query window_stats --data-dir @ --output @windows")
 
     assert spike_table(spark, f"{tmp_path}/spikes").read().count() == 1

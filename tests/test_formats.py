@@ -6,7 +6,6 @@ The corrupted payloads and lines are made up for these tests.
 import json
 from datetime import datetime
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -76,7 +75,8 @@ def test_legal_topics(spark):
 
 def test_spellings_fold_together(spark):
     spellings = ["Daule", " DAULÉ ", "Daulé", "daule , Sector 2, Norte"]
-    assert_maps(spark, fold_name, dict.fromkeys(spellings, "daule") | {"Daule\t": "daule\t", None: None})
+    others = {"Daule\t": "daule\t", None: None}
+    assert_maps(spark, fold_name, dict.fromkeys(spellings, "daule") | others)
 
 
 def test_a_bad_field_spares_the_others(spark):
@@ -124,13 +124,14 @@ def test_a_damaged_payload_is_readable_exactly_if_it_is_still_a_json_object(spar
 
 def test_payloads_can_be_read_at_single_precision(spark):
     records = table(spark, "topic_records", [record(payload(START, 0.1))])
-    parsed = parse_payloads(records, ["consumption_kwh"], StructType.fromDDL("consumption_kWh float"))
+    schema = StructType.fromDDL("consumption_kWh float")
+    parsed = parse_payloads(records, ["consumption_kwh"], schema)
     assert parsed.agg(F.avg("consumption_kwh")).first()[0] == 0.10000000149011612
 
 
 def test_messages_are_rounded_half_away_from_zero(spark):
-    rows = readings(spark, [reading(START, 2.675, meter=2**62 + 1, lat=-1.000005, lon=float("inf"))])
-    assert json.loads(encode_readings(rows).first().payload) == {
+    row = reading(START, 2.675, meter=2**62 + 1, lat=-1.000005, lon=float("inf"))
+    assert json.loads(encode_readings(readings(spark, [row])).first().payload) == {
         "timestamp": "2025-03-03 00:00:00",
         "consumption_kWh": 2.68,
         "meter_id": 2**62 + 1,
@@ -141,19 +142,21 @@ def test_messages_are_rounded_half_away_from_zero(spark):
 
 def test_a_city_holding_the_separator_shifts_the_later_fields(spark):
     parsed = feed(spark, [f"{START}, Daule, Sector 2, 3.5, -1.5, -79.5"])
-    assert_rows(parsed.select("city", "consumption_kwh", "lat", "lon"), [("Daule", None, 3.5, -1.5)])
+    fields = parsed.select("city", "consumption_kwh", "lat", "lon")
+    assert_rows(fields, [("Daule", None, 3.5, -1.5)])
 
 
 whole_seconds = st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1)).map(
     lambda time: time.replace(microsecond=0)
 )
 hundredths = st.none() | st.integers(-(10**9), 10**9).map(lambda number: number / 100)
+any_text = st.none() | st.text()
 doubles = st.floats(allow_nan=False, allow_infinity=False)
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
 
 
 @few_examples
-@given(st.lists(st.tuples(st.none() | whole_seconds, hundredths, st.none() | st.text()), min_size=20))
+@given(st.lists(st.tuples(st.none() | whole_seconds, hundredths, any_text), min_size=20))
 def test_readings_survive_encoding_and_parsing(spark, values):
     rows = readings(spark, [reading(time, kwh, city=city) for time, kwh, city in values])
     parsed = parse_payloads(encode_readings(rows).select("payload"))

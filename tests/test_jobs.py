@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterflow import files
 from meterflow.analytics.estimates import rolling_spiking_meters
-from meterflow.jobs.archive import export_snapshot, migrate_archive
+from meterflow.jobs.archive import QUARANTINE_SCHEMA, export_snapshot, migrate_archive
 from meterflow.jobs.backfill import backfill, spike_table
 from meterflow.jobs.loads import CleanReadings, HourlyStats, SpikeSummaries
 from meterflow.jobs.publish import kafka_records, publish, read_published
@@ -53,10 +53,10 @@ def test_a_backfill_replaces_its_dates_even_with_nothing_and_leaves_the_others(s
         result.select("window_date", "avg_consumption"),
         [(date(2025, 3, 3), 1.0), (date(2025, 3, 4), 9.0), (date(2025, 3, 6), 1.0)],
     )
-
-    assert spike_table(spark, folder).superseded_folders() == []
-    backfill(readings(spark, revised), folder, first=date(2025, 3, 4))
-    assert spike_table(spark, folder).superseded_folders() == [f"{folder}/version=2"]
+    assert spike_table(spark, folder).superseded_folders() == [
+        f"{folder}/version=1/window_date=2025-03-04",
+        f"{folder}/version=1/window_date=2025-03-05",
+    ]
 
 
 def test_a_snapshot_holds_the_current_lines_as_text_by_date(spark, folder):
@@ -65,7 +65,8 @@ def test_a_snapshot_holds_the_current_lines_as_text_by_date(spark, folder):
     snapshot = export_snapshot(feed(spark, lines), folder)
 
     assert_rows(snapshot.where(F.isnull("line")).select("city"), [("Lost",)])
-    assert {file.parent.name: file.read_text("utf-8") for file in Path(folder).glob("*/part-*")} == {
+    written = Path(folder).glob("*/part-*")
+    assert {file.parent.name: file.read_text("utf-8") for file in written} == {
         "window_date=2025-03-02": "2025-03-02 23:59:00, B, 20.000000, -1.500000, -79.500000\n",
         "window_date=2025-03-03": "2025-03-03 00:00:00, Árbol, 1.000001, -1.500000, -79.500000\n",
     }
@@ -76,14 +77,16 @@ def test_migrating_twice_gives_the_same_tables(spark, folder):
     lines = [line(at(0), "A", kwh) for kwh in ("2", "2.0", "20e-1", "3", "NaN")] + [None]
     for _ in range(2):
         migrated = migrate_archive(table(spark, "archive_lines", zip(lines)), folder)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", "line string, reason string", "reason")
-    assert_rows(migrated.select("consumption_kwh", "n_copies", "n_versions"), [(2.0, 3, 2), (3.0, 1, 2)])
+    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "reason")
+    versions = migrated.select("consumption_kwh", "n_copies", "n_versions")
+    assert_rows(versions, [(2.0, 3, 2), (3.0, 1, 2)])
     assert_rows(quarantine.read(), [(lines[4], "no_consumption"), (None, "no_time")])
 
 
 def test_corrections_replace_readings_and_a_repeated_load_changes_nothing(spark, folder):
     first = [reading(at(0), 5.0), reading(at(days=1), 2.0), reading(None, 1.0)]
-    second = [reading(at(0), None, received=at(9)), reading(at(1), 3.0), reading(at(0), 1.0, meter=None)]
+    second = [reading(at(0), None, received=at(9)), reading(at(1), 3.0)]
+    second.append(reading(at(0), 1.0, meter=None))
     clean = CleanReadings(spark, folder)
     for number, rows in [(1, first), (2, second), (2, second), (1, first)]:
         clean.load(readings(spark, rows), number)
@@ -96,7 +99,7 @@ def test_corrections_replace_readings_and_a_repeated_load_changes_nothing(spark,
     assert clean.table.contents().partitions == {"2025-03-03": 2, "2025-03-04": 1}
 
 
-def test_a_stop_during_a_merge_leaves_the_old_table_for_a_retry_to_complete(spark, folder, monkeypatch):
+def test_a_stop_during_a_merge_leaves_a_table_that_a_retry_completes(spark, folder, monkeypatch):
     def stop(*arguments):
         raise KeyboardInterrupt
 

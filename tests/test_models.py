@@ -1,6 +1,7 @@
 """Models: accuracy on held-out days, and proof that those days stay out of training."""
 
 from datetime import date
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -18,9 +19,14 @@ from tests.comparison import assert_rows, rows_of
 
 @pytest.fixture(scope="module")
 def sample(spark, data_root):
-    """A function that reads one of the sample tables."""
+    """The sample tables that the models learn from."""
     data_dir = str(data_root / "sf0.01")
-    return lambda name=None: read_table(spark, data_dir, name) if name else read_readings(spark, data_dir)
+    return SimpleNamespace(
+        readings=read_readings(spark, data_dir),
+        cities=read_table(spark, data_dir, "cities"),
+        meters=read_table(spark, data_dir, "meters"),
+        verdicts=read_table(spark, data_dir, "meter_reviews"),
+    )
 
 
 def area_under_curve(scores: pd.Series, faulty: pd.Series) -> float:
@@ -30,23 +36,23 @@ def area_under_curve(scores: pd.Series, faulty: pd.Series) -> float:
 
 def error_ratio(forecasts: pd.DataFrame) -> float:
     """Mean absolute error of the forecast over that of the plain past mean."""
-    errors = forecasts[["predicted_kwh", "baseline_kwh"]].sub(forecasts.actual_kwh, axis=0).abs().mean()
-    return errors.predicted_kwh / errors.baseline_kwh
+    errors = forecasts[["predicted_kwh", "baseline_kwh"]].sub(forecasts.actual_kwh, axis=0).abs()
+    return errors.predicted_kwh.mean() / errors.baseline_kwh.mean()
 
 
 def test_city_forecasts_beat_the_past_mean(sample):
-    result = forecast.forecast_cities(sample(), sample("cities"), midnight(date(2025, 3, 15)))
+    result = forecast.forecast_cities(sample.readings, sample.cities, midnight(date(2025, 3, 15)))
     assert error_ratio(result.toPandas()) <= 0.85
 
 
 def test_meter_forecasts_beat_the_past_mean_without_seeing_the_future(sample):
     start = midnight(date(2025, 3, 14))
-    result = forecast.forecast_meters(sample(), start)
-    judged = result.toPandas().dropna()
-    assert error_ratio(judged) <= 0.7
-    assert 0.8 <= (judged.actual_kwh <= judged.upper_kwh).mean() <= 0.97
+    result = forecast.forecast_meters(sample.readings, start)
+    known = result.toPandas().dropna()
+    assert error_ratio(known) <= 0.7
+    assert 0.8 <= (known.actual_kwh <= known.upper_kwh).mean() <= 0.97
 
-    blind = forecast.forecast_meters(sample().where(F.col("event_time") < start), start)
+    blind = forecast.forecast_meters(sample.readings.where(F.col("event_time") < start), start)
     assert_rows(blind.drop("actual_kwh"), rows_of(result.drop("actual_kwh")))
 
 
@@ -57,8 +63,8 @@ def test_meters_with_one_old_or_only_zero_readings_get_a_forecast(spark):
 
 
 def test_four_stored_shapes_explain_most_of_the_variation(spark, sample, folder):
-    assigned = load_shapes.cluster_load_shapes(sample(), folder)
-    meters = assigned.join(load_shapes.meter_shapes(sample()), "meter_id").toPandas()
+    assigned = load_shapes.cluster_load_shapes(sample.readings, folder)
+    meters = assigned.join(load_shapes.meter_shapes(sample.readings), "meter_id").toPandas()
     shapes = np.stack(meters["shape"])
     centres = np.stack(spark.read.parquet(folder).orderBy("cluster_id").toPandas().centre)
 
@@ -69,13 +75,14 @@ def test_four_stored_shapes_explain_most_of_the_variation(spark, sample, folder)
 
 
 def test_the_fault_model_generalises_and_can_be_used_again(spark, sample, folder):
-    verdicts, first_scored = sample("meter_reviews"), date(2025, 3, 12)
-    result = faults.classify_faulty_days(sample(), verdicts, first_scored, f"{folder}/model")
+    verdicts, first_scored = sample.verdicts, date(2025, 3, 12)
+    result = faults.classify_faulty_days(sample.readings, verdicts, first_scored, f"{folder}/model")
     scored = result.toPandas()
     assert area_under_curve(scored.score, scored.faulty) >= 0.75
 
-    flipped = verdicts.withColumn("faulty", F.col("faulty") == (F.col("reading_date") < first_scored))
-    other = faults.classify_faulty_days(sample(), flipped, first_scored, f"{folder}/other")
+    is_past = F.col("reading_date") < first_scored
+    flipped = verdicts.withColumn("faulty", F.col("faulty") == is_past)
+    other = faults.classify_faulty_days(sample.readings, flipped, first_scored, f"{folder}/other")
     assert_rows(other.select("review_id", "score"), rows_of(result.select("review_id", "score")))
 
     stuck = [reading(at(days=30, hours=hour), 2.0, meter=1) for hour in range(24)]
@@ -86,6 +93,6 @@ def test_the_fault_model_generalises_and_can_be_used_again(spark, sample, folder
 
 
 def test_unusual_days_are_mostly_those_that_operators_call_faulty(sample):
-    ranked = faults.score_unusual_days(sample(), sample("meters"))
-    judged = ranked.join(sample("meter_reviews"), DAY_KEY).toPandas()
-    assert area_under_curve(judged.score, judged.faulty) >= 0.8
+    ranked = faults.score_unusual_days(sample.readings, sample.meters)
+    known = ranked.join(sample.verdicts, DAY_KEY).toPandas()
+    assert area_under_curve(known.score, known.faulty) >= 0.8

@@ -3,7 +3,6 @@
 import time
 import uuid
 from contextlib import contextmanager
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -76,7 +75,8 @@ def test_windows_are_revised_until_they_close_and_can_then_be_repaired(spark, fo
 def test_closed_windows_are_stored_once(spark, folder, delivered):
     job = ClosedWindows(spark, folder)
     replay(job, delivered, F.col("partition_id"), flush=True)
-    assert_rows(job.result().select(*MEAN), [(at(0), "A", 5.0), (at(0), "B", 0.0625), (at(1), "A", 5.0)])
+    closed = [(at(0), "A", 5.0), (at(0), "B", 0.0625), (at(1), "A", 5.0)]
+    assert_rows(job.result().select(*MEAN), closed)
 
 
 def test_a_restart_resumes_open_windows_and_reads_nothing_twice(spark, folder, topics):
@@ -121,8 +121,9 @@ def test_window_size_and_threshold_are_parameters(spark, folder, topics):
 
 
 def test_sliding_windows_take_late_readings_after_a_restart(spark, folder, topics):
-    SlidingAverage(spark, folder, size="2 minutes").run(topics.add(payload(at(0), 1), payload(at(90), 2)))
-    job = SlidingAverage(spark, folder, size="2 minutes").run(topics.add(payload(at(1), 3)))
+    job = SlidingAverage(spark, folder, size="2 minutes")
+    job.run(topics.add(payload(at(0), 1), payload(at(90), 2)))
+    job.run(topics.add(payload(at(1), 3)))
     assert_rows(
         job.result().select("window_start", "avg_consumption"),
         [(at(-1), 1.0), (at(0), 2.0), (at(1), 3.0), (at(89), 2.0), (at(90), 2.0)],
@@ -163,10 +164,12 @@ def test_a_subscription_merges_the_listed_topics_of_several_sources(spark, folde
     stored.add(payload(at(0), 1), record(payload(at(0), 1), topic="consumo_other"))
 
     listed = ["consumo_daule", "consumo_absent"]
-    sources = [stream_topics(spark, str(path), listed) for path in (Path(folder, "topics"), stored.folder)]
+    paths = [f"{folder}/topics", str(stored.folder)]
+    sources = [stream_topics(spark, path, listed) for path in paths]
     result = Subscription(spark, folder).run(merge_sources(*sources)).result()
     assert_rows(
-        result.select("topic", "city"), [("consumo_daule", city) for city in ("Daule", "Daule", "DAULE")]
+        result.select("topic", "city"),
+        [("consumo_daule", city) for city in ("Daule", "Daule", "DAULE")],
     )
 
 

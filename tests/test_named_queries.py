@@ -43,8 +43,12 @@ def running_queries(request, spark, data_dir):
     """The selected tests' queries, run a few at a time: on small tables one leaves cores idle."""
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -94,7 +98,8 @@ def test_live_feed_is_logged_by_batch_and_window(result):
 
 @query("map_markers")
 def test_markers_are_labelled_with_their_own_values(result, data_dir):
-    assert_matches_sql(result.drop_columns("consumption_label"), dashboard.MARKER_POINTS_SQL, data_dir)
+    points = result.drop_columns("consumption_label")
+    assert_matches_sql(points, dashboard.MARKER_POINTS_SQL, data_dir)
     for row in result.to_pylist():
         word, number, unit = row["consumption_label"].split(" ")
         assert (word, float(number), unit) == ("Consumption:", row["consumption_kwh"], "kWh")
@@ -126,7 +131,8 @@ def test_rolling_spiking_meters_are_exact_in_small_groups(result, data_dir):
 @query("approx_consumption_quantiles")
 def test_quantiles_are_within_their_rank_error(result, data_dir):
     values = "SELECT city, event_time::DATE, list(consumption_kwh) FROM measured GROUP BY ALL"
-    groups = {row[:2]: np.array(row[2]) for row in rows_of(run_sql(f"WITH {READINGS} {values}", data_dir))}
+    rows = rows_of(run_sql(f"WITH {READINGS} {values}", data_dir))
+    groups = {(city, day): np.array(kwh) for city, day, kwh in rows}
     assert result.num_rows == len(groups)
     for city, day, n, greatest, *quantiles in rows_of(result):
         kwh = groups[city, day]
@@ -191,8 +197,8 @@ def test_every_later_verdict_is_scored(result, data_dir):
 
 @query("score_unusual_days")
 def test_every_meter_day_is_ranked_by_its_score(result, data_dir):
-    days = """SELECT DISTINCT meter_id, event_time::DATE AS reading_date FROM readings
-        WHERE meter_id IS NOT NULL AND event_time IS NOT NULL"""
-    assert_matches_sql(result.select(["meter_id", "reading_date"]), f"WITH {READINGS} {days}", data_dir)
+    days = f"""WITH {READINGS} SELECT DISTINCT meter_id, event_time::DATE AS reading_date
+        FROM readings WHERE meter_id IS NOT NULL AND event_time IS NOT NULL"""
+    assert_matches_sql(result.select(["meter_id", "reading_date"]), days, data_dir)
     ranked = result.to_pandas()
     assert (ranked["rank"] == ranked.score.rank(method="min", ascending=False)).all()

@@ -47,8 +47,8 @@ def test_running_sums_carry_across_chunks(spark, random):
 
 
 def test_chunks_stay_small_when_ids_are_bunched(spark):
-    bunched = spark.range(3_000).select(F.when(F.col("id") < 3, F.col("id") * 2**60).otherwise(F.col("id")))
-    chunked = ordered.chunk_by_quantile(bunched.toDF("id"), F.col("id"))
+    bunched = spark.range(3_000).union(spark.range(2**60, 2**60 + 3))
+    chunked = ordered.chunk_by_quantile(bunched, F.col("id"))
     assert chunked.groupBy("chunk").count().agg(F.max("count")).first()[0] <= 3_000 / 16
 
 
@@ -65,8 +65,9 @@ def test_as_of_join_takes_the_last_change_at_or_before_each_row(spark):
     changes = [("a", utc(at(10)), 2), ("a", utc(at(10)), 1), ("a", utc(at(days=3)), 0)]
     rows = [("a", at(9), None), ("a", at(10), 2), ("a", at(days=2), 2), ("a", at(days=9), 0)]
     rows += [("b", at(10), None), (None, at(10), None)]
+    times = [(key, utc(time)) for key, time, _ in rows]
     joined = ordered.join_as_of(
-        spark.createDataFrame([(key, utc(time)) for key, time, _ in rows], "key string, time timestamp"),
+        spark.createDataFrame(times, "key string, time timestamp"),
         spark.createDataFrame(changes, "key string, since timestamp, value long"),
         keys=["key"],
         time="time",
@@ -227,7 +228,8 @@ def test_boxes_of_any_size_hold_their_edges(spark, random):
     for number in range(40):
         lat, lon, size = random.uniform(-2, 2), random.uniform(-2, 2), 10 ** random.uniform(-4, 1)
         boxes.append((f"box {number}", lat, lat + size, lon, lon + size))
-    places = [(random.uniform(-2, 3), random.uniform(-2, 3)) for _ in range(100)] + [(999.0, -999.0)]
+    places = [(random.uniform(-2, 3), random.uniform(-2, 3)) for _ in range(100)]
+    places.append((999.0, -999.0))
     places += [(box[lat], box[lon]) for box in boxes[2:] for lat in (1, 2) for lon in (3, 4)]
 
     points = spark.createDataFrame(places, "lat double, lon double")
@@ -241,17 +243,19 @@ def test_boxes_of_any_size_hold_their_edges(spark, random):
 @pytest.mark.parametrize("first_sector", [0.05, 1.0])
 def test_geometric_medians_reach_their_bound(spark, random, monkeypatch, first_sector):
     monkeypatch.setattr(geometric_median, "FIRST_SECTOR", first_sector)
+    scattered = [(2 + random.random(), random.random()) for _ in range(51)]
     groups = {
         "one place": [(-1.23456, -79.1)] * 7,
         "two places": [(0.0, 1.0), (1.0, 0.0)],
         "line": [(0.1 * step**2, 0.2 * step**2) for step in range(9)],
         "triangle": [(0.0, 1.0), (1.0, 0.0), (1.5, 1.5)],
-        "heavy point": [(1.0, 1.0)] * 50 + [(2 + random.random(), random.random()) for _ in range(51)],
+        "heavy point": [(1.0, 1.0)] * 50 + scattered,
         "cloud": [(random.expovariate(99), random.gauss(0, 0.01)) for _ in range(2_000)],
     }
     rows = [(name, *place) for name, places in groups.items() for place in places]
     positions = spark.createDataFrame(rows, "name string, lat double, lon double")
-    found = {row.name: row for row in geometric_median.geometric_medians(positions, "name").collect()}
+    centres = geometric_median.geometric_medians(positions, "name")
+    found = {row.name: row for row in centres.collect()}
 
     assert found["one place"][1:] == (7, -1.23456, -79.1, 0.0)
     for name, places in groups.items():

@@ -16,7 +16,7 @@ from meterflow.streaming.spikes import RelativeSpikes, SpikeSessions
 from meterflow.streaming.throttle import AlertThrottle
 from tests import awkward
 from tests.builders import Inbox, at, line
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 
 # Each job, the table that it reads, the order in which it needs that table, and its result.
 JOBS = {
@@ -129,5 +129,7 @@ def test_the_dashboard_takes_its_cities_and_threshold_as_parameters(spark, folde
 
 def test_suppressed_alerts_do_not_prolong_the_pause(spark, folder, messages):
     for minutes in ([0, 0], [9], [-30, 10, 19, 20]):
-        job = AlertThrottle(spark, folder).run(messages.add(*(line(at(m), "A", 4) for m in minutes)))
-    assert_rows(job.result().select("window_start", "n_suppressed"), [(at(0), 0), (at(10), 3), (at(20), 1)])
+        stream = messages.add(*(line(at(minute), "A", 4) for minute in minutes))
+        job = AlertThrottle(spark, folder).run(stream)
+    sent = job.result().select("window_start", "n_suppressed")
+    assert_rows(sent, [(at(0), 0), (at(10), 3), (at(20), 1)])
