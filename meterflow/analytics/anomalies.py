@@ -45,11 +45,13 @@ def robust_outliers(readings: DataFrame, deviations: float = 6.0) -> DataFrame:
     values = attributed(readings).select("meter_id", "event_time", "consumption_kwh")
     difference = F.col("consumption_kwh") - F.col("median_kwh")
 
-    medians = materialize(group_medians(values, meter, {"median_kwh": "consumption_kwh"}))
+    medians = group_medians(values, meter, {"median_kwh": "consumption_kwh"})
+    medians = materialize(medians.drop("n_rows"))
     distances = join_lookup(values, medians, meter).withColumn("distance", F.abs(difference))
     spreads = group_medians(distances, [*meter, "median_kwh"], {"mad_kwh": "distance"})
+    varying = materialize(spreads.where(F.col("mad_kwh") > TOLERANCE).drop("n_rows"))
     return (
-        join_lookup(values, materialize(spreads.where(F.col("mad_kwh") > TOLERANCE)), meter)
+        join_lookup(values, varying, meter)
         .where(F.abs(difference) - deviations * F.col("mad_kwh") > TOLERANCE)
         .withColumn("score", difference / F.col("mad_kwh"))
     )

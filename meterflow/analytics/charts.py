@@ -128,8 +128,8 @@ def smoothed_series(feed: DataFrame, weight: float = 0.2) -> DataFrame:
 
     ``weight`` is the share of the newest value. Missing minutes neither reset nor decay the line.
     """
-    points = chunk_by_day(current_values(feed).drop("message_id"), "window_start")
-    numbered = materialize(with_position(points, ["city"], ["window_start"]))
+    points = materialize(current_values(feed).drop("message_id"))
+    numbered = with_position(chunk_by_day(points, "window_start"), ["city"], ["window_start"])
     term = F.col("consumption_kwh") * F.when(F.col("position") == 1, 1.0).otherwise(weight)
     return with_decayed_sum(numbered, ["city"], term, 1 - weight, "smoothed_kwh").select(
         "city", "window_start", "consumption_kwh", "smoothed_kwh"

@@ -63,8 +63,7 @@ def displaced_meters(readings: DataFrame, meters: DataFrame, beyond_m: float = 5
         readings.where(is_usable_position() & F.col("meter_id").isNotNull()),
         ["meter_id"],
         {"median_lat": "lat", "median_lon": "lon"},
-        F.count("*").alias("n_positions"),
-    )
+    ).withColumnRenamed("n_rows", "n_positions")
     return (
         reported.join(meters.where(is_usable_position()), "meter_id")
         .withColumn("distance_m", distance_m("median_lat", "median_lon", "lat", "lon"))

@@ -17,7 +17,7 @@ from meterflow.functions.times import (
     utc_date,
 )
 from meterflow.operators.joins import join_lookup, join_on
-from meterflow.operators.ordered import CHUNK, chunk_with_lookback, running
+from meterflow.operators.ordered import CHUNK, chunk_with_lookback, with_previous
 from meterflow.sources.readings import attributed
 
 _PERIODS_PER_CHUNK = 1_024
@@ -37,9 +37,9 @@ def silences(readings: DataFrame, meters: DataFrame, longer_than: Column) -> Dat
         .agg(F.min("event_time").alias("gap_end"), F.max("event_time").alias("last_time"))
         .withColumn(CHUNK, F.floor(F.col("period") / _PERIODS_PER_CHUNK))
     )
-    last_heard = {"gap_start": F.col("last_time")}
     return (
-        running(periods, ["meter_id"], ["period"], F.max, last_heard, include_current=False)
+        with_previous(periods, ["meter_id"], "gap_end", "last_time")
+        .withColumn("gap_start", F.col("previous.last_time"))
         .where(seconds_between("gap_start", "gap_end") > longer_than)
         .select(*meters.columns, "gap_start", "gap_end")
     )

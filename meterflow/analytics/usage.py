@@ -120,8 +120,7 @@ def load_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
     profile = ["city", "premises", "weekend", "hour_of_day"]
     registered = join_lookup(timed, meters.select("meter_id", "city", "premises"), ["meter_id"])
-    # In one aggregation with a distinct count, a median would keep a buffer for every meter.
-    medians = group_medians(registered, profile, {"median_kwh": "consumption_kwh"})
+    medians = group_medians(registered, profile, {"median_kwh": "consumption_kwh"}).drop("n_rows")
     totals = registered.groupBy(*profile).agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("meter_id").alias("n_meters"),

@@ -23,27 +23,38 @@ _SLICES_KEPT = 5
 _SKETCH_ACCURACY = 10 * _SLICES
 
 
-def group_medians(
-    frame: DataFrame, keys: Sequence[str], medians: Mapping[str, str], *others: Column
-) -> DataFrame:
-    """Aggregate each group to exact medians, given as ``{result: column}``, and ``others``.
+def group_medians(frame: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+    """Each group's ``n_rows`` and its exact medians, asked for as ``{result: column}``.
 
     The columns must hold no null or NaN. An even count gives the mean of the two middle values.
     """
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
-    largest = sizes.agg(F.max("_size")).first()[0] or 0
-    values = frame.withColumns({name: F.col(column) for name, column in medians.items()})
-
-    if largest > MAX_VALUES_IN_MEMORY:
-        large_groups = materialize(sizes.where(F.col("_size") > MAX_VALUES_IN_MEMORY))
-        for name, column in medians.items():
-            bands = _middle_bands(frame.select(*keys, column), keys, column, large_groups, largest)
-            values = (
-                join_lookup(values, bands, keys, "left")
+    large_groups = materialize(sizes.where(F.col("_size") > MAX_VALUES_IN_MEMORY))
+    largest = large_groups.agg(F.max("_size")).first()[0]
+    values = frame.select(*keys, *(F.col(column).alias(name) for name, column in medians.items()))
+
+    clamped = values
+    if largest is not None:
+        for name in medians:
+            bands = _middle_bands(values, keys, name, large_groups, largest)
+            clamped = (
+                join_lookup(clamped, bands, keys, "left")
                 .withColumn(name, F.least(F.greatest(name, "_low"), "_high"))
-                .drop("_size", "_low", "_high")
+                .select(*values.columns)
             )
-    return values.groupBy(*keys).agg(*others, *(F.median(name).alias(name) for name in medians))
+
+    # Once equal values are counted together, every group is small. Shuffling those counts is much
+    # cheaper than shuffling the buffers that a partial median would build in every partition.
+    return (
+        clamped.groupBy(*values.columns)
+        .count()
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            *(F.percentile(name, 0.5, F.col("count")).alias(name) for name in medians),
+        )
+    )
 
 
 def _middle_bands(

@@ -10,6 +10,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark packs files into tasks as if opening one cost as much as reading 4 MB. Payloads take far
+# longer per byte, so by that default the largest of many topic files would share one task.
+PARSING_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterflow.session import cached, configured, task_count
+from meterflow.session import PARSING_SETTINGS, cached, configured, task_count
 
 ROWS_PER_FILE = 250_000
 
@@ -49,7 +49,8 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         # The first start fixes the number of state partitions, and each costs time in every batch.
-        with configured(self.spark, {"spark.sql.shuffle.partitions": str(task_count(self.spark))}):
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with configured(self.spark, partitions | PARSING_SETTINGS):
             return writer.start()
 
     def run(self, stream: DataFrame) -> Self:

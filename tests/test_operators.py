@@ -130,8 +130,8 @@ def test_medians_are_exact(spark, random, monkeypatch, limit):
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
     frame = spark.createDataFrame(rows, "key string, value double")
-    found = medians.group_medians(frame, ["key"], {"median": "value"}, F.max("value"))
-    assert set(rows_of(found)) == {(k, max(v), statistics.median(v)) for k, v in groups.items()}
+    found = medians.group_medians(frame, ["key"], {"median": "value"})
+    assert set(rows_of(found)) == {(k, len(v), statistics.median(v)) for k, v in groups.items()}
 
 
 @pytest.mark.parametrize("limit", [20, 10**6])
