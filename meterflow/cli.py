@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +64,18 @@ _OPTIONS = {
         "help": "kafka://host:port, a .parquet table of topic records, or a folder of topics",
     },
     "--topics": {"nargs": "+", "help": "topics to read (default: all city topics)"},
+    "--reader-option": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("NAME", "VALUE"),
+        "help": "an option of Spark's reader, such as maxOffsetsPerTrigger; may be repeated",
+    },
     "--prefix": {"default": defaults.TOPIC_PREFIX, "help": "what city topics begin with"},
     "--output": {"required": True, "help": "folder for the job's tables and progress"},
     "--model": {"required": True, "help": "folder of the stored model"},
     "--every": {"help": 'run for good, with a batch every "5 seconds" say (default: catch up)'},
 }
-_FROM_TOPICS = ("--source", "--topics", "--prefix", "--output", "--every")
+_FROM_TOPICS = ("--source", "--topics", "--prefix", "--reader-option", "--output", "--every")
 _FROM_FEED = ("--feed", "--output", "--every")
 
 
@@ -86,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, run: Callable, *options: str, about: object = None):
-        summary = (about or run).__doc__.splitlines()[0]
+        summary = (about or run).__doc__.splitlines()[0].replace("``", "")
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for option in options:
@@ -148,8 +155,9 @@ def _readings(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _topics(spark: SparkSession, given: Arguments) -> DataFrame:
-    streams = (stream_topics(spark, source, given.topics, given.prefix) for source in given.source)
-    return merge_sources(*streams)
+    options = dict(given.reader_option or [])
+    subscribe = partial(stream_topics, spark, topics=given.topics, prefix=given.prefix, **options)
+    return merge_sources(*map(subscribe, given.source))
 
 
 def _follow(job: StreamJob, stream: DataFrame, given: Arguments) -> None:

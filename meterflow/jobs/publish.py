@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic, has_legal_topic
+from meterflow.operators.salting import SALT, Salts
 from meterflow.sinks.folders import SMALL_ROW_GROUPS
 from meterflow.sources.payloads import encode_readings
 from meterflow.sources.topics import KAFKA_SCHEME
@@ -34,7 +35,8 @@ def publish(
         writer.option("kafka.bootstrap.servers", destination.removeprefix(KAFKA_SCHEME)).save()
     else:
         # Readings are much smaller than their messages, so they are shuffled before encoding.
-        balanced = route(readings, prefix).hint("rebalance", "topic")
+        salted = Salts(readings, ["city"]).spread(route(readings, prefix))
+        balanced = salted.hint("rebalance", "topic", SALT)
         writer = encode_readings(balanced).select("topic", "payload").write.mode("append")
         writer.options(**SMALL_ROW_GROUPS).partitionBy("topic").parquet(destination)
     readings.where(~has_legal_topic(prefix=prefix)).write.mode("append").parquet(set_aside)

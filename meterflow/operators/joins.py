@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.operators.salting import SALT, Salts
 from meterflow.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
-ROWS_PER_SALT = 2_000_000
-MAX_HOT_KEYS = 10_000
 
 
 def join_on(
@@ -33,7 +32,8 @@ def join_lookup(
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return join_on(facts, F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+    salts = Salts(facts, keys)
+    return join_on(salts.spread(facts), salts.replicate(lookup), [*keys, SALT], how).drop(SALT)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -42,37 +42,3 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     The rows are read twice, so they should be cheap to produce.
     """
     return join_lookup(rows, materialize(rows.groupBy(*keys).agg(*totals)), keys)
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join that gives a key one salt per ``ROWS_PER_SALT`` facts.
-
-    Only the lookup rows of hot keys are copied. The salt counts that are broadcast are two numbers
-    for each of the ``MAX_HOT_KEYS`` heaviest keys; any other key joins unsalted, and holds less
-    than a ten-thousandth of the facts. A fact's salt follows its input partition, which separates
-    even exact copies and comes out the same when a lost task is run again.
-    """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(frame, salt):
-        counted = frame.withColumn("_key_hash", key_hash).join(
-            F.broadcast(hot_keys), "_key_hash", "left"
-        )
-        return counted.select(*frame.columns, salt.alias("_salt"))
-
-    return join_on(
-        salted(facts, F.spark_partition_id() % salts),
-        salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-        [*keys, "_salt"],
-        how,
-    ).drop("_salt")

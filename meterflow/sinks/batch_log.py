@@ -43,6 +43,12 @@ class BatchLog:
         """The rows of one batch; none if it was not written."""
         return self._read(f"{self.path}/batch_id={batch_id}", self.schema)
 
+    def stream(self) -> DataFrame:
+        """Follow the log from its first batch. Partition columns are not part of the stream."""
+        files.make_folder(self.spark, self.path)
+        stored = StructType([field for field in self.schema if field.name != self.split_by])
+        return self.spark.readStream.schema(stored).parquet(self.path, recursiveFileLookup=True)
+
     def _read(self, path: str, schema: StructType) -> DataFrame:
         if not files.exists(self.spark, path):
             return no_rows(self.spark, schema)

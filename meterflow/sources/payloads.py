@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
@@ -67,10 +67,10 @@ def parse_payloads(
     values = {
         "event_time": parse_event_time(message["timestamp"]),
         "consumption_kwh": finite(message["consumption_kWh"]),
-        "meter_id": message["meter_id"],
+        "meter_id": _text(message["meter_id"]),
         "lat": finite(message["location"]["lat"]),
         "lon": finite(message["location"]["lon"]),
-        "city": message["city"],
+        "city": _text(message["city"]),
     }
     parsed = (
         _with_message(records, StructType([field for field in schema if field.name in keys]))
@@ -80,6 +80,11 @@ def parse_payloads(
     return evaluate_once(parsed, *columns, "readable")
 
 
+def _text(field: Column) -> Column:
+    """A text field, or null for a bare NaN or infinity, which Spark hands over inside quotes."""
+    return F.when(~field.isin('"NaN"', '"Infinity"', '"-Infinity"'), field)
+
+
 def _with_message(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the payload as the struct ``_message``, null unless it is one well-formed JSON object.
 

@@ -34,12 +34,13 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
-def stream_path(spark: SparkSession, path: str, table: str) -> DataFrame:
+def stream_path(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
     """Stream a Parquet file, or a folder as it grows, with the layout of the named table."""
     if files.file_size(spark, path) is not None:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[table]).parquet(path, recursiveFileLookup=True)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -54,21 +54,25 @@ def stream_topics(
     source: str,
     topics: Sequence[str] | None = None,
     prefix: str = TOPIC_PREFIX,
+    **options: str,
 ) -> DataFrame:
     """Subscribe to the named topics, or to all city topics, from their earliest records.
 
     ``source`` is ``kafka://host:port[,host:port]``, a ``.parquet`` table of stored topic records,
     or a folder with one ``topic=<name>`` folder per topic. A topic may be empty or absent.
+    ``options`` go to Spark's reader, to set another start or limit the size of a batch, say.
     """
     if source.startswith(KAFKA_SCHEME):
-        options = kafka_options(source.removeprefix(KAFKA_SCHEME), topics, prefix)
+        options = kafka_options(source.removeprefix(KAFKA_SCHEME), topics, prefix) | options
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
     if source.endswith(".parquet"):
-        records = stream_path(spark, source, "topic_records")
+        records = stream_path(spark, source, "topic_records", **options)
         if topics is not None:
             records = records.where(F.col("topic").isin(list(topics)))
         return _on_all_cores(records, source)
-    return _stream_topic_folders(spark, source, [f"{prefix}*"] if topics is None else topics)
+    names = f"{prefix}*" if topics is None else "{" + ",".join(topics) + "}"
+    messages = stream_path(spark, f"{source}/topic={names}", "topic_records", **options)
+    return _with_folder_topic(messages)
 
 
 def stream_records(
@@ -93,15 +97,14 @@ def _on_all_cores(records: DataFrame, path: str) -> DataFrame:
     return records.repartition(min(cores, 1 + size // _BYTES_PER_TASK), "record_offset")
 
 
-def _stream_topic_folders(spark: SparkSession, root: str, patterns: Sequence[str]) -> DataFrame:
-    """Messages in topic folders, which have no partition, offset or broker time.
+def _with_folder_topic(messages: DataFrame) -> DataFrame:
+    """Name the topic of messages from topic folders; they have no partition, offset or broker time.
 
     A stream fixes its partition columns when it starts, perhaps before any topic exists, so the
     topic is taken from each file's path instead.
     """
-    records = stream_path(spark, f"{root}/topic={{{','.join(patterns)}}}", "topic_records")
     topic = F.regexp_extract(F.col("_metadata.file_path"), "/topic=([^/]+)/[^/]+$", 1)
-    return records.withColumn("topic", topic)
+    return messages.withColumn("topic", topic)
 
 
 def merge_sources(*sources: DataFrame) -> DataFrame:

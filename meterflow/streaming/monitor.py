@@ -63,9 +63,10 @@ class Monitor(StatefulJob):
         """The last archived revision of each window."""
         return latest_per_key(self.archive.read(), WINDOW_KEY, "batch_id")
 
-    def sent_lines(self) -> DataFrame:
-        """Every line that went to the feed, from the archive."""
-        return _lines_to_send(self.archive.read()).select("line")
+    def sent_lines(self, streaming: bool = False) -> DataFrame:
+        """Every line that goes to the feed, from the archive, as a table or as a stream."""
+        revisions = self.archive.stream() if streaming else self.archive.read()
+        return _lines_to_send(revisions).select("line")
 
 
 def _lines_to_send(revisions: DataFrame) -> DataFrame:

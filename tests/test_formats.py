@@ -85,6 +85,7 @@ def test_a_bad_field_spares_the_others(spark):
         payload(START, "2.5", meter="TMP-2"),
         payload(START, 2.5, meter=3, lat="north"),
         payload("no clock", 2.5, meter=4),
+        payload(START, 2.5, meter="NaN", city=float("nan")),
     ]
     parsed = parse_payloads(table(spark, "topic_records", map(record, payloads)))
     assert_rows(
@@ -94,6 +95,7 @@ def test_a_bad_field_spares_the_others(spark):
             (START, None, "TMP-2", -1.5, -79.5, "Daule", "no_consumption"),
             (START, 2.5, "3", None, -79.5, "Daule", "no_position"),
             (None, 2.5, "4", -1.5, -79.5, "Daule", "no_time"),
+            (START, 2.5, "NaN", -1.5, -79.5, None, "no_city"),
         ],
     )
 

@@ -13,6 +13,7 @@ from meterflow.jobs.publish import publish
 from meterflow.jobs.repair import WindowRepair, late_records
 from meterflow.sinks.receivers import FeedLog, to_all, to_connection, to_text_files
 from meterflow.sources.topics import from_kafka, kafka_options, merge_sources, stream_topics
+from meterflow.streaming.dashboard import CityAverages
 from meterflow.streaming.ingest import Subscription
 from meterflow.streaming.job import dropped_as_late
 from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage
@@ -114,6 +115,22 @@ def test_a_failed_push_is_repeated_without_archiving_twice(spark, folder, topics
     assert_rows(monitor.sent_lines(), [*sent, (line(at(0), "Daule", 3.0),)])
 
 
+def test_a_second_job_can_follow_the_archive(spark, folder, topics):
+    monitor, averages = Monitor(spark, f"{folder}/monitor"), CityAverages(spark, folder)
+    assert averages.run(monitor.sent_lines(streaming=True)).result().count() == 0
+    for kwh in (2, 4):
+        monitor.run(topics.add(payload(at(0), kwh), payload(at(0), 0.1, "Low")))
+        averages.run(monitor.sent_lines(streaming=True))
+    assert_rows(averages.changes.read(), [("Daule", 1, 2.0, 0), ("Daule", 2, 2.5, 1)])
+
+
+def test_reader_options_can_limit_the_size_of_a_batch(spark, folder):
+    rows = [reading(at(0), 1.0, city=city) for city in ("Daule", "Loja")]
+    publish(readings(spark, rows), f"{folder}/topics", f"{folder}/aside")
+    stream = stream_topics(spark, f"{folder}/topics", maxFilesPerTrigger="1")
+    assert_rows(Subscription(spark, folder).run(stream).result().select("batch_id"), [(0,), (1,)])
+
+
 def test_window_size_and_threshold_are_parameters(spark, folder, topics):
     stream = topics.add(payload(at(0), 1), payload(at(4), 5), payload(at(5), 2))
     monitor = Monitor(spark, folder, size="5 minutes", threshold=2).run(stream)

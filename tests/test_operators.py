@@ -12,7 +12,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.operators import components, geometric_median, joins, medians, ordered, proximity
+from meterflow.operators import (
+    components,
+    geometric_median,
+    joins,
+    medians,
+    ordered,
+    proximity,
+    salting,
+)
 from meterflow.operators.boxes import with_containing_boxes
 from meterflow.operators.link_rules import Nearby, NearbyAtOnce
 from meterflow.operators.runs import find_runs, same, within
@@ -104,7 +112,7 @@ def test_runs_reach_across_any_number_of_days(spark, random, by_value):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 20)
     keys = ["hot"] * 200 + [None] * 50 + ["cold", "unknown"]
     lookup = {"hot": 1, None: 2, "cold": 3, "unused": 4}
     joined = joins.join_lookup(
@@ -116,6 +124,16 @@ def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(spark, monkeypatch,
     assert_rows(joined, [(key, lookup.get(key)) for key in keys if key in lookup or how == "left"])
 
 
+def test_only_hot_keys_are_spread_and_replicated(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 20)
+    rows = spark.range(800, numPartitions=8).select((F.col("id") % 2 * F.col("id")).alias("key"))
+    salts = salting.Salts(rows, ["key"])
+    pieces = salts.spread(rows).groupBy("key", salting.SALT).count()
+    assert_rows(pieces.where("count > 1"), [(0, salt, 100) for salt in range(4)])
+    narrower_keys = rows.select(F.col("key").cast("int")).distinct()
+    assert salts.replicate(narrower_keys).count() == 400 + 4
+
+
 @pytest.mark.parametrize("limit", [5, 10**6])
 def test_medians_are_exact(spark, random, monkeypatch, limit):
     monkeypatch.setattr(medians, "MAX_VALUES_IN_MEMORY", limit)

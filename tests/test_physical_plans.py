@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from meterflow.operators import joins
+from meterflow.operators import joins, salting
 from meterflow.plans.catalog import named_queries
 from meterflow.session import configured
 
@@ -54,6 +54,7 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 100)
     assert "_salt" not in plan_of("load_profile")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert "_salt" in plan_of("load_profile")

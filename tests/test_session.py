@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from meterflow.session import configured, materialize, new_folder, shared_folder
+from meterflow.session import concurrently, configured, materialize, new_folder, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -32,3 +32,10 @@ def test_temporary_settings_are_taken_back(spark):
     with configured(spark, settings):
         assert {key: spark.conf.get(key) for key in settings} == settings
     assert [spark.conf.get(key, None) for key in settings] == ["8", None]
+
+
+def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        concurrently(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]
