@@ -14,7 +14,7 @@ from meterflow.functions.times import DAY, MINUTE, period_index
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.ordered import CHUNK, chunk_with_lookback
 from meterflow.operators.ranking import top_per_group
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 
 CANDIDATES_KWH = (0.1, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0)
 
@@ -75,7 +75,7 @@ def calibrate(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
         unstable = outcome.where(~F.col("stable")).select("city", "threshold_kwh")
         if unstable.isEmpty():
             break
-        kept = materialize(
+        kept = carry_over(
             join_lookup(kept, unstable, ["city"])
             .where(F.col("kwh") - F.col("threshold_kwh") <= TOLERANCE)
             .select("city", "kwh")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.joins import join_lookup
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 
 MAX_EDGES_IN_MEMORY = 500_000
 
@@ -27,7 +27,7 @@ def with_component(rows: DataFrame, edges: DataFrame, node: str, name: str) -> D
 
 def _label(edges: DataFrame, step: int) -> DataFrame:
     """Label each node that has a neighbour with the id of one node of its component."""
-    edges = materialize(
+    edges = carry_over(
         edges.where(F.col("id") != F.col("other"))
         .select(F.least("id", "other").alias("id"), F.greatest("id", "other").alias("other"))
         .distinct()

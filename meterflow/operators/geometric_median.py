@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterflow.operators.joins import join_lookup
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 
 # Width of a sector of the first grid in radians. Rings are twice as deep, on a logarithmic scale.
 FIRST_SECTOR = 0.05
@@ -43,7 +43,7 @@ def geometric_medians(positions: DataFrame, key: str, slack: float = 1e-3) -> Da
     proven = F.col("mean_distance") <= F.col("lower_bound") * (1 + slack) + _ABSOLUTE_SLACK
     accepted, sector = [], FIRST_SECTOR
     while True:
-        measured = materialize(_measure(positions, key, _improve(positions, key, centres, sector)))
+        measured = carry_over(_measure(positions, key, _improve(positions, key, centres, sector)))
         accepted.append(measured.where(proven))
         centres = measured.where(~proven).select(key, "centre_lat", "centre_lon")
         if centres.isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.joins import join_lookup
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 
 MAX_VALUES_IN_MEMORY = 200_000
 
@@ -63,7 +63,7 @@ def _middle_bands(
     """Find bounds ``_low`` and ``_high`` that enclose the middle values of each group."""
     bands = groups.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
     while largest > MAX_VALUES_IN_MEMORY:
-        bands = materialize(_narrow(join_lookup(frame, bands, keys), keys, F.col(column)))
+        bands = carry_over(_narrow(join_lookup(frame, bands, keys), keys, F.col(column)))
         largest = largest * _SLICES_KEPT // _SLICES
     return bands
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.components import with_component
 from meterflow.operators.joins import join_lookup, with_group_totals
 from meterflow.operators.link_rules import Nearby
-from meterflow.session import materialize, task_count
+from meterflow.session import carry_over, materialize, task_count
 
 MAX_SPARSE_POINTS = 32
 
@@ -48,8 +48,8 @@ def with_cluster(points: DataFrame, rule: Nearby) -> DataFrame:
     if _crowded_cells(members.withColumn("cell", _cell(rule, 0))).isEmpty():
         parts = members.withColumns({"part": F.col("id"), "size": F.lit(1)})
     else:
-        joined = materialize(with_component(members, _sure_links(members, rule), "id", "part"))
-        parts = with_group_totals(joined, ["part"], F.count("*").alias("size"))
+        joined = carry_over(with_component(members, _sure_links(members, rule), "id", "part"))
+        parts = materialize(with_group_totals(joined, ["part"], F.count("*").alias("size")))
 
     label = F.struct((-F.col("size")).alias("rank"), "part")
     links = _search(
@@ -96,11 +96,11 @@ def _search(members: DataFrame, rule: Nearby, worthwhile: Column) -> DataFrame:
             break
 
         as_area = (*members.columns, F.col("cell").alias("area"))
-        probes = materialize(tested.where(~taken_whole).select(*as_area))
+        probes = carry_over(tested.where(~taken_whole).select(*as_area))
         split = materialize(probes.select("area").distinct())
         if split.isEmpty():
             break
-        filed = materialize(join_lookup(filed.select(*as_area), split, ["area"]))
+        filed = carry_over(join_lookup(filed.select(*as_area), split, ["area"]))
     return reduce(DataFrame.unionByName, found)
 
 

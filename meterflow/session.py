@@ -89,6 +89,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def carry_over(frame: DataFrame) -> DataFrame:
+    """Hand a frame to the next pass of a loop, through a table in the shared folder.
+
+    A checkpoint would keep the plan's size estimate. Every join multiplies that estimate, so in a
+    loop its digits soon number millions and planning stalls. A table has its true size.
+    """
+    path = new_folder(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the shuffle setting if given, else the cores."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -39,9 +39,7 @@ class AlertThrottle(StreamJob):
             raise ValueError("The pause must be longer than zero.")
         super().__init__(spark, folder)
         self.threshold, self.pause_seconds = threshold, pause_seconds
-        self.sent = BatchLog(
-            spark, f"{folder}/sent", f"{UPDATE_SCHEMA}, n_suppressed bigint"
-        )
+        self.sent = BatchLog(spark, f"{folder}/sent", f"{UPDATE_SCHEMA}, n_suppressed bigint")
         self.pauses = BatchLog(
             spark, f"{folder}/pauses", "city string, last_sent timestamp, n_suppressed bigint"
         )

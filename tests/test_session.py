@@ -1,12 +1,20 @@
 """The shared folder and temporary settings."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from meterflow.session import concurrently, configured, materialize, new_folder, shared_folder
+from meterflow.session import (
+    carry_over,
+    concurrently,
+    configured,
+    materialize,
+    new_folder,
+    shared_folder,
+)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -20,6 +28,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert frame.count() == 3
 
 
+def test_size_estimates_do_not_pile_up_in_a_loop_of_joins(spark, capsys):
+    frame = spark.range(3)
+    for _ in range(4):
+        frame = carry_over(frame.join(frame, "id"))
+    frame.explain("cost")
+    assert set(re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)) in ({"B"}, {"KiB"})
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
