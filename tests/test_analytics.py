@@ -7,7 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.analytics import alerts, charts, correlation, estimates, maps, reporting, thresholds
+from meterflow.analytics import (
+    alerts,
+    charts,
+    correlation,
+    estimates,
+    maps,
+    reporting,
+    thresholds,
+    transport,
+)
 from tests.builders import START, at, feed, line, reading, readings, table, utc
 from tests.comparison import assert_rows, rows_of
 
@@ -50,6 +59,22 @@ def test_an_alert_is_cleared_by_the_first_update_after_its_last_repeat(spark):
     assert_rows(alerts.retracted(revisions), [(at(0), "A", 2, 1, 5.0, 4, 1.0)])
 
 
+def test_a_blackout_needs_three_minutes_in_which_most_readings_are_dark(spark):
+    dark, dim = [0.0, 0.1, 0.12, 3.78], [0.0, 0.0, 2.0, 2.0]
+    minutes = {-2: dark, -1: dark, 0: dark, 1: dim, 2: dark, 3: dark, 5: dark}
+    rows = [reading(at(minute), kwh) for minute, values in minutes.items() for kwh in values]
+    assert_rows(alerts.blackouts(readings(spark, rows)), [("Daule", at(-2), at(1), 3, 12, 1.0)])
+
+
+def test_a_late_reading_is_no_clock_fault(spark):
+    clocks = {1: at(days=-3), 2: at(2), 3: at(days=-9_000)}
+    rows = [reading(time, 1.0, meter, received=START) for meter, time in clocks.items()]
+    assert_rows(
+        transport.clock_faults(readings(spark, rows)),
+        [(2, 1, 1, 0, 120.0, START), (3, 1, 0, 1, None, START)],
+    )
+
+
 def test_the_marker_sample_ignores_row_order(spark):
     markers = feed(spark, [line(at(minute), "A", 1) for minute in range(50)])
     sample = rows_of(maps.sample_markers(markers, per_city=10))
