@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def resolve(spark: SparkSession, path: str) -> str:
+    """The full address of an existing path, with its scheme and through any mount points."""
+    system, location = _locate(spark, path)
+    return system.resolvePath(location).toString()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, which must be free."""
     system, origin = _locate(spark, source)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize, task_count
+from meterflow.session import carry_over, materialize, task_count
 
 SALT = "_salt"
 MIN_ROWS_PER_SALT = 500_000
@@ -16,29 +16,36 @@ class Salts:
 
     A key is hot if it holds more than one task's share. So there are fewer hot keys than tasks,
     and the table of them that is broadcast, two numbers each, cannot grow with the data.
+
+    Finding them takes one pass over the keys. A caller that already has a stored frame of the
+    keys with their ``count`` of rows passes it as ``counts`` and saves that pass.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None):
         # Equal numbers of different types hash differently, so other frames take on these types.
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
         self._key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
         self._hot_keys = None
-        total = rows.count()
-        rows_per_salt = max(MIN_ROWS_PER_SALT, total / task_count(rows.sparkSession))
-        if total > rows_per_salt:
-            self._hot_keys = materialize(
-                rows.groupBy(self._key_hash)
-                .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-                .where(F.col("_salts") > 1)
-            )
+        if counts is None:
+            counts = carry_over(rows.groupBy(self._key_hash).count())
+        else:
+            counts = counts.select(self._key_hash, "count")
+        total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+        rows_per_salt = max(MIN_ROWS_PER_SALT, (total or 0) / task_count(rows.sparkSession))
+        if (largest or 0) > rows_per_salt:
+            salts = F.ceil(F.max("count") / rows_per_salt).cast("int").alias("_salts")
+            hot = counts.where(F.col("count") > rows_per_salt)
+            self._hot_keys = materialize(hot.groupBy("_key_hash").agg(salts))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt follows the row's input partition, which separates even exact copies and comes
-        out the same when a lost task is run again.
+        The salt follows the row's values, which split a key within one input partition, and that
+        partition, which separates exact copies. Both are the same when a lost task is run again.
         """
-        return self._with_salt(rows, F.spark_partition_id() % F.col("_salts"))
+        hashable = [rows[i] for i, (_, kind) in enumerate(rows.dtypes) if _is_hashable(kind)]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        return self._with_salt(rows, F.pmod(draw, F.col("_salts")).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key, so that it meets all the spread rows."""
@@ -53,3 +60,7 @@ class Salts:
             .fillna(1, ["_salts"])
             .select(*rows.columns, salt.alias(SALT))
         )
+
+
+def _is_hashable(kind: str) -> bool:
+    return "map<" not in kind and "variant" not in kind
