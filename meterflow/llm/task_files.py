@@ -1,0 +1,49 @@
+"""Binary files that tasks write and read themselves, on any store that PyArrow can reach."""
+
+import hashlib
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from meterflow.files import exists, make_folder, resolve
+
+
+def start_folder(spark: SparkSession, path: str) -> str:
+    """Create an output folder that must not exist yet; give the address that tasks use for it."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    return resolve(spark, path)
+
+
+def _locate(address: str) -> tuple[FileSystem, str]:
+    scheme, _, rest = address.partition(":")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    system, path = _locate(address)
+    return system.open_input_file(path)
+
+
+def write_file(folder: str, stem: str, suffix: str, chunks: Iterable[bytes]) -> tuple[str, int]:
+    """Write a file under a hidden name, and name it only once it is complete; give name and size.
+
+    The name holds a digest of the content. So a lost task leaves no half-written file in sight,
+    and a repeated one can replace a file only by an equal one.
+    """
+    system, path = _locate(folder)
+    attempt = f"{path}/_attempt-{uuid.uuid4().hex}"
+    digest, size = hashlib.sha256(), 0
+    with system.open_output_stream(attempt, compression=None, buffer_size=2**20) as stream:
+        for chunk in chunks:
+            digest.update(chunk)
+            size += stream.write(chunk)
+    name = f"{stem}-{digest.hexdigest()[:16]}{suffix}"
+    system.move(attempt, f"{path}/{name}")
+    return name, size
