@@ -4,6 +4,8 @@ Nothing here deletes or overwrites. Like Spark's own streaming checkpoints, ``re
 atomic only where the file system makes it so, as HDFS does.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +19,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The bytes in a single file; None for a folder, a pattern or a missing path."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all the files under a folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    return system.getContentSummary(location).getLength()
+
+
+def some_file(spark: SparkSession, folder: str) -> str | None:
+    """The path, from a folder, of one file at any depth that Spark would read; None if none."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return None
+    for entry in system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            return name
+        if below := some_file(spark, f"{folder}/{name}"):
+            return f"{name}/{below}"
+    return None
+
+
+def matching_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths, from a folder, that match a pattern such as ``date=*/part=a*``."""
+    system, location = _locate(spark, f"{parent}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = (entry.getPath().toString() for entry in system.globStatus(location) or [])
+    return ["/".join(path.split("/")[-depth:]) for path in found]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -65,10 +96,12 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file that must not exist yet."""
-    system, location = _locate(spark, path)
+    """Write a small file that must not exist yet. It appears whole or not at all."""
+    hidden = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    system, location = _locate(spark, hidden)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    rename(spark, hidden, path)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 DECIMALS = 6
 TOLERANCE = 1e-6
 
+_RELIABLE_DECIMALS = 12
+
 # A whole field that is a decimal number, with or without an exponent.
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
@@ -60,3 +62,8 @@ def fixed_decimals(number: Column, decimals: int) -> Column:
 def kwh_text(number: Column | str) -> Column:
     """A consumption as the dashboard prints it, such as "3.25 kWh"."""
     return F.concat(fixed_decimals(as_column(number), 2), F.lit(" kWh"))
+
+
+def mean_kwh_text(mean: Column | str) -> Column:
+    """A computed mean as the dashboard prints it. Noise in its last bits does not tip a half."""
+    return kwh_text(F.round(mean, _RELIABLE_DECIMALS))

@@ -46,6 +46,11 @@ def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * 1_000_000)
 
 
+def duration_micros(duration: str) -> Column:
+    """The microseconds in a duration that is written as for a window, such as "5 minutes"."""
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL '{duration}'"))
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds with their fraction, negative if ``later`` comes first."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

@@ -48,6 +48,20 @@ def parse_lines(messages: DataFrame) -> DataFrame:
     )
 
 
+def sent_window(line: Column | str = "line") -> list[Column]:
+    """The window that a monitor made a line from, under the names that ``feed_line`` takes.
+
+    The three means are counted from the end, so a city may hold the separator.
+    """
+    fields = F.split(line, SEPARATOR)
+    means = zip(("avg_consumption", "avg_lat", "avg_lon"), (-3, -2, -1))
+    return [
+        parse_plain_time(fields[0]).alias("window_start"),
+        F.array_join(F.slice(fields, 2, F.size(fields) - 4), SEPARATOR).alias("city"),
+        *(F.element_at(fields, place).cast("double").alias(name) for name, place in means),
+    ]
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored feed message with its parsed fields."""
     return parse_lines(read_table(spark, data_dir, "feed_messages"))

@@ -1,10 +1,11 @@
 """The JSON message in which a reading travels through a topic."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StringType, StructType
 
 from meterflow.functions.numbers import finite
 from meterflow.functions.times import format_time, parse_event_time
@@ -35,6 +36,8 @@ _COLUMN_KEYS = {
 }
 READING_COLUMNS = tuple(_COLUMN_KEYS)
 
+_EXPONENT_FORM = r"\A-?\d\.\d+E-?\d+\z"
+
 
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Add each reading's message as UTF-8 bytes in ``payload``, leaving out unusable values."""
@@ -81,31 +84,49 @@ def parse_payloads(
 
 
 def _text(field: Column) -> Column:
-    """A text field, or null for a bare NaN or infinity, which Spark hands over inside quotes."""
-    return F.when(~field.isin('"NaN"', '"Infinity"', '"-Infinity"'), field)
+    """A text field, or the digits of a number in its place.
+
+    Spark hands over a bare NaN or infinity inside quotes; they become null. It prints a very large
+    or small fraction with an exponent, which is written out unless the payload has it as text.
+    """
+    quoted = F.col("payload").cast("string").contains(F.concat(F.lit('"'), field, F.lit('"')))
+    reprinted = field.contains("E") & field.rlike(_EXPONENT_FORM) & ~quoted
+    decimals = F.when(field.contains("E-"), field.try_cast("decimal(38, 37)").cast("string"))
+    widest = (field.try_cast(f"decimal(38, {scale})").cast("string") for scale in (10, 1))
+    digits = F.regexp_replace(F.coalesce(decimals, *widest), r"(\.\d+?)0+\z", "$1")
+    return F.when(reprinted, F.coalesce(digits, field)).when(
+        ~field.isin('"NaN"', '"Infinity"', '"-Infinity"'), field
+    )
 
 
 def _with_message(records: DataFrame, schema: StructType) -> DataFrame:
-    """Add the payload as the struct ``_message``, null unless it is one well-formed JSON object.
+    """Add the payload as the struct ``_message``, null unless it is exactly one JSON object.
 
     ``from_json`` is lenient: it ignores text after the object, and may return fields from before
     a syntax error just as it does after a value of the wrong type. So the payload goes into an
-    envelope with a closing flag, and the few that raise a complaint are read once more without
-    converting anything. Only well-formed JSON then reaches the flag.
+    array, followed by a seal. The seal is the second item only if the payload is one whole value;
+    no payload can imitate it, since the keys are drawn at random. The few payloads that raise a
+    complaint are read once more without converting anything, to tell bad syntax from a bad field.
     """
+    items, seal = (f"k{secrets.token_hex(8)}" for _ in range(2))
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    wrapped = F.concat(F.lit('{"message":'), text, F.lit(',"closed":true}'))
-    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
-    flag = StructType().add("closed", BooleanType())
-    envelope = StructType([*flag]).add("message", schema).add("complaint", StringType())
+    wrapped = F.concat(F.lit(f'{{"{items}":['), text, F.lit(f',{{"{seal}":true}}]}}'))
 
-    well_formed = F.when(F.isnull("_envelope.complaint"), F.col("_envelope.closed")).otherwise(
-        F.from_json(wrapped, flag, options)["closed"]
-    )
+    def opened(fields: StructType) -> Column:
+        item = StructType([*fields]).add(seal, BooleanType())
+        envelope = StructType().add(items, ArrayType(item)).add("complaint", StringType())
+        options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "complaint"}
+        return F.from_json(wrapped, envelope, options)
+
+    def is_sealed(name: str) -> Column:
+        return F.col(name)["complaint"].isNull() & F.get(F.col(name)[items], 1)[seal]
+
+    message = F.get(F.col("_envelope")[items], 0)
     return (
-        records.withColumn("_envelope", F.from_json(wrapped, envelope, options))
-        .withColumn("_message", F.when(well_formed, F.col("_envelope.message")))
-        .drop("_envelope")
+        records.withColumn("_envelope", opened(schema))
+        .withColumn("_bare", F.when(F.isnotnull("_envelope.complaint"), opened(StructType())))
+        .withColumn("_message", F.when(is_sealed("_envelope") | is_sealed("_bare"), message))
+        .drop("_envelope", "_bare")
     )
 
 

@@ -9,6 +9,11 @@ from meterflow.sources.tables import read_table
 # Models learn only from readings in this range; outside it lie error codes such as 9999.99.
 PLAUSIBLE_KWH = (0.0, 100.0)
 
+FLAT_SCHEMA = (
+    "meter_id bigint, event_time timestamp, consumption_kwh double, lat double, lon double,"
+    " city string, received_at timestamp"
+)
+
 
 def flatten_location(readings: DataFrame) -> DataFrame:
     """Replace the nested ``location`` by ``lat`` and ``lon``, as the whole library expects."""

@@ -1,9 +1,14 @@
 """The stored tables of a meter network, each at ``<data_dir>/<name>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow import files
 
+# How Spark names the partition of rows whose value is null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 SCHEMAS = {
     "meter_readings": (
         "meter_id bigint, event_time timestamp, consumption_kwh double,"
@@ -35,12 +40,37 @@ def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def stream_path(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
-    """Stream a Parquet file, or a folder as it grows, with the layout of the named table."""
-    if files.file_size(spark, path) is not None:
+    """Stream a Parquet file, or a folder as it grows, with the layout of the named table.
+
+    The folder may be partitioned, by columns of the table or by others, or hold plain subfolders.
+    """
+    path, columns = path.rstrip("/"), StructType.fromDDL(SCHEMAS[table])
+    reader = spark.readStream.schema(columns).options(**options)
+    if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
-    return reader.parquet(path, recursiveFileLookup=True)
+        return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+    example = files.some_file(spark, path)
+    if example and any(f"/{name}=" in f"/{example}" for name in columns.names):
+        return reader.parquet(path).select(*columns.names)
+    rows = reader.parquet(path, recursiveFileLookup=True)
+    if example:
+        return rows
+    # A stream fixes its partition columns when it starts, and there is no file yet to show them.
+    return rows.withColumns(
+        {f.name: F.coalesce(f.name, folder_value(f.name).try_cast(f.dataType)) for f in columns}
+    )
+
+
+def folder_value(column: str) -> Column:
+    """The value of the innermost ``column=value`` folder that a row's file lies in, or null."""
+    path, mark = F.col("_metadata.file_path"), f"/{column}="
+    value = written = F.substring_index(F.substring_index(path, mark, -1), "/", 1)
+    # The value is escaped once as a folder's name, and once more as part of an address.
+    for _ in range(2):
+        value = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    plain = F.when(written.contains("%"), value).otherwise(F.nullif(written, F.lit(_NULL_FOLDER)))
+    return F.when(path.contains(mark), plain)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -11,15 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow import files
 from meterflow.defaults import TOPIC_PREFIX
-from meterflow.sources.tables import read_path, stream_path, table_path
+from meterflow.sources.tables import SCHEMAS, folder_value, read_table, stream_path, table_path
 
 KAFKA_SCHEME = "kafka://"
 
-_UNSPLIT_BYTES = 16 * 2**20
-_BYTES_PER_TASK = 128 * 2**10
-
 
 def kafka_options(
     servers: str, topics: Sequence[str] | None = None, prefix: str = TOPIC_PREFIX
@@ -65,14 +61,17 @@ def stream_topics(
     if source.startswith(KAFKA_SCHEME):
         options = kafka_options(source.removeprefix(KAFKA_SCHEME), topics, prefix) | options
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    source = source.rstrip("/")
     if source.endswith(".parquet"):
         records = stream_path(spark, source, "topic_records", **options)
-        if topics is not None:
-            records = records.where(F.col("topic").isin(list(topics)))
-        return _on_all_cores(records, source)
+        return records if topics is None else records.where(F.col("topic").isin(list(topics)))
+
+    # A topic's folder may appear after the stream has fixed its columns, so the path names it.
+    # Messages in such folders have no partition, offset or broker time.
     names = f"{prefix}*" if topics is None else "{" + ",".join(topics) + "}"
-    messages = stream_path(spark, f"{source}/topic={names}", "topic_records", **options)
-    return _with_folder_topic(messages)
+    reader = spark.readStream.schema(SCHEMAS["topic_records"]).options(**options)
+    messages = reader.parquet(f"{source}/topic={names}", recursiveFileLookup=True)
+    return messages.withColumn("topic", folder_value("topic"))
 
 
 def stream_records(
@@ -83,28 +82,8 @@ def stream_records(
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic records, for a job that will parse their payloads."""
-    path = table_path(data_dir, "topic_records")
-    return _on_all_cores(read_path(spark, path, "topic_records"), path)
-
-
-def _on_all_cores(records: DataFrame, path: str) -> DataFrame:
-    """Share out a file too small for Spark to split, as parsing costs far more than a shuffle."""
-    spark = records.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, files.file_size(spark, path)
-    if size is None or size > _UNSPLIT_BYTES:
-        return records
-    return records.repartition(min(cores, 1 + size // _BYTES_PER_TASK), "record_offset")
-
-
-def _with_folder_topic(messages: DataFrame) -> DataFrame:
-    """Name the topic of messages from topic folders; they have no partition, offset or broker time.
-
-    A stream fixes its partition columns when it starts, perhaps before any topic exists, so the
-    topic is taken from each file's path instead.
-    """
-    topic = F.regexp_extract(F.col("_metadata.file_path"), "/topic=([^/]+)/[^/]+$", 1)
-    return messages.withColumn("topic", topic)
+    """The stored topic records in a folder of tables."""
+    return read_table(spark, data_dir, "topic_records")
 
 
 def merge_sources(*sources: DataFrame) -> DataFrame:

@@ -43,6 +43,8 @@ BAD_PAYLOADS = [
     b'{"timestamp": "2025-03-17 23:30:00", "location": {"lat": 1}',
     b'{"timestamp": "2025-03-17 23:30:00"} and more',
     b'{"timestamp": "2025-03-17 23:30:00"}{"timestamp": "2025-03-17 23:31:00"}',
+    b'{"timestamp": "2025-03-17 23:30:00"},"x":1',
+    b'null,"message":{"timestamp": "2025-03-17 23:30:00"}',
     b'[{"timestamp": "2025-03-17 23:30:00", "consumption_kWh": 4}]',
     b'{"Timestamp": "2025-03-17 23:30:00", "consumption_kwh": 4, "city": "Daule"}',
     b'\n{"location": "1,2", "city": 7, "timestamp": "2025-03-17 23:30:00",\n"consumption_kWh": 4} ',
@@ -51,6 +53,7 @@ BAD_PAYLOADS = [
 BAD_CLOCKS = [None, "", "no clock", "2025", "23:30:00", "2025-02-30 10:00:00"]
 BAD_CLOCKS += ["2025-03-17 25:61:00", "2025-3-17 23:30:00"]
 BAD_CLOCKS += ["2025-03-17", "2000-01-01 00:00:05", "1970-01-01 00:00:00"]
+BAD_CLOCKS += ["1970-01-01T00:00:00+01:00", "1969-12-31 23:59:30"]
 
 BAD_LINES = [None, "", "hola", "a, b, c", ", , , , ", "2025-03-03 00:00:00,Daule,4.0,1,2"]
 BAD_LINES += ["2025-03-03 00:00:00, Daule", "2025-03-03 00:00:00, Daule, 3.5"]

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from meterflow.sources.tables import SCHEMAS, table_path
@@ -22,6 +23,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def stored_rows(folder: str | Path) -> int:
+    """The rows in all Parquet files under a folder, hidden subfolders included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with times as naive UTC."""
     if isinstance(table, DataFrame):

@@ -124,6 +124,35 @@ def test_a_damaged_payload_is_readable_exactly_if_it_is_still_a_json_object(spar
     assert_rows(parsed.select("payload", "readable"), [(each, is_object(each)) for each in damaged])
 
 
+def test_a_payload_must_be_exactly_one_object(spark):
+    whole = payload(START, 2.5)
+    others = [
+        whole + b',"x":1',
+        whole + b',"closed":true} junk',
+        b'null,"message":' + whole,
+        whole + b"," + whole,
+        whole + b",null",
+        whole + b'],"x":[1',
+        whole + b",{}]}",
+    ]
+    parsed = parse_payloads(table(spark, "topic_records", map(record, others)))
+    assert_rows(parsed.select(*READING_COLUMNS, "readable").distinct(), [(*[None] * 6, False)])
+
+
+def test_a_number_in_place_of_a_text_gives_its_digits(spark):
+    ids = {
+        b"4400000202": "4400000202",
+        b"4400000202.0": "4400000202.0",
+        b"-12345678.25": "-12345678.25",
+        b"0.00025": "0.00025",
+        b"123456789012345678901234567890": "123456789012345678901234567890",
+        b'"4.4E9"': "4.4E9",
+    }
+    records = [record(b'{"meter_id": %s}' % text, offset) for offset, text in enumerate(ids)]
+    parsed = parse_payloads(table(spark, "topic_records", records))
+    assert_rows(parsed.select("record_offset", "meter_id"), enumerate(ids.values()))
+
+
 def test_payloads_can_be_read_at_single_precision(spark):
     records = table(spark, "topic_records", [record(payload(START, 0.1))])
     schema = StructType.fromDDL("consumption_kWh float")
