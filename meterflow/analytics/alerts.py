@@ -1,6 +1,6 @@
 """Alerts on consumption: raising them, grouping them, and explaining them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import mean_above, minute_means
@@ -16,13 +16,18 @@ from meterflow.sources.feed import WINDOW_KEY, current_values, updates
 from meterflow.sources.readings import attributed
 
 
-def alerts(feed: DataFrame, threshold: float = ALERT_KWH) -> DataFrame:
+def is_alerting(kwh: Column, threshold: float, rounded: bool = False) -> Column:
+    """Whether a value is strictly above the threshold: as it is, or ``rounded`` to six decimals."""
+    return (comparable(kwh) if rounded else kwh) > threshold
+
+
+def alerts(feed: DataFrame, threshold: float = ALERT_KWH, rounded: bool = False) -> DataFrame:
     """One alert with its display text for each update above the threshold, revisions included."""
     kwh = kwh_text("written.consumption_kwh")
     text = F.concat(F.lit("Alerta: "), "city", F.lit(" - Consumo: "), kwh)
     return (
         updates(feed)
-        .where(F.col("consumption_kwh") > threshold)
+        .where(is_alerting(F.col("consumption_kwh"), threshold, rounded))
         .select("message_id", "city", "window_start", "consumption_kwh", text.alias("alert_text"))
     )
 

@@ -7,10 +7,10 @@ from meterflow.analytics.windows import hourly_means
 from meterflow.functions.numbers import TOLERANCE, comparable
 from meterflow.functions.times import HOUR, period_index, utc_date
 from meterflow.operators.joins import join_lookup
-from meterflow.operators.medians import group_medians
+from meterflow.operators.medians import counted_medians, value_counts
 from meterflow.operators.ordered import CHUNK, chunk_with_lookback
 from meterflow.operators.runs import find_runs, same
-from meterflow.session import materialize
+from meterflow.session import carry_over
 from meterflow.sources.readings import attributed, corrected
 
 
@@ -40,18 +40,24 @@ def rolling_baseline_spikes(
 
 
 def robust_outliers(readings: DataFrame, deviations: float = 6.0) -> DataFrame:
-    """Readings that lie many median absolute deviations from their meter's median."""
+    """Readings that lie many median absolute deviations from their meter's median.
+
+    The readings are read twice: to count each meter's values, from which both medians and the
+    busiest meters follow, and to pick out the outliers.
+    """
     meter = ["meter_id"]
     values = attributed(readings).select("meter_id", "event_time", "consumption_kwh")
     difference = F.col("consumption_kwh") - F.col("median_kwh")
+    distance = F.abs(difference).alias("distance")
 
-    medians = group_medians(values, meter, {"median_kwh": "consumption_kwh"})
-    medians = materialize(medians.drop("n_rows"))
-    distances = join_lookup(values, medians, meter).withColumn("distance", F.abs(difference))
-    spreads = group_medians(distances, [*meter, "median_kwh"], {"mad_kwh": "distance"})
-    varying = materialize(spreads.where(F.col("mad_kwh") > TOLERANCE).drop("n_rows"))
+    counts = value_counts(values, ["meter_id", "consumption_kwh"])
+    medians = carry_over(counted_medians(counts, meter, {"median_kwh": "consumption_kwh"}))
+    distances = join_lookup(counts, medians.drop("n_rows"), meter)
+    distances = carry_over(distances.select(*meter, "median_kwh", "count", distance))
+    spreads = counted_medians(distances, [*meter, "median_kwh"], {"mad_kwh": "distance"})
+    varying = carry_over(spreads.where(F.col("mad_kwh") > TOLERANCE).drop("n_rows"))
     return (
-        join_lookup(values, varying, meter)
+        join_lookup(values, varying, meter, counts=medians.withColumnRenamed("n_rows", "count"))
         .where(F.abs(difference) - deviations * F.col("mad_kwh") > TOLERANCE)
         .withColumn("score", difference / F.col("mad_kwh"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.defaults import CHARTED_CITIES
-from meterflow.functions.numbers import kwh_text
+from meterflow.functions.numbers import mean_kwh_text
 from meterflow.functions.times import MINUTE, period_start
 from meterflow.operators.ordered import (
     CHUNK,
@@ -16,26 +16,37 @@ from meterflow.operators.ordered import (
     with_decayed_sum,
     with_position,
 )
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 from meterflow.sources.feed import WINDOW_KEY, current_values, updates
 
 ARRIVAL = ["message_id"]
 
 
 def in_arrival_chunks(feed: DataFrame) -> DataFrame:
-    """Prepare the feed for running results in order of arrival, unless it is prepared already."""
-    return feed if CHUNK in feed.columns else chunk_by_quantile(feed, F.col("message_id"))
+    """Prepare a stored or cached feed for running results in order of arrival."""
+    return chunk_by_quantile(feed, F.col("message_id"))
+
+
+def _prepared(feed: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of a feed in arrival chunks.
+
+    Running results read their input more than once. So unless the feed is prepared already, it is
+    parsed once into a narrow table.
+    """
+    if CHUNK in feed.columns:
+        return feed.select("message_id", *columns, CHUNK)
+    return in_arrival_chunks(carry_over(feed.select("message_id", *columns)))
 
 
 def time_axis(feed: DataFrame) -> DataFrame:
     """One label per line, whatever the line holds, numbered in order of arrival."""
-    lines = in_arrival_chunks(feed).where(F.col("line").isNotNull())
-    return with_position(lines.select("message_id", "label", CHUNK), [], ARRIVAL)
+    return with_position(_prepared(feed.where(F.isnotnull("line")), "label"), [], ARRIVAL)
 
 
 def city_series(feed: DataFrame, cities: Sequence[str] = CHARTED_CITIES) -> DataFrame:
     """Every line that names one of the cities exactly, numbered per city in order of arrival."""
-    charted = in_arrival_chunks(feed).where(F.col("city").isin(list(cities)))
+    named = feed.where(F.col("city").isin(list(cities)))
+    charted = _prepared(named, "city", "window_start", "consumption_kwh")
     return with_position(charted, ["city"], ARRIVAL).select(
         "message_id", "city", "position", "window_start", "consumption_kwh"
     )
@@ -53,17 +64,29 @@ def chart_by_position(feed: DataFrame, cities: Sequence[str] = CHARTED_CITIES) -
     The axis grows with every line but a series only with its own city's, so a value usually
     stands under another message's label. ``chart_by_time`` has no such drift.
     """
-    feed = in_arrival_chunks(feed)
-    series = _column_per_city(city_series(feed, cities), "position", cities)
-    return time_axis(feed).select("position", "label").join(series, "position", "left")
+    lines = _prepared(feed.where(F.isnotnull("line")), "label", "city", "consumption_kwh")
+    series = {f"series_{index}": F.col("city") == city for index, city in enumerate(cities)}
+    counters = {name: is_own.cast("long") for name, is_own in series.items()}
+    counted = running(lines, [], ARRIVAL, F.sum, {"axis": F.lit(1).cast("long"), **counters})
+
+    # Each line puts its label at its place on the axis, and its value at its place in a series.
+    in_series = F.coalesce(*(F.when(is_own, F.col(name)) for name, is_own in series.items()))
+    places = F.posexplode(F.array_compact(F.array("axis", in_series))).alias("role", "position")
+    is_label = F.col("role") == 0
+    points = counted.select("label", "city", "consumption_kwh", places).withColumns(
+        {"label": F.when(is_label, F.col("label")), "city": F.when(~is_label, F.col("city"))}
+    )
+    return _column_per_city(points, "position", cities, F.max("label").alias("label"))
 
 
-def _column_per_city(points: DataFrame, axis: str, cities: Sequence[str]) -> DataFrame:
+def _column_per_city(
+    points: DataFrame, axis: str, cities: Sequence[str], *others: Column
+) -> DataFrame:
     def value_of(city: str) -> Column:
         own_value = F.when(F.col("city") == city, F.col("consumption_kwh"))
         return F.max(own_value).alias(f"{city.lower()}_kwh")
 
-    return points.groupBy(axis).agg(*map(value_of, cities))
+    return points.groupBy(axis).agg(*others, *map(value_of, cities))
 
 
 def latest_per_window(feed: DataFrame) -> DataFrame:
@@ -107,14 +130,15 @@ def city_average(feed: DataFrame, cities: DataFrame) -> DataFrame:
         cities.select("city")
         .join(averages, "city", "left")
         .fillna(0)
-        .withColumn("shown", kwh_text("avg_updates"))
+        .withColumn("shown", mean_kwh_text("avg_updates"))
     )
 
 
 def running_average(feed: DataFrame) -> DataFrame:
     """The average on display for a city after each of its updates."""
     totals = {"n_updates": F.lit(1).cast("long"), "total_kwh": F.col("consumption_kwh")}
-    return running(updates(in_arrival_chunks(feed)), ["city"], ARRIVAL, F.sum, totals).select(
+    revisions = _prepared(updates(feed), "city", "consumption_kwh")
+    return running(revisions, ["city"], ARRIVAL, F.sum, totals).select(
         "message_id",
         "city",
         "consumption_kwh",

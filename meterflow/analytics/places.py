@@ -12,20 +12,25 @@ from meterflow.operators.joins import join_lookup
 from meterflow.operators.medians import group_medians
 
 
+def proper_names(spellings: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add to each distinct ``spelling`` the listed ``city`` that folds to the same, or null."""
+    proper = (
+        cities.withColumn("folded", fold_name("city"))
+        .groupBy("folded")
+        .agg(F.min("city").alias("city"))
+    )
+    folded = spellings.withColumn("folded", fold_name("spelling"))
+    return folded.join(proper, "folded", "left").drop("folded")
+
+
 def match_city_spellings(readings: DataFrame, cities: DataFrame) -> DataFrame:
-    """Map each spelling that meters send to the listed city that folds to the same text."""
+    """Map each spelling that meters send to its proper name, and count where it comes from."""
     spellings = (
         readings.where(F.col("city").isNotNull())
         .groupBy(F.col("city").alias("spelling"))
         .agg(F.count("*").alias("n_readings"), F.count_distinct("meter_id").alias("n_meters"))
-        .withColumn("folded", fold_name("spelling"))
-    )
-    proper = (
-        cities.withColumn("folded", fold_name("city"))
-        .groupBy("folded")
-        .agg(F.min("city").alias("city"))
     )
-    return spellings.join(proper, "folded", "left").select(
+    return proper_names(spellings, cities).select(
         "spelling",
         "city",
         F.col("spelling").eqNullSafe(F.col("city")).alias("is_proper"),

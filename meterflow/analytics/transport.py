@@ -127,12 +127,23 @@ def clock_faults(
 
 
 def settling_time(feed: DataFrame) -> DataFrame:
-    """How long after a window's start each city's first and last line for it arrived."""
-    age = seconds_between("window_start", "received_at")
+    """How long after a window's start each city's first and last revision of it arrived.
+
+    A line that repeats an earlier one's values, as after a restart, revises nothing. Such lines
+    are counted in ``n_repeats`` and move no time.
+    """
+    age = F.min(seconds_between("window_start", "received_at"))
     windows = (
         updates(feed)
+        .groupBy(*WINDOW_KEY, "consumption_kwh", "lat", "lon")
+        .agg(age.alias("age"), (F.count("*") - 1).alias("n_repeats"))
         .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("n_updates"), F.min(age).alias("first"), F.max(age).alias("last"))
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.sum("n_repeats").alias("n_repeats"),
+            F.min("age").alias("first"),
+            F.max("age").alias("last"),
+        )
     )
     return windows.groupBy("city").agg(
         F.count("*").alias("n_windows"),
@@ -140,6 +151,7 @@ def settling_time(feed: DataFrame) -> DataFrame:
         F.avg("first").alias("avg_first_seconds"),
         F.avg("last").alias("avg_settled_seconds"),
         F.max("last").alias("max_settled_seconds"),
+        F.sum("n_repeats").alias("n_repeats"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.analytics.windows import hourly_means
-from meterflow.functions.numbers import comparable, ratio
+from meterflow.functions.numbers import comparable, pooled_mean, ratio
 from meterflow.functions.times import (
     DAY,
     HOUR,
@@ -15,8 +15,9 @@ from meterflow.functions.times import (
     utc_date,
 )
 from meterflow.operators.joins import join_lookup, join_on
-from meterflow.operators.medians import group_medians
+from meterflow.operators.medians import counted_medians
 from meterflow.operators.ranking import top_per_group
+from meterflow.session import carry_over
 from meterflow.sources.payloads import parse_payloads
 from meterflow.sources.readings import attributed, corrected
 
@@ -120,11 +121,17 @@ def load_profile(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
     profile = ["city", "premises", "weekend", "hour_of_day"]
     registered = join_lookup(timed, meters.select("meter_id", "city", "premises"), ["meter_id"])
-    medians = group_medians(registered, profile, {"median_kwh": "consumption_kwh"}).drop("n_rows")
-    totals = registered.groupBy(*profile).agg(
-        F.count("*").alias("n_readings"),
-        F.count_distinct("meter_id").alias("n_meters"),
-        F.avg("consumption_kwh").alias("avg_consumption"),
+
+    # One pass lists each profile's meters and, in other rows, counts its values.
+    by_meter, by_value = [*profile, "meter_id"], [*profile, "consumption_kwh"]
+    grouped = registered.groupingSets([by_meter, by_value], *by_meter, "consumption_kwh")
+    counts = carry_over(grouped.agg(F.when(F.isnull("meter_id"), F.count("*")).alias("count")))
+    values = counts.where(F.isnull("meter_id"))
+    medians = counted_medians(values, profile, {"median_kwh": "consumption_kwh"}).drop("n_rows")
+    totals = counts.groupBy(*profile).agg(
+        F.sum("count").alias("n_readings"),
+        F.count("meter_id").alias("n_meters"),
+        pooled_mean("consumption_kwh", "count").alias("avg_consumption"),
     )
     return join_on(totals, medians, profile)
 

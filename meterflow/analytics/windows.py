@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.defaults import SPIKE_KWH, WINDOW_SIZE
-from meterflow.functions.numbers import comparable, finite
-from meterflow.functions.times import HOUR, MINUTE, format_time, period_start
+from meterflow.defaults import LATENESS, SPIKE_KWH, WINDOW_SIZE
+from meterflow.functions.numbers import comparable, finite, pooled_mean
+from meterflow.functions.times import DAY, HOUR, MINUTE, duration_micros, format_time, period_start
 from meterflow.sources.readings import measured
 
 # Each mean of a window: the column that it averages, and the count of values behind it.
@@ -17,20 +17,18 @@ MEANS = {
     "avg_lon": ("lon", "n_lons"),
 }
 
+# Longer than from the year 0 to the year 9999, and further ahead than from the year 0 to 1970.
+_NEVER = "4000000 days"
+_LEAD_MICROS = 800_000 * DAY * 10**6
+
 
 def window_means(
-    readings: DataFrame,
-    size: str = WINDOW_SIZE,
-    keys: Sequence[str] = ("city",),
-    lateness: str | None = None,
+    readings: DataFrame, size: str = WINDOW_SIZE, keys: Sequence[str] = ("city",)
 ) -> DataFrame:
     """Average consumption and position over tumbling windows that include their start only.
 
     Readings without a time are left out. Each mean skips its own null and non-finite values.
-    On a stream, a window closes once event time has moved ``lateness`` past its end.
     """
-    if lateness is not None:
-        readings = readings.withWatermark("event_time", lateness)
     totals = {"n_readings": F.count("*")}
     for mean, (column, count) in MEANS.items():
         totals |= {count: F.count(finite(column)), mean: F.avg(finite(column))}
@@ -46,6 +44,50 @@ def window_means(
     )
 
 
+def closing_window_means(
+    readings: DataFrame,
+    size: str = WINDOW_SIZE,
+    keys: Sequence[str] = ("city",),
+    lateness: str | None = LATENESS,
+    ticks: DataFrame | None = None,
+) -> DataFrame:
+    """``window_means`` of a stream, in which a window closes ``lateness`` after its end.
+
+    With ``lateness`` None no window closes, but the query can be resumed with one. The rows of
+    ``ticks`` move event time on to their ``event_time`` and are no readings.
+
+    Spark's watermark starts at 1970 and would drop any earlier reading at once. So times are moved
+    far ahead, by a whole number of windows, while they are grouped. Spark's own progress reports
+    show those moved times.
+    """
+    lead = F.lit(_LEAD_MICROS) - F.lit(_LEAD_MICROS) % duration_micros(size)
+
+    def moved(time: str, by: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(time) + by)
+
+    rows = readings.withColumn("tick", F.lit(None).cast("timestamp"))
+    if ticks is not None:
+        rows = rows.unionByName(ticks.withColumn("tick", F.col("event_time")), True)
+    ahead = (
+        rows.withColumns({time: moved(time, lead) for time in ("event_time", "tick")})
+        .withWatermark("event_time", lateness or _NEVER)
+        # A filter that mentions event time stays after the watermark, which must see the ticks.
+        .where(~F.col("tick").eqNullSafe(F.col("event_time")))
+    )
+    bounds = {bound: moved(bound, -lead) for bound in ("window_start", "window_end")}
+    return window_means(ahead, size, keys).withColumns(bounds)
+
+
+def pool_windows(windows: DataFrame, *others: Column) -> DataFrame:
+    """Combine several rows of ``window_means`` for one window and city, and any other totals."""
+    counts = ["n_readings", *(count for _, count in MEANS.values())]
+    return windows.groupBy("window_start", "window_end", "city").agg(
+        *(F.sum(count).alias(count) for count in counts),
+        *(pooled_mean(mean, count).alias(mean) for mean, (_, count) in MEANS.items()),
+        *others,
+    )
+
+
 def mean_above(threshold: Column | float) -> Column:
     """Whether a window's mean consumption is strictly above a threshold."""
     return comparable("avg_consumption") > threshold

@@ -21,18 +21,23 @@ def join_on(
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join of skewed ``facts`` to a ``lookup`` that has few rows per key.
 
     The lookup is measured first, so pass a stored or materialised frame. Up to
     ``BROADCAST_BYTES`` it is broadcast and the facts stay where they are. Beyond that both sides
-    are shuffled, with the facts of each hot key spread over many tasks.
+    are shuffled, with the facts of each hot key spread over many tasks. Finding those keys takes
+    one more pass over the facts, unless ``counts`` has each key's ``count`` of them.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return join_on(facts, F.broadcast(lookup), keys, how)
-    salts = Salts(facts, keys)
+    salts = Salts(facts, keys, counts)
     return join_on(salts.spread(facts), salts.replicate(lookup), [*keys, SALT], how).drop(SALT)
 
 

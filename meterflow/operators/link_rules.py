@@ -5,7 +5,7 @@ A rule's tests compare a point's coordinates with the ``min_`` and ``max_`` of e
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import Column
@@ -27,9 +27,13 @@ class Axis:
 
 @dataclass(frozen=True)
 class Nearby:
-    """Links points, given by ``lat`` and ``lon``, that are at most ``radius_m`` apart."""
+    """Links points, given by ``lat`` and ``lon``, that are at most ``radius_m`` apart.
+
+    Points must also agree in the columns named by ``within``.
+    """
 
     radius_m: float
+    within: tuple[str, ...] = field(default=(), kw_only=True)
 
     # Chosen so that a cell falls into a few dozen occupied finer cells.
     splits_per_axis: ClassVar[int] = 4
@@ -51,7 +55,7 @@ class Nearby:
         def cube(grid: int) -> Column:
             return F.array(F.lit(grid), *(F.floor(F.col(c) / side + grid / 2) for c in _SPACE))
 
-        return [F.array(cube(0), cube(1))]
+        return [*map(F.array, self.within), F.array(cube(0), cube(1))]
 
     def reaches_all(self) -> Column:
         """The point is linked with every point of the group."""

@@ -1,93 +1,63 @@
-"""Exact medians of groups of any size.
+"""Exact medians of groups of any size, from one pass over the rows.
 
-Spark's ``median`` holds all the distinct values of a group in one task. Clamping values to a
-band that contains the middle ones leaves the median as it is and only the band's values distinct.
-For each large group, passes over the data narrow such a band until few values lie inside it.
+The pass counts equal values, and everything else works on those counts. Spark's ``percentile``
+holds all the distinct values of a group in one task, so where a group has too many, the middle is
+found by a running count through chunks of the values instead.
 """
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.joins import join_lookup
-from meterflow.session import carry_over, materialize
+from meterflow.operators.joins import join_lookup, join_on
+from meterflow.operators.ordered import chunk_by_quantile, running
+from meterflow.session import carry_over
 
 MAX_VALUES_IN_MEMORY = 200_000
 
-# A pass cuts the band into slices and keeps those at the middle, with one spare on each side.
-# The spare slices are ten times as wide as the rank error of the sketch that places the cuts.
-_SLICES = 1_000
-_SLICES_KEPT = 5
-_SKETCH_ACCURACY = 10 * _SLICES
-
 
 def group_medians(frame: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
     """Each group's ``n_rows`` and its exact medians, asked for as ``{result: column}``.
 
     The columns must hold no null or NaN. An even count gives the mean of the two middle values.
     """
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("_size"))
-    large_groups = materialize(sizes.where(F.col("_size") > MAX_VALUES_IN_MEMORY))
-    largest = large_groups.agg(F.max("_size")).first()[0]
-    values = frame.select(*keys, *(F.col(column).alias(name) for name, column in medians.items()))
-
-    clamped = values
-    if largest is not None:
-        for name in medians:
-            bands = _middle_bands(values, keys, name, large_groups, largest)
-            clamped = (
-                join_lookup(clamped, bands, keys, "left")
-                .withColumn(name, F.least(F.greatest(name, "_low"), "_high"))
-                .select(*values.columns)
-            )
-
-    # Once equal values are counted together, every group is small. Shuffling those counts is much
-    # cheaper than shuffling the buffers that a partial median would build in every partition.
-    return (
-        clamped.groupBy(*values.columns)
-        .count()
-        .repartition(*keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            *(F.percentile(name, 0.5, F.col("count")).alias(name) for name in medians),
-        )
-    )
-
-
-def _middle_bands(
-    frame: DataFrame, keys: Sequence[str], column: str, groups: DataFrame, largest: int
+    return counted_medians(value_counts(frame, [*keys, *medians.values()]), keys, medians)
+
+
+def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stored table of the distinct values of the columns, each with its ``count``."""
+    return carry_over(frame.groupBy(*columns).count())
+
+
+def counted_medians(
+    counts: DataFrame, keys: Sequence[str], medians: Mapping[str, str]
+) -> DataFrame:
+    """As ``group_medians``, for a stored frame in which a row stands for ``count`` equal ones."""
+    n_rows = F.sum("count").alias("n_rows")
+    sizes = counts.groupBy(*keys).agg(n_rows, F.count("*").alias("_values"))
+    if (sizes.agg(F.max("_values")).first()[0] or 0) <= MAX_VALUES_IN_MEMORY:
+        # Shuffling the counts is much cheaper than shuffling the buffers of partial percentiles.
+        middles = (F.percentile(of, 0.5, F.col("count")).alias(to) for to, of in medians.items())
+        return counts.repartition(*keys).groupBy(*keys).agg(n_rows, *middles)
+
+    sizes = carry_over(sizes.drop("_values"))
+    sized = carry_over(join_lookup(counts.select(*keys, *medians.values(), "count"), sizes, keys))
+    found = (_middle_by_running_count(sized, keys, *median) for median in medians.items())
+    return reduce(partial(join_on, keys=keys), found, sizes)
+
+
+def _middle_by_running_count(
+    sized: DataFrame, keys: Sequence[str], name: str, column: str
 ) -> DataFrame:
-    """Find bounds ``_low`` and ``_high`` that enclose the middle values of each group."""
-    bands = groups.withColumns({"_low": F.lit(-math.inf), "_high": F.lit(math.inf)})
-    while largest > MAX_VALUES_IN_MEMORY:
-        bands = carry_over(_narrow(join_lookup(frame, bands, keys), keys, F.col(column)))
-        largest = largest * _SLICES_KEPT // _SLICES
-    return bands
-
-
-def _narrow(banded: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    inside = F.when((value > F.col("_low")) & (value < F.col("_high")), value)
-    fractions = ", ".join(f"{index / _SLICES}D" for index in range(_SLICES + 1))
-    sliced = banded.groupBy(*keys, "_size", "_low", "_high").agg(
-        F.count_if(value <= F.col("_low")).alias("_below"),
-        F.count(inside).alias("_inside"),
-        F.percentile_approx(inside, F.expr(f"array({fractions})"), _SKETCH_ACCURACY).alias("_cuts"),
-    )
-
-    def slice_at(rank: Column) -> Column:
-        return F.try_divide(rank - F.col("_below"), "_inside") * _SLICES
-
-    def cut(index: Column) -> Column:
-        return F.get("_cuts", F.least(F.greatest(index, F.lit(0)), F.lit(_SLICES)).cast("int"))
-
-    first = F.floor(slice_at(F.floor((F.col("_size") - 1) / 2))) - 1
-    last = F.ceil(slice_at(F.floor(F.col("_size") / 2) + 1)) + 1
-    return sliced.select(
-        *keys,
-        "_size",
-        F.when(first >= 0, cut(first)).otherwise(F.col("_low")).alias("_low"),
-        F.when(last <= _SLICES, cut(last)).otherwise(F.col("_high")).alias("_high"),
-    )
+    """In order of value, the middle ones are the first to reach half the rows and to pass it."""
+    chunked = chunk_by_quantile(sized, F.col(column))
+    counted = running(chunked, keys, [column], F.sum, {"_so_far": F.col("count")})
+    twice, total = 2 * F.col("_so_far"), F.col("n_rows")
+
+    def first_value(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col(column)))
+
+    middle = first_value(twice >= total) / 2 + first_value(twice > total) / 2
+    return counted.groupBy(*keys).agg(middle.alias(name))

@@ -77,10 +77,10 @@ def _search(members: DataFrame, rule: Nearby, worthwhile: Column) -> DataFrame:
     that are not ``worthwhile`` to a point are left out, with everything inside them.
     """
     coordinates = list(rule.coordinates())
-    members = members.select("id", "label", "weight", *coordinates)
+    members = members.select("id", "label", "weight", *rule.within, *coordinates)
     reach = [F.sequence(F.floor(axis.lowest), F.floor(axis.highest)) for axis in rule.axes()]
     spread = members.repartition(task_count(members.sparkSession), "id")
-    probes = _each_combination(spread, reach, "area")
+    probes = _each_combination(spread, [*map(F.array, rule.within), *reach], "area")
     taken_whole = rule.reaches_all() & rule.is_tight()
 
     # A probe is tested against the groups of an area: at first a cell, later a cell that was split.
@@ -106,7 +106,8 @@ def _search(members: DataFrame, rule: Nearby, worthwhile: Column) -> DataFrame:
 
 def _cell(rule: Nearby, level: int) -> Column:
     scale = float(rule.splits_per_axis**level)
-    return _key([F.floor(axis.place * scale) for axis in rule.axes()])
+    places = (F.floor(axis.place * scale) for axis in rule.axes())
+    return _key([*map(F.col, rule.within), *places])
 
 
 def _key(parts: Sequence[Column]) -> Column:

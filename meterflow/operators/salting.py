@@ -44,7 +44,7 @@ class Salts:
         partition, which separates exact copies. Both are the same when a lost task is run again.
         """
         hashable = [rows[i] for i, (_, kind) in enumerate(rows.dtypes) if _is_hashable(kind)]
-        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        draw = F.hash(*hashable).cast("long") + F.spark_partition_id()
         return self._with_salt(rows, F.pmod(draw, F.col("_salts")).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -134,6 +134,13 @@ def test_only_hot_keys_are_spread_and_replicated(spark, monkeypatch):
     assert salts.replicate(narrower_keys).count() == 400 + 4
 
 
+def test_a_hot_key_is_split_even_within_one_partition(spark, monkeypatch):
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 20)
+    rows = spark.range(8_000, numPartitions=1).withColumn("key", F.lit("hot"))
+    pieces = salting.Salts(rows, ["key"]).spread(rows).groupBy(salting.SALT).count()
+    assert pieces.agg(F.max("count")).first()[0] < 1_200
+
+
 @pytest.mark.parametrize("limit", [5, 10**6])
 def test_medians_are_exact(spark, random, monkeypatch, limit):
     monkeypatch.setattr(medians, "MAX_VALUES_IN_MEMORY", limit)
