@@ -13,6 +13,9 @@ DAY_KEY = ["meter_id", "reading_date"]
 _KWH_FLOOR = 0.02
 _JITTER_FLOOR = 0.05
 
+# What a day is compared in with the median day of its meter.
+_COMPARED = ("level", "jitter")
+
 
 def day_features(readings: DataFrame) -> DataFrame:
     """One row per meter and UTC date with a reading. On an ordinary day all features are near 0.
@@ -53,8 +56,27 @@ def day_features(readings: DataFrame) -> DataFrame:
         )
     )
     meter = Window.partitionBy("meter_id")
-    changes = {
-        "level_change": F.col("level") - F.median("level").over(meter),
-        "jitter_change": F.col("jitter") - F.median("jitter").over(meter),
-    }
-    return days.withColumns(changes).drop("level", "jitter").fillna(0.0, ["repeats", *changes])
+    usual = {f"usual_{name}": F.median(name).over(meter) for name in _COMPARED}
+    return _with_changes(days.withColumns(usual)).fillna(0.0, ["repeats"])
+
+
+def baselines(features: DataFrame) -> DataFrame:
+    """Each meter's median day, as ``day_features`` found it."""
+    return features.select("meter_id", *(f"usual_{name}" for name in _COMPARED)).distinct()
+
+
+def against_baselines(features: DataFrame, known: DataFrame) -> DataFrame:
+    """Measure the changes from stored ``baselines``, for the meters that have one.
+
+    A few days say little about what is usual for a meter, and a single day is its own median.
+    """
+    stored = {f"usual_{name}": f"stored_{name}" for name in _COMPARED}
+    joined = features.join(known.withColumnsRenamed(stored), "meter_id", "left")
+    usual = {own: F.coalesce(earlier, own) for own, earlier in stored.items()}
+    return _with_changes(joined.withColumns(usual)).select(*features.columns)
+
+
+def _with_changes(days: DataFrame) -> DataFrame:
+    return days.withColumns(
+        {f"{name}_change": F.zeroifnull(F.col(name) - F.col(f"usual_{name}")) for name in _COMPARED}
+    )

@@ -8,10 +8,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.models.day_features import DAY_KEY, day_features
+from meterflow.functions.times import DAY, seconds_between
+from meterflow.models.day_features import DAY_KEY, against_baselines, baselines, day_features
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.ordered import chunk_by_quantile, running
-from meterflow.session import materialize
+from meterflow.session import carry_over, materialize
 
 # Each feature's value on a day without any reading.
 SILENT_DAY = {
@@ -28,9 +29,15 @@ _LEAST_SPREAD = 0.1
 # In a normal distribution these quantiles lie one standard deviation apart.
 _USUAL_RANGE = [0.16, 0.5, 0.84]
 
+# A reading that arrives earlier or later than this after its own time has a wrong clock.
+_CREDIBLE_DELAY_SECONDS = (-DAY, 30 * DAY)
+
 
 def train_fault_model(features: DataFrame, verdicts: DataFrame, model_path: str) -> None:
-    """Fit a logistic model to the decided verdicts, each counting once, and store it."""
+    """Fit a logistic model to the decided verdicts, each counting once, and store it.
+
+    Every meter's median day is stored with it, so that a later day can be scored by itself.
+    """
     labelled = _with_features(verdicts.where(F.col("faulty").isNotNull()), features).select(
         F.col("faulty").cast("double").alias("label"), "features"
     )
@@ -41,14 +48,17 @@ def train_fault_model(features: DataFrame, verdicts: DataFrame, model_path: str)
         .select(F.col("id").cast("double").alias("label"), _symptoms().alias("features"))
     )
     examples = materialize(labelled.unionByName(prior))
-    LogisticRegression(regParam=0.01, tol=1e-8).fit(examples).save(model_path)
+    LogisticRegression(regParam=0.01, tol=1e-8).fit(examples).save(f"{model_path}/classifier")
+    baselines(features).write.parquet(f"{model_path}/baselines")
 
 
 def score_faults(features: DataFrame, days: DataFrame, model_path: str) -> DataFrame:
     """Add a stored model's ``score`` and ``predicted`` to rows that name a meter and a date."""
-    model = LogisticRegressionModel.read().session(days.sparkSession).load(model_path)
+    spark = days.sparkSession
+    model = LogisticRegressionModel.read().session(spark).load(f"{model_path}/classifier")
+    rebased = against_baselines(features, spark.read.parquet(f"{model_path}/baselines"))
     return (
-        model.transform(_with_features(days, features))
+        model.transform(_with_features(days, rebased))
         .select(*days.columns, vector_to_array("probability")[1].alias("score"))
         .withColumn("predicted", F.col("score") >= 0.5)
     )
@@ -58,8 +68,7 @@ def classify_faulty_days(
     readings: DataFrame, verdicts: DataFrame, first_scored: date, model_path: str
 ) -> DataFrame:
     """Train on the verdicts before a date, and score the days with a verdict from then on."""
-    labelled_days = verdicts.select(*DAY_KEY).distinct()
-    features = materialize(day_features(readings).join(labelled_days, DAY_KEY, "left_semi"))
+    features = carry_over(day_features(readings))
     is_past = F.col("reading_date") < first_scored
     train_fault_model(features, verdicts.where(is_past), model_path)
     return score_faults(features, verdicts.where(~is_past), model_path)
@@ -71,16 +80,23 @@ def score_unusual_days(readings: DataFrame, meters: DataFrame) -> DataFrame:
     Peers are the days of the same kind of premises and the same part of the week. Normal is the
     peers' median of each feature, and distance is measured in their robust standard deviations.
     ``reason`` names the feature that departs most. Equal scores share a rank.
+
+    A registered meter has a row for every day from the first reading of any meter to the last,
+    ``silent`` if it sent nothing. Readings from a clock that was reset or is far off belong to no
+    day. Silent days say nothing about what is normal; without other peers, normal is all zeros.
     """
     peers = ["premises", "weekend"]
-    days = materialize(
-        day_features(readings)
+    days = carry_over(
+        _all_days(readings, meters)
         .join(meters.select("meter_id", "premises"), "meter_id", "left")
         .withColumn("weekend", F.weekday("reading_date") >= 5)
     )
-    normal = days.groupBy(*peers).agg(
-        *(F.percentile_approx(name, _USUAL_RANGE).alias(f"usual_{name}") for name in SILENT_DAY)
-    )
+
+    def usual(name: str) -> Column:
+        heard = F.percentile_approx(F.when(~F.col("silent"), F.col(name)), _USUAL_RANGE)
+        return F.coalesce(heard, F.lit([0.0] * len(_USUAL_RANGE))).alias(f"usual_{name}")
+
+    normal = days.groupBy(*peers).agg(*map(usual, SILENT_DAY))
 
     def departure(name: str) -> Column:
         low, middle, high = (F.col(f"usual_{name}")[index] for index in range(3))
@@ -88,13 +104,24 @@ def score_unusual_days(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
     score = F.round(F.sqrt(sum(departure(name) ** 2 for name in SILENT_DAY)), 4)
     named = (F.struct(departure(name), F.lit(name).alias("name")) for name in SILENT_DAY)
-    worst = F.greatest(*named)
+    reason = F.greatest(*named)["name"].alias("reason")
     scored = join_lookup(days, materialize(normal), peers).select(
-        *DAY_KEY, "premises", score.alias("score"), worst["name"].alias("reason"), *SILENT_DAY
+        *DAY_KEY, "premises", "silent", score.alias("score"), reason, *SILENT_DAY
     )
     return join_lookup(scored, _ranks(scored), ["score"])
 
 
+def _all_days(readings: DataFrame, meters: DataFrame) -> DataFrame:
+    """The features of every day that was heard of, and of registered meters' ``silent`` days."""
+    delay = seconds_between("event_time", "received_at")
+    features = day_features(readings.where(delay.between(*_CREDIBLE_DELAY_SECONDS)))
+    heard = carry_over(features.select(*DAY_KEY, *SILENT_DAY, F.lit(False).alias("silent")))
+    period = heard.agg(F.min("reading_date"), F.max("reading_date")).first()
+    dates = F.sequence(*(F.lit(day).cast("date") for day in period))
+    expected = meters.select("meter_id", F.explode(dates).alias("reading_date"))
+    return heard.join(expected, DAY_KEY, "full").fillna({**SILENT_DAY, "silent": True})
+
+
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each distinct score: one more than the number of days that score higher."""
     counts = materialize(scored.groupBy("score").count())
@@ -110,7 +137,8 @@ def _ranks(scored: DataFrame) -> DataFrame:
 
 
 def _with_features(days: DataFrame, features: DataFrame) -> DataFrame:
-    known = join_lookup(days, features, DAY_KEY, "left")
+    wanted = features.join(days.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
+    known = join_lookup(days, carry_over(wanted.select(*DAY_KEY, *SILENT_DAY)), DAY_KEY, "left")
     return known.fillna(SILENT_DAY).withColumn("features", _symptoms())
 
 

@@ -35,9 +35,8 @@ _CELL_PRIOR = 8.0
 # Even the oldest hour keeps some weight, so a series with nothing newer still has a model.
 _LEAST_WEIGHT = 1e-9
 
-# Backtest errors are counted in bins of 1%, up to a factor of e**10 over the forecast.
+# Backtest errors are counted in bins of 1%, so their percentile needs little memory.
 _ERROR_BIN = 0.01
-_LAST_ERROR_BIN = 1_000
 
 _CELL = ["weekend", "hour_of_day"]
 
@@ -156,7 +155,7 @@ def _cell_number() -> Column:
 def _margin(backtest: DataFrame, coverage: float) -> float:
     """The least factor, from 1 up, by which forecasts must grow to cover that share of hours."""
     excess = F.log(F.try_divide("actual_kwh", "predicted_kwh"))
-    error_bin = F.least(F.greatest(F.ceil(excess / _ERROR_BIN), F.lit(0)), F.lit(_LAST_ERROR_BIN))
+    error_bin = F.greatest(F.ceil(excess / _ERROR_BIN), F.lit(0))
     needed = (
         backtest.where(F.col("actual_kwh").isNotNull())
         .agg(F.percentile(error_bin, coverage))

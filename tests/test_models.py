@@ -1,6 +1,6 @@
 """Models: accuracy on held-out days, and proof that those days stay out of training."""
 
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meterflow.functions.times import midnight
+from meterflow.functions.times import midnight, utc_date
 from meterflow.models import faults, forecast, load_shapes
 from meterflow.models.day_features import DAY_KEY, day_features
+from meterflow.session import materialize
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table
-from tests.builders import at, reading, readings, utc
+from tests.builders import at, reading, readings, table, utc
 from tests.comparison import assert_rows, rows_of
 
 
@@ -96,3 +97,34 @@ def test_unusual_days_are_mostly_those_that_operators_call_faulty(sample):
     ranked = faults.score_unusual_days(sample.readings, sample.meters)
     known = ranked.join(sample.verdicts, DAY_KEY).toPandas()
     assert area_under_curve(known.score, known.faulty) >= 0.8
+
+
+def test_a_later_day_is_scored_by_itself_against_the_stored_levels(sample, folder):
+    day = date(2025, 3, 14)
+    before = sample.readings.where(F.col("event_time") < midnight(day))
+    earlier = sample.verdicts.where(F.col("reading_date") < day)
+    faults.train_fault_model(materialize(day_features(before)), earlier, folder)
+
+    def scores(readings_of_the_day, days):
+        return faults.score_faults(day_features(readings_of_the_day), days, folder).toPandas()
+
+    alone = sample.readings.where(utc_date("event_time") == day)
+    verdicts = sample.verdicts.where(F.col("reading_date") == day)
+    scored = scores(alone, verdicts)
+    assert area_under_curve(scored.score, scored.faulty) >= 0.75
+
+    soundest = F.col("meter_id") == int(scored.meter_id[scored.score.idxmin()])
+    under_reading = alone.withColumn("consumption_kwh", F.col("consumption_kwh") * 0.15)
+    assert scored.score.min() < 0.5 <= scores(under_reading, verdicts.where(soundest)).score.min()
+
+
+def test_silent_days_are_ranked_and_the_dates_of_reset_clocks_are_not(spark):
+    rows = [reading(at(days=d, hours=h), 2 + h / 10) for d in (0, 2) for h in range(24)]
+    rows.append(reading(datetime(2000, 1, 1), 2.0, received=at(0)))
+    meters = table(spark, "meters", [(meter, "Daule", "home", 0.0, 1.0, 60) for meter in (1, 2)])
+    ranked = faults.score_unusual_days(readings(spark, rows), meters)
+    silent = [(1, 4), (2, 3), (2, 4), (2, 5)]
+    assert_rows(
+        ranked.select("meter_id", F.day("reading_date"), "silent", "rank"),
+        [(1, 3, False, 5), (1, 5, False, 5), *((*day, True, 1) for day in silent)],
+    )
