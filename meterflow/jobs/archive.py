@@ -10,7 +10,7 @@ from meterflow.operators.columns import evaluate_once
 from meterflow.operators.joins import with_group_totals
 from meterflow.session import materialize
 from meterflow.sinks.folders import split_writer
-from meterflow.sinks.versioned_table import VersionedTable
+from meterflow.sinks.partitioned_table import PartitionedTable
 from meterflow.sources.feed import WINDOW_KEY, current_values, feed_line, is_update, parse_lines
 
 MIGRATED_SCHEMA = (
@@ -45,8 +45,8 @@ def migrate_archive(archive: DataFrame, folder: str) -> DataFrame:
     Lines without a time or a consumption go to a quarantine unchanged. A rerun replaces both.
     """
     spark = archive.sparkSession
-    table = VersionedTable(spark, f"{folder}/windows", MIGRATED_SCHEMA, split_by="window_date")
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, split_by="reason")
+    table = PartitionedTable(spark, f"{folder}/windows", MIGRATED_SCHEMA, "window_date")
+    quarantine = PartitionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "reason")
 
     parsed = evaluate_once(parse_lines(archive), "window_start", "consumption_kwh")
     versions = materialize(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.analytics.windows import spikes, window_means
 from meterflow.defaults import SPIKE_KWH
 from meterflow.functions.times import midnight, utc_date
-from meterflow.sinks.versioned_table import VersionedTable
+from meterflow.sinks.partitioned_table import PartitionedTable
 from meterflow.sources.feed import feed_line
 
 SPIKE_SCHEMA = (
@@ -17,8 +17,8 @@ SPIKE_SCHEMA = (
 )
 
 
-def spike_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, SPIKE_SCHEMA, split_by="window_date")
+def spike_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, SPIKE_SCHEMA, split_by="window_date")
 
 
 def backfill(

@@ -8,7 +8,7 @@ from meterflow.functions.numbers import comparable
 from meterflow.jobs.publish import publish
 from meterflow.sources.feed import parse_lines, updates
 from meterflow.sources.topics import stream_topics
-from meterflow.streaming.monitor import Monitor
+from meterflow.streaming.monitor import HistoryMonitor
 
 
 def run_end_to_end(readings: DataFrame, folder: str, alert_kwh: float = ALERT_KWH) -> DataFrame:
@@ -18,10 +18,10 @@ def run_end_to_end(readings: DataFrame, folder: str, alert_kwh: float = ALERT_KW
     """
     spark = readings.sparkSession
     publish(readings, f"{folder}/topics", f"{folder}/set_aside")
-    monitor = Monitor(spark, f"{folder}/monitor", lateness=None)
+    monitor = HistoryMonitor(spark, f"{folder}/monitor")
     monitor.run(stream_topics(spark, f"{folder}/topics"))
     return (
-        updates(parse_lines(monitor.sent_lines()))
+        updates(parse_lines(monitor.send()))
         .groupBy("city")
         .agg(
             F.count("*").alias("n_lines"),

@@ -13,12 +13,8 @@ from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import finite, pooled_mean
 from meterflow.functions.times import utc_date
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.versioned_table import VersionedTable
-
-_READING = (
-    "meter_id bigint, event_time timestamp, consumption_kwh double, lat double, lon double,"
-    " city string, received_at timestamp"
-)
+from meterflow.sinks.partitioned_table import PartitionedTable
+from meterflow.sources.readings import FLAT_SCHEMA
 
 
 class CleanReadings:
@@ -29,9 +25,9 @@ class CleanReadings:
     PRECEDENCE = ("received_at", "consumption_kwh", "city", "lat", "lon")
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{_READING}, n_received bigint, reading_date date"
-        self.table = VersionedTable(spark, f"{folder}/readings", schema, split_by="reading_date")
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", _READING)
+        schema = f"{FLAT_SCHEMA}, n_received bigint, reading_date date"
+        self.table = PartitionedTable(spark, f"{folder}/readings", schema, "reading_date")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", FLAT_SCHEMA)
 
     def load(self, readings: DataFrame, number: int) -> None:
         """Insert and replace from one load; rows without a meter or a time go to the quarantine."""
@@ -66,7 +62,7 @@ class HourlyStats:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, folder, self.SCHEMA, split_by="reading_date")
+        self.table = PartitionedTable(spark, folder, self.SCHEMA, split_by="reading_date")
 
     def load(self, readings: DataFrame, number: int) -> None:
         hours = hourly_means(
@@ -99,7 +95,7 @@ class SpikeSummaries:
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = ALERT_KWH):
         self.threshold = threshold
-        self.table = VersionedTable(spark, folder, self.SCHEMA, split_by="reading_date")
+        self.table = PartitionedTable(spark, folder, self.SCHEMA, split_by="reading_date")
 
     def load(self, readings: DataFrame, number: int) -> None:
         summaries = daily_spike_summaries(readings, self.threshold)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow import files
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic, has_legal_topic
-from meterflow.operators.salting import SALT, Salts
-from meterflow.sinks.folders import SMALL_ROW_GROUPS
 from meterflow.sources.payloads import encode_readings
+from meterflow.sources.tables import folder_value
 from meterflow.sources.topics import KAFKA_SCHEME
 
 
@@ -23,25 +23,37 @@ def kafka_records(readings: DataFrame, prefix: str = TOPIC_PREFIX) -> DataFrame:
     return encode_readings(route(readings, prefix)).select("topic", F.col("payload").alias("value"))
 
 
+def send_to_broker(readings: DataFrame, address: str, prefix: str = TOPIC_PREFIX) -> None:
+    """Send the readings that have a legal topic to the broker at ``kafka://host:port``."""
+    writer = kafka_records(readings, prefix).write.format("kafka")
+    writer.option("kafka.bootstrap.servers", address.removeprefix(KAFKA_SCHEME)).save()
+
+
 def publish(
-    readings: DataFrame, destination: str, set_aside: str, prefix: str = TOPIC_PREFIX
+    readings: DataFrame,
+    destination: str,
+    set_aside: str,
+    prefix: str = TOPIC_PREFIX,
+    **options: str,
 ) -> None:
     """Append readings to their topics, and those without a legal topic to ``set_aside``.
 
-    ``destination`` is ``kafka://host:port`` or a folder, which gets one folder per topic.
+    ``destination`` is ``kafka://host:port`` or a folder, which gets one folder per topic. Each task
+    writes what it has read, so nothing is shuffled and a busy city is as spread out as its rows.
+    ``options`` go to Spark's Parquet writer, to set the size of row groups, say.
     """
     if destination.startswith(KAFKA_SCHEME):
-        writer = kafka_records(readings, prefix).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", destination.removeprefix(KAFKA_SCHEME)).save()
+        send_to_broker(readings, destination, prefix)
     else:
-        # Readings are much smaller than their messages, so they are shuffled before encoding.
-        salted = Salts(readings, ["city"]).spread(route(readings, prefix))
-        balanced = salted.hint("rebalance", "topic", SALT)
-        writer = encode_readings(balanced).select("topic", "payload").write.mode("append")
-        writer.options(**SMALL_ROW_GROUPS).partitionBy("topic").parquet(destination)
+        # Readings are much smaller than their messages, so they are sorted before encoding.
+        messages = encode_readings(route(readings, prefix).sortWithinPartitions("topic"))
+        writer = messages.select("topic", "payload").write.mode("append").options(**options)
+        writer.partitionBy("topic").parquet(destination)
     readings.where(~has_legal_topic(prefix=prefix)).write.mode("append").parquet(set_aside)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """All messages in a folder of topics."""
-    return spark.read.schema("payload binary, topic string").parquet(folder)
+    """All messages in a folder of topics, whichever publishers wrote them."""
+    files.make_folder(spark, folder)
+    messages = spark.read.schema("payload binary").parquet(folder, recursiveFileLookup=True)
+    return messages.withColumn("topic", folder_value("topic"))

@@ -3,43 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.analytics.windows import MEANS, window_means
+from meterflow.analytics.lateness import delivery_clocks, is_closed
+from meterflow.analytics.windows import pool_windows, window_means
 from meterflow.defaults import LATENESS, WINDOW_SIZE
-from meterflow.functions.numbers import pooled_mean
 from meterflow.functions.times import utc_date
 from meterflow.operators.joins import join_lookup
-from meterflow.operators.ordered import CHUNK, running
-from meterflow.session import materialize
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.versioned_table import VersionedTable
+from meterflow.sinks.partitioned_table import PartitionedTable
 from meterflow.sources.payloads import parse_payloads
 from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.monitor import WINDOW_SCHEMA, monitored_readings
 
-# Spark drops late rows by the watermark that the batch before it started with.
-_WATERMARK_LAG_BATCHES = 2
-_DELIVERIES_PER_CHUNK = 1_024
-
 
 def late_records(
     records: DataFrame, delivery: Column, size: str = WINDOW_SIZE, lateness: str = LATENESS
 ) -> DataFrame:
     """The records that a monitor drops when each delivery is one batch, back to back."""
     timed = parse_payloads(records, ["event_time"]).withColumn("delivery", delivery)
-    clocks = materialize(timed.groupBy("delivery").agg(F.max("event_time").alias("clock")))
-    for _ in range(_WATERMARK_LAG_BATCHES):
-        clocks = running(
-            clocks.withColumn(CHUNK, F.floor(F.col("delivery") / _DELIVERIES_PER_CHUNK)),
-            keys=[],
-            order=["delivery"],
-            aggregate=F.max,
-            values={"clock": F.col("clock")},
-            include_current=False,
-        )
-    watermark = F.col("clock") - F.expr(f"INTERVAL '{lateness}'")
     return (
-        join_lookup(timed, materialize(clocks), ["delivery"])
-        .where(F.window("event_time", size)["end"] <= watermark)
+        join_lookup(timed, delivery_clocks(timed), ["delivery"])
+        .where(is_closed(F.window("event_time", size)["end"], lateness))
         .select(*records.columns)
     )
 
@@ -54,7 +37,7 @@ class WindowRepair:
     def __init__(self, spark: SparkSession, folder: str, size: str = WINDOW_SIZE):
         self.size = size
         schema = f"{WINDOW_SCHEMA}, n_late bigint, streamed_avg double, window_date date"
-        self.windows = VersionedTable(spark, f"{folder}/windows", schema, split_by="window_date")
+        self.windows = PartitionedTable(spark, f"{folder}/windows", schema, split_by="window_date")
         self.late = BatchLog(spark, f"{folder}/late", SCHEMAS["topic_records"])
 
     def store(self, streamed: DataFrame) -> None:
@@ -89,9 +72,5 @@ class WindowRepair:
 
 
 def _pool(windows: DataFrame) -> DataFrame:
-    counts = ["n_readings", "n_late", *(count for _, count in MEANS.values())]
-    return windows.groupBy("window_start", "window_end", "city", "window_date").agg(
-        *(F.sum(count).alias(count) for count in counts),
-        *(pooled_mean(mean, count).alias(mean) for mean, (_, count) in MEANS.items()),
-        F.max("streamed_avg").alias("streamed_avg"),
-    )
+    as_seen = (F.sum("n_late").alias("n_late"), F.max("streamed_avg").alias("streamed_avg"))
+    return pool_windows(windows, *as_seen).withColumn("window_date", utc_date("window_start"))

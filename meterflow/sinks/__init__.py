@@ -1 +1 @@
-"""Where results go. Stored output is only ever added to, so a retry cannot damage it."""
+"""Where results go. Stored rows are never overwritten or deleted, so a retry cannot lose any."""

@@ -1,10 +1,12 @@
 """A Parquet table that grows by numbered batches, each written exactly once."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meterflow import files
-from meterflow.sinks.folders import no_rows, staged_folder
+from meterflow.sinks.folders import read_all, staged_folder
 
 
 class BatchLog:
@@ -31,25 +33,23 @@ class BatchLog:
         return files.exists(self.spark, f"{self.path}/batch_id={batch_id}")
 
     def last_batch_id(self) -> int:
-        """The number of the newest batch, or -1 before the first."""
-        return max(map(int, files.partition_values(self.spark, self.path, "batch_id")), default=-1)
+        """The newest of batches numbered from 0 without gaps, or -1; found without a listing."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda batch_id: not self.has(batch_id)) - 1
 
     def read(self) -> DataFrame:
         """All rows, each with its ``batch_id``."""
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self._read(self.path, schema)
+        return read_all(self.spark, self.path, schema)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was not written."""
-        return self._read(f"{self.path}/batch_id={batch_id}", self.schema)
+        return read_all(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def stream(self) -> DataFrame:
         """Follow the log from its first batch. Partition columns are not part of the stream."""
         files.make_folder(self.spark, self.path)
         stored = StructType([field for field in self.schema if field.name != self.split_by])
         return self.spark.readStream.schema(stored).parquet(self.path, recursiveFileLookup=True)
-
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        if not files.exists(self.spark, path):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)

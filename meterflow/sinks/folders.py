@@ -1,7 +1,7 @@
 """Writing and reading the folders of a partitioned Parquet table."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 
 from meterflow import files
 
-# For files that are costly to parse: small row groups let many tasks share one file.
-SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "25000"}
-
 
 @contextmanager
 def staged_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
@@ -33,6 +30,27 @@ def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
+def touched_values(rows: DataFrame, column: str) -> list[str]:
+    """The values of a partition column in some rows, as their folders spell them."""
+    return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def read_all(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """Read a table that may not have been written yet."""
+    if not files.exists(spark, table):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
+def read_partitions(
+    spark: SparkSession, table: str, column: str, values: Iterable[str], schema: StructType
+) -> DataFrame:
+    """Read those of the named partitions that exist, without listing the table."""
+    folders = (f"{column}={value}" for value in sorted(values))
+    stored = [folder for folder in folders if files.exists(spark, f"{table}/{folder}")]
+    return read_folders(spark, table, stored, schema)
+
+
 def read_folders(
     spark: SparkSession, table: str, folders: Sequence[str], schema: StructType
 ) -> DataFrame:

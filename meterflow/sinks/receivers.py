@@ -4,10 +4,12 @@ A receiver is called with a batch of ``window_start``, ``city`` and ``line``, an
 After a failure it is called again with the same batch, so delivery is at least once.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+import logging
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 from itertools import chain
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from meterflow.sources.feed import WINDOW_KEY
 from meterflow.sources.tables import SCHEMAS
 
 Receiver = Callable[[DataFrame, int], None]
+Connect = Callable[[], AbstractContextManager]
 
 
-def to_connection(connect: Callable[[], AbstractContextManager]) -> Receiver:
+def to_connection(connect: Connect) -> Receiver:
     """Send each line as one message, straight from the executors.
 
     ``connect()`` must give a context manager with a ``send(text)`` method. Each non-empty
@@ -41,6 +44,49 @@ def to_connection(connect: Callable[[], AbstractContextManager]) -> Receiver:
     return receive
 
 
+def to_subscribers(
+    connected: Callable[[int], Mapping[str, Connect]],
+    closed: tuple[type[Exception], ...] = (ConnectionError,),
+) -> Receiver:
+    """Send each line to every subscriber that ``connected(batch_id)`` names at the time.
+
+    A connection that raises one of the ``closed`` errors is logged and left out from then on. That
+    stops neither the monitor nor the other subscribers; any other error does.
+    """
+
+    def receive(lines: DataFrame, batch_id: int) -> None:
+        if subscribers := dict(connected(batch_id)):
+            to_connection(partial(_fan_out, subscribers, closed))(lines, batch_id)
+
+    return receive
+
+
+@contextmanager
+def _fan_out(subscribers: Mapping[str, Connect], closed: tuple[type[Exception], ...]) -> Iterator:
+    """One connection that passes each message on to all subscribers that are still there."""
+    listening = {}
+
+    @contextmanager
+    def dropping_if_closed(name: str) -> Iterator[None]:
+        try:
+            yield
+        except closed as error:
+            listening.pop(name, None)
+            logging.getLogger(__name__).warning("Subscriber %s is gone: %r", name, error)
+
+    def send(text: str) -> None:
+        for name, connection in list(listening.items()):
+            with dropping_if_closed(name):
+                connection.send(text)
+
+    with ExitStack() as open_connections:
+        for name, connect in subscribers.items():
+            open_connections.enter_context(dropping_if_closed(name))
+            with dropping_if_closed(name):
+                listening[name] = open_connections.enter_context(connect())
+        yield SimpleNamespace(send=send)
+
+
 def to_websocket(uri: str) -> Receiver:
     """Send lines to a WebSocket relay. Every executor needs the ``websockets`` package."""
     try:

@@ -6,17 +6,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.analytics.alerts import alerts
+from meterflow.analytics.alerts import alerts, is_alerting
 from meterflow.analytics.charts import city_series, in_arrival_chunks, time_axis
 from meterflow.analytics.maps import is_marker, markers
 from meterflow.defaults import ALERT_KWH, CHARTED_CITIES
-from meterflow.functions.numbers import kwh_text
-from meterflow.functions.times import utc_date
+from meterflow.functions.numbers import mean_kwh_text
 from meterflow.operators.ranking import latest_per_key
 from meterflow.session import cached, concurrently
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.versioned_table import VersionedTable
-from meterflow.sources.feed import WINDOW_KEY, current_values, is_update, parse_lines, updates
+from meterflow.sinks.merge_log import MergeLog
+from meterflow.sources.feed import WINDOW_KEY, is_update, parse_lines, updates
 from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.job import StatefulJob, StreamJob
 
@@ -29,7 +28,8 @@ class Dashboard(StreamJob):
     """Turns the feed into its message log, time axis, series, markers, alerts and averages.
 
     Positions and averages go on from the per-city totals stored with the previous batch. A
-    repeated batch starts from the same totals, so nothing is counted twice.
+    repeated batch starts from the same totals, so nothing is counted twice. With ``rounded``,
+    values meet the threshold at six decimals, as the monitor's own means do.
     """
 
     def __init__(
@@ -38,9 +38,10 @@ class Dashboard(StreamJob):
         folder: str,
         cities: Sequence[str] = CHARTED_CITIES,
         threshold: float = ALERT_KWH,
+        rounded: bool = False,
     ):
         super().__init__(spark, folder)
-        self.cities, self.threshold = list(cities), threshold
+        self.cities, self.threshold, self.rounded = list(cities), threshold, rounded
 
         def table(name: str, schema: str) -> BatchLog:
             return BatchLog(spark, f"{folder}/{name}", schema)
@@ -57,7 +58,8 @@ class Dashboard(StreamJob):
         self.totals = table(
             "totals",
             "city string, n_lines bigint, n_updates bigint, n_markers bigint, n_alerts bigint,"
-            " total_kwh double, last_id bigint, last_time timestamp, last_kwh double",
+            " total_kwh double, last_id bigint, last_time timestamp, last_kwh double,"
+            " newest struct<window_start: timestamp, message_id: bigint, consumption_kwh: double>",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -75,18 +77,31 @@ class Dashboard(StreamJob):
                 self.axis: time_axis(feed).withColumn("position", position + axis_length),
                 self.series: series.withColumn("position", position + series_lengths),
                 self.markers: markers(batch),
-                self.alerts: alerts(batch, self.threshold),
+                self.alerts: alerts(batch, self.threshold, self.rounded),
                 self.totals: self._add_to_totals(before, batch),
             }
             writes = (partial(table.append, rows, batch_id) for table, rows in outputs.items())
             concurrently(self.spark, *writes)
         charted = self._summary(batch_id).where("charted")
-        self.averages.append(charted.withColumn("shown", kwh_text("avg_consumption")), batch_id)
+        shown = charted.withColumn("shown", mean_kwh_text("avg_consumption"))
+        self.averages.append(shown, batch_id)
 
     def result(self) -> DataFrame:
         """Counts and the last update of each city, and the average of the charted ones."""
         return self._summary(self.totals.last_batch_id())
 
+    def figures(self) -> DataFrame:
+        """For each city with an update: its counts, its average, and its newest window's value."""
+        totals = self.totals.read_batch(self.totals.last_batch_id())
+        return totals.where(F.col("n_updates") > 0).select(
+            "city",
+            "n_updates",
+            "n_alerts",
+            (F.col("total_kwh") / F.col("n_updates")).alias("avg_consumption"),
+            F.col("newest.window_start").alias("last_window"),
+            F.col("newest.consumption_kwh").alias("last_kwh"),
+        )
+
     def _lengths(self, totals: DataFrame) -> tuple[int, Column]:
         """How long the axis is so far, and an expression for the length of a row's series."""
         own_lines = [F.when(F.col("city") == city, F.col("n_lines")) for city in self.cities]
@@ -96,16 +111,18 @@ class Dashboard(StreamJob):
 
     def _add_to_totals(self, before: DataFrame, feed: DataFrame) -> DataFrame:
         kwh = F.when(is_update(), F.col("consumption_kwh"))
+        revision = F.struct("window_start", "message_id", "consumption_kwh")
         each_message = feed.select(
             "city",
             F.isnotnull("line").cast("long").alias("n_lines"),
             is_update().cast("long").alias("n_updates"),
             is_marker().cast("long").alias("n_markers"),
-            (kwh > self.threshold).cast("long").alias("n_alerts"),
+            is_alerting(kwh, self.threshold, self.rounded).cast("long").alias("n_alerts"),
             kwh.alias("total_kwh"),
             F.when(is_update(), F.col("message_id")).alias("last_id"),
             F.col("window_start").alias("last_time"),
             kwh.alias("last_kwh"),
+            F.when(is_update(), revision).alias("newest"),
         )
         return _sum_up(before.unionByName(each_message))
 
@@ -134,6 +151,7 @@ def _sum_up(totals: DataFrame) -> DataFrame:
     return totals.groupBy("city").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTERS),
         *(F.max_by(name, "last_id").alias(name) for name in ("last_id", "last_time", "last_kwh")),
+        F.max("newest").alias("newest"),
     )
 
 
@@ -164,27 +182,22 @@ class CurrentWindows(StreamJob):
 
     SCHEMA = (
         "window_start timestamp, city string, message_id bigint, consumption_kwh double,"
-        " lat double, lon double, alerting boolean, window_date date"
+        " lat double, lon double, alerting boolean"
     )
 
     def __init__(self, spark: SparkSession, folder: str, threshold: float = ALERT_KWH):
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.windows = VersionedTable(spark, f"{folder}/windows", self.SCHEMA, "window_date")
+        newest = partial(latest_per_key, keys=WINDOW_KEY, version="message_id")
+        self.windows = MergeLog(spark, f"{folder}/windows", self.SCHEMA, newest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream).drop("received_at", "line", "label", "written")
+        alerting = F.col("consumption_kwh") > self.threshold
+        revisions = updates(parse_lines(stream)).withColumn("alerting", alerting)
+        return revisions.select(*self.windows.schema.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = current_values(batch, "lat", "lon").withColumns(
-            {
-                "alerting": F.col("consumption_kwh") > self.threshold,
-                "window_date": utc_date("window_start"),
-            }
-        )
-        newest = partial(latest_per_key, keys=WINDOW_KEY, version="message_id")
-        with cached(changes):
-            self.windows.merge(changes, newest, "feed", batch_id)
+        self.windows.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("window_date")
+        return self.windows.read()

@@ -9,7 +9,7 @@ from meterflow.functions.times import hour_label, utc_date
 from meterflow.operators.joins import join_on
 from meterflow.session import cached
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.folders import read_folders, split_writer
+from meterflow.sinks.folders import read_all, read_partitions, split_writer, touched_values
 from meterflow.sources.payloads import READING_COLUMNS, parse_payloads, timed_readings
 from meterflow.sources.tables import SCHEMAS
 from meterflow.streaming.job import StreamJob
@@ -107,18 +107,10 @@ class DistinctReadings(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct().withColumn("hour", hour_label("event_time"))) as readings:
-            hours = self._stored_hours()
-            if hours:
-                hours &= {hour for (hour,) in readings.select("hour").distinct().collect()}
-            unseen = join_on(readings, self._read(hours), READING_COLUMNS, "left_anti")
+            hours = touched_values(readings, "hour") if files.exists(self.spark, self.path) else []
+            known = read_partitions(self.spark, self.path, "hour", hours, self.schema).drop("hour")
+            unseen = join_on(readings, known, READING_COLUMNS, "left_anti")
             split_writer(unseen, "hour").mode("append").parquet(self.path)
 
     def result(self) -> DataFrame:
-        return self._read(self._stored_hours())
-
-    def _stored_hours(self) -> set[str]:
-        return set(files.partition_values(self.spark, self.path, "hour"))
-
-    def _read(self, hours: set[str]) -> DataFrame:
-        folders = [f"hour={hour}" for hour in sorted(hours)]
-        return read_folders(self.spark, self.path, folders, self.schema).drop("hour")
+        return read_all(self.spark, self.path, self.schema).drop("hour")

@@ -5,8 +5,9 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterflow import files
 from meterflow.session import PARSING_SETTINGS, cached, configured, task_count
 
 ROWS_PER_FILE = 250_000
@@ -41,23 +42,29 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: for good given an interval like "5 seconds", else until it catches up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return self._launch(
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
         )
-        # The first start fixes the number of state partitions, and each costs time in every batch.
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with configured(self.spark, partitions | PARSING_SETTINGS):
-            return writer.start()
 
     def run(self, stream: DataFrame) -> Self:
         """Process everything that is waiting, then stop."""
-        self.start(stream).awaitTermination()
+        self.await_end(self.start(stream))
         return self
 
+    def await_end(self, query: StreamingQuery) -> None:
+        """Wait until a query of this job has ended and all that it did is stored."""
+        query.awaitTermination()
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # The first start fixes the number of state partitions, and each costs time in every batch.
+        partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with configured(self.spark, partitions | PARSING_SETTINGS):
+            return writer.start()
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.write_batch(batch, batch_id)
 
@@ -75,7 +82,35 @@ class StatefulJob(StreamJob):
                 self.write_batch(batch.coalesce(math.ceil(rows / ROWS_PER_FILE)), batch_id)
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many updates to closed windows a query has dropped in its recent batches."""
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)
+class BacklogFirstJob(StreamJob):
+    """A job for which nothing is late that is already waiting when it first starts.
+
+    A backlog that is read in several batches comes topic by topic rather than in order of time, so
+    judged batch by batch most of it would be late. Instead, ``start`` works through it before it
+    returns, with ``in_backlog`` true, and only then starts the query that applies lateness.
+    """
+
+    @property
+    def in_backlog(self) -> bool:
+        return not files.exists(self.spark, self._caught_up_mark)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.in_backlog:
+            self.await_end(super().start(stream))
+            self._end_backlog()
+            files.write_text(self.spark, self._caught_up_mark, "")
+        return super().start(stream, every)
+
+    def _end_backlog(self) -> None:
+        """Prepare for lateness to apply. After a failure this is called again."""
+
+    @property
+    def _caught_up_mark(self) -> str:
+        return f"{self.folder}/_caught_up"
+
+
+def drain(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all that has arrived by now."""
+    # One wait can end on a poll that began before the latest arrivals.
+    query.processAllAvailable()
+    query.processAllAvailable()

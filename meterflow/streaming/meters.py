@@ -1,82 +1,77 @@
 """Live views of the meter fleet: who has fallen silent, and what kinds of premises consume."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import pooled_mean
-from meterflow.functions.times import HOUR, MINUTE, period_start, seconds_between, utc_date
+from meterflow.functions.times import HOUR, MINUTE, period_start, seconds_between
 from meterflow.operators.joins import join_lookup
-from meterflow.operators.ranking import latest_per_key
-from meterflow.session import cached
-from meterflow.sinks.versioned_table import VersionedTable
+from meterflow.sinks.merge_log import MergeLog
 from meterflow.sources.payloads import parse_payloads
 from meterflow.sources.readings import measured
-from meterflow.streaming.job import StatefulJob, StreamJob
+from meterflow.streaming.job import StreamJob
 
 
-class MeterStatus(StatefulJob):
+class MeterStatus(StreamJob):
     """Keeps each meter's latest reading in a table, and tells which meters have fallen silent.
 
-    Unusable records are gathered under a null id. They belong to no meter, but they do show how
-    far the broker's clock has come.
+    A batch writes one row for each meter that it heard from. Unusable records are gathered under a
+    null id. They belong to no meter, but they do show how far the broker's clock has come.
     """
 
-    BUCKETS = 8
     SCHEMA = (
         "meter_id string, n_readings bigint, last_time timestamp, last_kwh double,"
-        " last_heard timestamp, bucket int"
+        " last_heard timestamp"
     )
 
     def __init__(self, spark: SparkSession, folder: str, silent_seconds: int = 10 * MINUTE):
         super().__init__(spark, folder)
         self.silent_seconds = silent_seconds
-        self.status = VersionedTable(spark, f"{folder}/status", self.SCHEMA, split_by="bucket")
+        self.status = MergeLog(spark, f"{folder}/status", self.SCHEMA, self._latest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         usable = F.isnotnull("event_time") & F.isnotnull("consumption_kwh")
-        return (
-            parse_payloads(stream, ("event_time", "consumption_kwh", "meter_id"))
-            .groupBy(F.when(usable, F.col("meter_id")).alias("meter_id"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.max(F.struct("event_time", "consumption_kwh")).alias("last"),
-                F.max("appended_at").alias("last_heard"),
-            )
-            .withColumns(
-                {
-                    "last_time": F.col("last.event_time"),
-                    "last_kwh": F.col("last.consumption_kwh"),
-                    "bucket": F.pmod(F.hash("meter_id"), F.lit(self.BUCKETS)),
-                }
-            )
+        return parse_payloads(stream, ("event_time", "consumption_kwh", "meter_id")).select(
+            F.when(usable, F.col("meter_id")).alias("meter_id"),
+            F.lit(1).alias("n_readings"),
+            F.col("event_time").alias("last_time"),
+            F.col("consumption_kwh").alias("last_kwh"),
+            F.col("appended_at").alias("last_heard"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        newest = partial(latest_per_key, keys=["meter_id"], version="n_readings")
-        self.status.merge(batch, newest, "topics", batch_id)
+        self.status.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        status = self.status.read().drop("bucket")
+        status = self.status.read()
         clock = status.agg(F.max("last_heard")).scalar()
         return status.where(F.isnotnull("meter_id")).withColumn(
             "silent", seconds_between("last_heard", clock) > self.silent_seconds
         )
 
+    @staticmethod
+    def _latest(status: DataFrame) -> DataFrame:
+        last = F.max(F.struct("last_time", "last_kwh"))
+        return status.groupBy("meter_id").agg(
+            F.sum("n_readings").alias("n_readings"),
+            last["last_time"].alias("last_time"),
+            last["last_kwh"].alias("last_kwh"),
+            F.max("last_heard").alias("last_heard"),
+        )
+
 
 class PremisesLoad(StreamJob):
     """Keeps hourly consumption per registered city and kind of premises, from a stream of readings.
 
-    Each batch is joined to the register, summed up and merged into the dates that it touches, so
-    no reading is too late and no state piles up.
+    Each batch is joined to the register, summed up and added to the stored hours, so no reading is
+    too late and no state piles up.
     """
 
-    KEY = ("hour_start", "registered", "city", "premises", "reading_date")
+    KEY = ("hour_start", "registered", "city", "premises")
     SCHEMA = (
         "hour_start timestamp, registered boolean, city string, premises string,"
-        " n_readings bigint, n_high bigint, avg_consumption double, reading_date date"
+        " n_readings bigint, n_high bigint, avg_consumption double"
     )
 
     def __init__(
@@ -86,13 +81,12 @@ class PremisesLoad(StreamJob):
         registered = F.lit(True).alias("registered")
         self.register = meters.select("meter_id", "city", "premises", registered)
         self.threshold = threshold
-        self.load = VersionedTable(spark, f"{folder}/load", self.SCHEMA, split_by="reading_date")
+        self.load = MergeLog(spark, f"{folder}/load", self.SCHEMA, self._pool)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return measured(stream).select(
             "meter_id",
             period_start("event_time", HOUR).alias("hour_start"),
-            utc_date("event_time").alias("reading_date"),
             F.lit(1).alias("n_readings"),
             (F.col("consumption_kwh") > self.threshold).cast("int").alias("n_high"),
             F.col("consumption_kwh").alias("avg_consumption"),
@@ -100,11 +94,10 @@ class PremisesLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         enriched = join_lookup(batch, self.register, ["meter_id"], "left").fillna(False)
-        with cached(self._pool(enriched)) as changes:
-            self.load.merge(changes, self._pool, "readings", batch_id)
+        self.load.append(enriched, batch_id)
 
     def result(self) -> DataFrame:
-        return self.load.read().drop("reading_date")
+        return self.load.read()
 
     def _pool(self, hours: DataFrame) -> DataFrame:
         return hours.groupBy(*self.KEY).agg(

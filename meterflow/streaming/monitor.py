@@ -1,23 +1,34 @@
 """The monitor: each city's mean per window, live from the topics."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from meterflow.analytics.windows import mean_above, window_means
+from meterflow import files
+from meterflow.analytics.windows import closing_window_means, mean_above, pool_windows, window_means
 from meterflow.defaults import LATENESS, SPIKE_KWH, WINDOW_SIZE
+from meterflow.functions.times import duration_micros
 from meterflow.operators.ranking import latest_per_key
 from meterflow.sinks.batch_log import BatchLog
+from meterflow.sinks.merge_log import MergeLog
 from meterflow.sinks.receivers import Receiver
 from meterflow.sources.feed import WINDOW_KEY, feed_line
 from meterflow.sources.payloads import timed_readings
 from meterflow.sources.readings import measured
-from meterflow.streaming.job import StatefulJob
+from meterflow.streaming.job import BacklogFirstJob, StatefulJob, StreamJob
+from meterflow.streaming.progress import ProgressRecorder, observed, read_progress
 
 WINDOW_SCHEMA = (
     "window_start timestamp, window_end timestamp, city string, n_readings bigint,"
     " n_values bigint, avg_consumption double, n_lats bigint, avg_lat double,"
     " n_lons bigint, avg_lon double"
 )
+ARCHIVE_SCHEMA = f"{WINDOW_SCHEMA}, is_spike boolean, line string"
+
+# How long to wait for Spark's last reports on a query that has ended.
+_REPORT_SECONDS = 60
 
 
 def monitored_readings(records: DataFrame) -> DataFrame:
@@ -25,13 +36,63 @@ def monitored_readings(records: DataFrame) -> DataFrame:
     return timed_readings(records, "city", "consumption_kwh", "lat", "lon")
 
 
-class Monitor(StatefulJob):
+class WindowJob(BacklogFirstJob, StatefulJob):
+    """Averages windows in the state store until event time is ``lateness`` past their end.
+
+    During the backlog no window closes. At its end, one tick tells Spark's watermark how far event
+    time has come, so the result does not depend on how many batches the backlog took.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, size: str = WINDOW_SIZE, lateness: str = LATENESS
+    ):
+        super().__init__(spark, folder)
+        self.size, self.lateness = size, lateness
+        self._ticks, self._reports = f"{folder}/ticks", f"{folder}/progress"
+        self._recorder = None
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        files.make_folder(self.spark, self._ticks)
+        ticks = self.spark.readStream.schema("micros bigint").json(self._ticks)
+        return closing_window_means(
+            observed(monitored_readings(stream)),
+            self.size,
+            lateness=None if self.in_backlog else self.lateness,
+            ticks=ticks.select(F.timestamp_micros("micros").alias("event_time")),
+        )
+
+    def progress(self) -> DataFrame:
+        """Each batch's readings, and how many updates to closed windows it dropped."""
+        return read_progress(self.spark, self._reports)
+
+    def dropped_as_late(self) -> int:
+        """How many updates to closed windows the job has dropped, over all its runs."""
+        return self.progress().agg(F.sum("n_dropped")).first()[0] or 0
+
+    def await_end(self, query: StreamingQuery) -> None:
+        try:
+            query.awaitTermination()
+        finally:
+            if not query.isActive:
+                self._recorder.finished.wait(_REPORT_SECONDS)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._recorder = ProgressRecorder(self.spark, self._reports)
+        self.spark.streams.addListener(self._recorder)
+        return super()._launch(writer.queryName(self._recorder.query_name))
+
+    def _end_backlog(self) -> None:
+        tick = f"{self._ticks}/backlog.json"
+        if files.exists(self.spark, self._reports) and not files.exists(self.spark, tick):
+            newest = self.progress().agg(F.max("newest_micros")).first()[0]
+            files.write_text(self.spark, tick, json.dumps({"micros": newest}))
+
+
+class Monitor(WindowJob):
     """Archives every revision of every window, then pushes the lines of those above the threshold.
 
-    A window is sent again whenever a batch adds to it, until event time has moved ``lateness``
-    past its end. Revisions below the threshold are archived too, or a window that fell back would
-    stay a spike for ever. Spark's watermark starts at 1970, so earlier readings count as late
-    unless ``lateness`` is None.
+    A window is sent again whenever a batch adds to it, until it closes. Revisions below the
+    threshold are archived too, or a window that fell back would stay a spike for ever.
     """
 
     def __init__(
@@ -40,19 +101,15 @@ class Monitor(StatefulJob):
         folder: str,
         receiver: Receiver | None = None,
         size: str = WINDOW_SIZE,
-        lateness: str | None = LATENESS,
+        lateness: str = LATENESS,
         threshold: float = SPIKE_KWH,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, size, lateness)
         self.receiver, self.threshold = receiver, threshold
-        self.size, self.lateness = size, lateness
-        schema = f"{WINDOW_SCHEMA}, is_spike boolean, line string"
-        self.archive = BatchLog(spark, f"{folder}/archive", schema)
+        self.archive = BatchLog(spark, f"{folder}/archive", ARCHIVE_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        windows = window_means(monitored_readings(stream), self.size, lateness=self.lateness)
-        is_spike = F.coalesce(mean_above(self.threshold), F.lit(False))
-        return windows.withColumns({"is_spike": is_spike, "line": feed_line()})
+        return _judged(super().transform(stream), self.threshold)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.archive.append(batch, batch_id)
@@ -69,11 +126,51 @@ class Monitor(StatefulJob):
         return _lines_to_send(revisions).select("line")
 
 
+class HistoryMonitor(StreamJob):
+    """Monitors topics that hold a finished stretch of history, and sends each window once.
+
+    Nothing is late, and years of windows would not fit the state store. So each batch's partial
+    means go to a table, and ``send`` archives the lines once the topics have been read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        size: str = WINDOW_SIZE,
+        threshold: float = SPIKE_KWH,
+    ):
+        super().__init__(spark, folder)
+        self.size, self.threshold = size, threshold
+        self.windows = MergeLog(spark, f"{folder}/windows", WINDOW_SCHEMA, pool_windows)
+        self.archive = BatchLog(spark, f"{folder}/archive", "line string")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return monitored_readings(stream).drop(*stream.columns)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.windows.append(window_means(batch, self.size), batch_id)
+
+    def result(self) -> DataFrame:
+        return _judged(self.windows.read(), self.threshold)
+
+    def send(self) -> DataFrame:
+        """Archive the lines of all windows above the threshold as a new batch; read them back."""
+        edition = self.archive.last_batch_id() + 1
+        self.archive.append(_lines_to_send(self.result()), edition)
+        return self.archive.read_batch(edition)
+
+
+def _judged(windows: DataFrame, threshold: float) -> DataFrame:
+    is_spike = F.coalesce(mean_above(threshold), F.lit(False))
+    return windows.withColumns({"is_spike": is_spike, "line": feed_line()})
+
+
 def _lines_to_send(revisions: DataFrame) -> DataFrame:
     return revisions.where(F.col("is_spike") & F.isnotnull("line")).select(*WINDOW_KEY, "line")
 
 
-class ClosedWindows(StatefulJob):
+class ClosedWindows(WindowJob):
     """Stores each window once, when no late reading can change it any more."""
 
     output_mode = "append"
@@ -81,13 +178,9 @@ class ClosedWindows(StatefulJob):
     def __init__(
         self, spark: SparkSession, folder: str, size: str = WINDOW_SIZE, lateness: str = LATENESS
     ):
-        super().__init__(spark, folder)
-        self.size, self.lateness = size, lateness
+        super().__init__(spark, folder, size, lateness)
         self.windows = BatchLog(spark, f"{folder}/windows", WINDOW_SCHEMA)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return window_means(monitored_readings(stream), self.size, lateness=self.lateness)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.windows.append(batch, batch_id)
 
@@ -95,46 +188,52 @@ class ClosedWindows(StatefulJob):
         return self.windows.read()
 
 
-class SlidingAverage(StatefulJob):
+class SlidingAverage(StreamJob):
     """Keeps a moving mean and peak for each city.
 
-    Without ``lateness`` no reading is ever too late, and every window stays in the state store.
+    It stores one sum and maximum per ``step``, and forms the overlapping windows from those. So a
+    reading is handled once, none is too late, and nothing is kept in the state store.
     """
 
     SCHEMA = (
-        "window_start timestamp, window_end timestamp, city string, n_readings bigint,"
-        " avg_consumption double, max_kwh double"
+        "step_start timestamp, city string, n_readings bigint, total_kwh double, max_kwh double"
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        size: str = "5 minutes",
-        step: str = "1 minute",
-        lateness: str | None = None,
+        self, spark: SparkSession, folder: str, size: str = "5 minutes", step: str = "1 minute"
     ):
+        if spark.range(1).select(duration_micros(size) % duration_micros(step)).first()[0]:
+            raise ValueError("The size of a window must be a whole number of steps.")
         super().__init__(spark, folder)
-        self.size, self.step, self.lateness = size, step, lateness
-        self.revisions = BatchLog(spark, f"{folder}/revisions", self.SCHEMA)
+        self.size, self.step = size, step
+        self.steps = MergeLog(spark, f"{folder}/steps", self.SCHEMA, self._pool_steps)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        readings = measured(timed_readings(stream, "city", "consumption_kwh"))
-        if self.lateness is not None:
-            readings = readings.withWatermark("event_time", self.lateness)
-        return (
-            readings.groupBy(F.window("event_time", self.size, self.step), "city")
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.avg("consumption_kwh").alias("avg_consumption"),
-                F.max("consumption_kwh").alias("max_kwh"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        return measured(timed_readings(stream, "city", "consumption_kwh")).select(
+            F.window("event_time", self.step)["start"].alias("step_start"),
+            "city",
+            F.lit(1).alias("n_readings"),
+            F.col("consumption_kwh").alias("total_kwh"),
+            F.col("consumption_kwh").alias("max_kwh"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.revisions.append(batch, batch_id)
+        self.steps.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        current = latest_per_key(self.revisions.read(), WINDOW_KEY, "batch_id")
-        return current.select(*self.revisions.schema.names)
+        windows = self.steps.read().groupBy(F.window("step_start", self.size, self.step), "city")
+        return windows.agg(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.sum("n_readings").alias("n_readings"),
+            (F.sum("total_kwh") / F.sum("n_readings")).alias("avg_consumption"),
+            F.max("max_kwh").alias("max_kwh"),
+        ).select("window_start", "window_end", "city", "n_readings", "avg_consumption", "max_kwh")
+
+    @staticmethod
+    def _pool_steps(steps: DataFrame) -> DataFrame:
+        return steps.groupBy("step_start", "city").agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("total_kwh").alias("total_kwh"),
+            F.max("max_kwh").alias("max_kwh"),
+        )

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterflow import files
 from meterflow.functions.times import MINUTE, period_index
 from meterflow.session import configured, new_folder
-from meterflow.sinks.folders import SMALL_ROW_GROUPS, no_rows
+from meterflow.sinks.folders import no_rows
 from meterflow.streaming.job import StreamJob
 
 DELIVERY_SECONDS = 20 * MINUTE
@@ -37,8 +37,7 @@ class Deliveries:
         self.schema = rows.schema
         folder = new_folder(self.spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        writer = rows.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
-        writer.partitionBy("delivery").parquet(self._waiting)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self.spark, self._inbox)
         written = files.partition_values(self.spark, self._waiting, "delivery")
         self.numbers = sorted(map(int, written))
@@ -76,6 +75,7 @@ def replay(job: StreamJob, rows: DataFrame, delivery: Column, flush: bool = Fals
             _await_batch(query, batch_id)
     finally:
         query.stop()
+    job.await_end(query)
 
 
 def _await_batch(query: StreamingQuery, batch_id: int) -> None:

@@ -1,7 +1,7 @@
 """High readings on the live topics: in spells per meter, and against their city's minute.
 
-No reading is too late for these jobs. They keep what they know in tables split by time rather
-than in the state store, so a batch costs only the partitions that it touches.
+No reading is too late for these jobs. They keep what they know in tables rather than in the
+state store, and a batch adds only what it brings.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from meterflow.analytics.windows import minute_means
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import pooled_mean
-from meterflow.functions.times import MINUTE, hour_label, period_index, period_start, utc_date
+from meterflow.functions.times import MINUTE, hour_label, period_index, period_start
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.runs import find_runs, merge_spans, within
 from meterflow.session import cached
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.versioned_table import VersionedTable
+from meterflow.sinks.merge_log import MergeLog
 from meterflow.sources.feed import WINDOW_KEY
 from meterflow.sources.payloads import timed_readings
 from meterflow.sources.readings import attributed, measured
@@ -45,7 +45,7 @@ class SpikeSessions(StreamJob):
     ):
         super().__init__(spark, folder)
         self.threshold, self.gap_seconds = threshold, gap_seconds
-        self.sessions = VersionedTable(spark, f"{folder}/sessions", self.SCHEMA, split_by="hour")
+        self.sessions = MergeLog(spark, f"{folder}/sessions", self.SCHEMA, self._merge_by_hour)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = attributed(timed_readings(stream, "meter_id", "consumption_kwh"))
@@ -64,8 +64,7 @@ class SpikeSessions(StreamJob):
             F.avg("consumption_kwh").alias("avg_consumption"),
             F.max("consumption_kwh").alias("max_kwh"),
         )
-        with cached(periods):
-            self.sessions.merge(periods, self._merge_by_hour, "topics", batch_id)
+        self.sessions.append(periods, batch_id)
 
     def result(self) -> DataFrame:
         return find_runs(self.sessions.read(), ["meter_id"], within(self.gap_seconds), _totals())
@@ -102,12 +101,11 @@ class RelativeSpikes(StreamJob):
             "topic string, partition_id bigint, record_offset bigint, meter_id string,"
             " city string, window_start timestamp, consumption_kwh double",
         )
-        self.means = VersionedTable(
+        self.means = MergeLog(
             spark,
             f"{folder}/means",
-            "window_start timestamp, city string, n_readings bigint, avg_consumption double,"
-            " window_date date",
-            split_by="window_date",
+            "window_start timestamp, city string, n_readings bigint, avg_consumption double",
+            _pool_means,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -121,9 +119,7 @@ class RelativeSpikes(StreamJob):
             self.candidates.append(
                 high.withColumn("window_start", period_start("event_time", MINUTE)), batch_id
             )
-            means = minute_means(batch, F.count("*").alias("n_readings"))
-            dated = means.withColumn("window_date", utc_date("window_start"))
-            self.means.merge(dated, _pool_means, "topics", batch_id)
+            self.means.append(minute_means(batch, F.count("*").alias("n_readings")), batch_id)
 
     def result(self) -> DataFrame:
         means = self.means.read().select(*WINDOW_KEY, "avg_consumption")
@@ -133,7 +129,7 @@ class RelativeSpikes(StreamJob):
 
 
 def _pool_means(means: DataFrame) -> DataFrame:
-    return means.groupBy(*WINDOW_KEY, "window_date").agg(
+    return means.groupBy(*WINDOW_KEY).agg(
         F.sum("n_readings").alias("n_readings"),
         pooled_mean("avg_consumption", "n_readings").alias("avg_consumption"),
     )

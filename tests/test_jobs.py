@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from meterflow import files
 from meterflow.analytics.estimates import rolling_spiking_meters
-from meterflow.jobs.archive import QUARANTINE_SCHEMA, export_snapshot, migrate_archive
-from meterflow.jobs.backfill import backfill, spike_table
+from meterflow.jobs.archive import export_snapshot, migrate_archive
+from meterflow.jobs.backfill import backfill
 from meterflow.jobs.loads import CleanReadings, HourlyStats, SpikeSummaries
 from meterflow.jobs.publish import kafka_records, publish, read_published
 from meterflow.sinks.batch_log import BatchLog
-from meterflow.sinks.versioned_table import VersionedTable
 from tests.builders import at, feed, line, reading, readings, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of, stored_rows
 
 
 def test_publishing_appends_to_one_folder_per_topic(spark, folder):
@@ -53,10 +52,10 @@ def test_a_backfill_replaces_its_dates_even_with_nothing_and_leaves_the_others(s
         result.select("window_date", "avg_consumption"),
         [(date(2025, 3, 3), 1.0), (date(2025, 3, 4), 9.0), (date(2025, 3, 6), 1.0)],
     )
-    assert spike_table(spark, folder).superseded_folders() == [
-        f"{folder}/version=1/window_date=2025-03-04",
-        f"{folder}/version=1/window_date=2025-03-05",
-    ]
+    assert_rows(spark.read.parquet(folder), rows_of(result))
+    assert stored_rows(folder) == 3
+    replaced = Path(folder).parent.glob("_output.changes/*/replaced/*")
+    assert {path.name for path in replaced} == {"window_date=2025-03-04", "window_date=2025-03-05"}
 
 
 def test_a_snapshot_holds_the_current_lines_as_text_by_date(spark, folder):
@@ -77,10 +76,11 @@ def test_migrating_twice_gives_the_same_tables(spark, folder):
     lines = [line(at(0), "A", kwh) for kwh in ("2", "2.0", "20e-1", "3", "NaN")] + [None]
     for _ in range(2):
         migrated = migrate_archive(table(spark, "archive_lines", zip(lines)), folder)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "reason")
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    assert_rows(spark.read.parquet(f"{folder}/windows"), rows_of(migrated))
     versions = migrated.select("consumption_kwh", "n_copies", "n_versions")
     assert_rows(versions, [(2.0, 3, 2), (3.0, 1, 2)])
-    assert_rows(quarantine.read(), [(lines[4], "no_consumption"), (None, "no_time")])
+    assert_rows(quarantine, [(lines[4], "no_consumption"), (None, "no_time")])
 
 
 def test_corrections_replace_readings_and_a_repeated_load_changes_nothing(spark, folder):
@@ -88,7 +88,9 @@ def test_corrections_replace_readings_and_a_repeated_load_changes_nothing(spark,
     second = [reading(at(0), None, received=at(9)), reading(at(1), 3.0)]
     second.append(reading(at(0), 1.0, meter=None))
     clean = CleanReadings(spark, folder)
-    for number, rows in [(1, first), (2, second), (2, second), (1, first)]:
+    clean.load(readings(spark, first), 1)
+    untouched = set(Path(folder).glob("readings/reading_date=2025-03-04/*"))
+    for number, rows in [(2, second), (2, second), (1, first)]:
         clean.load(readings(spark, rows), number)
 
     assert_rows(
@@ -96,7 +98,8 @@ def test_corrections_replace_readings_and_a_repeated_load_changes_nothing(spark,
         [(at(0), None, 2), (at(1), 3.0, 1), (at(days=1), 2.0, 1)],
     )
     assert clean.quarantine.read().count() == 2
-    assert clean.table.contents().partitions == {"2025-03-03": 2, "2025-03-04": 1}
+    assert untouched and untouched == set(Path(folder).glob("readings/reading_date=2025-03-04/*"))
+    assert spark.read.parquet(clean.table.path).count() == stored_rows(clean.table.path) == 3
 
 
 def test_a_stop_during_a_merge_leaves_a_table_that_a_retry_completes(spark, folder, monkeypatch):
@@ -113,6 +116,7 @@ def test_a_stop_during_a_merge_leaves_a_table_that_a_retry_completes(spark, fold
 
     stats.load(late, 2)
     assert_rows(stats.read(), [(at(0), "Daule", 3, 3.0, 1.0, 6.0, 2)])
+    assert_rows(spark.read.parquet(folder).drop("reading_date"), rows_of(stats.read()))
 
 
 def test_stored_sketches_count_a_meter_once_across_loads_and_days(spark, folder):

@@ -3,6 +3,7 @@
 import time
 import uuid
 from contextlib import contextmanager
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -15,8 +16,8 @@ from meterflow.sinks.receivers import FeedLog, to_all, to_connection, to_text_fi
 from meterflow.sources.topics import from_kafka, kafka_options, merge_sources, stream_topics
 from meterflow.streaming.dashboard import CityAverages
 from meterflow.streaming.ingest import Subscription
-from meterflow.streaming.job import dropped_as_late
-from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage
+from meterflow.streaming.job import drain
+from meterflow.streaming.monitor import ClosedWindows, HistoryMonitor, Monitor, SlidingAverage
 from meterflow.streaming.replay import replay
 from tests.builders import START, Inbox, at, line, payload, reading, readings, record, table, utc
 from tests.comparison import assert_rows, rows_of
@@ -84,10 +85,10 @@ def test_a_restart_resumes_open_windows_and_reads_nothing_twice(spark, folder, t
     Monitor(spark, folder).run(topics.add(payload(at(0), 1), payload(at(5), 2)))
     monitor = Monitor(spark, folder)
     query = monitor.start(topics.add(payload(at(0), 9), payload(at(5), 4)))
-    query.awaitTermination()
+    monitor.await_end(query)
 
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2
-    assert dropped_as_late(query) == 1
+    assert Monitor(spark, folder).dropped_as_late() == 1
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
     assert_rows(monitor.result().select(*MEAN), [(at(0), "Daule", 1.0), (at(5), "Daule", 3.0)])
 
@@ -131,6 +132,58 @@ def test_reader_options_can_limit_the_size_of_a_batch(spark, folder):
     assert_rows(Subscription(spark, folder).run(stream).result().select("batch_id"), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("kind", [Monitor, ClosedWindows])
+def test_a_backlog_is_not_late_however_many_batches_it_takes(spark, folder, kind):
+    rows = [reading(at(minute), 1.0 + minute, city=city) for city in "ABCD" for minute in (0, 30)]
+    publish(readings(spark, rows).coalesce(1), f"{folder}/topics", f"{folder}/aside")
+    stream = stream_topics(spark, f"{folder}/topics", maxFilesPerTrigger="1")
+    job = kind(spark, folder).run(stream)
+    minutes = (0, 30) if kind is Monitor else (0,)
+    expected = [(at(minute), city, 1.0 + minute) for city in "ABCD" for minute in minutes]
+    assert_rows(job.result().select(*MEAN), expected)
+
+    publish(readings(spark, [reading(at(0), 9.0, city="A")]), f"{folder}/topics", f"{folder}/aside")
+    assert_rows(job.run(stream).result().select(*MEAN), expected)
+    assert_rows(job.progress().select("n_readings", "n_dropped"), [(2, 0)] * 4 + [(1, 1)])
+
+
+def test_times_before_1970_are_kept_and_windows_stay_aligned_to_it(spark, folder, topics):
+    times = ["1970-01-01T00:00:00+01:00", "1969-12-31 23:59:59", "1970-01-01", "0001-01-02"]
+    monitor = Monitor(spark, folder, size="7 minutes")
+    monitor.run(topics.add(*(payload(time, 2) for time in times)))
+    starts = monitor.result().select(F.unix_seconds("window_start"))
+    assert_rows(starts, [(-3780,), (-420,), (0,), (-62_135_510_400 // 420 * 420,)])
+
+
+def test_history_is_monitored_in_batches_without_any_state(spark, folder, topics):
+    monitor = HistoryMonitor(spark, folder).run(topics.add(payload(at(0), 1), payload(at(90), 0.1)))
+    query = monitor.start(topics.add(payload(at(0), 2), payload(at(0), 6)))
+    monitor.await_end(query)
+    assert query.lastProgress.stateOperators == []
+    assert_rows(monitor.send(), [(line(at(0), "Daule", 3.0),)])
+
+
+@pytest.mark.parametrize("split_by", ["topic", "day"])
+@pytest.mark.parametrize("written_first", [True, False])
+def test_a_partitioned_table_streams_like_one_file(spark, tmp_path, split_by, written_first):
+    names = ["consumo_daule", "consumo_a+b é:%41", "consumo_other"]
+    rows = [record(payload(at(0), 1), offset, topic=name) for offset, name in enumerate(names)]
+    dated = table(spark, "topic_records", rows).withColumn("day", F.to_date("appended_at"))
+    (path := tmp_path / "records.parquet").mkdir()
+    write = partial(dated.write.parquet, str(path), "append", split_by)
+    if written_first:
+        write()
+    job = Subscription(spark, str(tmp_path / "job"))
+    query = job.start(stream_topics(spark, f"{path}/", names[:2]), every="100 milliseconds")
+    try:
+        if not written_first:
+            write()
+        drain(query)
+    finally:
+        query.stop()
+    assert_rows(job.result().select("record_offset", "topic"), enumerate(names[:2]))
+
+
 def test_window_size_and_threshold_are_parameters(spark, folder, topics):
     stream = topics.add(payload(at(0), 1), payload(at(4), 5), payload(at(5), 2))
     monitor = Monitor(spark, folder, size="5 minutes", threshold=2).run(stream)
@@ -140,7 +193,9 @@ def test_window_size_and_threshold_are_parameters(spark, folder, topics):
 def test_sliding_windows_take_late_readings_after_a_restart(spark, folder, topics):
     job = SlidingAverage(spark, folder, size="2 minutes")
     job.run(topics.add(payload(at(0), 1), payload(at(90), 2)))
-    job.run(topics.add(payload(at(1), 3)))
+    query = job.start(topics.add(payload(at(1), 3)))
+    job.await_end(query)
+    assert query.lastProgress.stateOperators == []
     assert_rows(
         job.result().select("window_start", "avg_consumption"),
         [(at(-1), 1.0), (at(0), 2.0), (at(1), 3.0), (at(89), 2.0), (at(90), 2.0)],

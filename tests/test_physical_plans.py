@@ -3,10 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
-from meterflow.operators import joins, salting
+from meterflow.analytics.anomalies import robust_outliers
+from meterflow.analytics.charts import chart_by_position, city_series, running_average
+from meterflow.analytics.usage import load_profile
+from meterflow.jobs.publish import publish
+from meterflow.operators import joins, medians, salting
 from meterflow.plans.catalog import named_queries
 from meterflow.session import configured
+from meterflow.sources.feed import parse_lines
+from meterflow.sources.readings import flatten_location
+from meterflow.sources.tables import read_table
 
 
 @pytest.fixture
@@ -58,3 +66,58 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
     assert "_salt" not in plan_of("load_profile")
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     assert "_salt" in plan_of("load_profile")
+
+
+class PassCounter:
+    """Wraps a table so as to tell how many times over a job reads its rows."""
+
+    def __init__(self, rows: DataFrame):
+        self._size = rows.count()
+        self._seen = seen = rows.sparkSession.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        self.rows = rows.mapInArrow(count, rows.schema)
+
+    @property
+    def passes(self) -> float:
+        return self._seen.value / self._size
+
+
+@pytest.fixture
+def counted(spark, data_root):
+    return lambda table: PassCounter(read_table(spark, str(data_root / "sf0.001"), table))
+
+
+def test_publishing_reads_its_table_twice_and_shuffles_nothing(spark, counted, folder):
+    source, context = counted("meter_readings"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        publish(flatten_location(source.rows), f"{folder}/topics", f"{folder}/aside")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder))
+    assert source.passes == 2
+    assert [len(job.stageIds) for job in jobs] == [1, 1]
+
+
+def test_medians_of_large_groups_take_no_further_pass(counted, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 100)
+    monkeypatch.setattr(medians, "MAX_VALUES_IN_MEMORY", 5)
+    source = counted("meter_readings")
+    assert robust_outliers(flatten_location(source.rows)).collect()
+    assert source.passes == 2
+    assert load_profile(flatten_location(source.rows), counted("meters").rows).collect()
+    assert source.passes == 4
+
+
+@pytest.mark.parametrize("report", [city_series, running_average, chart_by_position])
+def test_ordered_reports_parse_the_feed_once(counted, report):
+    source = counted("feed_messages")
+    assert report(parse_lines(source.rows)).collect()
+    assert source.passes == 1

@@ -6,17 +6,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from meterflow import files
 from meterflow.plans import alerting, consumption, dashboard, monitoring, quality
 from meterflow.sources.tables import read_table, table_path
 from meterflow.streaming.dashboard import CityAverages, CurrentWindows, Dashboard
 from meterflow.streaming.ingest import DistinctReadings, Ingest
 from meterflow.streaming.job import StreamJob
 from meterflow.streaming.meters import MeterStatus, PremisesLoad
+from meterflow.streaming.monitor import SlidingAverage
 from meterflow.streaming.spikes import RelativeSpikes, SpikeSessions
 from meterflow.streaming.throttle import AlertThrottle
 from tests import awkward
-from tests.builders import Inbox, at, line
-from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.builders import Inbox, at, line, payload, reading, table
+from tests.comparison import assert_matches_sql, assert_rows, run_sql, stored_rows
 
 # Each job, the table that it reads, the order in which it needs that table, and its result.
 JOBS = {
@@ -25,6 +27,7 @@ JOBS = {
     SpikeSessions: ("topic_records", None, alerting.STREAM_SPIKE_SESSIONS_SQL),
     RelativeSpikes: ("topic_records", None, alerting.STREAM_RELATIVE_SPIKES_SQL),
     MeterStatus: ("topic_records", None, quality.STREAM_METER_STATUS_SQL),
+    SlidingAverage: ("topic_records", None, monitoring.STREAM_SLIDING_AVERAGE_SQL),
     PremisesLoad: ("meter_readings", None, consumption.STREAM_PREMISES_LOAD_SQL),
     CityAverages: ("feed_messages", None, dashboard.STREAM_CITY_AVERAGE_SQL),
     CurrentWindows: ("feed_messages", None, dashboard.STREAM_WINDOW_UPSERT_SQL),
@@ -94,6 +97,30 @@ def test_a_restart_and_a_repeated_batch_change_no_result(finished, data_dir, kin
     assert_holds(finished(kind).result(), JOBS[kind][2], data_dir)
 
 
+@pytest.mark.parametrize(
+    "kind",
+    [SpikeSessions, RelativeSpikes, MeterStatus, PremisesLoad, CurrentWindows, SlidingAverage],
+    ids=lambda kind: kind.__name__,
+)
+def test_a_small_batch_writes_few_rows_and_lists_no_table(spark, tmp_path, monkeypatch, kind):
+    name = JOBS[kind][0]
+    rows = {
+        "topic_records": [payload(at(0), 4, f"City {n}", meter=n) for n in range(300)],
+        "meter_readings": [reading(at(0), 4.0, meter=n) for n in range(300)],
+        "feed_messages": [line(at(0), f"City {n}", 4) for n in range(300)],
+    }[name]
+    meters = table(spark, "meters", [(n, f"City {n}", "home", 0.0, 1.0, 60) for n in range(300)])
+    inbox, folder = Inbox(spark, tmp_path / "inbox", name), tmp_path / "job"
+    job = kind(spark, str(folder), *([meters] if kind is PremisesLoad else []))
+
+    monkeypatch.delattr(files, "partition_values")
+    job.run(inbox.add(*rows))
+    before = stored_rows(folder)
+    job.run(inbox.add(rows[0]))
+    assert before >= 300
+    assert 1 <= stored_rows(folder) - before <= 2
+
+
 def test_the_dashboard_continues_its_tables_from_batch_to_batch(finished, data_dir):
     job = finished(Dashboard)
     axis = f"SELECT position, label FROM ({dashboard.CHART_BY_POSITION_SQL})"
