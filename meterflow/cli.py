@@ -2,15 +2,18 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow import defaults
+from meterflow.analytics.sites import SITE_STEP_M, Sites
 from meterflow.jobs.archive import export_snapshot, migrate_archive
 from meterflow.jobs.backfill import backfill
+from meterflow.jobs.compaction import TARGET_FILE_BYTES, append_batches, compact
 from meterflow.jobs.end_to_end import run_end_to_end
+from meterflow.jobs.live import run_live
 from meterflow.jobs.loads import CleanReadings, HourlyStats, SpikeSummaries
 from meterflow.jobs.publish import publish
 from meterflow.models.day_features import DAY_KEY, day_features
@@ -18,15 +21,18 @@ from meterflow.models.faults import score_faults, train_fault_model
 from meterflow.plans.catalog import named_queries
 from meterflow.session import build_session, materialize
 from meterflow.sinks import receivers
+from meterflow.sinks.mailbox import Mailbox
 from meterflow.sources.feed import parse_lines
 from meterflow.sources.readings import flatten_location
 from meterflow.sources.tables import read_path, stream_path
 from meterflow.sources.topics import merge_sources, stream_topics
+from meterflow.streaming.curation import Curation
 from meterflow.streaming.dashboard import CityAverages, CurrentWindows, Dashboard
 from meterflow.streaming.ingest import DistinctReadings, Ingest, Subscription
-from meterflow.streaming.job import StreamJob, dropped_as_late
+from meterflow.streaming.job import StreamJob
 from meterflow.streaming.meters import MeterStatus, PremisesLoad
-from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage
+from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage, WindowJob
+from meterflow.streaming.publisher import Publisher
 from meterflow.streaming.spikes import RelativeSpikes, SpikeSessions
 from meterflow.streaming.throttle import AlertThrottle
 
@@ -71,6 +77,8 @@ _OPTIONS = {
         "help": "an option of Spark's reader, such as maxOffsetsPerTrigger; may be repeated",
     },
     "--prefix": {"default": defaults.TOPIC_PREFIX, "help": "what city topics begin with"},
+    "--destination": {"required": True, "help": "kafka://host:port or a folder of topics"},
+    "--cities": {"nargs": "+", "default": defaults.CHARTED_CITIES, "help": "cities to chart"},
     "--output": {"required": True, "help": "folder for the job's tables and progress"},
     "--model": {"required": True, "help": "folder of the stored model"},
     "--every": {"help": 'run for good, with a batch every "5 seconds" say (default: catch up)'},
@@ -100,9 +108,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added.add_argument
 
-    option = command("publish", _publish, "--readings", "--prefix")
-    option("--destination", required=True, help="kafka://host:port or a folder of topics")
+    option = command("publish", _publish, "--readings", "--destination", "--prefix")
     option("--set-aside", required=True, help="folder for readings without a legal topic")
+    publishing = ("--readings", "--destination", "--prefix", "--output", "--every")
+    command("publish-live", _publish_live, *publishing)
 
     option = command("monitor", _monitor, *_FROM_TOPICS)
     option("--window", default=defaults.WINDOW_SIZE, help="length of a window")
@@ -111,11 +120,17 @@ def _parser() -> argparse.ArgumentParser:
     option("--websocket", help="push lines to this ws:// address")
     option("--text-feed", help="append lines to text files in this folder")
     option("--feed-log", help="log lines in this folder, for the dashboard to read")
+    option("--mailbox", help="push lines to a subscriber that logs them in this folder")
 
-    option = command("dashboard", _dashboard, *_FROM_FEED)
-    option("--cities", nargs="+", default=defaults.CHARTED_CITIES, help="cities to chart")
+    option = command("dashboard", _dashboard, *_FROM_FEED, "--cities")
     option("--threshold", type=float, default=defaults.ALERT_KWH, help="kWh that raises an alert")
 
+    option = command("live", _live, *_FROM_TOPICS, "--cities")
+    option("--threshold", type=float, default=defaults.ALERT_KWH, help="kWh that raises an alert")
+
+    option = command("curate", _curate, *_FROM_TOPICS)
+    option("--city-names", required=True, help="Parquet table of the cities")
+
     command("end-to-end", _end_to_end, "--readings", "--output")
 
     option = command("backfill", _backfill, "--readings", "--output")
@@ -138,6 +153,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--archive", required=True, help="Parquet table of bare feed lines")
     option("--column", default="line", help="the column that holds the lines")
     command("export-snapshot", _export_snapshot, "--feed", "--output")
+    command("archive-feed", _archive_feed, "--feed", "--output")
+    option = command("compact-archive", _compact_archive)
+    option("--archive", required=True, help="folder that archive-feed appends to")
+    option("--before", type=_utc_time, help="merge only batches that start before this UTC time")
+    option("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size of a merged file")
+
+    option = command("split-sites", _split_sites, "--readings", "--output")
+    option("--step", type=float, default=SITE_STEP_M, help="metres that link two readings")
 
     option = command("train-faults", _train_faults, "--readings", "--model")
     option("--verdicts", required=True, help="Parquet table of operators' verdicts")
@@ -150,6 +173,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _readings(spark: SparkSession, given: Arguments) -> DataFrame:
     return flatten_location(read_path(spark, given.readings, "meter_readings"))
 
@@ -161,10 +189,9 @@ def _topics(spark: SparkSession, given: Arguments) -> DataFrame:
 
 
 def _follow(job: StreamJob, stream: DataFrame, given: Arguments) -> None:
-    query = job.start(stream, given.every)
-    query.awaitTermination()
-    if dropped := dropped_as_late(query):
-        print(f"Dropped {dropped} late updates to closed windows.")
+    job.await_end(job.start(stream, given.every))
+    if isinstance(job, WindowJob) and (dropped := job.dropped_as_late()):
+        print(f"Dropped {dropped} late updates so far; {job.folder}/progress has them by batch.")
 
 
 def _publish(spark: SparkSession, given: Arguments) -> None:
@@ -172,11 +199,19 @@ def _publish(spark: SparkSession, given: Arguments) -> None:
     publish(_readings(spark, given), given.destination, given.set_aside, given.prefix)
 
 
+def _publish_live(spark: SparkSession, given: Arguments) -> None:
+    """Sends readings to their topics as they arrive, and goes on where it stopped."""
+    job = Publisher(spark, given.output, given.destination, given.prefix)
+    _follow(job, flatten_location(stream_path(spark, given.readings, "meter_readings")), given)
+
+
 def _monitor(spark: SparkSession, given: Arguments) -> None:
     """Averages each city's windows, archives them, and pushes those above the threshold."""
     targets = []
     if given.feed_log:
         targets.append(receivers.FeedLog(spark, given.feed_log))
+    if given.mailbox:
+        targets.append(Mailbox(spark, given.mailbox))
     if given.text_feed:
         targets.append(receivers.to_text_files(given.text_feed))
     if given.websocket:
@@ -192,6 +227,18 @@ def _dashboard(spark: SparkSession, given: Arguments) -> None:
     _follow(job, stream_path(spark, given.feed, "feed_messages"), given)
 
 
+def _live(spark: SparkSession, given: Arguments) -> None:
+    """Runs the monitor and, on the lines that it sends, the dashboard."""
+    drive = partial(_follow, stream=_topics(spark, given), given=given)
+    run_live(spark, given.output, drive, cities=given.cities, alert_kwh=given.threshold)
+
+
+def _curate(spark: SparkSession, given: Arguments) -> None:
+    """Validates the topics, and keeps trusted readings and city minutes."""
+    job = Curation(spark, given.output, read_path(spark, given.city_names, "cities"))
+    _follow(job, _topics(spark, given), given)
+
+
 def _end_to_end(spark: SparkSession, given: Arguments) -> None:
     """Publishes readings, monitors the topics, and stores each city's figures."""
     run_end_to_end(_readings(spark, given), given.output).write.parquet(f"{given.output}/figures")
@@ -233,6 +280,23 @@ def _export_snapshot(spark: SparkSession, given: Arguments) -> None:
     export_snapshot(parse_lines(read_path(spark, given.feed, "feed_messages")), given.output)
 
 
+def _archive_feed(spark: SparkSession, given: Arguments) -> None:
+    """Appends feed messages to an archive, in batches of five minutes."""
+    append_batches(read_path(spark, given.feed, "feed_messages"), given.output)
+
+
+def _compact_archive(spark: SparkSession, given: Arguments) -> None:
+    """Merges an archive's finished batches into few large files per date."""
+    compact(spark, given.archive, given.before, given.file_bytes)
+
+
+def _split_sites(spark: SparkSession, given: Arguments) -> None:
+    """Tells apart by position the devices that share a meter id."""
+    sites = Sites(_readings(spark, given), given.step)
+    sites.summary().write.parquet(f"{given.output}/sites")
+    sites.readings().write.parquet(f"{given.output}/readings")
+
+
 def _train_faults(spark: SparkSession, given: Arguments) -> None:
     """Learns from operators' verdicts what a faulty day looks like."""
     features = materialize(day_features(_readings(spark, given)))

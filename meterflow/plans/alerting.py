@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.analytics import alerts, thresholds
-from meterflow.plans.views import FEED, READINGS, RECORDS
+from meterflow.analytics import alerts, lateness, thresholds
+from meterflow.plans.views import DELIVERED_BY_SECOND, FEED, READINGS, RECORDS
 from meterflow.session import new_folder
 from meterflow.sources.feed import read_feed
 from meterflow.sources.payloads import timed_readings
@@ -118,6 +118,23 @@ def retracted_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.retracted(read_feed(spark, data_dir))
 
 
+UNRETRACTED_SPIKES_SQL = f"""
+WITH {DELIVERED_BY_SECOND},
+finals AS (
+  SELECT window_start, city, avg(consumption_kwh) AS final_kwh
+  FROM delivered WHERE NOT late GROUP BY ALL
+)
+SELECT window_start, city, count(*) AS n_pushed, make_timestamp(max(period) * 1000000) AS pushed_at,
+       arg_max(avg_consumption, delivery) AS stale_kwh, final_kwh
+FROM pushed JOIN finals USING (window_start, city) WHERE round(final_kwh, 6) <= 0.1 GROUP BY ALL
+"""
+
+
+def unretracted_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows pushed as spikes that later readings brought back down, unknown to subscribers."""
+    return lateness.unretracted_spikes(read_records(spark, data_dir))
+
+
 ALERTS_BY_CITY_THRESHOLD_SQL = f"""
 WITH {READINGS},
 changes AS (

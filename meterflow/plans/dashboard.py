@@ -111,7 +111,7 @@ by_update AS (SELECT city, count(*) AS n, avg(consumption_kwh) AS kwh FROM updat
 by_window AS (SELECT city, count(*) AS n, avg(consumption_kwh) AS kwh FROM latest GROUP BY city)
 SELECT city, coalesce(by_update.n, 0) AS n_updates, coalesce(by_update.kwh, 0) AS avg_updates,
        coalesce(by_window.n, 0) AS n_windows, coalesce(by_window.kwh, 0) AS avg_windows,
-       avg_updates::VARCHAR::DECIMAL(38, 2) || ' kWh' AS shown
+       round(avg_updates, 12)::VARCHAR::DECIMAL(38, 2) || ' kWh' AS shown
 FROM cities LEFT JOIN by_update USING (city) LEFT JOIN by_window USING (city)
 """
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.analytics import maps, neighbourhoods, places
+from meterflow.analytics.sites import Sites
 from meterflow.plans.views import DISTANCE_M, READINGS, USABLE_POSITION
+from meterflow.session import new_folder
 from meterflow.sources.readings import read_readings
 from meterflow.sources.tables import read_table
 
@@ -170,3 +172,37 @@ def outage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences that overlap in time at nearby meters, joined into area outages."""
     meters = read_table(spark, data_dir, "meters")
     return neighbourhoods.outages(read_readings(spark, data_dir), meters)
+
+
+SPLIT_SHARED_METER_IDS_SQL = f"""
+WITH RECURSIVE {READINGS},
+placed AS (FROM readings WHERE meter_id IS NOT NULL AND {USABLE_POSITION}),
+points AS MATERIALIZED (
+  SELECT meter_id, lat, lon, row_number() OVER (ORDER BY meter_id, lat, lon) AS point
+  FROM placed GROUP BY meter_id, lat, lon
+),
+links AS MATERIALIZED (
+  SELECT a.point AS source, b.point AS target
+  FROM points a JOIN points b ON a.meter_id = b.meter_id AND {DISTANCE_M} <= 25
+),
+labels(point, site) USING KEY (point) AS (
+  SELECT point, point FROM points
+  UNION ALL
+  SELECT target, min(changed.site)
+  FROM labels changed JOIN links ON changed.point = source
+  JOIN recurring.labels known ON known.point = target AND changed.site < known.site
+  GROUP BY target
+)
+SELECT meter_id, row_number() OVER (PARTITION BY meter_id ORDER BY site) AS site_no,
+       count(*) OVER (PARTITION BY meter_id) AS n_sites, count(*) AS n_readings,
+       avg(lat) AS avg_lat, avg(lon) AS avg_lon, avg(consumption_kwh) AS avg_consumption,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM placed JOIN points USING (meter_id, lat, lon) JOIN labels USING (point) GROUP BY meter_id, site
+"""
+
+
+def split_shared_meter_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every reading with the site that sent it, and give each meter id's sites."""
+    sites = Sites(read_readings(spark, data_dir))
+    sites.readings().write.parquet(new_folder(spark, "sited-readings"))
+    return sites.summary()

@@ -1,13 +1,13 @@
 """Jobs that keep long-term tables in order."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.times import midnight
-from meterflow.jobs import archive
+from meterflow.jobs import archive, compaction
 from meterflow.jobs.loads import CleanReadings, HourlyStats
 from meterflow.plans.views import ARCHIVE, READINGS
 from meterflow.session import new_folder
@@ -28,6 +28,30 @@ def migrate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.migrate_archive(lines, new_folder(spark, "migration")).drop("window_date")
 
 
+COMPACT_ARCHIVE_SQL = """
+WITH batched AS (
+  SELECT message_id, make_timestamp(epoch_us(received_at)) AS received_at, line,
+         make_timestamp(epoch_us(received_at) // 300000000 * 300000000) AS batch_start
+  FROM feed_messages
+)
+SELECT *, received_at::DATE AS archive_date, batch_start < max(batch_start) OVER () AS compacted
+FROM batched
+"""
+
+
+def compact_archive(
+    spark: SparkSession,
+    data_dir: str,
+    first_cut_off: datetime = datetime(2025, 3, 2, 0, 5, tzinfo=UTC),
+) -> DataFrame:
+    """Archive the feed in small batches and merge them in two runs; give the archive's rows."""
+    path = f"{new_folder(spark, 'compaction')}/archive"
+    compaction.append_batches(read_table(spark, data_dir, "feed_messages"), path)
+    compaction.compact(spark, path, before=first_cut_off)
+    compaction.compact(spark, path)
+    return compaction.read_archive(spark, path)
+
+
 UPSERT_CORRECTED_READINGS_SQL = f"""
 WITH {READINGS}
 SELECT meter_id, event_time, consumption_kwh, lat, lon, city, received_at,

@@ -1,25 +1,32 @@
 """From readings to topics, and from topics to the monitor's windows."""
 
 from datetime import datetime, timezone
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.analytics import windows
 from meterflow.defaults import CHARTED_TOPICS
-from meterflow.functions.times import HOUR
 from meterflow.jobs.backfill import backfill
 from meterflow.jobs.end_to_end import run_end_to_end
+from meterflow.jobs.live import run_live
 from meterflow.jobs.publish import publish, read_published
 from meterflow.jobs.repair import WindowRepair, late_records
 from meterflow.plans.views import DELIVERED, READINGS, RECORDS
 from meterflow.session import new_folder
-from meterflow.sinks.receivers import FeedLog, to_text_files
+from meterflow.sinks.mailbox import Mailbox
+from meterflow.sinks.receivers import Connect, to_subscribers, to_text_files
+from meterflow.sources.feed import sent_window
 from meterflow.sources.payloads import READING_SCHEMA
 from meterflow.sources.readings import read_readings
+from meterflow.sources.tables import read_table
 from meterflow.sources.topics import read_records, stream_records
+from meterflow.streaming.curation import Curation
 from meterflow.streaming.ingest import RECORD_KEY, DistinctReadings, Ingest, Subscription
+from meterflow.streaming.job import drain
 from meterflow.streaming.monitor import ClosedWindows, Monitor, SlidingAverage
+from meterflow.streaming.publisher import Publisher
 from meterflow.streaming.replay import Deliveries, arrival_period, replay
 
 _WINDOW_MEAN = ("window_start", "city", "n_readings", "avg_consumption")
@@ -27,29 +34,58 @@ _WINDOW_MEAN = ("window_start", "city", "n_readings", "avg_consumption")
 # Readings as their messages carry them.
 _PUBLISHED = f"""{READINGS},
 published AS (
-  SELECT event_time, meter_id, city,
+  SELECT event_time, meter_id, city, received_at,
          consumption_kwh::VARCHAR::DECIMAL(38, 2)::DOUBLE AS consumption_kwh,
          lat::VARCHAR::DECIMAL(38, 5)::DOUBLE AS lat, lon::VARCHAR::DECIMAL(38, 5)::DOUBLE AS lon
   FROM readings WHERE regexp_full_match(city, '[A-Za-z0-9._-]+') AND length(city) <= 241
 )"""
 
-PUBLISHED_VALUES_SQL = f"""
-WITH {_PUBLISHED}
-SELECT 'consumo_' || lower(city) AS topic, strftime(event_time, '%Y-%m-%d %H:%M:%S') AS time_text,
-       consumption_kwh, meter_id, lat, lon, city
-FROM published
+_CARRIED = """'consumo_' || lower(city) AS topic,
+  strftime(event_time, '%Y-%m-%d %H:%M:%S') AS time_text, consumption_kwh, meter_id, lat, lon, city
 """
 
+PUBLISHED_VALUES_SQL = f"WITH {_PUBLISHED} SELECT {_CARRIED} FROM published"
+
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all readings to topic folders, and read back each message and what it carries."""
     folder = new_folder(spark, "publish")
     publish(read_readings(spark, data_dir), f"{folder}/topics", f"{folder}/set_aside")
+    return _decoded(read_published(spark, f"{folder}/topics"))
+
+
+STREAM_PUBLISHED_VALUES_SQL = f"""
+WITH {_PUBLISHED}
+SELECT if(received_at < DATE '2025-03-10', 1, 2) AS run, {_CARRIED} FROM published
+"""
+
+
+def stream_publish_readings(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = datetime(2025, 3, 10, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Publish readings as they arrive, with a stop and a restart; give each message and its run."""
+    folder = new_folder(spark, "publisher")
+    is_later = (F.col("received_at") >= stopped_at).cast("int")
+    arrivals = Deliveries(read_readings(spark, data_dir), is_later)
+
+    def publish_next(delivery: int) -> Publisher:
+        arrivals.release(delivery)
+        return Publisher(spark, f"{folder}/job", f"{folder}/topics").run(arrivals.stream())
+
+    last_before_stop = publish_next(0).last_batch_id()
+    run = F.when(F.col("batch_id") <= last_before_stop, 1).otherwise(2)
+    return _decoded(publish_next(1).result(), run.alias("run"))
+
+
+def _decoded(messages: DataFrame, *leading: Column) -> DataFrame:
+    """Each message as text, beside the values that it carries."""
     return (
-        read_published(spark, f"{folder}/topics")
-        .withColumn("payload", F.col("payload").cast("string"))
+        messages.withColumn("payload", F.col("payload").cast("string"))
         .withColumn("message", F.from_json("payload", READING_SCHEMA))
         .select(
+            *leading,
             "topic",
             "payload",
             F.col("message.timestamp").alias("time_text"),
@@ -111,15 +147,65 @@ def monitor_restart(
 
 
 def live_feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monitor running while the records arrive hour by hour; give the feed that it logs.
+    """Run the monitor without end on the topics; give the log that its subscriber keeps.
 
-    The job itself never ends. It is stopped from outside once the stored records have run out.
+    The job goes on polling its topics, and is stopped from outside once they have run dry.
     """
     folder = new_folder(spark, "live")
-    log = FeedLog(spark, f"{folder}/feed")
-    records = read_records(spark, data_dir)
-    replay(Monitor(spark, folder, receiver=log), records, arrival_period(HOUR))
-    return log.messages.read().select("message_id", "batch_id", "line")
+    subscriber = Mailbox(spark, f"{folder}/mailbox")
+    monitor = Monitor(spark, f"{folder}/monitor", subscriber)
+    query = monitor.start(stream_records(spark, data_dir), every="100 milliseconds")
+    try:
+        drain(query)
+    finally:
+        query.stop()
+    monitor.await_end(query)
+    return subscriber.read().select("message_id", "batch_id", "line")
+
+
+BROADCAST_VALUES_SQL = f"""
+WITH {DELIVERED}
+SELECT subscriber, delivery, window_start, city, avg_consumption, avg_lat, avg_lon
+FROM (SELECT 'early' AS subscriber, * FROM pushed WHERE delivery <= 3
+      UNION ALL SELECT 'late', * FROM pushed WHERE delivery >= 2)
+"""
+
+
+def broadcast_to_subscribers(
+    spark: SparkSession, data_dir: str, early_until: int = 3, late_from: int = 2
+) -> DataFrame:
+    """Replay the monitor while one subscriber leaves and another joins; give what each received."""
+    folder = new_folder(spark, "broadcast")
+    mailboxes = {name: Mailbox(spark, f"{folder}/{name}") for name in ("early", "late")}
+
+    def connected(batch_id: int) -> dict[str, Connect]:
+        present = {"early": batch_id <= early_until, "late": batch_id >= late_from}
+        return {name: box.connector(batch_id) for name, box in mailboxes.items() if present[name]}
+
+    monitor = Monitor(spark, f"{folder}/monitor", to_subscribers(connected))
+    replay(monitor, read_records(spark, data_dir), arrival_period())
+    early, late = (box.read().withColumn("subscriber", F.lit(n)) for n, box in mailboxes.items())
+    received = early.union(late).withColumnsRenamed({"batch_id": "delivery", "line": "message"})
+    return received.select("subscriber", "delivery", *sent_window("message"), "message")
+
+
+LIVE_DASHBOARD_SQL = f"""
+WITH {DELIVERED},
+sent AS (SELECT *, string_split(city || ', ' || avg_consumption, ', ') AS fields FROM pushed),
+received AS (
+  SELECT fields[1] AS city, try_cast(fields[2] AS DOUBLE) AS kwh, window_start, delivery FROM sent
+)
+SELECT city, count(*) AS n_updates, count(*) FILTER (round(kwh, 6) > 3) AS n_alerts,
+       avg(kwh) AS avg_consumption, max(window_start) AS last_window,
+       arg_max(kwh, (window_start, delivery)) AS last_kwh
+FROM received WHERE isfinite(kwh) GROUP BY city
+"""
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topics through monitor and dashboard; give each city's figures on screen."""
+    drive = partial(replay, rows=read_records(spark, data_dir), delivery=arrival_period())
+    return run_live(spark, new_folder(spark, "live-dashboard"), drive).figures()
 
 
 READINGS_TO_DASHBOARD_SQL = f"""
@@ -189,6 +275,31 @@ def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("event_time", "meter_id", "consumption_kwh", "lat", "lon", "city")
 
 
+CURATE_LIVE_READINGS_SQL = f"""
+WITH {RECORDS},
+names AS (
+  SELECT strip_accents(lower(trim(split_part(city, ',', 1), ' '))) AS folded, min(city) AS proper
+  FROM cities GROUP BY folded
+),
+trusted AS (
+  SELECT window_start, proper AS city, consumption_kwh, count(*) AS n
+  FROM timed JOIN names ON strip_accents(lower(trim(split_part(timed.city, ',', 1), ' '))) = folded
+  WHERE meter_id IS NOT NULL AND consumption_kwh BETWEEN 0 AND 100
+    AND event_time <= appended_at + INTERVAL 5 SECOND
+  GROUP BY window_start, proper, meter_id, event_time, consumption_kwh
+)
+SELECT window_start, city, sum(n)::BIGINT AS n_records, count(*) AS n_readings,
+       avg(consumption_kwh) AS avg_consumption, round(avg_consumption, 6) > 3 AS alerting
+FROM trusted GROUP BY window_start, city
+"""
+
+
+def curate_live_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the topics, mend city names and drop retries; give the trusted city minutes."""
+    job = Curation(spark, new_folder(spark, "curation"), read_table(spark, data_dir, "cities"))
+    return job.run(stream_records(spark, data_dir)).result()
+
+
 WINDOW_STATS_SQL = f"""
 WITH {READINGS}
 SELECT date_trunc('minute', event_time) AS window_start,
@@ -219,11 +330,7 @@ def backfill_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_WINDOW_REVISIONS_SQL = f"""
 WITH {DELIVERED}
-SELECT delivery, window_start, city, (sum(count(*)) OVER so_far)::BIGINT AS n_readings,
-       sum(sum(consumption_kwh)) OVER so_far / sum(count(consumption_kwh)) OVER so_far
-         AS avg_consumption
-FROM delivered WHERE NOT late GROUP BY delivery, window_start, city
-WINDOW so_far AS (PARTITION BY window_start, city ORDER BY delivery)
+SELECT delivery, window_start, city, n_readings, avg_consumption FROM revisions
 """
 
 

@@ -253,13 +253,19 @@ def meter_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_SETTLING_TIME_SQL = f"""
 WITH {FEED},
+revisions AS (
+  SELECT window_start, city, min(received_at) AS received_at, count(*) - 1 AS repeats
+  FROM updates GROUP BY window_start, city, consumption_kwh, lat, lon
+),
 windows AS (
   SELECT city, count(*) AS n, (epoch_us(min(received_at)) - epoch_us(window_start)) / 1e6 AS shown,
-         (epoch_us(max(received_at)) - epoch_us(window_start)) / 1e6 AS settled
-  FROM updates GROUP BY window_start, city
+         (epoch_us(max(received_at)) - epoch_us(window_start)) / 1e6 AS settled,
+         sum(repeats) AS repeats
+  FROM revisions GROUP BY window_start, city
 )
 SELECT city, count(*) AS n_windows, avg(n) AS updates_per_window, avg(shown) AS avg_first_seconds,
-       avg(settled) AS avg_settled_seconds, max(settled) AS max_settled_seconds
+       avg(settled) AS avg_settled_seconds, max(settled) AS max_settled_seconds,
+       sum(repeats)::BIGINT AS n_repeats
 FROM windows GROUP BY city
 """
 

@@ -64,22 +64,44 @@ timed AS (
   FROM records WHERE event_time IS NOT NULL
 )"""
 
-# Timed records in numbered deliveries of twenty minutes, marked where a monitor finds them late.
-DELIVERED = f"""{RECORDS},
+
+def _delivered(seconds: int) -> str:
+    return f"""{RECORDS},
 deliveries AS (
-  SELECT epoch_ms(appended_at) // 1200000 AS period,
+  SELECT epoch_ms(appended_at) // {seconds}000 AS period,
          row_number() OVER (ORDER BY period) - 1 AS delivery,
          max(max(event_time)) OVER (
            ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS clock
   FROM records GROUP BY period
 ),
 delivered AS (
-  SELECT timed.*, delivery,
+  SELECT timed.*, delivery, period,
          coalesce(window_start + INTERVAL 1 MINUTE <= clock - INTERVAL 1 MINUTE, false) AS late
-  FROM timed JOIN deliveries ON epoch_ms(appended_at) // 1200000 = period
+  FROM timed JOIN deliveries ON epoch_ms(appended_at) // {seconds}000 = period
+),
+revisions AS (
+  SELECT delivery, period, window_start, city, (sum(count(*)) OVER so_far)::BIGINT AS n_readings,
+         sum(sum(consumption_kwh)) OVER so_far / sum(count(consumption_kwh)) OVER so_far
+           AS avg_consumption,
+         sum(sum(lat)) OVER so_far / sum(count(lat)) OVER so_far AS avg_lat,
+         sum(sum(lon)) OVER so_far / sum(count(lon)) OVER so_far AS avg_lon
+  FROM delivered WHERE NOT late GROUP BY delivery, period, window_start, city
+  WINDOW so_far AS (PARTITION BY window_start, city ORDER BY delivery)
+),
+pushed AS (
+  FROM revisions
+  WHERE round(avg_consumption, 6) > 0.1 AND city IS NOT NULL AND avg_lat + avg_lon IS NOT NULL
 )"""
 
 
+# Timed records in numbered deliveries of twenty minutes, marked where a monitor finds them late;
+# the revisions that they make, and those that go to the feed.
+DELIVERED = _delivered(20 * 60)
+
+# The same with a delivery every second.
+DELIVERED_BY_SECOND = _delivered(1)
+
+
 def _parsed_lines(table: str) -> str:
     return rf"""
 split AS (

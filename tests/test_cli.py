@@ -31,6 +31,17 @@ def test_readings_travel_from_the_publisher_to_the_dashboard(spark, run, tmp_pat
     assert_rows(averages, [("Daule", "3.50 kWh"), ("Loja", "0.00 kWh")])
 
 
+def test_the_live_path_runs_from_arriving_readings_to_an_archived_feed(spark, run, tmp_path):
+    run("publish-live --readings @meter_readings.parquet --destination @topics --output @publisher")
+    run("live --source @topics --output @live --cities Loja --threshold 4")
+    run("archive-feed --feed @live/mailbox --output @archive")
+    run("compact-archive --archive @archive --before 2025-03-04T00:00")
+
+    alerts = spark.read.parquet(f"{tmp_path}/live/dashboard/alerts")
+    assert_rows(alerts.select("alert_text"), [("Alerta: Daule - Consumo: 5.00 kWh",)])
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 3
+
+
 def test_batch_commands_write_their_tables(spark, run, tmp_path):
     source = "--readings @meter_readings.parquet"
     run(f"backfill {source} --output @spikes --threshold 3 --last 2025-03-03")

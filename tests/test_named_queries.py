@@ -3,6 +3,7 @@
 import json
 import sys
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -66,9 +67,15 @@ def test_result_equals_its_sql(result, name, data_dir):
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
-@query("publish_readings")
-def test_published_payloads_carry_the_rounded_readings(result, data_dir):
-    assert_matches_sql(result.drop_columns("payload"), monitoring.PUBLISHED_VALUES_SQL, data_dir)
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [
+        pytest.param("publish_readings", monitoring.PUBLISHED_VALUES_SQL, id="stored"),
+        pytest.param("stream_publish_readings", monitoring.STREAM_PUBLISHED_VALUES_SQL, id="live"),
+    ],
+)
+def test_published_payloads_carry_the_rounded_readings(result, statement, data_dir):
+    assert_matches_sql(result.drop_columns("payload"), statement, data_dir)
     for row in result.to_pylist():
         message = json.loads(row["payload"])
         carried = [message.get(key) for key in ("timestamp", "consumption_kWh", "meter_id", "city")]
@@ -87,13 +94,29 @@ def test_monitored_spikes_come_with_their_lines(result, data_dir):
             assert (head, list(map(float, numbers))) == (f"{start}, {city}", means)
 
 
+def window_of(line: str) -> tuple:
+    head, *means = line.rsplit(", ", 3)
+    start, city = head.split(", ", 1)
+    return (datetime.fromisoformat(start), city, *map(float, means))
+
+
 @query("live_feed_log")
-def test_live_feed_is_logged_by_batch_and_window(result):
+def test_the_subscriber_logs_every_spike_in_order(result, data_dir):
     log = result.sort_by("message_id").to_pylist()
     assert len({row["message_id"] for row in log}) == len(log)
-    order = [(row["batch_id"], row["line"].split(", ")[0]) for row in log]
-    assert order == sorted(order)
-    assert all(float(row["line"].rsplit(", ", 3)[1]) > 0.1 for row in log)
+    received = [window_of(row["line"]) for row in log]
+    assert received == sorted(received)
+    spikes = run_sql(monitoring.MONITORED_SPIKES_SQL, data_dir)
+    assert_rows(spikes.drop_null(), received)
+
+
+@query("broadcast_to_subscribers")
+def test_subscribers_get_the_same_text_while_they_are_connected(result, data_dir):
+    assert_matches_sql(result.drop_columns("message"), monitoring.BROADCAST_VALUES_SQL, data_dir)
+    texts = {}
+    for _, delivery, *window, message in rows_of(result):
+        assert window_of(message) == tuple(window)
+        assert texts.setdefault((delivery, *window[:2]), message) == message
 
 
 @query("map_markers")
@@ -197,8 +220,13 @@ def test_every_later_verdict_is_scored(result, data_dir):
 
 @query("score_unusual_days")
 def test_every_meter_day_is_ranked_by_its_score(result, data_dir):
-    days = f"""WITH {READINGS} SELECT DISTINCT meter_id, event_time::DATE AS reading_date
-        FROM readings WHERE meter_id IS NOT NULL AND event_time IS NOT NULL"""
+    days = f"""WITH {READINGS}, heard AS (
+          SELECT meter_id, event_time::DATE AS reading_date FROM readings WHERE meter_id IS NOT NULL
+          AND event_time BETWEEN received_at - INTERVAL 30 DAY AND received_at + INTERVAL 1 DAY),
+        period AS (
+          SELECT generate_series(min(reading_date), max(reading_date), INTERVAL 1 DAY) AS dates
+          FROM heard)
+        FROM heard UNION SELECT meter_id, unnest(dates)::DATE FROM meters, period"""
     assert_matches_sql(result.select(["meter_id", "reading_date"]), days, data_dir)
     ranked = result.to_pandas()
     assert (ranked["rank"] == ranked.score.rank(method="min", ascending=False)).all()
