@@ -25,7 +25,7 @@ class Hashing:
     projections: int = 128
     half_width: float = 1.1
     slack: float = 1.5
-    growth: float = 1.5
+    least_growth: float = 1.1
     seed: int = 0
 
     @property
@@ -86,8 +86,9 @@ class CollisionIndex:
             unfinished = (bounds > radii) & (new_high - new_low < len(self._ids)).any(axis=1)
             active, centres = active[unfinished], centres[unfinished]
             low, high = new_low[unfinished], new_high[unfinished]
-            grown = self._next_radii(radii[unfinished], centres, low, high)
-            radii = np.minimum(grown, bounds[unfinished])
+            growth = [searches[query].shortfall(self._hashing.threshold) for query in active]
+            grown = np.maximum(growth * radii[unfinished], self._next_entries(centres, low, high))
+            radii = np.minimum(grown * self._hashing.least_growth, bounds[unfinished])
         return [(search.ids, search.distances) for search in searches]
 
     def _positions(self, values: np.ndarray, side: str) -> np.ndarray:
@@ -102,15 +103,12 @@ class CollisionIndex:
         starts = np.concatenate([rows + new_low, rows + high])
         return self._order.take(ranges(starts, np.concatenate([low - new_low, new_high - high])))
 
-    def _next_radii(
-        self, radii: np.ndarray, centres: np.ndarray, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """Grow each radius, and at least so far that half of the windows take in an entry."""
+    def _next_entries(self, centres: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each query, the radius at which half of its windows take in another entry."""
         rows, size = np.arange(len(self._sorted)), len(self._ids)
         below = np.where(low > 0, centres - self._sorted[rows, low - 1], np.inf)
         above = np.where(high < size, self._sorted[rows, high % size] - centres, np.inf)
-        next_entry = np.median(np.minimum(below, above), axis=1) / self._hashing.half_width
-        return self._hashing.growth * np.maximum(radii, next_entry)
+        return np.median(np.minimum(below, above), axis=1) / self._hashing.half_width
 
 
 class _Search:
@@ -133,6 +131,14 @@ class _Search:
         self._unverified[found] = False
         return found
 
+    def shortfall(self, threshold: int) -> float:
+        """By what factor the collisions of the best vectors must grow to reach the threshold.
+
+        Collisions grow no faster than the radius, so widening by this much hardly overshoots.
+        """
+        best = min(self._count + 1, len(self._collisions))
+        return max(1.0, threshold / max(1, np.partition(self._collisions, -best)[-best]))
+
     def offer(self, ids: np.ndarray, distances: np.ndarray) -> None:
         near = distances <= self.bound
         ids, distances = np.append(self.ids, ids[near]), np.append(self.distances, distances[near])
