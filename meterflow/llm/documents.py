@@ -38,8 +38,8 @@ def enclose(frame: DataFrame, **working: Column) -> DataFrame:
 def disclose(frame: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
     """Give back the enclosed columns; ``results`` replace those of their names or follow them."""
     results = dict(results or {})
-    own = [
-        results.pop(name.lower(), F.col(ROW)[name]).alias(name)
-        for name in frame.schema[ROW].dataType.names
-    ]
-    return frame.select(*own, *(column.alias(name) for name, column in results.items()))
+    names = frame.schema[ROW].dataType.names
+    own = [results.pop(name.lower(), F.col(ROW)[name]) for name in names]
+    # Naming comes last, or a result could take one of these names for a working column's.
+    columns = (column.alias(f"_{i}") for i, column in enumerate([*own, *results.values()]))
+    return frame.select(*columns).toDF(*names, *results)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.documents import ROW, disclose, enclose, whole_text
-from meterflow.llm.license_templates import standard_templates
+from meterflow.llm.license_templates import RESERVED, standard_templates
 from meterflow.operators.joins import join_lookup
 from meterflow.session import carry_over
 
@@ -106,7 +106,9 @@ def match_wordings(notices: DataFrame, templates: Templates, min_similarity: flo
         .withColumn("own", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("notice"))))
     )
     similarity = F.col("similarity")
-    match = F.struct((similarity * F.col("norm")).alias("evidence"), "license", "similarity")
+    # "All rights reserved" often stands above a licence, and yields to any.
+    evidence = F.when(F.col("license") == RESERVED, 0.0).otherwise(similarity * F.col("norm"))
+    match = F.struct(evidence.alias("evidence"), "license", "similarity")
     return (
         terms.select("notice", "own", F.inline("postings"))
         .groupBy("notice", "license", "template", "norm")

@@ -15,6 +15,8 @@ BASE = 1.001
 RATE = 20.0
 REGISTER = np.dtype("<u2")
 
+_NEGLIGIBLE = 1e-12
+
 
 def sketch(sets: Ragged, registers: int) -> np.ndarray:
     """One row of registers for each set of well-mixed 64-bit hashes; zeros for an empty set."""
@@ -64,7 +66,7 @@ class JointLikelihood:
         greater = _chance_to_lead(self._left_share - self._right_share * similarity)
         less = _chance_to_lead(self._right_share - self._left_share * similarity)
         outcomes = [(self._greater, greater), (self._less, less), (self._equal, 1 - greater - less)]
-        return sum(count * np.log(np.maximum(chance, 1e-12)) for count, chance in outcomes)
+        return sum(count * np.log(np.maximum(chance, _NEGLIGIBLE)) for count, chance in outcomes)
 
     def estimate(self) -> np.ndarray:
         """The most likely similarity, in the closed form that holds for a base close to 1."""
@@ -74,9 +76,11 @@ class JointLikelihood:
         return (left + right - root) / (2 * self._registers * u * v)
 
     def may_reach(self, similarity: float, log_odds: float) -> np.ndarray:
-        """False where a lower similarity is over ``exp(log_odds)`` times as likely as this one."""
+        """Whether the sizes allow a similarity, and none below is ``exp(log_odds)`` as likely."""
+        smaller = np.minimum(self._left_share, self._right_share)
+        possible = smaller / (1 - smaller) >= similarity - _NEGLIGIBLE
         best = np.minimum(self.estimate(), similarity)
-        return self.log_at(best) - self.log_at(similarity) <= log_odds
+        return possible & (self.log_at(best) - self.log_at(similarity) <= log_odds)
 
 
 def _chance_to_lead(own_share: np.ndarray) -> np.ndarray:

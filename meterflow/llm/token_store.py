@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from meterflow.files import resolve
 from meterflow.llm.batches import text_slices
 from meterflow.llm.documents import document_key, whole_text
+from meterflow.llm.output_files import start_folder, write_file
 from meterflow.llm.ragged import Ragged, portions
 from meterflow.llm.rans import CorruptData, FrequencyTable
-from meterflow.llm.task_files import open_file, start_folder, write_file
 from meterflow.llm.token_blocks import (
     MAGIC,
     framed,
@@ -33,6 +33,7 @@ from meterflow.llm.token_blocks import (
 from meterflow.llm.tokenizing import text_encoder
 from meterflow.operators.ordered import CHUNK, running
 from meterflow.session import carry_over
+from meterflow.task_files import open_file
 
 BLOCK_TOKENS = 2**20
 FILE_TOKENS = 2**23

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.files import exists, resolve
-from meterflow.llm.task_files import open_file
 from meterflow.llm.warc_records import Archive
 from meterflow.llm.warc_writer import MANIFEST, PAGE_ID_HEADER
 from meterflow.operators.joins import join_lookup
 from meterflow.session import carry_over
+from meterflow.task_files import open_file
 
 SPLIT_BYTES = 2**22
 TASK_BYTES = 2**27

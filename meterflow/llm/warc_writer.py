@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.task_files import start_folder, write_file
+from meterflow.llm.output_files import start_folder, write_file
 from meterflow.llm.warc_records import format_record
 from meterflow.operators.joins import join_lookup
 from meterflow.session import carry_over
