@@ -9,17 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from meterflow.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = table_path(data_dir, table)
-            if Path(path).exists():
-                pattern = f"{path}/*.parquet" if Path(path).is_dir() else path
-                connection.read_parquet(pattern).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(pattern)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
