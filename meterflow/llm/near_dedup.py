@@ -9,10 +9,10 @@
 The search runs twice. The first, in linear time, lets each node of a crowded bucket meet only one
 block of it, which is enough to join a mass of near copies. The second covers every pair in every
 bucket that is not yet in one component, so no bucket is capped and no candidate is dropped.
+Buckets that are still crowded before the second, as pages of one template make them, are first rid
+of the members that have too many shingles of their own to be linked with any other.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -123,15 +123,21 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that shares a bucket."""
-    find_links = partial(_links, nodes, texts)
     members = carry_over(_bucket_members(nodes, similarity))
 
-    links = find_links(_crowd_tiles(members), TileSearch(similarity, first_band_only=False))
+    search = TileSearch(similarity, first_band_only=False)
+    links = _links(_crowd_tiles(members), nodes, texts, search)
     candidates = members.select("node").distinct()
     joined = carry_over(with_component(candidates, links, "node", "component"))
 
-    tiles = _remaining_tiles(members.join(joined, "node"))
-    links = find_links(tiles, TileSearch(similarity, first_band_only=True))
+    members = carry_over(members.join(joined, "node"))
+    layouts = _layouts(members)
+    if not (crowded := layouts.where(F.col("open") > 1)).isEmpty():
+        members = carry_over(_without_loners(members, crowded, nodes, texts, similarity))
+        layouts = _layouts(members)
+
+    search = TileSearch(similarity, first_band_only=True)
+    links = _links(_remaining_tiles(members, layouts), nodes, texts, search)
     final = with_component(joined, links, "component", "final")
     return final.select("node", F.col("final").alias("component"))
 
@@ -143,6 +149,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     load = F.greatest(F.lit(1 / BLOCK_NODES), F.col("n_shingles") / BLOCK_SHINGLES)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
         "node",
+        "n_shingles",
         "band",
         F.xxhash64(band, F.substring("registers", band * width + 1, F.lit(width))).alias("bucket"),
         F.least(load, F.lit(1.0)).alias("load"),
@@ -164,26 +171,66 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
     return _tiles(dealt, F.col("block"))
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a bucket's members in different components.
+def _layouts(members: DataFrame) -> DataFrame:
+    """How to cut into blocks each bucket whose members are in more than one component.
 
-    A bucket that fills no more than a block is one tile. In a larger one the largest component
-    gets the last blocks, which need not meet each other, and the rest the ``open`` first ones.
+    A bucket that fills no more than a block is one block. In a larger one the largest component
+    gets the ``settled`` last blocks, which need not meet each other, and the others are ``open``.
     """
-    members = carry_over(members)
-    total, largest = F.sum("load"), F.max("load")
-    layouts = carry_over(
+    total, largest, smallest = F.sum("load"), F.max("load"), F.min("n_shingles")
+    return carry_over(
         members.groupBy("bucket", "component")
-        .agg(total.alias("load"))
+        .agg(total.alias("load"), smallest.alias("n_shingles"))
         .groupBy("bucket")
         .agg(
             F.count("*").alias("components"),
             F.when(total > 1, F.max_by("component", "load")).alias("settled_component"),
             F.when(total > 1, F.ceil(largest)).otherwise(0).alias("settled"),
             F.greatest(F.ceil(total - largest), F.lit(1)).alias("open"),
+            smallest.alias("smallest_set"),
         )
         .where(F.col("components") > 1)
     )
+
+
+def _without_loners(
+    members: DataFrame,
+    crowded: DataFrame,
+    nodes: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+) -> DataFrame:
+    """Take out of the ``crowded`` buckets the members that provably have no link there.
+
+    A shingle that only one node of these buckets has is in none of its intersections. A member
+    goes if the rest would not suffice even with the smallest set of the bucket.
+    """
+
+    def list_shingles(part: Ragged) -> pa.Array:
+        sets = shingle_sets(part, similarity.shingle_words)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    marked = join_lookup(members, crowded.select("bucket", "smallest_set"), ["bucket"], "left")
+    crowd = marked.where(F.isnotnull("smallest_set")).select("node").distinct()
+    shingle = F.explode(over_texts("text", "array<long>", list_shingles)).alias("shingle")
+    private = (
+        _with_texts(carry_over(crowd.join(nodes.select("node", "key"), "node")), texts)
+        .select("node", shingle)
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    size = F.col("n_shingles")
+    shareable = size - F.zeroifnull("n_private")
+    may_link = similarity.is_reached(shareable, size, F.greatest("smallest_set", shareable))
+    counted = marked.join(private, "node", "left")
+    return counted.where(F.isnull("smallest_set") | may_link).select(*members.columns)
+
+
+def _remaining_tiles(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles that cover every pair of a bucket's members in different components."""
     is_settled = F.col("component") == F.col("settled_component")
     block = F.when(is_settled, F.col("open") + _one_of("settled")).otherwise(_one_of("open"))
     partners = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
@@ -202,13 +249,18 @@ def _tiles(dealt: DataFrame, partner: Column) -> DataFrame:
     return dealt.select("node", "component", "band", "bucket", *blocks)
 
 
-def _links(nodes: DataFrame, texts: DataFrame, tiles: DataFrame, search: TileSearch) -> DataFrame:
+def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, search: TileSearch) -> DataFrame:
     """Confirmed links between the components of the tiles' members, enough to span them."""
     sketches = tiles.join(nodes.select("node", "key", "n_shingles", "registers"), "node")
     suspects = carry_over(_by_tile(sketches).mapInArrow(search.screen, sketches.schema))
-    wanted = carry_over(suspects.select("key").distinct())
-    fetched = join_lookup(texts, wanted, ["key"]).dropDuplicates(["key"])
-    return _by_tile(suspects.join(fetched, "key")).mapInArrow(search.verify, "id long, other long")
+    complete = _by_tile(_with_texts(suspects, texts))
+    return complete.mapInArrow(search.verify, "id long, other long")
+
+
+def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the text of each row's ``key``; no other text goes further than the scan or one join."""
+    wanted = carry_over(stored.select("key").distinct())
+    return stored.join(join_lookup(texts, wanted, ["key"]).dropDuplicates(["key"]), "key")
 
 
 def _by_tile(members: DataFrame) -> DataFrame:

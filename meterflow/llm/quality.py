@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.batches import over_texts
 from meterflow.llm.documents import disclose, enclose, has_word, whole_text
 from meterflow.llm.ragged import Ragged, ranges
-from meterflow.llm.shingles import in_word, window_hashes, word_hashes
+from meterflow.llm.shingles import in_word, is_repeated, window_hashes, word_hashes
 from meterflow.operators.columns import evaluate_once
 
 SYMBOLS = "#*$%&|<>"
@@ -149,9 +149,7 @@ def _in_repeated_window(words: Ragged) -> np.ndarray:
     windows = window_hashes(words, REPEAT_WINDOW)
     # Adding its text's number to each hash keeps equal windows of different texts apart.
     keys = windows.values + np.repeat(np.arange(len(windows), dtype=np.uint64), windows.lengths)
-    order = np.argsort(keys)
-    ties = np.flatnonzero(np.diff(keys[order]) == 0)
-    firsts = ranges(words.offsets[:-1], windows.lengths)[order[np.append(ties, ties + 1)]]
+    firsts = ranges(words.offsets[:-1], windows.lengths)[is_repeated(keys)]
     covered = np.zeros(len(words.values), bool)
     covered[firsts[:, None] + np.arange(REPEAT_WINDOW)] = True
     return covered

@@ -21,6 +21,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def is_repeated(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, whether it occurs twice or more."""
+    order = np.argsort(hashes)
+    ties = np.flatnonzero(np.diff(hashes[order]) == 0)
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[ties]] = repeated[order[ties + 1]] = True
+    return repeated
+
+
 def in_word(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 

@@ -6,6 +6,7 @@ is bounded, and no pairs leave the task: screening gives members, verification a
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow as pa
 from meterflow.llm.batches import group_offsets, text_slices, whole_groups
 from meterflow.llm.ragged import Ragged, offsets_of, portions, ranges
 from meterflow.llm.set_sketch import REGISTER, JointLikelihood
-from meterflow.llm.shingles import shingle_sets
+from meterflow.llm.shingles import is_repeated, shingle_sets
 
 TILE = ("bucket", "low_block", "high_block")
 
@@ -40,6 +41,10 @@ class Similarity:
     def registers(self) -> int:
         return self.bands * self.band_registers
 
+    def is_reached(self, shared, size, other_size):
+        """Whether sets of these sizes with so many ``shared`` are linked; arrays or columns too."""
+        return 100 * shared >= self.percent * (size + other_size - shared)
+
 
 @dataclass(frozen=True)
 class TileSearch:
@@ -56,41 +61,49 @@ class TileSearch:
         """Keep the members for which the sketches leave a link within their tile possible."""
         for batch in whole_groups(batches, TILE):
             wanted = np.zeros(batch.num_rows, bool)
-            for left, right in self._plausible_pairs(batch, batch["component"].to_numpy()):
+            components, sizes = batch["component"].to_numpy(), batch["n_shingles"].to_numpy()
+            for left, right in self._plausible_pairs(batch, components, sizes):
                 wanted[left] = wanted[right] = True
             yield batch.filter(wanted)
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Confirm plausible pairs on their full sets, unless links found here already join them."""
         for batch in whole_groups(batches, TILE):
-            size = self.similarity.shingle_words
-            sets = Ragged.concatenate([shingle_sets(t, size) for t in text_slices(batch["text"])])
+            sets, sizes = self._shareable_shingles(batch), batch["n_shingles"].to_pylist()
             components = batch["component"].to_numpy()
             trees, links = components.copy(), []
-            for left, right in self._plausible_pairs(batch, trees):
-                for one, other in zip(left.tolist(), right.tolist()):
-                    if trees[one] != trees[other] and self._are_linked(sets[one], sets[other]):
-                        trees[trees == trees[other]] = trees[one]
-                        links.append((one, other))
+            for left, right in self._plausible_pairs(batch, trees, sets.lengths):
+                for a, b in zip(left.tolist(), right.tolist()):
+                    if trees[a] == trees[b]:
+                        continue
+                    if self.similarity.is_reached(_overlap(sets[a], sets[b]), sizes[a], sizes[b]):
+                        trees[trees == trees[b]] = trees[a]
+                        links.append((a, b))
             ends = components[np.array(links, np.int64).reshape(-1, 2)]
             yield pa.record_batch({"id": ends[:, 0].copy(), "other": ends[:, 1].copy()})
 
-    def _are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
-        both = np.sort(np.concatenate([one, other]), kind="stable")
-        shared = np.count_nonzero(both[1:] == both[:-1])
-        return 100 * shared >= self.similarity.percent * (len(both) - shared)
+    def _shareable_shingles(self, batch: pa.RecordBatch) -> Ragged:
+        """Each member's set without the shingles that no other member of its tile has."""
+        size = self.similarity.shingle_words
+        sets = Ragged.concatenate([shingle_sets(part, size) for part in text_slices(batch["text"])])
+        tiles = pairwise(sets.offsets[group_offsets(batch, TILE)])
+        return sets.keep(np.concatenate([is_repeated(sets.values[a:b]) for a, b in tiles]))
 
     def _plausible_pairs(
-        self, batch: pa.RecordBatch, trees: np.ndarray
+        self, batch: pa.RecordBatch, trees: np.ndarray, shareable: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of rows in different ``trees`` that neither sizes nor sketches rule out."""
+        """Pairs of rows in different ``trees`` that neither counts nor sketches rule out.
+
+        ``shareable`` is how many shingles each row can at most have in common with another.
+        """
         rule = self.similarity
         sizes, bands = batch["n_shingles"].to_numpy(), batch["band"].to_numpy()
         registers = Ragged.from_bytes(batch["registers"]).values.view(REGISTER)
         registers = registers.reshape(-1, rule.registers)
         for left, right in _pairs_within_tiles(batch):
-            smaller, larger = np.minimum(sizes[left], sizes[right]), sizes[left].clip(sizes[right])
-            unsettled = (trees[left] != trees[right]) & (100 * smaller >= rule.percent * larger)
+            at_most = np.minimum(shareable[left], shareable[right])
+            unsettled = rule.is_reached(at_most, sizes[left], sizes[right])
+            unsettled &= trees[left] != trees[right]
             left, right = left[unsettled], right[unsettled]
             if self.first_band_only:
                 equal = registers[left] == registers[right]
@@ -102,6 +115,12 @@ class TileSearch:
             yield left[plausible], right[plausible]
 
 
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    """How many values two sorted sets share; a stable sort merges them in linear time."""
+    both = np.sort(np.concatenate([one, other]), kind="stable")
+    return np.count_nonzero(both[1:] == both[:-1])
+
+
 def _pairs_within_tiles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each row with the later rows of its tile; in a tile of two blocks, of the other block."""
     rows = np.arange(batch.num_rows)

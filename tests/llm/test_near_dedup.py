@@ -85,6 +85,22 @@ def test_no_link_is_lost_when_buckets_span_many_blocks_and_batches(spark, monkey
     assert_rows(groups, brute_force.near_duplicate_groups(corpus(), 2))
 
 
+def test_pages_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    def counting(members, layouts):
+        tiles = remaining_tiles(members, layouts)
+        beyond_one_block.append(tiles.where("high_block > 0").count())
+        return tiles
+
+    beyond_one_block, remaining_tiles = [], near_dedup._remaining_tiles
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", counting)
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 32)
+    rows = [(n, f"{prose(1, 100)} {prose(100 + n, 17)}") for n in range(1500)]
+    rows.append((9000, f"{rows[7][1]} Revised."))
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(9000, 7)])
+    assert beyond_one_block == [0]
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     def words(seed: int, count: int) -> str:
         return " ".join(prose(seed, 200).split()[:count])

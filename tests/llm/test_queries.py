@@ -4,7 +4,6 @@ import hashlib
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 from meterflow.llm import queries
 from meterflow.llm.tokenizing import tokenizer_file
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.samples import library_ids
 
@@ -46,9 +45,7 @@ def test_deduplicated_lines(spark, data_dir, texts):
     expected = brute_force.without_repeated_lines(list(texts.items()))
     assert any(removed for *_, removed in expected)
     assert_rows(queries.deduplicated_lines(spark, data_dir), expected)
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
-        assert_rows(connection.sql(queries.DEDUPLICATED_LINES_SQL).to_arrow_table(), expected)
+    assert_rows(run_sql(queries.DEDUPLICATED_LINES_SQL, data_dir), expected)
 
 
 def test_nearest_embeddings(spark, data_root):
