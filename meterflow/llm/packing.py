@@ -11,12 +11,11 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.documents import disclose, enclose
 from meterflow.llm.tokenizing import ID_BYTES, token_ids
-from meterflow.operators.columns import evaluate_once
 from meterflow.operators.ordered import CHUNK, CHUNKS_PER_TASK, with_position
 from meterflow.session import carry_over, task_count
 
@@ -46,15 +45,17 @@ def cut_pieces(
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one piece, the end
     id. Rows with null or repeated ids are cut like any other; other columns are left behind.
     """
-    tokenized = docs.select("doc_id", token_ids("text", tokenizer_path, end_id).alias("ids"))
-    piece_bytes = capacity * ID_BYTES
-    pieces = F.transform(
-        F.sequence(F.lit(1), F.length("ids"), F.lit(piece_bytes)),
-        lambda first: F.substring("ids", first, F.lit(piece_bytes)),
-    )
+    piece_bytes = F.lit(capacity * ID_BYTES)
+
+    def cut(ids: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.length(ids), piece_bytes)
+        return F.transform(firsts, lambda first: F.substring(ids, first, piece_bytes))
+
+    # As a lambda's argument the ids are read once; as a column they would be copied per piece.
+    pieces = F.flatten(F.transform(F.array(token_ids("text", tokenizer_path, end_id)), cut))
     return (
-        evaluate_once(tokenized, "ids")
-        .select("doc_id", F.posexplode(pieces).alias("piece", "ids"))
+        docs.select("doc_id", pieces.alias("pieces"))
+        .select("doc_id", F.posexplode_outer("pieces").alias("piece", "ids"))
         .select(
             "doc_id",
             "piece",

@@ -11,7 +11,7 @@ PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+_HEAD = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[^\s:]++:|[ \t])[^\r\n]*+\r\n)*+")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _GZIP_WINDOW = 31
@@ -87,10 +87,10 @@ class Archive:
     def _head(self, offset: int) -> bytes:
         """A plain record's head with its blank line, or nothing."""
         size = _FIRST_READ
-        while size <= MAX_HEADER_BYTES and _VERSION_LINE.match(data := self._read(offset, size)):
-            head, blank, _ = data.partition(_BLANK_LINE)
-            if blank:
-                return head + blank
+        while size <= MAX_HEADER_BYTES and (lines := _HEAD.match(data := self._read(offset, size))):
+            line_end = data.find(b"\r\n", lines.end())
+            if line_end >= 0:
+                return data[: line_end + 2] if line_end == lines.end() else b""
             size *= 16
         return b""
 
@@ -120,5 +120,5 @@ class Archive:
 
 def _is_one_record(data: bytes) -> bool:
     block_at = data.find(_BLANK_LINE) + len(_BLANK_LINE)
-    length = _VERSION_LINE.match(data) and _CONTENT_LENGTH.search(data, 0, block_at)
+    length = data.startswith(PLAIN_MAGIC) and _CONTENT_LENGTH.search(data, 0, block_at)
     return bool(length) and data[block_at + int(length[1]) :] == _BLANK_LINE

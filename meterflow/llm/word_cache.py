@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from meterflow.llm.ragged import Ragged
+from meterflow.llm.ragged import Ragged, portions
 from meterflow.llm.shingles import GOLDEN_GAMMA, mix
 
 # A key holds a word's bytes, then zeros, and its length in the last byte.
@@ -18,6 +18,9 @@ _KEY_MASKS = (np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * np.uint8(255)).view("<u
 _IDS_PER_WORD = 6
 _SLOTS_PER_WORD = 4
 
+# Bounds the working arrays, however long a text is.
+_BYTES_AT_ONCE = 2**21
+
 
 def cut_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     """Cut UTF-8 texts into words; give them, and the offsets of each text's run of words.
@@ -63,6 +66,10 @@ class WordCache:
 
     def encode(self, texts: Ragged) -> Ragged:
         words, by_text = cut_words(texts)
+        parts = (words.between(*part) for part in portions(words.offsets, _BYTES_AT_ONCE))
+        return Ragged.concatenate([self._look_up(part) for part in parts]).join(by_text)
+
+    def _look_up(self, words: Ragged) -> Ragged:
         if self._count > self._capacity or self._used_ids > self._capacity * _IDS_PER_WORD:
             self._clear()
         keys = _keys(words)
@@ -77,7 +84,7 @@ class WordCache:
             self._add(self._encode_words(Ragged.from_bytes(distinct.dictionary)))
             self._keys[entries[missed]] = keys[missed]
             self._entry_in_slot[slots[missed]] = entries[missed]
-        return Ragged(self._ids, self._offsets).take(entries).join(by_text)
+        return Ragged(self._ids, self._offsets).take(entries)
 
     def _slots_of(self, keys: np.ndarray) -> np.ndarray:
         hashes = mix(keys[:, 0] + mix(keys[:, 1] + keys[:, 2] * GOLDEN_GAMMA))

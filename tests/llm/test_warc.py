@@ -85,6 +85,13 @@ def test_only_records_on_the_chain_from_the_first_byte_are_read(spark, tmp_path,
     assert_rows(found, [("true", block) for block in plain + packed])
 
 
+def test_a_payload_full_of_magic_is_passed_in_linear_time(spark, tmp_path):
+    block = b"WARC/1.0\r\n" * 200_000
+    (tmp_path / "a.warc").write_bytes(record("x" * 100_000, block) + record("next"))
+    found = read_warc(spark, str(tmp_path), split_bytes=2**20)
+    assert_rows(found.selectExpr("length(url)", "length(payload)"), [(100_000, len(block)), (4, 4)])
+
+
 def test_a_broken_chain_is_reported_where_it_ends(spark, tmp_path):
     whole, member = record("a"), gzip.compress(record("a"))
     (tmp_path / "cut.warc").write_bytes(whole + whole[:-5])
