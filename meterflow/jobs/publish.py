@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow import files
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import city_topic, has_legal_topic
 from meterflow.sources.payloads import encode_readings
@@ -54,6 +53,5 @@ def publish(
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """All messages in a folder of topics, whichever publishers wrote them."""
-    files.make_folder(spark, folder)
     messages = spark.read.schema("payload binary").parquet(folder, recursiveFileLookup=True)
     return messages.withColumn("topic", folder_value("topic"))

@@ -40,11 +40,13 @@ class MergeLog:
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Add a batch, once. Batches must come numbered from 0 without gaps, empty ones too."""
         level, run = 0, batch_id
-        self._write(level, run, changes)
+        if not self._has(level, run):
+            self._write(level, run, changes)
         while run % FAN_IN == FAN_IN - 1:
-            complete = self._read((level, run - back) for back in range(FAN_IN))
+            complete = [(level, run - back) for back in range(FAN_IN)]
             level, run = level + 1, run // FAN_IN
-            self._write(level, run, complete)
+            if not self._has(level, run):
+                self._write(level, run, self._read(complete))
 
     def read(self) -> DataFrame:
         """One current row per key."""
@@ -74,9 +76,8 @@ class MergeLog:
         return self.combine(rows.select(*self.schema.names)).select(*self.schema.names)
 
     def _write(self, level: int, run: int, rows: DataFrame) -> None:
-        if not self._has(level, run):
-            with staged_folder(self.spark, self.path, _folder(level, run)) as folder:
-                self._combined(rows).write.parquet(folder)
+        with staged_folder(self.spark, self.path, _folder(level, run)) as folder:
+            self._combined(rows).write.parquet(folder)
 
 
 def _folder(level: int, run: int) -> str:

@@ -61,11 +61,13 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(plan_of, monkeypatch):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, monkeypatch):
     monkeypatch.setattr(salting, "MIN_ROWS_PER_SALT", 100)
-    assert "_salt" not in plan_of("load_profile")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
-    assert "_salt" in plan_of("load_profile")
+    # With this many tasks, the busiest sample meter has more than one task's share.
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert "_salt" not in plan_of("robust_outliers")
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+        assert "_salt" in plan_of("robust_outliers")
 
 
 class PassCounter:
