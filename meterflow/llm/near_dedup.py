@@ -132,7 +132,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     members = carry_over(members.join(joined, "node"))
     layouts = _layouts(members)
-    if not (crowded := layouts.where(F.col("open") > 1)).isEmpty():
+    if not (crowded := layouts.where(F.col("open") + F.col("settled") > 2)).isEmpty():
         members = carry_over(_without_loners(members, crowded, nodes, texts, similarity))
         layouts = _layouts(members)
 
