@@ -64,7 +64,9 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     split_end = F.col("offset") - F.col("offset") % split_bytes + split_bytes
     header_columns = ", ".join(f"{name} string" for name in _TEXT_HEADERS)
     return (
-        entries.select("file", F.col("offset").alias("start"), split_end.alias("end"))
+        entries.groupBy("file", split_end.alias("end"))
+        .agg(F.min("offset").alias("start"))
+        .select("file", "start", "end")
         .repartition(tasks, "file", "start")
         .mapInArrow(_read_splits, f"file string, offset long, {header_columns}, payload binary")
         .withColumn("page_id", F.col("page_id").try_cast("long"))
@@ -106,7 +108,7 @@ def _archive_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _chain_entries(files: DataFrame, candidates: DataFrame, most_splits: int) -> DataFrame:
-    """The ``file`` and ``offset`` at which the true chain enters each split that it touches.
+    """The ``file`` and ``offset`` at which the true chain enters a split, or comes to its end.
 
     A chain enters a split at byte 0 or at some candidate's exit, so only those offsets take part.
     Each step marks what the reached ones point to, and doubles the length of every pointer.

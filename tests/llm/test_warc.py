@@ -92,12 +92,13 @@ def test_a_payload_full_of_magic_is_passed_in_linear_time(spark, tmp_path):
     assert_rows(found.selectExpr("length(url)", "length(payload)"), [(100_000, len(block)), (4, 4)])
 
 
-def test_a_broken_chain_is_reported_where_it_ends(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [50, 120])
+def test_a_broken_chain_is_reported_once_where_it_ends(spark, tmp_path, split_bytes):
     whole, member = record("a"), gzip.compress(record("a"))
     (tmp_path / "cut.warc").write_bytes(whole + whole[:-5])
     (tmp_path / "cut.warc.gz").write_bytes(member + member[:-5])
     (tmp_path / "junk.warc").write_bytes(b"junk" + whole)
-    found = read_warc(spark, str(tmp_path), split_bytes=50).select("offset", "record_type")
+    found = read_warc(spark, str(tmp_path), split_bytes).select("offset", "record_type")
     ends = [(offset, "unreadable") for offset in (len(whole), len(member), 0)]
     assert_rows(found, [(0, "resource"), (0, "resource"), *ends])
 
