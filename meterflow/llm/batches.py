@@ -1,5 +1,6 @@
 """Running NumPy code on the Arrow batches of a task, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -21,6 +22,16 @@ def text_slices(texts: pa.Array) -> Iterator[Ragged]:
     return (rows.between(first, end) for first, end in portions(rows.offsets, SLICE_BYTES))
 
 
+def document_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
+    """The ``doc_id`` values and the ``text`` of a task's rows, slice by slice."""
+    for batch in batches:
+        doc_ids = batch["doc_id"]
+        for texts in text_slices(batch["text"]):
+            # A copy, because a view would keep the texts of its whole batch in memory.
+            yield pa.concat_arrays([doc_ids[: len(texts)]]), texts
+            doc_ids = doc_ids[len(texts) :]
+
+
 def over_texts(text: Column | str, kind: str, compute: Callable[[Ragged], pa.Array]) -> Column:
     """A column of type ``kind``; ``compute`` gives one value for each text of a slice."""
 
@@ -45,6 +56,8 @@ class PerWorker:
     def get(self) -> Any:
         state = self._state.value
         if "built" not in state:
+            # Free what this worker built for an earlier job before taking as much again.
+            gc.collect()
             state["built"] = self._build(state["model"])
         return state["built"]
 

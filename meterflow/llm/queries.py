@@ -12,14 +12,13 @@ from meterflow.llm.near_dedup import near_duplicate_groups
 from meterflow.llm.neighbours import nearest_neighbours
 from meterflow.llm.packing import cut_pieces, place_pieces
 from meterflow.llm.quality import assess_quality
-from meterflow.llm.sentence_pieces import decode_pieces, encode_pieces
+from meterflow.llm.sentence_pieces import encode_and_decode
 from meterflow.llm.tile_search import Similarity
 from meterflow.llm.token_counts import with_token_counts
 from meterflow.llm.token_store import read_token_store, write_token_store
 from meterflow.llm.tokenizing import tokenizer_file
 from meterflow.llm.warc_reader import read_warc, resolve_revisits
 from meterflow.llm.warc_writer import write_warc
-from meterflow.operators.columns import evaluate_once
 from meterflow.session import new_folder
 from meterflow.sources.tables import table_path
 
@@ -127,15 +126,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into sentence pieces and decode it again; give digests of both."""
-    model = tokenizer_file(PIECE_BPE)
-    ids = encode_pieces("text", model).alias("ids")
-    encoded = _documents(spark, data_dir).select("doc_id", ids)
+    coded = encode_and_decode(_documents(spark, data_dir), tokenizer_file(PIECE_BPE))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return evaluate_once(encoded, "ids").select(
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

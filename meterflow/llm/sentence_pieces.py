@@ -5,15 +5,17 @@ that leave text as it is apart from marking spaces, as most language models' do.
 """
 
 import re
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterflow.llm.batches import SLICE_BYTES, PerWorker, over_texts
+from meterflow.llm.batches import SLICE_BYTES, PerWorker, document_slices, over_texts
+from meterflow.llm.documents import whole_text
 from meterflow.llm.merging import MergeTable, merge_words
 from meterflow.llm.ragged import Ragged, offsets_of, portions
 from meterflow.llm.word_cache import WordCache, stay_whole
@@ -54,6 +56,26 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
+    """Each row's ``doc_id``, its ``ids``, and the text ``decoded`` from them, as a model sees it.
+
+    The values are those of the two column functions, for every row whatever its id. Chaining those
+    would take two Python workers per task, each holding a whole batch; this takes one, and hands
+    on slice by slice. Other columns are left behind.
+    """
+    model = Path(model_path).read_bytes()
+    encoder, decoder = PerWorker(PieceEncoder, model), PerWorker(PieceDecoder, model)
+
+    def there_and_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in document_slices(batches):
+            ids = encoder.get().encode(texts)
+            columns = [doc_ids, ids.to_lists(), decoder.get().decode(ids)]
+            yield pa.record_batch(columns, names=["doc_id", "ids", "decoded"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded string")
+
+
 def _byte_ids(model: SentencePieceProcessor) -> list[int]:
     ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
     if not all(model.is_byte(ids)):

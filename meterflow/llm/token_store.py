@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.files import resolve
-from meterflow.llm.batches import text_slices
+from meterflow.llm.batches import document_slices
 from meterflow.llm.documents import document_key, whole_text
 from meterflow.llm.output_files import start_folder, write_file
 from meterflow.llm.ragged import Ragged, portions
@@ -65,17 +65,13 @@ def write_token_store(
     folder = start_folder(docs.sparkSession, path)
     encoder = text_encoder(tokenizer_path)
 
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Documents]:
-        for batch in batches:
-            doc_ids = batch["doc_id"]
-            for texts in text_slices(batch["text"]):
-                # A copy, because a slice would keep the texts of its whole batch in memory.
-                own, doc_ids = pa.concat_arrays([doc_ids[: len(texts)]]), doc_ids[len(texts) :]
-                yield own, encoder.get().encode(texts).append(end_id)
-
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, documents in enumerate(_gather(tokenize(batches), file_tokens)):
+        tokenized = (
+            (doc_ids, encoder.get().encode(texts).append(end_id))
+            for doc_ids, texts in document_slices(batches)
+        )
+        for number, documents in enumerate(_gather(tokenized, file_tokens)):
             yield _write_file(folder, part, number, documents, block_tokens)
 
     # The input partition breaks ties, so that even a mass of equal rows spans several ranges.

@@ -15,7 +15,13 @@ from meterflow.llm import merging
 from meterflow.llm.merging import MergeTable, merge_words
 from meterflow.llm.queries import BYTE_BPE, PIECE_BPE, WORD_BPE
 from meterflow.llm.ragged import Ragged
-from meterflow.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from meterflow.llm.sentence_pieces import (
+    PieceDecoder,
+    PieceEncoder,
+    decode_pieces,
+    encode_and_decode,
+    encode_pieces,
+)
 from meterflow.llm.token_counts import ByteLevelMerger, with_token_counts
 from meterflow.llm.tokenizing import TextEncoder, tokenizer_file, works_word_by_word
 from meterflow.llm.word_cache import WordCache
@@ -133,11 +139,11 @@ def test_any_ids_decode_as_in_the_library(decoder, pieces, rows):
 def test_pieces_as_columns(spark, pieces):
     model, rows = tokenizer_file(PIECE_BPE), [*enumerate(ODD_TEXTS), (None, "x"), (None, "x")]
     docs = documents(spark, rows).withColumn("ids", encode_pieces("text", model))
-    expected = [(doc_id, pieces.encode(text or "")) for doc_id, text in rows]
-    assert_rows(
-        docs.select("doc_id", "ids", decode_pieces("ids", model)),
-        [(doc_id, ids, pieces.decode(ids)) for doc_id, ids in expected],
-    )
+    encodings = [(doc_id, pieces.encode(text or "")) for doc_id, text in rows]
+    expected = [(doc_id, ids, pieces.decode(ids)) for doc_id, ids in encodings]
+    assert_rows(docs.select("doc_id", "ids", decode_pieces("ids", model)), expected)
+    assert_rows(encode_and_decode(with_columns_named(docs, "ids", "decoded"), model), expected)
+    assert_rows(encode_and_decode(documents(spark, []), model), [])
     assert_rows(documents(spark, []).select(decode_pieces(encode_pieces("text", model), model)), [])
 
 
