@@ -30,7 +30,7 @@ from meterflow.operators.ranking import top_per_group
 from meterflow.session import carry_over, task_count
 
 # A block holds about this many nodes, or fewer if their sets are large.
-BLOCK_NODES = 512
+BLOCK_NODES = 256
 BLOCK_SHINGLES = 2**20
 
 CROWDED_BUCKET = 8
