@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.documents import ROW, disclose, enclose, whole_text
 from meterflow.llm.license_templates import RESERVED, standard_templates
 from meterflow.operators.joins import join_lookup
-from meterflow.session import carry_over
+from meterflow.session import carry_over, task_count
 
 MIN_SIMILARITY = 0.75
 UNRECOGNISED = "NOASSERTION"
@@ -94,23 +94,30 @@ def match_wordings(notices: DataFrame, templates: Templates, min_similarity: flo
     the template's length as a vector. What is broadcast grows with the templates alone.
     """
     weights = carry_over(_template_weights(notices.sparkSession, templates))
-    by_term = weights.groupBy("term", "idf").agg(
-        F.collect_list(F.struct("license", "template", "weight", "norm")).alias("postings")
-    )
+    vocabulary, postings = weights.select("term", "idf").distinct(), weights.drop("tf", "idf")
 
     # A term of no template gets the highest weight, so foreign wording lowers the similarity.
     weight = F.col("tf") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
+    spread = notices.repartition(task_count(notices.sparkSession), "notice")
+
+    def squares(values: Column) -> Column:
+        return F.sum(values**2).over(Window.partitionBy("notice"))
+
+    # No cosine exceeds the part of the vector's length that lies on known terms. That dismisses
+    # ordinary prose before its terms are multiplied out over the templates.
+    at_most = F.sqrt(squares(F.when(F.isnotnull("idf"), weight)) / squares(weight))
     terms = (
-        _term_frequencies(notices, ["notice"])
-        .join(F.broadcast(by_term), "term", "left")
-        .withColumn("own", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("notice"))))
+        _term_frequencies(spread, ["notice"])
+        .join(F.broadcast(vocabulary), "term", "left")
+        .withColumns({"own": weight / F.sqrt(squares(weight)), "at_most": at_most})
+        .where(F.round("at_most", 6) >= min_similarity)
     )
     similarity = F.col("similarity")
     # "All rights reserved" often stands above a licence, and yields to any.
     evidence = F.when(F.col("license") == RESERVED, 0.0).otherwise(similarity * F.col("norm"))
     match = F.struct(evidence.alias("evidence"), "license", "similarity")
     return (
-        terms.select("notice", "own", F.inline("postings"))
+        terms.join(F.broadcast(postings), "term")
         .groupBy("notice", "license", "template", "norm")
         .agg(F.round(F.sum(F.col("own") * F.col("weight")) / F.col("norm"), 6).alias("similarity"))
         .where(similarity >= min_similarity)
@@ -173,7 +180,7 @@ def _template_weights(spark: SparkSession, templates: Templates) -> DataFrame:
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(*keys)))
     return (
-        _term_frequencies(spark.createDataFrame(pa.Table.from_pylist(rows)), keys)
+        _term_frequencies(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1), keys)
         .withColumn("idf", _idf(licenses_with_term, len(templates)))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("norm", F.round(norm, 9))
@@ -189,9 +196,7 @@ def _term_frequencies(wordings: DataFrame, keys: Sequence[str]) -> DataFrame:
     words = F.col("words")
     following = F.slice(words, 2, F.size(words))
     pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-    split = wordings.repartition(*keys).select(
-        *keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words")
-    )
+    split = wordings.select(*keys, F.regexp_extract_all(plain, F.lit(_WORD), 0).alias("words"))
     return (
         split.select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
         .groupBy(*keys, "term")
