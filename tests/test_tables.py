@@ -16,6 +16,7 @@ from meterflow.sinks import merge_log
 from meterflow.sinks.merge_log import MergeLog
 from meterflow.sinks.partitioned_table import PartitionedTable
 from meterflow.sinks.split_log import SplitLog
+from meterflow.task_files import write_once
 from tests.builders import at, table, utc
 from tests.comparison import assert_rows, stored_rows
 
@@ -95,6 +96,18 @@ def test_a_batch_that_is_stopped_while_it_is_handed_out_arrives_once(spark, fold
     assert_rows(log.read(["1", "7"]), [(1, 1, batch_id) for batch_id in range(4)])
 
 
+def test_a_task_that_is_lost_or_repeated_leaves_one_whole_file_in_sight(tmp_path):
+    def lost():
+        yield b"half"
+        raise Stop
+
+    with suppress(Stop):
+        write_once(f"file:{tmp_path}", lost(), lambda: "data")
+    for _ in range(2):
+        assert write_once(f"file:{tmp_path}", [b"half", b"rest"], lambda: "data") == 8
+    assert [file.read_bytes() for file in tmp_path.glob("[!_]*")] == [b"halfrest"]
+
+
 def test_compaction_spares_the_newest_batch_and_dates_without_news(spark, folder):
     append_batches(messages(spark, -10, -0.1, 0, 4.9, 5, 10, 14.9), folder)
     compact(spark, folder, before=utc(at(5)))
