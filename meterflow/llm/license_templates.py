@@ -59,8 +59,8 @@ endorse or promote products derived from this software without specific prior wr
 BSD_2_CLAUSE = _BSD.format(endorsement="")
 BSD_3_CLAUSE = _BSD.format(endorsement=_NO_ENDORSEMENT)
 
-APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-this file except in compliance with the License. You may obtain a copy of the License at
+_APACHE = """{grant} under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
 
@@ -69,6 +69,13 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
+APACHE_NOTICE = _APACHE.format(grant="Licensed")
+APACHE_FOUNDATION_NOTICE = _APACHE.format(
+    grant="""Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding
+copyright ownership. The ASF licenses this file to you"""
+)
+
 MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License,
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -116,6 +123,7 @@ def standard_templates() -> dict[str, list[str]]:
         "BSD-3-Clause": [BSD_3_CLAUSE, *_referring_to("the BSD 3-Clause License")],
         "Apache-2.0": [
             APACHE_NOTICE,
+            APACHE_FOUNDATION_NOTICE,
             "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
             *_referring_to("the Apache License, Version 2.0"),
         ],

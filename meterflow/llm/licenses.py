@@ -45,7 +45,7 @@ def scan_licenses(
     ``license_path`` is the file whose wording decided, and ``similarity`` that wording's cosine.
     A licence file that matches no template is ``NOASSERTION``, and passes that on, since other
     terms than those further up apply. Where several wordings or licence files compete, the one
-    that matches the most wording wins, then the greatest name and path.
+    with the most evidence wins, then the greatest name and path.
 
     All four are null for a file without any licence. A null or empty text states nothing, and a
     null path inherits nothing. Empty and ``.`` steps in a path are ignored. Every row is returned,
@@ -90,8 +90,9 @@ def scan_licenses(
 def match_wordings(notices: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
     """The best template for each ``notice`` with its ``wording``, if it is similar enough.
 
-    Gives ``match``: the ``license``, the ``similarity``, and as ``evidence`` the similarity times
-    the template's length as a vector. What is broadcast grows with the templates alone.
+    Gives ``match``: the ``license``, the ``similarity``, and as ``evidence`` its margin over the
+    minimum times the template's length as a vector. So a disclaimer that many licences share
+    counts for less than an exact title. What is broadcast grows with the templates alone.
     """
     weights = carry_over(_template_weights(notices.sparkSession, templates))
     vocabulary, postings = weights.select("term", "idf").distinct(), weights.drop("tf", "idf")
@@ -114,8 +115,8 @@ def match_wordings(notices: DataFrame, templates: Templates, min_similarity: flo
     )
     similarity = F.col("similarity")
     # "All rights reserved" often stands above a licence, and yields to any.
-    evidence = F.when(F.col("license") == RESERVED, 0.0).otherwise(similarity * F.col("norm"))
-    match = F.struct(evidence.alias("evidence"), "license", "similarity")
+    margin = F.when(F.col("license") == RESERVED, -1.0).otherwise(similarity - min_similarity)
+    match = F.struct((margin * F.col("norm")).alias("evidence"), "license", "similarity")
     return (
         terms.join(F.broadcast(postings), "term")
         .groupBy("notice", "license", "template", "norm")

@@ -61,7 +61,9 @@ def test_notices_are_recognised_in_headers_and_anywhere_else(spark):
     texts = [(commented(text, "# ") + CODE, name) for name, text in fullest.items()]
     texts += [(f"// SPDX-License-Identifier: {name}\n{CODE}", name) for name in [*fullest][:-1]]
     renamed = BSD_3_CLAUSE.replace("the copyright holder", "Example Works")
+    shared_disclaimer = fullest["GPL-3.0"].partition("\n\n")[2]
     texts += [
+        (f"GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n{shared_disclaimer}", "GPL-2.0"),
         (f"/*\n{commented(renamed, ' * ')} */\n{CODE}", "BSD-3-Clause"),
         (f"{prose(1, 200_000)}\nLicensed under CC BY-NC 4.0.\n{prose(2)}", "CC-BY-NC-4.0"),
         ("Copyright 2020 Example Works. Licensed under the MIT license.", "MIT"),
