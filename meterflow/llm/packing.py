@@ -7,15 +7,18 @@ their rank among the pieces of their length.
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.documents import disclose, enclose
-from meterflow.llm.tokenizing import ID_BYTES, token_ids
+from meterflow.llm.batches import document_slices
+from meterflow.llm.documents import disclose, enclose, whole_text
+from meterflow.llm.ragged import Ragged, ranges
+from meterflow.llm.tokenizing import text_encoder
 from meterflow.operators.ordered import CHUNK, CHUNKS_PER_TASK, with_position
 from meterflow.session import carry_over, task_count
 
@@ -45,25 +48,27 @@ def cut_pieces(
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one piece, the end
     id. Rows with null or repeated ids are cut like any other; other columns are left behind.
     """
-    piece_bytes = F.lit(capacity * ID_BYTES)
-
-    def cut(ids: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.length(ids), piece_bytes)
-        return F.transform(firsts, lambda first: F.substring(ids, first, piece_bytes))
-
-    # As a lambda's argument the ids are read once; as a column they would be copied per piece.
-    pieces = F.flatten(F.transform(F.array(token_ids("text", tokenizer_path, end_id)), cut))
-    return (
-        docs.select("doc_id", pieces.alias("pieces"))
-        .select("doc_id", F.posexplode_outer("pieces").alias("piece", "ids"))
-        .select(
-            "doc_id",
-            "piece",
-            (F.col("piece").cast("long") * capacity).alias("start"),
-            (F.length("ids") / ID_BYTES).cast("long").alias("length"),
-            "ids",
-        )
-    )
+    encoder = text_encoder(tokenizer_path)
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in document_slices(batches):
+            ids = encoder.get().encode(texts).append(end_id)
+            counts = -(-ids.lengths // capacity)
+            owners, numbers = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
+            bounds = np.append(ids.offsets[owners] + numbers * capacity, len(ids.values))
+            pieces = Ragged(ids.values, bounds)
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.take(owners),
+                    "piece": numbers.astype(np.int32),
+                    "start": numbers * capacity,
+                    "length": pieces.lengths,
+                    "ids": pieces.to_binary(),
+                }
+            )
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

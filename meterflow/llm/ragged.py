@@ -15,7 +15,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, ..., start + length - 1``, one after another."""
     offsets = offsets_of(lengths)
     places = np.repeat(starts - offsets[:-1], lengths)

@@ -1,20 +1,19 @@
-"""Token ids by the ``tokenizers`` library, as a column."""
+"""Token ids by the ``tokenizers`` library, for whole texts inside tasks.
+
+No special tokens are added, and nothing is truncated or padded.
+"""
 
 import os
 from itertools import product
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
 from tokenizers import AddedToken, Tokenizer
 
-from meterflow.llm.batches import PerWorker, over_texts
+from meterflow.llm.batches import PerWorker
 from meterflow.llm.ragged import Ragged
 from meterflow.llm.word_cache import WordCache, cut_words, stay_whole
 
-ID_BYTES = 4
-
 # No word holds this string, because texts are always cut between its two characters.
 _SEPARATOR = "~\n"
 _WORDS_PER_CALL = 256
@@ -28,23 +27,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_ids(text: Column | str, tokenizer_path: str, end_id: int | None = None) -> Column:
-    """Each whole text's ids as little-endian unsigned 32-bit integers in one binary value.
-
-    No special tokens are added, apart from ``end_id`` if given, and nothing is truncated or
-    padded. A null or empty text has only the end id. The file is read where the job is started.
-    """
-    encoder = text_encoder(tokenizer_path)
-
-    def encode(texts: Ragged) -> pa.Array:
-        ids = encoder.get().encode(texts)
-        return (ids if end_id is None else ids.append(end_id)).to_binary()
-
-    return over_texts(text, "binary", encode)
-
-
 def text_encoder(tokenizer_path: str) -> PerWorker:
-    """A ``TextEncoder`` for use inside tasks."""
+    """A ``TextEncoder`` for use inside tasks. The file is read where the job is started."""
     return PerWorker(TextEncoder, Path(tokenizer_path).read_bytes())
 
 
