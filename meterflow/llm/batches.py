@@ -1,19 +1,38 @@
 """Running NumPy code on the Arrow batches of a task, in bounded memory."""
 
-import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterflow.llm.documents import whole_text
 from meterflow.llm.ragged import Ragged, portions
 
 # Working arrays are many times the size of their text, so a batch is handled in slices.
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * SLICE_BYTES
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session names a size.
+
+    By default a batch of texts can hold 64 MB. Both sides buffer it several times over, and a
+    worker does not give that memory back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def over_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large."""
+    _use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
 
 
 def text_slices(texts: pa.Array) -> Iterator[Ragged]:
@@ -38,6 +57,7 @@ def over_texts(text: Column | str, kind: str, compute: Callable[[Ragged], pa.Arr
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in text_slices(texts)])
 
+    _use_small_batches(SparkSession.active())
     by_slice.__name__ = compute.__name__
     return F.arrow_udf(by_slice, kind)(whole_text(text))
 
@@ -56,8 +76,6 @@ class PerWorker:
     def get(self) -> Any:
         state = self._state.value
         if "built" not in state:
-            # Free what this worker built for an earlier job before taking as much again.
-            gc.collect()
             state["built"] = self._build(state["model"])
         return state["built"]
 

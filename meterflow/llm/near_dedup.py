@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import over_texts
+from meterflow.llm.batches import over_batches, over_texts
 from meterflow.llm.documents import ROW, disclose, document_key, enclose, whole_text
 from meterflow.llm.ragged import Ragged
 from meterflow.llm.set_sketch import REGISTER, sketch
@@ -252,9 +252,9 @@ def _tiles(dealt: DataFrame, partner: Column) -> DataFrame:
 def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, search: TileSearch) -> DataFrame:
     """Confirmed links between the components of the tiles' members, enough to span them."""
     sketches = tiles.join(nodes.select("node", "key", "n_shingles", "registers"), "node")
-    suspects = carry_over(_by_tile(sketches).mapInArrow(search.screen, sketches.schema))
+    suspects = carry_over(over_batches(_by_tile(sketches), search.screen, sketches.schema))
     complete = _by_tile(_with_texts(suspects, texts))
-    return complete.mapInArrow(search.verify, "id long, other long")
+    return over_batches(complete, search.verify, "id long, other long")
 
 
 def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.batches import document_slices
+from meterflow.llm.batches import document_slices, over_batches
 from meterflow.llm.documents import disclose, enclose, whole_text
 from meterflow.llm.ragged import Ragged, ranges
 from meterflow.llm.tokenizing import text_encoder
@@ -68,7 +68,7 @@ def cut_pieces(
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return over_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

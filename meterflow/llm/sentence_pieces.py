@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterflow.llm.batches import SLICE_BYTES, PerWorker, document_slices, over_texts
+from meterflow.llm.batches import SLICE_BYTES, PerWorker, document_slices, over_batches, over_texts
 from meterflow.llm.documents import whole_text
 from meterflow.llm.merging import MergeTable, merge_words
 from meterflow.llm.ragged import Ragged, offsets_of, portions
@@ -73,7 +73,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
             yield pa.record_batch(columns, names=["doc_id", "ids", "decoded"])
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded string")
+    return over_batches(texts, there_and_back, "doc_id long, ids array<int>, decoded string")
 
 
 def _byte_ids(model: SentencePieceProcessor) -> list[int]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.files import resolve
-from meterflow.llm.batches import document_slices
+from meterflow.llm.batches import document_slices, over_batches
 from meterflow.llm.documents import document_key, whole_text
 from meterflow.llm.output_files import start_folder, write_file
 from meterflow.llm.ragged import Ragged, portions
@@ -75,7 +75,7 @@ def write_token_store(
             yield _write_file(folder, part, number, documents, block_tokens)
 
     # The input partition breaks ties, so that even a mass of equal rows spans several ranges.
-    blocks = carry_over(
+    ordered = (
         docs.select(
             document_key().alias("key"),
             F.spark_partition_id().alias("origin"),
@@ -83,8 +83,8 @@ def write_token_store(
         )
         .orderBy("key.unnamed", "key.doc_id", "key.content", "origin")
         .select(F.col("key.doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-        .mapInArrow(write, _BLOCK_SCHEMA)
     )
+    blocks = carry_over(over_batches(ordered, write, _BLOCK_SCHEMA))
     before = {"start": F.col("n_tokens")}
     by_part = blocks.withColumnRenamed("part", CHUNK)
     index = running(by_part, [], ["file", "offset"], F.sum, before, include_current=False)

@@ -16,7 +16,7 @@ from meterflow.llm.shingles import GOLDEN_GAMMA, mix
 _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * np.uint8(255)).view("<u8")
 _IDS_PER_WORD = 6
-_SLOTS_PER_WORD = 4
+_SLOTS_PER_WORD = 2
 
 # Bounds the working arrays, however long a text is.
 _BYTES_AT_ONCE = 2**21
@@ -55,7 +55,7 @@ class WordCache:
     """Turns texts into ids, calling ``encode_words`` only for words that it does not remember.
 
     Words are compared byte for byte, so the cache changes the time taken and never the result.
-    It holds ``capacity`` words (a power of two), at about 70 bytes each, and starts afresh when
+    It holds ``capacity`` words (a power of two), at 64 bytes each, and starts afresh when
     it is full. Words too long for a key are encoded once per slice of texts.
     """
 
