@@ -1,9 +1,10 @@
 """Groups of near-duplicate documents, by banded SetSketch registers.
 
 1. Every text is sketched, and documents with equal shingle sets become one node.
-2. Nodes that agree in a band of registers share a bucket.
+2. Nodes that agree in a band of registers share a bucket. A second and last pass over the corpus
+   sets the texts of these nodes aside.
 3. Buckets are searched in tiles of bounded size: the sketches dismiss most pairs by likelihood,
-   and only the nodes that remain have their texts fetched, to confirm links on the full sets.
+   and only the nodes that remain are sent their texts, to confirm links on the full sets.
 4. Linked nodes are joined into components.
 
 The search runs twice. The first, in linear time, lets each node of a crowded bucket meet only one
@@ -66,9 +67,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
         .count()
         .where(~F.col("leads") | (F.col("count") > 1))
-        .drop("count")
     )
-    judged = join_lookup(enclose(docs, key=document_key()), verdicts, ["key"], "left")
+    keyed = enclose(docs, key=document_key())
+    judged = join_lookup(keyed, verdicts.drop("count"), ["key"], "left", counts=verdicts)
     kept = judged.where(F.isnull("leads")).select(ROW)
     if not verdicts.where("leads").isEmpty():
         repeated = judged.where("leads").groupBy("key").agg(F.first(ROW).alias(ROW))
@@ -105,8 +106,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    components = _components(nodes, texts, similarity)
+    members = carry_over(_bucket_members(nodes, similarity))
+    texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), docs, sketched)
+    components = _components(members, nodes, texts, similarity)
 
     # A document that is alone leads itself, so only the others need an entry.
     grouped = carry_over(
@@ -121,14 +123,22 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of every ``node`` that shares a bucket."""
-    members = carry_over(_bucket_members(nodes, similarity))
+def _texts_of(nodes: DataFrame, docs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Store the ``text`` of each ``node``; no other goes further than the scan or one join."""
+    repeated_rows = carry_over(sketched.groupBy("key").count().where(F.col("count") > 1))
+    keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    wanted = carry_over(nodes.select("key", "node"))
+    texts = join_lookup(keyed, wanted, ["key"], counts=repeated_rows).select("node", "text")
+    return carry_over(texts if repeated_rows.isEmpty() else texts.dropDuplicates(["node"]))
+
 
+def _components(
+    members: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``component`` of every ``node`` that shares a bucket."""
     search = TileSearch(similarity, first_band_only=False)
     links = _links(_crowd_tiles(members), nodes, texts, search)
-    candidates = members.select("node").distinct()
-    joined = carry_over(with_component(candidates, links, "node", "component"))
+    joined = carry_over(with_component(texts.select("node"), links, "node", "component"))
 
     members = carry_over(members.join(joined, "node"))
     layouts = _layouts(members)
@@ -154,8 +164,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         F.xxhash64(band, F.substring("registers", band * width + 1, F.lit(width))).alias("bucket"),
         F.least(load, F.lit(1.0)).alias("load"),
     )
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return join_lookup(banded, carry_over(shared), ["bucket"])
+    shared = carry_over(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    return join_lookup(banded, shared.toDF("bucket", "size"), ["bucket"], counts=shared)
 
 
 def _crowd_tiles(members: DataFrame) -> DataFrame:
@@ -214,7 +224,7 @@ def _without_loners(
     crowd = marked.where(F.isnotnull("smallest_set")).select("node").distinct()
     shingle = F.explode(over_texts("text", "array<long>", list_shingles)).alias("shingle")
     private = (
-        _with_texts(carry_over(crowd.join(nodes.select("node", "key"), "node")), texts)
+        texts.join(crowd, "node")
         .select("node", shingle)
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
@@ -251,18 +261,12 @@ def _tiles(dealt: DataFrame, partner: Column) -> DataFrame:
 
 def _links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, search: TileSearch) -> DataFrame:
     """Confirmed links between the components of the tiles' members, enough to span them."""
-    sketches = tiles.join(nodes.select("node", "key", "n_shingles", "registers"), "node")
+    sketches = tiles.join(nodes.select("node", "n_shingles", "registers"), "node")
     suspects = carry_over(over_batches(_by_tile(sketches), search.screen, sketches.schema))
-    complete = _by_tile(_with_texts(suspects, texts))
+    complete = _by_tile(suspects.join(texts, "node"))
     return over_batches(complete, search.verify, "id long, other long")
 
 
-def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the text of each row's ``key``; no other text goes further than the scan or one join."""
-    wanted = carry_over(stored.select("key").distinct())
-    return stored.join(join_lookup(texts, wanted, ["key"]).dropDuplicates(["key"]), "key")
-
-
 def _by_tile(members: DataFrame) -> DataFrame:
     dealt = members.repartition(task_count(members.sparkSession), *TILE)
     return dealt.sortWithinPartitions(*TILE, "block")
