@@ -32,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     """
     repeats = carry_over(repeated_spans(docs, window))
     text, lines, spans = F.col(ROW)["text"], F.col("lines"), F.col("spans")
-    joined = join_lookup(enclose(docs, key=document_key()), repeats, ["key"], "left")
+    keyed = enclose(docs, key=document_key())
+    joined = join_lookup(keyed, repeats.drop("count"), ["key"], "left", counts=repeats)
     split = _with(joined, "lines", F.when(spans.isNotNull(), F.split(text, "\n")))
 
     # Spans count the lines that have a word; turn them into line numbers.
@@ -57,15 +58,23 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """The ``key`` of each document that has repeats, and the merged ``spans`` that they cover."""
+    """The ``key`` of each document that has repeats, and the merged ``spans`` that they cover.
+
+    ``count`` is the number of rows with that key. A document in several rows is listed even
+    without repeats, so that a join on the key knows its hot ones without a pass of its own.
+    """
+    occurrence = F.struct("key", "place", "n_windows")
     own_firsts = (
         _windows(docs, window)
         .groupBy("high", "low")
-        .agg(F.min(F.struct("key", "place", "n_windows")).alias("first"))
-        .select("first.*")
+        .agg(F.min(occurrence).alias("first"), F.count("*").alias("seen"))
+        .select("first.*", "seen")
         .groupBy("key", "n_windows")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .where(F.size("places") <= F.col("n_windows"))
+        .agg(
+            F.sort_array(F.collect_list("place")).alias("places"),
+            F.max(F.when(F.col("place") < 0, F.col("seen"))).alias("count"),
+        )
+        .where((F.size("places") <= F.col("n_windows")) | (F.col("count") > 1))
     )
 
     # The windows strictly between two first occurrences are repeats.
@@ -75,7 +84,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
         lambda before, after: F.when(after > before + 1, _span(before + 1, after + window - 2)),
     )
     covered = _with(own_firsts, "covered", F.array_compact(gaps))
-    return covered.select("key", _merge(F.col("covered")).alias("spans"))
+    return covered.select("key", "count", _merge(F.col("covered")).alias("spans"))
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:
@@ -95,8 +104,7 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
 
     return (
         evaluate_once(worded, "key", "lines")
-        .withColumn("n_windows", F.size(lines) - window + 1)
-        .where(F.col("n_windows") > 0)
+        .withColumn("n_windows", F.greatest(F.size(lines) - window + 1, F.lit(0)))
         .withColumn("place", F.explode(F.sequence(F.lit(-1), F.col("n_windows") - 1)))
         .select("key", "place", "n_windows", half(0).alias("high"), half(1).alias("low"))
     )
