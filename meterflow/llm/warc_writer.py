@@ -56,12 +56,12 @@ def write_warc(
     content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))
     page_id = F.col("page_id").cast("long").alias("page_id")
     keyed = pages.select(page_id, "url", payload.alias("payload"), content.alias("content"))
-    originals = carry_over(
+    copies = carry_over(
         keyed.groupBy("content")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-        .where(F.col("content").isNotNull() & (F.col("copies") > 1))
-        .drop("copies")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
     )
+    originals = copies.where(F.col("content").isNotNull()).drop("count")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(date, compress, *page) for page in _rows(batches))
@@ -71,7 +71,7 @@ def write_warc(
             yield pa.record_batch({"file": [name], "size": [size]})
 
     (
-        join_lookup(keyed, originals, ["content"], "left")
+        join_lookup(keyed, originals, ["content"], "left", counts=copies)
         .select("page_id", "url", "payload", "original")
         .mapInArrow(write, "file string, size long")
         .write.parquet(f"{path}/{MANIFEST}/files")
