@@ -124,6 +124,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.drop("record_id", "refers_to_record")
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+        CASE WHEN strlen(html) >= 1000
+            THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
+FROM payloads
+"""
+
+
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into sentence pieces and decode it again; give digests of both."""
     coded = encode_and_decode(_documents(spark, data_dir), tokenizer_file(PIECE_BPE))

@@ -79,6 +79,7 @@ def test_archived_pages(spark, data_dir):
         kind = ("revisit", latest[html]) if revisits else ("response", None)
         expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
     assert_rows(queries.archived_pages(spark, data_dir), expected)
+    assert_rows(run_sql(queries.ARCHIVED_PAGES_SQL, data_dir), expected)
 
 
 def test_sentence_piece_round_trip(spark, data_dir, texts):
