@@ -20,6 +20,9 @@ from meterflow.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+# Packing runs on executors whose heaps the earlier shuffles have filled, so workers have less room.
+CACHED_WORDS = 2**20
+
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that break a quality rule, and the documents that the rules reject."""
@@ -41,7 +44,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, with its ids, a place in a sequence of 4096 tokens."""
-    return place_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID))
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), END_ID, cached_words=CACHED_WORDS)
+    return place_pieces(pieces)
 
 
 STAGES = [

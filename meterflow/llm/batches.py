@@ -1,5 +1,7 @@
 """Running NumPy code on the Arrow batches of a task, in bounded memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -13,8 +15,8 @@ from meterflow.llm.documents import whole_text
 from meterflow.llm.ragged import Ragged, portions
 
 # Working arrays are many times the size of their text, so a batch is handled in slices.
-SLICE_BYTES = 2**20
-BATCH_BYTES = 4 * SLICE_BYTES
+SLICE_BYTES = 2**18
+BATCH_BYTES = 2**22
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,10 +31,23 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system, or a worker keeps its peak in later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def over_batches(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for rows that may be large."""
+
+    def whole_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        _release_memory()
+
     _use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+    whole_task.__name__ = compute.__name__
+    return rows.mapInArrow(whole_task, schema)
 
 
 def text_slices(texts: pa.Array) -> Iterator[Ragged]:
@@ -55,7 +70,9 @@ def over_texts(text: Column | str, kind: str, compute: Callable[[Ragged], pa.Arr
     """A column of type ``kind``; ``compute`` gives one value for each text of a slice."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        values = pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        _release_memory()
+        return values
 
     _use_small_batches(SparkSession.active())
     by_slice.__name__ = compute.__name__
@@ -76,6 +93,7 @@ class PerWorker:
     def get(self) -> Any:
         state = self._state.value
         if "built" not in state:
+            _release_memory()
             state["built"] = self._build(state["model"])
         return state["built"]
 

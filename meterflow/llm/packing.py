@@ -19,6 +19,7 @@ from meterflow.llm.batches import document_slices, over_batches
 from meterflow.llm.documents import disclose, enclose, whole_text
 from meterflow.llm.ragged import Ragged, ranges
 from meterflow.llm.tokenizing import text_encoder
+from meterflow.llm.word_cache import CACHED_WORDS
 from meterflow.operators.ordered import CHUNK, CHUNKS_PER_TASK, with_position
 from meterflow.session import carry_over, task_count
 
@@ -40,15 +41,20 @@ class Slots(NamedTuple):
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    cached_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """Tokenize documents, and cut only those longer than ``capacity`` into pieces of that length.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one piece, the end
     id. Rows with null or repeated ids are cut like any other; other columns are left behind.
+    Each worker remembers ``cached_words`` words, a power of two; fewer save memory and cost time.
     """
-    encoder = text_encoder(tokenizer_path)
+    encoder = text_encoder(tokenizer_path, cached_words)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in document_slices(batches):

@@ -4,6 +4,7 @@ No special tokens are added, and nothing is truncated or padded.
 """
 
 import os
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from meterflow.llm.batches import PerWorker
 from meterflow.llm.ragged import Ragged
-from meterflow.llm.word_cache import WordCache, cut_words, stay_whole
+from meterflow.llm.word_cache import CACHED_WORDS, WordCache, cut_words, stay_whole
 
 # No word holds this string, because texts are always cut between its two characters.
 _SEPARATOR = "~\n"
@@ -27,15 +28,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_encoder(tokenizer_path: str) -> PerWorker:
+def text_encoder(tokenizer_path: str, cached_words: int = CACHED_WORDS) -> PerWorker:
     """A ``TextEncoder`` for use inside tasks. The file is read where the job is started."""
-    return PerWorker(TextEncoder, Path(tokenizer_path).read_bytes())
+    build = partial(TextEncoder, cached_words=cached_words)
+    return PerWorker(build, Path(tokenizer_path).read_bytes())
 
 
 class TextEncoder:
     """Gives the library's ids for a slice of texts; word by word, if the tokenizer allows it."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, cached_words: int = CACHED_WORDS):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(definition)
@@ -44,7 +46,7 @@ class TextEncoder:
         self._cache = None
         if works_word_by_word(self._tokenizer):
             self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
-            self._cache = WordCache(self._encode_words)
+            self._cache = WordCache(self._encode_words, cached_words)
 
     def encode(self, texts: Ragged) -> Ragged:
         return self._cache.encode(texts) if self._cache else self._call(texts.to_strings())

@@ -12,6 +12,8 @@ import numpy as np
 from meterflow.llm.ragged import Ragged, portions
 from meterflow.llm.shingles import GOLDEN_GAMMA, mix
 
+CACHED_WORDS = 2**21
+
 # A key holds a word's bytes, then zeros, and its length in the last byte.
 _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES, k=-1, dtype=np.uint8) * np.uint8(255)).view("<u8")
@@ -59,7 +61,7 @@ class WordCache:
     it is full. Words too long for a key are encoded once per slice of texts.
     """
 
-    def __init__(self, encode_words: Callable[[Ragged], Ragged], capacity: int = 2**21):
+    def __init__(self, encode_words: Callable[[Ragged], Ragged], capacity: int = CACHED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
         self._clear()
