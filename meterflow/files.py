@@ -1,7 +1,7 @@
 """The few folder operations that jobs need, on any file system that Hadoop can reach.
 
-Nothing here deletes or overwrites. Like Spark's own streaming checkpoints, ``rename`` is
-atomic only where the file system makes it so, as HDFS does.
+Nothing here overwrites, and no path that a caller gives is ever deleted. Like Spark's own streaming
+checkpoints, ``rename`` is atomic only where the file system makes it so, as HDFS does.
 """
 
 import uuid
@@ -105,3 +105,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, hidden, path)
+
+
+class OwnFolders:
+    """Folders with fresh random names, which can be removed again since nobody else has them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def add(self, parent: str, purpose: str) -> str:
+        """Name a new folder inside ``parent``."""
+        path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self._paths.append(path)
+        return path
+
+    def remove(self) -> None:
+        while self._paths:
+            system, location = _locate(self._spark, self._paths.pop())
+            system.delete(location, True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.operators.joins import join_lookup
-from meterflow.session import carry_over, materialize
+from meterflow.session import carry_over, materialize, working_tables
 
 MAX_EDGES_IN_MEMORY = 500_000
 
@@ -21,7 +21,8 @@ def with_component(rows: DataFrame, edges: DataFrame, node: str, name: str) -> D
 
     Nodes get the same value exactly if a chain of edges connects them.
     """
-    labels = materialize(_label(edges, step=0).toDF(node, name))
+    with working_tables(rows.sparkSession):
+        labels = materialize(_label(edges, step=0).toDF(node, name))
     return join_lookup(rows, labels, [node], "left").withColumn(name, F.coalesce(name, node))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.session import carry_over, materialize, task_count
+from meterflow.session import carry_over, materialize, task_count, working_tables
 
 SALT = "_salt"
 MIN_ROWS_PER_SALT = 500_000
@@ -25,17 +25,12 @@ class Salts:
         # Equal numbers of different types hash differently, so other frames take on these types.
         typed_keys = [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
         self._key_hash = F.xxhash64(*typed_keys).alias("_key_hash")
-        self._hot_keys = None
-        if counts is None:
-            counts = carry_over(rows.groupBy(self._key_hash).count())
-        else:
-            counts = counts.select(self._key_hash, "count")
-        total, largest = counts.agg(F.sum("count"), F.max("count")).first()
-        rows_per_salt = max(MIN_ROWS_PER_SALT, (total or 0) / task_count(rows.sparkSession))
-        if (largest or 0) > rows_per_salt:
-            salts = F.ceil(F.max("count") / rows_per_salt).cast("int").alias("_salts")
-            hot = counts.where(F.col("count") > rows_per_salt)
-            self._hot_keys = materialize(hot.groupBy("_key_hash").agg(salts))
+        with working_tables(rows.sparkSession):
+            if counts is None:
+                counts = carry_over(rows.groupBy(self._key_hash).count())
+            else:
+                counts = counts.select(self._key_hash, "count")
+            self._hot_keys = _hot_keys(counts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
@@ -62,5 +57,16 @@ class Salts:
         )
 
 
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The ``_salts`` of each ``_key_hash`` that needs more than one; None if none does."""
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    rows_per_salt = max(MIN_ROWS_PER_SALT, (total or 0) / task_count(counts.sparkSession))
+    if (largest or 0) <= rows_per_salt:
+        return None
+    salts = F.ceil(F.max("count") / rows_per_salt).cast("int").alias("_salts")
+    hot = counts.where(F.col("count") > rows_per_salt)
+    return materialize(hot.groupBy("_key_hash").agg(salts))
+
+
 def _is_hashable(kind: str) -> bool:
     return "map<" not in kind and "variant" not in kind

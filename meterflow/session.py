@@ -6,10 +6,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.files import OwnFolders
+
 # Spark packs files into tasks as if opening one cost as much as reading 4 MB. Payloads take far
 # longer per byte, so by that default the largest of many topic files would share one task.
 PARSING_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
@@ -41,6 +45,7 @@ _LOCAL_SETTINGS = {
 }
 
 _SETTINGS_LOCK = threading.RLock()
+_WORKING_TABLES: ContextVar[OwnFolders | None] = ContextVar("working_tables", default=None)
 
 
 def build_session(
@@ -94,10 +99,33 @@ def carry_over(frame: DataFrame) -> DataFrame:
 
     A checkpoint would keep the plan's size estimate. Every join multiplies that estimate, so in a
     loop its digits soon number millions and planning stalls. A table has its true size.
+
+    The table lasts until the innermost ``working_tables`` block ends, or for good outside any.
     """
-    path = new_folder(frame.sparkSession, "pass")
+    return _store(frame, _WORKING_TABLES.get())
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``carry_over`` writes inside a block, once it ends or fails.
+
+    Frames that read them cannot be used afterwards. So the block gets a function ``keep``, which
+    stores a result for as long as a ``carry_over`` just outside the block would.
+    """
+    keep, own = partial(_store, owner=_WORKING_TABLES.get()), OwnFolders(spark)
+    token = _WORKING_TABLES.set(own)
+    try:
+        yield keep
+    finally:
+        _WORKING_TABLES.reset(token)
+        own.remove()
+
+
+def _store(frame: DataFrame, owner: OwnFolders | None) -> DataFrame:
+    spark = frame.sparkSession
+    path = owner.add(shared_folder(spark), "pass") if owner else new_folder(spark, "pass")
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -109,7 +137,8 @@ def task_count(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
     """Run independent Spark actions at the same time; wait for all, then raise any failure."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        outcomes = [pool.submit(copy_context().run, target) for target in targets]
     for outcome in outcomes:
         outcome.result()
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow import files
-from meterflow.session import PARSING_SETTINGS, cached, configured, task_count
+from meterflow.session import PARSING_SETTINGS, cached, configured, task_count, working_tables
 
 ROWS_PER_FILE = 250_000
 
@@ -66,7 +66,8 @@ class StreamJob(ABC):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.write_batch(batch, batch_id)
+        with working_tables(self.spark):
+            self.write_batch(batch, batch_id)
 
 
 class StatefulJob(StreamJob):
@@ -79,7 +80,7 @@ class StatefulJob(StreamJob):
         # a repeated batch has nothing left to write.
         with cached(batch):
             if rows := batch.count():
-                self.write_batch(batch.coalesce(math.ceil(rows / ROWS_PER_FILE)), batch_id)
+                super()._on_batch(batch.coalesce(math.ceil(rows / ROWS_PER_FILE)), batch_id)
 
 
 class BacklogFirstJob(StreamJob):

@@ -1,4 +1,5 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,14 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def tables_left(spark) -> Callable[[], int]:
+    """Counts the intermediate tables that the test has left in the shared folder."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("pass-*"))
+    return lambda: len(set(shared.glob("pass-*")) - earlier)
+
+
 @pytest.fixture
 def topics(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "topics", "topic_records")

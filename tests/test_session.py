@@ -14,7 +14,10 @@ from meterflow.session import (
     materialize,
     new_folder,
     shared_folder,
+    working_tables,
 )
+from meterflow.sinks.batch_log import BatchLog
+from meterflow.streaming.job import StreamJob
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -36,6 +39,45 @@ def test_size_estimates_do_not_pile_up_in_a_loop_of_joins(spark, capsys):
     assert set(re.findall(r"sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)) in ({"B"}, {"KiB"})
 
 
+def test_a_block_removes_its_own_working_tables_and_no_others(spark, tables_left):
+    earlier = carry_over(spark.range(5))
+    with working_tables(spark) as keep:
+        with working_tables(spark) as hand_out:
+            inner = hand_out(carry_over(earlier).where("id > 0"))
+            concurrently(spark, lambda: carry_over(inner))
+            assert tables_left() == 4
+        assert tables_left() == 2
+        result = keep(inner.where("id > 1"))
+    assert (tables_left(), earlier.count(), result.count()) == (2, 5, 3)
+
+
+def test_a_block_that_fails_leaves_no_working_tables(spark, tables_left):
+    with pytest.raises(ZeroDivisionError), working_tables(spark):
+        carry_over(spark.range(3)).count() / 0
+    assert tables_left() == 0
+    assert carry_over(spark.range(3)).count() == 3 and tables_left() == 1
+
+
+def test_working_tables_do_not_pile_up_over_the_batches_of_a_stream(
+    spark, folder, messages, tables_left
+):
+    log = BatchLog(spark, f"{folder}/lines", "line string")
+
+    class Copier(StreamJob):
+        def transform(self, stream):
+            return stream
+
+        def write_batch(self, batch, batch_id):
+            log.append(carry_over(batch), batch_id)
+
+        def result(self):
+            return log.read()
+
+    job = Copier(spark, folder).run(messages.add("one")).run(messages.add("two"))
+    assert sorted(map(tuple, job.result().collect())) == [("one", 0), ("two", 1)]
+    assert tables_left() == 0
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
