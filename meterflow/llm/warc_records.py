@@ -95,17 +95,21 @@ class Archive:
         return b""
 
     def _inflate(self, offset: int) -> tuple[bytes, int | None]:
-        """The gzip member at an offset and its end, if it holds exactly one record."""
-        inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], _FIRST_READ
+        """The gzip member at an offset and its end, if it holds exactly one record.
+
+        Any other member is given up as soon as that shows. It may be a compressed download inside
+        a payload, or a whole archive in one member, and far too large to hold.
+        """
+        inflater, content, size = zlib.decompressobj(_GZIP_WINDOW), bytearray(), _FIRST_READ
         try:
-            while not inflater.eof and (data := self._read(offset, size)):
-                parts.append(inflater.decompress(data))
+            while not inflater.eof and _may_go_on(content) and (data := self._read(offset, size)):
+                content += inflater.decompress(data)
                 offset, size = offset + len(data), min(4 * size, _READ_AHEAD)
         except zlib.error:
             return b"", None
-        data = b"".join(parts)
-        whole = inflater.eof and _is_one_record(data)
-        return data, offset - len(inflater.unused_data) if whole else None
+        if inflater.eof and _is_one_record(content):
+            return bytes(content), offset - len(inflater.unused_data)
+        return b"", None
 
     def _read(self, offset: int, length: int, ahead: bool = True) -> bytes:
         length = min(length, self.size - offset)
@@ -118,7 +122,18 @@ class Archive:
         return self._buffer[start : start + length]
 
 
-def _is_one_record(data: bytes) -> bool:
+def _declared_size(data: bytearray) -> int | None:
+    """The size of the record that ``data`` begins with, by its head; None without a whole head."""
     block_at = data.find(_BLANK_LINE) + len(_BLANK_LINE)
     length = data.startswith(PLAIN_MAGIC) and _CONTENT_LENGTH.search(data, 0, block_at)
-    return bool(length) and data[block_at + int(length[1]) :] == _BLANK_LINE
+    return block_at + int(length[1]) + len(_BLANK_LINE) if length else None
+
+
+def _may_go_on(data: bytearray) -> bool:
+    """Whether a member that begins like this can still turn out to be exactly one record."""
+    has_magic = PLAIN_MAGIC.startswith(data[: len(PLAIN_MAGIC)])
+    return has_magic and len(data) <= (_declared_size(data) or MAX_HEADER_BYTES)
+
+
+def _is_one_record(data: bytearray) -> bool:
+    return _declared_size(data) == len(data) and data.endswith(_BLANK_LINE)
