@@ -28,7 +28,7 @@ from meterflow.llm.tile_search import TILE, Similarity, TileSearch
 from meterflow.operators.components import with_component
 from meterflow.operators.joins import join_lookup
 from meterflow.operators.ranking import top_per_group
-from meterflow.session import carry_over, task_count
+from meterflow.session import carry_over, task_count, working_tables
 
 # A block holds about this many nodes, or fewer if their sets are large.
 BLOCK_NODES = 256
@@ -62,12 +62,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If the kept document's row is repeated, one of those rows stays.
     """
-    verdicts = carry_over(
-        _with_leaders(docs, similarity)
-        .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
-        .count()
-        .where(~F.col("leads") | (F.col("count") > 1))
-    )
+    with working_tables(docs.sparkSession) as keep:
+        verdicts = keep(
+            _with_leaders(docs, similarity)
+            .groupBy("key", (F.col("key") == F.col("leader")).alias("leads"))
+            .count()
+            .where(~F.col("leads") | (F.col("count") > 1))
+        )
     keyed = enclose(docs, key=document_key())
     judged = join_lookup(keyed, verdicts.drop("count"), ["key"], "left", counts=verdicts)
     kept = judged.where(F.isnull("leads")).select(ROW)
@@ -96,6 +97,15 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the least key of its component as ``leader``."""
     sketched = docs.select(document_key().alias("key"), sketch_text("text", similarity).alias("of"))
     sketched = carry_over(sketched.select("key", "of.*"))
+    with working_tables(docs.sparkSession) as keep:
+        by_digest = keep(_leaders_by_digest(docs, sketched, similarity))
+    return join_lookup(sketched.drop("registers"), by_digest, ["digest"], "left").select(
+        "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
+    )
+
+
+def _leaders_by_digest(docs: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``leader`` for the ``digest`` of every set that is linked or held by several rows."""
     nodes = carry_over(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("digest", "n_shingles")
@@ -117,10 +127,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .select("digest", "key", F.coalesce("component", "node").alias("component"))
     )
     leaders = carry_over(grouped.groupBy("component").agg(F.min("key").alias("leader")))
-    by_digest = carry_over(join_lookup(grouped, leaders, ["component"]).select("digest", "leader"))
-    return join_lookup(sketched.drop("registers"), by_digest, ["digest"], "left").select(
-        "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
-    )
+    return join_lookup(grouped, leaders, ["component"]).select("digest", "leader")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame, sketched: DataFrame) -> DataFrame:

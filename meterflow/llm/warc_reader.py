@@ -21,7 +21,7 @@ from meterflow.files import exists, resolve
 from meterflow.llm.warc_records import Archive
 from meterflow.llm.warc_writer import MANIFEST, PAGE_ID_HEADER
 from meterflow.operators.joins import join_lookup
-from meterflow.session import carry_over
+from meterflow.session import carry_over, working_tables
 from meterflow.task_files import open_file
 
 SPLIT_BYTES = 2**22
@@ -54,13 +54,13 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes)))
     splits = files.select("file", starts.alias("start"))
     splits = splits.withColumn("end", F.col("start") + split_bytes)
-    candidates = carry_over(
-        splits.repartition(tasks, "file", "start").mapInArrow(
-            _scan_splits, "file string, offset long, successor long, exit long"
-        )
+    candidates = splits.repartition(tasks, "file", "start").mapInArrow(
+        _scan_splits, "file string, offset long, successor long, exit long"
     )
+    most_splits = math.ceil((largest or 0) / split_bytes)
+    with working_tables(spark) as keep:
+        entries = keep(_chain_entries(files, carry_over(candidates), most_splits))
 
-    entries = _chain_entries(files, candidates, math.ceil((largest or 0) / split_bytes))
     split_end = F.col("offset") - F.col("offset") % split_bytes + split_bytes
     header_columns = ", ".join(f"{name} string" for name in _TEXT_HEADERS)
     return (
