@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables.
 All but the last give the columns of ``documents``, with ``n_chars`` following the text. Every
-stage's result is stored in the shared folder, so a lost executor costs only its running tasks.
+stage's result is stored in the shared folder, so a lost executor costs only its running tasks. It
+is removed once the next stage's result is stored, and only the last one remains.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from meterflow.llm.near_dedup import drop_near_duplicates
 from meterflow.llm.packing import cut_pieces, place_pieces
 from meterflow.llm.quality import assess_quality
 from meterflow.llm.tokenizing import tokenizer_file
-from meterflow.session import carry_over
+from meterflow.session import working_tables
 from meterflow.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -58,10 +59,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and give the placed pieces."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = carry_over(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store what the last of some stages gives; its stored input is one of its working tables."""
+    if not stages:
+        return spark.read.parquet(table_path(sf_dir, "documents"))
+    *earlier, (_, stage) = stages
+    with working_tables(spark) as keep:
+        return keep(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir))
 
 
 def _editable(docs: DataFrame) -> DataFrame:
