@@ -38,6 +38,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert_rows(pieces.groupBy("doc_id").agg(F.sum("length")), zip(distinct, lengths))
 
 
+def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, tables_left):
+    rows = [(1, prose(1)), (2, f"Well, {prose(1)}"), (3, prose(2)), (4, "Too short.")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert tables_left() == 1
+    assert_rows(pieces.select("doc_id", "sequence_id"), [(1, 0), (3, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/documents.parquet"), rows)
+
+
 def test_a_corpus_of_rejects_gives_no_pieces(spark, tmp_path):
     documents(spark, [(1, None), (2, ""), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
