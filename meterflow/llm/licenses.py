@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.llm.documents import ROW, disclose, enclose, whole_text
 from meterflow.llm.license_templates import RESERVED, standard_templates
 from meterflow.operators.joins import join_lookup
-from meterflow.session import carry_over, task_count
+from meterflow.session import carry_over, task_count, working_tables
 
 MIN_SIMILARITY = 0.75
 UNRECOGNISED = "NOASSERTION"
@@ -51,7 +51,23 @@ def scan_licenses(
     null path inherits nothing. Empty and ``.`` steps in a path are ignored. Every row is returned,
     repeated or not, with its other columns but without ``text``, which is never shuffled.
     """
-    templates = templates or standard_templates()
+    with working_tables(files.sparkSession) as keep:
+        found = keep(_own_licenses(files, templates or standard_templates(), min_similarity))
+        nearest = keep(_nearest_license_files(found))
+
+    resolved = join_lookup(found, nearest, ["directory"], "left")
+    decisive = F.coalesce("own", "inherited")
+    basis = (
+        F.when(F.col("is_license_file"), "license_file")
+        .when(F.col("own").isNotNull(), "notice")
+        .when(F.col("inherited").isNotNull(), "inherited")
+    )
+    results = {name: decisive[name] for name in ("license", "similarity", "license_path")}
+    return disclose(resolved, {**results, "basis": basis})
+
+
+def _own_licenses(files: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
+    """Each file with its ``directory``, and as ``own`` the licence that its own wording gives."""
     listed = carry_over(_list_files(files))
     notices = listed.select("file", F.explode("notices").alias("wording"))
     notices = notices.withColumn("notice", F.unhex(F.sha2("wording", 256)))
@@ -70,22 +86,12 @@ def scan_licenses(
         F.col("match.similarity").alias("similarity"),
         F.col(ROW)["path"].alias("license_path"),
     )
-    found = carry_over(
+    return (
         join_lookup(listed.drop("notices"), carry_over(own), ["file"], "left")
         .withColumn("own", F.when(is_license_file | F.col("match").isNotNull(), finding))
         .drop("file", "match")
     )
 
-    resolved = join_lookup(found, _nearest_license_files(found), ["directory"], "left")
-    decisive = F.coalesce("own", "inherited")
-    basis = (
-        F.when(is_license_file, "license_file")
-        .when(F.col("own").isNotNull(), "notice")
-        .when(F.col("inherited").isNotNull(), "inherited")
-    )
-    results = {name: decisive[name] for name in ("license", "similarity", "license_path")}
-    return disclose(resolved, {**results, "basis": basis})
-
 
 def match_wordings(notices: DataFrame, templates: Templates, min_similarity: float) -> DataFrame:
     """The best template for each ``notice`` with its ``wording``, if it is similar enough.
@@ -168,7 +174,7 @@ def _nearest_license_files(found: DataFrame) -> DataFrame:
         .withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     )
     reached = join_lookup(ancestors, declared, ["ancestor"]).groupBy("directory")
-    return carry_over(reached.agg(F.max_by("inherited", "depth").alias("inherited")))
+    return reached.agg(F.max_by("inherited", "depth").alias("inherited"))
 
 
 def _template_weights(spark: SparkSession, templates: Templates) -> DataFrame:
