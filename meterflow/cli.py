@@ -19,7 +19,7 @@ from meterflow.jobs.publish import publish
 from meterflow.models.day_features import DAY_KEY, day_features
 from meterflow.models.faults import score_faults, train_fault_model
 from meterflow.plans.catalog import named_queries
-from meterflow.session import build_session, materialize
+from meterflow.session import build_session, materialize, working_tables
 from meterflow.sinks import receivers
 from meterflow.sinks.mailbox import Mailbox
 from meterflow.sources.feed import parse_lines
@@ -92,7 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(
         f"meterflow {arguments.command}", arguments.master
     )
-    arguments.run(spark, arguments)
+    with working_tables(spark):
+        arguments.run(spark, arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
