@@ -11,7 +11,7 @@ from meterflow.operators.medians import counted_medians, value_counts
 from meterflow.operators.ordered import CHUNK, chunk_with_lookback
 from meterflow.operators.runs import find_runs, same
 from meterflow.session import carry_over
-from meterflow.sources.readings import attributed, corrected
+from meterflow.sources.readings import PERIOD, attributed, corrected_by_period
 
 
 def rolling_baseline_spikes(
@@ -100,8 +100,9 @@ def level_shifts(readings: DataFrame, min_days: int = 3) -> DataFrame:
 
 def stuck_meters(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Stretches in which a meter reported exactly the same value again and again."""
-    spans = corrected(readings).select(
+    spans = corrected_by_period(readings).select(
         "meter_id",
+        PERIOD,
         F.col("event_time").alias("first_time"),
         F.col("event_time").alias("last_time"),
         F.lit(1).alias("n_readings"),
@@ -112,4 +113,4 @@ def stuck_meters(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         F.max("consumption_kwh").alias("consumption_kwh"),
     ]
     long_enough = F.col("n_readings") >= min_readings
-    return find_runs(spans, ["meter_id"], same("consumption_kwh"), totals, keep=long_enough)
+    return find_runs(spans, ["meter_id"], same("consumption_kwh"), totals, long_enough, PERIOD)

@@ -52,17 +52,20 @@ def find_runs(
     continues: Continues,
     totals: Sequence[Column],
     keep: Column | None = None,
+    period: str | None = None,
 ) -> DataFrame:
     """Merge spans, each within one UTC day, into runs of any length; return those to ``keep``.
 
     Runs are first found day by day. Only a day's first and last run can reach into another day,
     so at most two rows per day are ordered for a key as a whole.
+
+    Spans that are already partitioned by their keys and a ``period`` column, which never decreases
+    with time, stay where they are: that column then takes the place of the day.
     """
     keep = F.lit(True) if keep is None else keep
     daily_keys = [*keys, "_day"]
-    daily = merge_spans(
-        spans.withColumn("_day", period_index("first_time", DAY)), daily_keys, continues, totals
-    )
+    day = F.col(period) if period else period_index("first_time", DAY)
+    daily = merge_spans(spans.withColumn("_day", day), daily_keys, continues, totals)
 
     in_day = Window.partitionBy(*daily_keys).orderBy("first_time")
     enclosed = F.lag("_day").over(in_day).isNotNull() & F.lead("_day").over(in_day).isNotNull()

@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder where jobs keep intermediate results."""
 
+import math
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,9 @@ from meterflow.files import OwnFolders
 # longer per byte, so by that default the largest of many topic files would share one task.
 PARSING_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
+# How many narrow rows one task should sort or group at a time.
+ROWS_PER_TASK = 400_000
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -134,6 +138,11 @@ def task_count(spark: SparkSession) -> int:
     return int(partitions or spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share some rows, so that more rows make more tasks, not larger ones."""
+    return max(task_count(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], None]) -> None:
     """Run independent Spark actions at the same time; wait for all, then raise any failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.numbers import is_finite
+from meterflow.functions.times import DAY, HOUR, period_start
+from meterflow.operators.joins import join_lookup
+from meterflow.session import materialize, tasks_for
 from meterflow.sources.tables import read_table
 
 # Models learn only from readings in this range; outside it lie error codes such as 9999.99.
 PLAUSIBLE_KWH = (0.0, 100.0)
 
+# A meter id with more readings is busy, such as the default that many devices share.
+BUSY_METER_READINGS = 200_000
+
+PERIOD = "period"
+
 FLAT_SCHEMA = (
     "meter_id bigint, event_time timestamp, consumption_kwh double, lat double, lon double,"
     " city string, received_at timestamp"
@@ -45,10 +53,34 @@ def corrected(readings: DataFrame, *columns: str) -> DataFrame:
     The last one received wins; ties go to the greatest consumption and then to the greatest of
     ``columns``, which are kept beside it.
     """
-    winner = F.max(F.struct("received_at", "consumption_kwh", *columns))
-    return (
-        attributed(readings)
-        .groupBy("meter_id", "event_time")
-        .agg(winner.alias("winner"))
-        .select("meter_id", "event_time", "winner.*")
-    )
+    return corrected_by_period(readings, *columns).drop(PERIOD)
+
+
+def corrected_by_period(readings: DataFrame, *columns: str) -> DataFrame:
+    """The ``corrected`` readings, partitioned by meter and ``period`` into tasks of limited size.
+
+    A period, given by its start, is a UTC day, or an hour for a busy meter. Groups and windows
+    within a meter's period need no further shuffle. The meter ids are counted first.
+    """
+    values = ["received_at", "consumption_kwh", *columns]
+
+    def in_periods(rows: DataFrame, seconds: int) -> DataFrame:
+        period = period_start("event_time", seconds).alias(PERIOD)
+        return rows.select("meter_id", period, "event_time", *values)
+
+    def winners(rows: DataFrame) -> DataFrame:
+        key = ["meter_id", PERIOD, "event_time"]
+        winner = F.max(F.struct(*values)).alias("winner")
+        return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
+
+    counts = readings.where(F.isnotnull("meter_id")).groupBy("meter_id").count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first()
+    rows = in_periods(attributed(readings), DAY)
+    if (largest or 0) > BUSY_METER_READINGS:
+        busy = materialize(counts.where(F.col("count") > BUSY_METER_READINGS))
+        marked = join_lookup(rows, busy.toDF("meter_id", "_busy"), ["meter_id"], "left")
+        # A busy meter can have any number of readings of one time, so they are thinned out first.
+        thinned = winners(in_periods(marked.where(F.isnotnull("_busy")), HOUR))
+        rows = marked.where(F.isnull("_busy")).drop("_busy").unionByName(thinned)
+    tasks = tasks_for(readings.sparkSession, total or 0)
+    return winners(rows.repartition(tasks, "meter_id", PERIOD))

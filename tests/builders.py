@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,12 @@ def readings(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return flatten_location(table(spark, "meter_readings", rows))
 
 
+def hourly_readings(spark: SparkSession, n_meters: int, n_hours: int) -> DataFrame:
+    """A reading for each meter and hour from ``START``, with a value that changes every hour."""
+    hours = readings(spark, [reading(at(hours=hour), hour / 4) for hour in range(n_hours)])
+    return hours.withColumn("meter_id", F.explode(F.expr(f"sequence(1L, {n_meters}L)")))
+
+
 def feed(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
     """Parsed feed messages, numbered from 1."""
     messages = [message(text, number) for number, text in enumerate(lines, start=1)]

@@ -1,8 +1,10 @@
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from meterflow.session import build_session
 from tests.builders import Inbox
@@ -51,6 +53,20 @@ def tables_left(spark) -> Callable[[], int]:
     return lambda: len(set(shared.glob("pass-*")) - earlier)
 
 
+@pytest.fixture
+def shuffled_rows(capsys) -> Callable[[DataFrame], float]:
+    """Runs a frame and adds up the rows of its shuffles, as its final plan shows them."""
+
+    def run(frame: DataFrame) -> float:
+        frame.collect()
+        frame.explain("formatted")
+        counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+        assert counts
+        return sum(map(float, counts))
+
+    return run
+
+
 @pytest.fixture
 def topics(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "topics", "topic_records")
