@@ -19,7 +19,7 @@ from meterflow.operators.medians import counted_medians
 from meterflow.operators.ranking import top_per_group
 from meterflow.session import carry_over
 from meterflow.sources.payloads import parse_payloads
-from meterflow.sources.readings import attributed, corrected
+from meterflow.sources.readings import PERIOD, attributed, corrected, corrected_by_period
 
 # The levels of the consumption rollup and the columns that each one groups by.
 ROLLUP_LEVELS = {
@@ -51,28 +51,38 @@ def meter_daily_usage(readings: DataFrame) -> DataFrame:
 
 
 def rollup(readings: DataFrame) -> DataFrame:
-    """Totals and exact meter counts at every level, from a city's hour to the whole network."""
+    """Totals and exact meter counts at every level, from a city's hour to the whole network.
+
+    A meter's hour lies in one task, so the meters of a city's hour are counted where they are.
+    Only the coarser levels shuffle meter ids, with a row per day instead of one per reading.
+    """
     dimensions = ROLLUP_LEVELS["city_hour"]
+    columns = [*dimensions, "meter_id"]
+    sets = {
+        name: [*by] if by == dimensions else [*by, "meter_id"] for name, by in ROLLUP_LEVELS.items()
+    }
 
-    def grouping_id(columns: tuple[str, ...]) -> int:
-        return int("".join("0" if name in columns else "1" for name in dimensions), 2)
+    def grouping_id(by: list[str]) -> int:
+        return int("".join("0" if name in by else "1" for name in columns), 2)
 
     level = F.coalesce(
-        *(F.when(F.grouping_id() == grouping_id(by), name) for name, by in ROLLUP_LEVELS.items())
+        *(F.when(F.grouping_id() == grouping_id(by), name) for name, by in sets.items())
     )
-    totals = {
-        "n_readings": F.count("*"),
-        "n_meters": F.count_distinct("meter_id"),
-        "total_kwh": F.sum("consumption_kwh"),
-        "avg_consumption": F.avg("consumption_kwh"),
-    }
-    return (
-        corrected(readings, "city")
+    n_meters = F.when(F.grouping("meter_id") == 1, F.count("*")).otherwise(1)
+    n_readings, total_kwh = (F.sum(name).alias(name) for name in ("n_readings", "total_kwh"))
+    meter_hours = (
+        corrected_by_period(readings, "city")
         .withColumn("reading_date", utc_date("event_time"))
         .withColumn("hour_of_day", hour_of_day("event_time"))
-        .groupingSets([list(by) for by in ROLLUP_LEVELS.values()], *dimensions)
-        .agg(level.alias("level"), *(total.alias(name) for name, total in totals.items()))
-        .select("level", *dimensions, *totals)
+        .groupBy(*columns, PERIOD)
+        .agg(F.count("*").alias("n_readings"), F.sum("consumption_kwh").alias("total_kwh"))
+    )
+    return (
+        meter_hours.groupingSets(list(sets.values()), *columns)
+        .agg(level.alias("level"), n_readings, n_meters.alias("n_meters"), total_kwh)
+        .groupBy("level", *dimensions)
+        .agg(n_readings, F.sum("n_meters").alias("n_meters"), total_kwh)
+        .withColumn("avg_consumption", F.col("total_kwh") / F.col("n_readings"))
     )
 
 
