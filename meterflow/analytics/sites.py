@@ -4,7 +4,7 @@ A site is a largest set of one id's readings that chains of short steps connect.
 summed up by position first, so a device that reports from one spot is one point of the search.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.geo import is_usable_position
@@ -27,7 +27,7 @@ class Sites:
         self._readings = readings
         kwh = finite("consumption_kwh")
         points = carry_over(
-            readings.where(F.isnotnull("meter_id") & is_usable_position())
+            readings.where(_has_site())
             .groupBy(*_POINT)
             .agg(
                 F.count("*").alias("n_readings"),
@@ -69,7 +69,24 @@ class Sites:
         )
 
     def readings(self) -> DataFrame:
-        """Every reading with its ``site_no``, which is null if it is in no site."""
-        numbered = join_lookup(self._points, self._sites.select("cluster", "site_no"), ["cluster"])
+        """Every reading with its ``site_no``, which is null if it is in no site.
+
+        Only the readings of ids with several sites are looked up by position, among the positions
+        beyond an id's first site. The others stay where they are.
+        """
+        further = self._sites.where(F.col("site_no") > 1)
+        numbered = join_lookup(self._points, further.select("cluster", "site_no"), ["cluster"])
         numbers = carry_over(numbered.select(*_POINT, "site_no"))
-        return join_lookup(self._readings, numbers, _POINT, "left")
+
+        ids = further.where(F.col("site_no") == 2).select("meter_id", F.lit(True).alias("_shared"))
+        marked = join_lookup(self._readings, ids, ["meter_id"], "left")
+        shared = join_lookup(marked.where(F.isnotnull("_shared")), numbers, _POINT, "left")
+        return (
+            shared.unionByName(marked.where(F.isnull("_shared")), allowMissingColumns=True)
+            .withColumn("site_no", F.when(_has_site(), F.coalesce("site_no", F.lit(1))))
+            .drop("_shared")
+        )
+
+
+def _has_site() -> Column:
+    return F.isnotnull("meter_id") & is_usable_position()

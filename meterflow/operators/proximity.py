@@ -40,6 +40,25 @@ def neighbour_totals(points: DataFrame, rule: Nearby, weight: str) -> DataFrame:
 def with_cluster(points: DataFrame, rule: Nearby) -> DataFrame:
     """Add ``cluster``, which two points share exactly if a chain of links connects them.
 
+    Points that agree in the rule's ``within`` columns are one cluster, without any search, if their
+    bounding box shows that all of them are linked.
+    """
+    if not rule.within:
+        return _searched_clusters(points, rule)
+    boxes = (
+        _located(points, rule)
+        .groupBy(*rule.within)
+        .agg(F.min("id").alias("cluster"), *_bounds(list(rule.coordinates())))
+    )
+    tight = carry_over(boxes.where(rule.is_tight()).select(*rule.within, "cluster"))
+    marked = join_lookup(points, tight, rule.within, "left")
+    scattered = carry_over(marked.where(F.isnull("cluster")).drop("cluster"))
+    return marked.where(F.isnotnull("cluster")).unionByName(_searched_clusters(scattered, rule))
+
+
+def _searched_clusters(points: DataFrame, rule: Nearby) -> DataFrame:
+    """Add ``cluster`` by searching for links.
+
     Where points are crowded, nearly all links are redundant. Points are then first joined into
     parts by links that need no search. A point searches only for parts larger than its own, so
     the largest part around, which holds most of a crowd, does not search at all.
@@ -137,7 +156,14 @@ def _groups(filed: DataFrame, coordinates: Sequence[str]) -> DataFrame:
             F.min("label").alias("least_label"),
             F.count("*").alias("n_points"),
             F.sum("weight").alias("total"),
-            *(F.min(name).alias(f"min_{name}") for name in coordinates),
-            *(F.max(name).alias(f"max_{name}") for name in coordinates),
+            *_bounds(coordinates),
         )
     )
+
+
+def _bounds(coordinates: Sequence[str]) -> list[Column]:
+    """The aggregates that give a group's bounding box, under the names that rules expect."""
+    return [
+        *(F.min(name).alias(f"min_{name}") for name in coordinates),
+        *(F.max(name).alias(f"max_{name}") for name in coordinates),
+    ]
