@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.defaults import TOPIC_PREFIX
 from meterflow.functions.names import has_legal_topic
 from meterflow.jobs.publish import read_published, route, send_to_broker
+from meterflow.session import ROWS_PER_TASK, tasks_for
 from meterflow.sinks.batch_log import BatchLog
 from meterflow.sinks.split_log import SplitLog
 from meterflow.sources.payloads import encode_readings
@@ -45,7 +46,7 @@ class Publisher(StreamJob):
         if self.destination.startswith(KAFKA_SCHEME):
             send_to_broker(batch, self.destination, self.prefix)
         else:
-            self.topics.append(encode_readings(route(batch, self.prefix)), batch_id)
+            self.topics.append(encode_readings(self._by_topic(batch)), batch_id)
         self.set_aside.append(batch.where(~has_legal_topic(prefix=self.prefix)), batch_id)
 
     def last_batch_id(self) -> int:
@@ -57,3 +58,14 @@ class Publisher(StreamJob):
         messages = read_published(self.spark, self.destination)
         own = messages.where(folder_value("writer") == F.lit(self.name))
         return own.withColumn("batch_id", folder_value("batch_id").cast("long"))
+
+    def _by_topic(self, batch: DataFrame) -> DataFrame:
+        """Route readings and sort them for the writer, before they grow into messages.
+
+        A large batch, such as a backlog, is first cut into even ranges, which divide a busy topic.
+        """
+        order = ["topic", "received_at", "meter_id", "event_time"]
+        routed, n_rows = route(batch, self.prefix), batch.count()
+        if n_rows > ROWS_PER_TASK:
+            routed = routed.repartitionByRange(tasks_for(self.spark, n_rows), *order)
+        return routed.sortWithinPartitions(*order)

@@ -17,6 +17,9 @@ from meterflow.streaming.job import StreamJob
 
 DELIVERY_SECONDS = 20 * MINUTE
 
+# With a file open for each delivery, a task need not sort its rows unless it meets more than this.
+_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def arrival_period(seconds: int = DELIVERY_SECONDS) -> Column:
     """Deliveries of topic records: the period of the broker's clock in which each was appended."""
@@ -37,7 +40,9 @@ class Deliveries:
         self.schema = rows.schema
         folder = new_folder(self.spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        with configured(self.spark, _SIDE_BY_SIDE):
+            numbered = rows.withColumn("delivery", delivery)
+            numbered.write.partitionBy("delivery").parquet(self._waiting)
         files.make_folder(self.spark, self._inbox)
         written = files.partition_values(self.spark, self._waiting, "delivery")
         self.numbers = sorted(map(int, written))
