@@ -1,6 +1,7 @@
 """A Parquet table that grows by numbered batches, each written exactly once."""
 
 from bisect import bisect_left
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -22,12 +23,18 @@ class BatchLog:
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the schema's columns of ``rows``, unless this batch is already there."""
+    def append(
+        self, rows: DataFrame, batch_id: int, before_commit: Callable[[], None] = lambda: None
+    ) -> None:
+        """Store the schema's columns of ``rows``, unless this batch is already there.
+
+        ``before_commit`` runs once the rows are written. The batch appears only if it succeeds.
+        """
         if self.has(batch_id):
             return
         with staged_folder(self.spark, self.path, f"batch_id={batch_id}") as folder:
             rows.select(*self.schema.names).write.parquet(folder, partitionBy=self.split_by)
+            before_commit()
 
     def has(self, batch_id: int) -> bool:
         return files.exists(self.spark, f"{self.path}/batch_id={batch_id}")

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.defaults import TOPIC_PREFIX
@@ -40,14 +40,14 @@ class Publisher(StreamJob):
         return stream.select(*self.set_aside.schema.names)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Setting aside comes last, so a batch that is there has been published.
-        if self.set_aside.has(batch_id):
-            return
-        if self.destination.startswith(KAFKA_SCHEME):
-            send_to_broker(batch, self.destination, self.prefix)
-        else:
-            self.topics.append(encode_readings(self._by_topic(batch)), batch_id)
-        self.set_aside.append(batch.where(~has_legal_topic(prefix=self.prefix)), batch_id)
+        # The pass that sets rows aside also counts the batch. Those rows are committed last, so a
+        # batch that is there has been published.
+        size = Observation()
+        counted = batch.observe(size, F.count("*").alias("n_rows"))
+        without_topic = counted.where(~has_legal_topic(prefix=self.prefix))
+        self.set_aside.append(
+            without_topic, batch_id, lambda: self._publish(batch, batch_id, size.get["n_rows"])
+        )
 
     def last_batch_id(self) -> int:
         """The number of the last batch published in full, or -1 before the first."""
@@ -59,13 +59,19 @@ class Publisher(StreamJob):
         own = messages.where(folder_value("writer") == F.lit(self.name))
         return own.withColumn("batch_id", folder_value("batch_id").cast("long"))
 
-    def _by_topic(self, batch: DataFrame) -> DataFrame:
+    def _publish(self, batch: DataFrame, batch_id: int, n_rows: int) -> None:
+        if self.destination.startswith(KAFKA_SCHEME):
+            send_to_broker(batch, self.destination, self.prefix)
+        else:
+            self.topics.append(encode_readings(self._by_topic(batch, n_rows)), batch_id)
+
+    def _by_topic(self, batch: DataFrame, n_rows: int) -> DataFrame:
         """Route readings and sort them for the writer, before they grow into messages.
 
         A large batch, such as a backlog, is first cut into even ranges, which divide a busy topic.
         """
         order = ["topic", "received_at", "meter_id", "event_time"]
-        routed, n_rows = route(batch, self.prefix), batch.count()
+        routed = route(batch, self.prefix)
         if n_rows > ROWS_PER_TASK:
             routed = routed.repartitionByRange(tasks_for(self.spark, n_rows), *order)
         return routed.sortWithinPartitions(*order)
