curate_live_readings: drop the passes that only recount or copy a batch

Symptom: The cleaning job went through a batch again to count it, copied its readings into a second cache to sum them again, and went through every stored row to close the ledger.
Evidence: 1,630,594 records took 3,273,622 rows read and 29 stages. The ledger's counts were 1,607,141 of those rows, and the copy took 3.5 CPU seconds just to add a constant column.
Fix: Records are counted with their spellings. Readings of hours with nothing stored reuse the first cache and its totals. The ledger still counts the stored files, now from their Parquet footers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 612 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 10.59 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3484 -> 2495 s, shuffle 2.07 -> 2.07 GB, spill 3.93 -> 3.97 GB, read 58.12 -> 40.37 GB, longest task 67 -> 56 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 688 -> 553 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 10.59 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -67,6 +67,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some SQL settings, which no other query then sees."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for key, value in (*inherited, *settings.items()):
+        session.conf.set(key, value)
+    return session
+
+
 def _is_local(master: str) -> bool:
     return master.split("[")[0] == "local"
 

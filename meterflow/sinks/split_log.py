@@ -43,6 +43,9 @@ class SplitLog:
             target = f"{self.path}/{share}/writer={self.writer}/{batch}"
             files.rename(self.spark, f"{self.outbox}/{batch}/{share}", target)
 
+    def has_value(self, value: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{self.split_by}={value}")
+
     def read(self, values: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some values, each with its ``batch_id``."""
         if values is None:

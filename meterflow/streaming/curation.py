@@ -1,8 +1,10 @@
 """The cleaning job: from raw topic records to readings and city minutes that can be trusted."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.analytics.places import proper_names
@@ -10,7 +12,7 @@ from meterflow.analytics.windows import mean_above
 from meterflow.defaults import ALERT_KWH
 from meterflow.functions.times import MINUTE, hour_label, period_start, seconds_between
 from meterflow.operators.joins import join_lookup
-from meterflow.session import cached, carry_over, concurrently
+from meterflow.session import cached, carry_over, concurrently, side_session
 from meterflow.sinks.batch_log import BatchLog
 from meterflow.sinks.merge_log import MergeLog
 from meterflow.sinks.split_log import SplitLog
@@ -22,6 +24,12 @@ from meterflow.streaming.job import BacklogFirstJob
 
 READING_KEY = ["meter_id", "event_time", "consumption_kwh", "city"]
 
+# With these settings Spark takes the number of rows in a Parquet file from its footer.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class Curation(BacklogFirstJob):
     """Validates records, mends city names, drops retries, and keeps readings and city minutes.
@@ -47,17 +55,8 @@ class Curation(BacklogFirstJob):
         super().__init__(spark, folder)
         self.cities, self.threshold = cities, threshold
         self.ahead_seconds, self.lateness_seconds = ahead_seconds, lateness_seconds
-        self.quarantine = BatchLog(
-            spark, f"{folder}/quarantine", f"{SCHEMAS['topic_records']}, reason string"
-        )
-        self.readings = SplitLog(
-            spark,
-            f"{folder}/readings",
-            "meter_id string, event_time timestamp, consumption_kwh double, city string,"
-            " hour string",
-            split_by="hour",
-            outbox=f"{folder}/outbox",
-        )
+        self.quarantine, self.readings = _record_logs(spark, folder)
+        self._counting = side_session(spark, _FOOTER_COUNTS)
         self.minutes = MergeLog(
             spark,
             f"{folder}/minutes",
@@ -81,19 +80,19 @@ class Curation(BacklogFirstJob):
         before = self.ledger.read_batch(batch_id - 1).first() if batch_id else None
         clock = F.lit(before.clock_micros if before else None).cast("long")
         with cached(batch):
-            names = carry_over(proper_names(batch.select("spelling").distinct(), self.cities))
-            named = join_lookup(batch, names, ["spelling"])
+            names, records = self._match_spellings(batch)
+            named = join_lookup(batch, names.drop("count"), ["spelling"], counts=names)
             judged = named.withColumn("reason", self._reason(clock))
             accepted = judged.where(F.isnull("reason")).groupBy(*READING_KEY).count()
             accepted = accepted.withColumn("hour", hour_label("event_time"))
-            with cached(accepted), cached(self._mark_new(accepted, batch_id)) as readings:
+            with cached(accepted), self._mark_new(accepted, batch_id) as (readings, totals):
                 concurrently(
                     self.spark,
                     partial(self.quarantine.append, judged.where(F.isnotnull("reason")), batch_id),
                     partial(self.readings.append, readings.where("is_new"), batch_id),
                     partial(self.minutes.append, _minute_shares(readings), batch_id),
                 )
-                self._account_for(batch.count(), readings, clock, batch_id)
+        self._account_for(records, totals, clock, batch_id)
 
     def result(self) -> DataFrame:
         """Each city's minutes, with the mean of their distinct readings."""
@@ -104,6 +103,13 @@ class Curation(BacklogFirstJob):
             .drop("total_kwh")
         )
 
+    def _match_spellings(self, batch: DataFrame) -> tuple[DataFrame, int]:
+        """Each spelling with its proper name and ``count`` of records, and the sum of those."""
+        size = Observation()
+        names = proper_names(batch.groupBy("spelling").count(), self.cities)
+        names = carry_over(names.observe(size, F.zeroifnull(F.sum("count")).alias("n_records")))
+        return names, size.get["n_records"]
+
     def _reason(self, clock: Column) -> Column:
         """The first ground for rejecting a record, or null."""
         age = seconds_between(period_start("event_time", MINUTE), F.timestamp_micros(clock))
@@ -120,27 +126,33 @@ class Curation(BacklogFirstJob):
             .when(is_late, "late")
         )
 
-    def _mark_new(self, accepted: DataFrame, batch_id: int) -> DataFrame:
-        """Add ``is_new``, looking only at what earlier batches stored for the same times."""
-        micros = F.unix_micros("event_time")
-        hours, oldest = accepted.agg(F.collect_set("hour"), F.min(micros)).first()
+    @contextmanager
+    def _mark_new(self, accepted: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, Row]]:
+        """Add ``is_new``, looking only at what earlier batches stored for the same times.
+
+        The block gets the readings and their ``_totals``. If nothing is stored for their hours, as
+        when a backlog begins, all are new and need no second cache or sum.
+        """
+        readings = accepted.withColumn("is_new", F.lit(True))
+        totals = _totals(readings)
+        if not any(map(self.readings.has_value, totals.hours)):
+            yield readings, totals
+            return
         known = (
-            self.readings.read(hours)
+            self.readings.read(totals.hours)
             .where(F.col("batch_id") < batch_id)
-            .where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest or 0)))
+            .where(F.col("event_time") >= F.timestamp_micros(F.lit(totals.oldest)))
             .select(*READING_KEY, F.lit(False).alias("is_new"))
         )
-        return accepted.join(known, READING_KEY, "left").fillna(True, ["is_new"])
+        with cached(accepted.join(known, READING_KEY, "left").fillna(True, ["is_new"])) as readings:
+            yield readings, _totals(readings)
 
-    def _account_for(self, records: int, readings: DataFrame, clock: Column, batch_id: int) -> None:
+    def _account_for(self, records: int, totals: Row, clock: Column, batch_id: int) -> None:
         """Close a batch in the ledger, counting the rejects and readings as they were stored."""
-        rejected = self.quarantine.read_batch(batch_id).count()
-        hours, retries, clock_after = readings.agg(
-            F.collect_set("hour"),
-            F.zeroifnull(F.sum(F.col("count") - F.col("is_new").cast("long"))),
-            F.greatest(F.max(F.unix_micros("event_time")), clock),
-        ).first()
-        stored = self.readings.read(hours).where(F.col("batch_id") == batch_id).count()
+        quarantine, readings = _record_logs(self._counting, self.folder)
+        rejected = quarantine.read_batch(batch_id).count()
+        stored = readings.read(totals.hours).where(F.col("batch_id") == batch_id).count()
+        retries, clock_after = totals.retries, F.greatest(F.lit(totals.newest), clock)
         if (accounted := rejected + stored + retries) != records:
             raise RuntimeError(f"Batch {batch_id} has {records} records, not {accounted}.")
         entry = (F.lit(n).cast("long") for n in (records, rejected, stored, retries, clock_after))
@@ -148,6 +160,32 @@ class Curation(BacklogFirstJob):
         self.ledger.append(one_row.select(*entry).toDF(*self.ledger.schema.names), batch_id)
 
 
+def _record_logs(spark: SparkSession, folder: str) -> tuple[BatchLog, SplitLog]:
+    """The quarantine and the trusted readings in a job's folder."""
+    quarantine = BatchLog(
+        spark, f"{folder}/quarantine", f"{SCHEMAS['topic_records']}, reason string"
+    )
+    readings = SplitLog(
+        spark,
+        f"{folder}/readings",
+        "meter_id string, event_time timestamp, consumption_kwh double, city string, hour string",
+        split_by="hour",
+        outbox=f"{folder}/outbox",
+    )
+    return quarantine, readings
+
+
+def _totals(readings: DataFrame) -> Row:
+    """The hours that readings fall in, their range of times in microseconds, and their retries."""
+    micros = F.unix_micros("event_time")
+    return readings.agg(
+        F.collect_set("hour").alias("hours"),
+        F.min(micros).alias("oldest"),
+        F.max(micros).alias("newest"),
+        F.zeroifnull(F.sum(F.col("count") - F.col("is_new").cast("long"))).alias("retries"),
+    ).first()
+
+
 def _minute_shares(readings: DataFrame) -> DataFrame:
     """What each distinct reading of a batch adds to its city's minute."""
     return readings.select(
