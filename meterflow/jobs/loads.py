@@ -4,6 +4,8 @@ Each table records the loads that it holds, so running a load again changes noth
 reads and rewrites only the dates that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from meterflow.defaults import ALERT_KWH
 from meterflow.functions.numbers import finite, pooled_mean
 from meterflow.functions.times import utc_date
 from meterflow.sinks.batch_log import BatchLog
+from meterflow.sinks.folders import touched_values
 from meterflow.sinks.partitioned_table import PartitionedTable
 from meterflow.sources.readings import FLAT_SCHEMA
 
@@ -32,16 +35,26 @@ class CleanReadings:
     def load(self, readings: DataFrame, number: int) -> None:
         """Insert and replace from one load; rows without a meter or a time go to the quarantine."""
         has_key = F.isnotnull("meter_id") & F.isnotnull("event_time")
-        self.quarantine.append(readings.where(~has_key), number)
+        touched = None
+        if self.table.exists() and not self.quarantine.has(number):
+            # The pass that fills the quarantine also finds the dates that the merge must read.
+            dated = readings.withColumn("reading_date", F.when(has_key, utc_date("event_time")))
+            quarantine = partial(self._quarantine_undated, number=number)
+            touched = touched_values(dated, "reading_date", during=quarantine)
+        else:
+            self.quarantine.append(readings.where(~has_key), number)
         numbers = {name: finite(name) for name in ("consumption_kwh", "lat", "lon")}
         accepted = readings.where(has_key).withColumns(
             {**numbers, "n_received": F.lit(1), "reading_date": utc_date("event_time")}
         )
-        self.table.merge(accepted, self._winners, f"load-{number}")
+        self.table.merge(accepted, self._winners, f"load-{number}", touched)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("reading_date")
 
+    def _quarantine_undated(self, readings: DataFrame, number: int) -> None:
+        self.quarantine.append(readings.where(F.isnull("reading_date")), number)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy(*self.KEY, "reading_date")

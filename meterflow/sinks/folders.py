@@ -1,10 +1,10 @@
 """Writing and reading the folders of a partitioned Parquet table."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +30,18 @@ def split_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
-def touched_values(rows: DataFrame, column: str) -> list[str]:
-    """The values of a partition column in some rows, as their folders spell them."""
+def touched_values(
+    rows: DataFrame, column: str, during: Callable[[DataFrame], None] | None = None
+) -> list[str]:
+    """The values of a partition column in some rows, as their folders spell them.
+
+    This takes a pass of its own, unless ``during`` is an action that goes through all the rows
+    anyway. That is then run on them, and the values other than null are noted on the way.
+    """
+    if during:
+        seen = Observation()
+        during(rows.observe(seen, F.collect_set(column).cast("array<string>").alias(column)))
+        return seen.get[column]
     return [value for (value,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 

@@ -24,6 +24,9 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         return read_all(self.spark, self.path, self.schema)
 
@@ -34,20 +37,26 @@ class PartitionedTable:
         self._swap_in(rows, emptied=list(filter(scope, stored)))
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: str
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        load: str,
+        touched: Collection[str] | None = None,
     ) -> None:
         """Fold ``changes`` into the partitions they touch, unless the table holds that load.
 
         ``combine`` gets the stored and the new rows together and returns one row per key. The
-        changes are read twice, so cache costly ones. Touched partitions are rewritten whole, which
-        suits loads; a stream's small batches belong in a ``MergeLog``.
+        changes are read twice, so cache costly ones or pass their ``touched_values`` as
+        ``touched``. Touched partitions are rewritten whole, which suits loads; a stream's small
+        batches belong in a ``MergeLog``.
         """
         finish_swap(self.spark, self.path)
         if has_receipt(self.spark, self.path, load):
             return
         rows = changes.select(*self.schema.names)
-        if files.exists(self.spark, self.path):
-            touched = touched_values(rows, self.split_by)
+        if self.exists():
+            if touched is None:
+                touched = touched_values(rows, self.split_by)
             stored = read_partitions(self.spark, self.path, self.split_by, touched, self.schema)
             rows = stored.unionByName(rows)
         self._swap_in(combine(rows), receipt=load)
